@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import all_of, non_empty, not_null
+from foilwake.functions.columns import non_empty, not_null
 from foilwake.schema import DUEL_TAGS, HEADING, LATITUDE, LONGITUDE, SPEED, WIND_DIRECTION, WIND_SPEED
 
 # The phases of a race in sailing order; a phase's place in this list is its leg code.
@@ -39,12 +39,12 @@ def is_racing() -> Column:
 
 def is_foiling() -> Column:
     """True if the boat reports ``foiling``, in any case but without padding; never null."""
-    return F.lower("foiling").eqNullSafe("foiling")
+    return F.expr(r"coalesce(foiling RLIKE r'^(?i)foiling\z', false)")
 
 
 def plausible(*instruments: str) -> Column:
     """True if all the named instruments read within their limits; null and NaN never pass."""
-    return all_of(F.col(name).between(*LIMITS[name]) for name in instruments)
+    return F.expr(" AND ".join("{0} >= {1} AND {0} <= {2}".format(name, *LIMITS[name]) for name in instruments))
 
 
 def plausible_reading(instrument: str) -> Column:

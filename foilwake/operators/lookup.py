@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foilwake.functions.columns import ColumnOrName
-from foilwake.session import materialize
+from foilwake.session import materialize_and_measure
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_TASK = 1_000_000
@@ -29,10 +29,8 @@ class Lookup:
         broadcast_bytes: int = BROADCAST_BYTES,
         rows_per_task: int = ROWS_PER_TASK,
     ) -> None:
-        size = Observation()
         text_bytes = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))), F.lit(0))
-        self.table = materialize(table.observe(size, text_bytes.alias("bytes")))
-        self.size_bytes = size.get["bytes"]
+        self.table, self.size_bytes = materialize_and_measure(table, text_bytes)
         self._keys = list(keys)
         self._broadcast_bytes = broadcast_bytes
         self._rows_per_task = rows_per_task

@@ -46,7 +46,8 @@ def describe(
             F.try_divide(F.sum("_sum").over(whole), F.sum("_weight").over(whole)).alias("_mean"),
         )
     )
-    placed = histogram.join(blocks, [*keys, BLOCK]).withColumn(
+    # The window needs this very shuffle, and the hashed side has just one row per block of a group.
+    placed = histogram.join(blocks.hint("shuffle_hash"), [*keys, BLOCK]).withColumn(
         "_up_to", F.col("_before") + F.sum(weight).over(Window.partitionBy(*keys, BLOCK).orderBy("_value"))
     )
 

@@ -23,6 +23,9 @@ from foilwake.sources.tables import Reports
 
 _COLUMN = ("file_path", "column_name")
 
+# Cells are grouped and sorted under these two numbers; the names are put back on the few result rows.
+_COLUMN_ID = ("file_id", "place")
+
 # One bit per type that a cell can be read as; a column has the bits common to all of its cells.
 _INTEGER, _FLOAT, _BOOLEAN = 1, 2, 4
 
@@ -72,23 +75,23 @@ class LogProfile:
     def numeric_profile(self) -> DataFrame:
         """Counts, extremes, mean, exact median and standard deviation of every numeric column."""
         numbers = self._racing_cells("integer", "float").withColumn("value", F.col("value").cast("double"))
-        return describe(numbers, _COLUMN, finite("value"), {"median_value": 0.5}).select(
+        return self._named(describe(numbers, _COLUMN_ID, finite("value"), {"median_value": 0.5})).select(
             *_COLUMN, "value_count", "null_count", "min_value", "max_value", "mean_value", "median_value", "std_value"
         )
 
     def text_profile(self, top: int = 5) -> DataFrame:
         """The most common values of every text column, with its distinct and null counts. Null is a value."""
-        counts = self._racing_cells("text").groupBy(*_COLUMN, "value").agg(F.count("*").alias("value_count"))
-        totals = counts.groupBy(*_COLUMN).agg(
+        counts = self._racing_cells("text").groupBy(*_COLUMN_ID, "value").agg(F.count("*").alias("value_count"))
+        totals = counts.groupBy(*_COLUMN_ID).agg(
             F.count("*").alias("distinct_values"),
             F.sum(F.when(F.isnull("value"), F.col("value_count")).otherwise(0)).alias("null_count"),
         )
         # Spark applies the limit within every task first, so a column's values never meet in one.
         position = F.row_number().over(
-            Window.partitionBy(*_COLUMN).orderBy(F.desc("value_count"), F.asc_nulls_last("value"))
+            Window.partitionBy(*_COLUMN_ID).orderBy(F.desc("value_count"), F.asc_nulls_last("value"))
         )
         commonest = counts.withColumn("position", position).where(F.col("position") <= top)
-        return commonest.join(totals, list(_COLUMN)).select(
+        return self._named(commonest.join(totals, list(_COLUMN_ID))).select(
             *_COLUMN, F.col("position").cast("bigint"), "value", "value_count", "distinct_values", "null_count"
         )
 
@@ -109,10 +112,8 @@ class LogProfile:
             "text_profile": self.text_profile,
             "boolean_profile": self.boolean_profile,
         }
-        for name, profile in details.items():
-            reports.write(name, profile().join(analysed, "file_path", "semi"))
-        reports.write("summary", self.summary())
-        return reports.write("files", files.orderBy("file_path"))
+        profiles = {name: profile().join(analysed, "file_path", "semi") for name, profile in details.items()}
+        return reports.write_all(files=files.orderBy("file_path"), summary=self.summary(), **profiles)["files"]
 
     @cached_property
     def _files(self) -> Lookup:
@@ -141,6 +142,7 @@ class LogProfile:
         )
         files = self._logs.files.join(per_file, "file_path", "left").select(
             "file_path",
+            F.monotonically_increasing_id().alias("file_id"),
             "size_bytes",
             F.size("names").cast("bigint").alias("column_count"),
             F.coalesce("total_rows", F.lit(0)).alias("total_rows"),
@@ -150,19 +152,21 @@ class LogProfile:
         return Lookup(files, ["file_path"])
 
     def _columns(self) -> DataFrame:
-        columns = self._files.table.select("file_path", "racing_rows", F.inline("columns"))
+        columns = self._files.table.select("file_path", "file_id", "racing_rows", F.inline("columns"))
         return columns.withColumnRenamed("name", "column_name")
 
+    def _named(self, results: DataFrame) -> DataFrame:
+        return results.join(self._columns().select(*_COLUMN_ID, *_COLUMN), list(_COLUMN_ID))
+
     def _rows(self, *from_header: Column) -> DataFrame:
         return self._logs.rows(place_of("leg").alias("leg"), *from_header).withColumn("leg", cell_at("leg"))
 
     def _racing_cells(self, *kinds: str) -> DataFrame:
         """One row per racing row and column of the given kinds, with the cell as ``value``."""
-        chosen = F.filter("columns", lambda column: column["kind"].isin(*kinds)).alias("chosen")
-        rows = self._files.attach(self._rows().where(is_racing()), chosen, spread_by="line_no")
-        return rows.select("file_path", "cells", F.inline("chosen")).select(
-            "file_path", F.col("name").alias("column_name"), cell_at("place").alias("value")
-        )
+        places = F.filter("columns", lambda column: column["kind"].isin(*kinds))["place"].alias("places")
+        rows = self._files.attach(self._rows().where(is_racing()), "file_id", places, spread_by="line_no")
+        cells = rows.select("file_id", "cells", F.explode("places").alias("place"))
+        return cells.select(*_COLUMN_ID, cell_at("place").alias("value"))
 
 
 def _types_of(cell: Column) -> Column:

@@ -21,7 +21,7 @@ DEFAULT_ROWS = range(1, 620_402)
 
 MATCH_COLUMNS = ("opponent", "race_number")
 
-_LINES_PER_BLOCK = 50_000
+_LINES_PER_BLOCK = 10_000
 
 
 @dataclass(frozen=True)
@@ -137,14 +137,13 @@ def publish_match(logs: BoatLogs, match: Match, sink: Topic, reports: Reports, s
         absent.select(F.explode("boats").alias("file_boat"), F.lit("no log file").alias("problem")),
         allowMissingColumns=True,
     )
-    reports.write("problems", problems)
 
     counts = [
         F.struct(F.lit(boat).alias("file_boat"), F.count_if(F.col("file_boat") == boat).alias("messages"))
         for boat in boats
     ]
     sent = messages.agg(F.array(*counts).alias("counts"), F.count("*").alias("total"))
-    reports.write("sent", sent.select(F.inline("counts"), "total"))
+    reports.write_all(problems=problems, sent=sent.select(F.inline("counts"), "total"))
     return messages
 
 
@@ -158,7 +157,6 @@ def export_matches(logs: BoatLogs, folder: str, reports: Reports) -> DataFrame:
     event = json_message(F.col(field.column).alias(field.wire_name) for field in FIELDS)
     events = logs.typed().where(in_match).select(_folder_name("race_number").alias("race"), event.alias("event"))
     partition_writer(events, {"race": F.col("race")}, "overwrite").text(folder)
-    reports.write("problems", _files_without_matches(logs))
 
     side = ["race_number", "file_boat", "opponent"]
     sides = (
@@ -174,7 +172,8 @@ def export_matches(logs: BoatLogs, folder: str, reports: Reports) -> DataFrame:
     )
     both_sides = Window.partitionBy("race_number", F.least("file_boat", "opponent"), F.greatest("file_boat", "opponent"))
     other_side_rows = F.sum("row_count").over(both_sides) - F.col("row_count")
-    return reports.write("manifest", sides.withColumn("other_side_rows", other_side_rows))
+    manifest = sides.withColumn("other_side_rows", other_side_rows)
+    return reports.write_all(manifest=manifest, problems=_files_without_matches(logs))["manifest"]
 
 
 def _columns_except(renewed: list[str]) -> Column:

@@ -94,29 +94,41 @@ def sensor_faults(telemetry: DataFrame) -> DataFrame:
 
 def _readings(telemetry: DataFrame) -> DataFrame:
     """One row per point and plausible reading, with its ``offset`` from the witness and its own ``step``."""
-
-    def comparisons(window: WindowSpec) -> dict[str, Column]:
-        follows = seconds_between(F.lag("event_time").over(window), "event_time") <= MAX_HOLE_SECONDS
-        entries = []
-        for index, (name, sensor) in enumerate(SENSORS.items()):
-            wrap = signed_angle if sensor.circular else lambda difference: difference
-            reading, witness = F.col(name), F.col(f"{name}_witness")
-            change, witnessed = (F.when(follows, wrap(value - F.lag(value).over(window))) for value in (reading, witness))
-            entries.append(
-                F.struct(
-                    F.when(reading.isNotNull(), index).alias("sensor"),
-                    wrap(reading - witness).alias("offset"),
-                    # Neither a real turn nor a glitch of the witness counts against the sensor.
-                    F.least(F.abs(change), F.abs(wrap(change - witnessed))).alias("step"),
-                    ((change == 0) & ~witnessed.eqNullSafe(0)).alias("repeats"),
-                )
-            )
-        return {"sensors": F.array(*entries)}
-
     values = {name: plausible_reading(name) for name in SENSORS}
     witnesses = {f"{name}_witness": sensor.witness() for name, sensor in SENSORS.items()}
-    compared = TRACKS.with_surroundings(track_points(telemetry, **values, **witnesses), comparisons, MAX_HOLE_SECONDS)
-    return materialize(compared.select(*POINT, "sensors")).select(*POINT, F.inline("sensors")).where(not_null("sensor"))
+    points = track_points(telemetry, **values, **witnesses).select(
+        *POINT, F.array(*values).alias("readings"), F.array(*witnesses).alias("witnesses")
+    )
+
+    def point_before(window: WindowSpec) -> dict[str, Column]:
+        follows = seconds_between(F.lag("event_time").over(window), "event_time") <= MAX_HOLE_SECONDS
+        return {f"earlier_{name}": F.when(follows, F.lag(name).over(window)) for name in ("readings", "witnesses")}
+
+    def difference(later: Column, earlier: Column) -> Column:
+        circular = F.col("sensor").isin([index for index, sensor in enumerate(SENSORS.values()) if sensor.circular])
+        return F.when(circular, signed_angle(later - earlier)).otherwise(later - earlier)
+
+    reading, witness = F.col("reading"), F.get("witnesses", "sensor")
+    change, witnessed = F.col("change"), F.col("witnessed")
+    return (
+        materialize(TRACKS.with_surroundings(points, point_before, MAX_HOLE_SECONDS).drop(BLOCK))
+        .select("*", F.posexplode("readings").alias("sensor", "reading"))
+        .where(not_null(reading))
+        .withColumns(
+            {
+                "change": difference(reading, F.get("earlier_readings", "sensor")),
+                "witnessed": difference(witness, F.get("earlier_witnesses", "sensor")),
+            }
+        )
+        .select(
+            *POINT,
+            "sensor",
+            difference(reading, witness).alias("offset"),
+            # Neither a real turn nor a glitch of the witness counts against the sensor.
+            F.least(F.abs(change), F.abs(difference(change, witnessed))).alias("step"),
+            ((change == 0) & ~witnessed.eqNullSafe(0)).alias("repeats"),
+        )
+    )
 
 
 def _normal_behaviour(readings: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -62,3 +63,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize the rows and, in the same pass, compute one aggregate over all of them."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("result")))
+    return stored, observation.get["result"]

@@ -48,7 +48,8 @@ class Capture:
 
     def logs(self) -> BoatLogs:
         """The recorded CSV logs."""
-        return BoatLogs(self._read("boat_log_lines", LOG_LINE_SCHEMA))
+        spread = files.tasks_to_spread_over(self.spark, self.path("boat_log_lines"))
+        return BoatLogs(self._read("boat_log_lines", LOG_LINE_SCHEMA), spread=spread)
 
     def point_writes(self) -> DataFrame:
         """The writes to the time-series store."""

@@ -12,10 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import finite
-from foilwake.functions.parsing import parse_time, read_number
-from foilwake.operators.projection import with_columns_once
-from foilwake.schema import COLUMNS, NUMERIC, TIME, Field, fields_of
+from foilwake.schema import COLUMNS, TEXT
+from foilwake.sources.fields import fields_by_kind, with_typed_fields
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -45,24 +43,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def _decode(messages: DataFrame, columns: Iterable[str], where: Column | None) -> DataFrame:
-    fields = fields_of(columns)
-    members = ", ".join(f"`{field.wire_name}`: string" for field in fields)
-    values = {field.column: _value(field) for field in fields}
-    typed = with_columns_once(with_members(messages, f"struct<{members}>"), values, where)
-    return typed.withColumns({field.column: finite(field.column) for field in fields if field.kind == NUMERIC})
-
-
-def _value(field: Field) -> Column:
-    text = F.col(f"members.{field.wire_name}")
-    if field.kind == NUMERIC:
-        return read_number(text)
-    if field.kind == TIME:
-        return parse_time(text)
-    return _as_written(text, field.wire_name)
-
-
-def _as_written(text: Column, name: str) -> Column:
+    groups = fields_by_kind(columns)
+    members = ", ".join(f"`{field.wire_name}`: string" for fields in groups.values() for field in fields)
+    texts = {
+        kind: F.expr("array({})".format(", ".join(f"members.`{field.wire_name}`" for field in fields)))
+        for kind, fields in groups.items()
+    }
+    if TEXT in groups:
+        patterns = [rf'"{field.wire_name}"\s*:\s*(-?[0-9][0-9.eE+-]*)' for field in groups[TEXT]]
+        texts[TEXT] = F.zip_with(texts[TEXT], F.lit(patterns), _as_written)
+    return with_typed_fields(with_members(messages, f"struct<{members}>"), groups, texts, where)
+
+
+def _as_written(text: Column, number_member: Column) -> Column:
     """Give a bare number in a text field its spelling back; the reader turns ``1.50`` into ``1.5``."""
-    token = F.regexp_extract("payload", rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    token = F.call_function("regexp_extract", "payload", number_member)
     respelled = text.rlike(_REPRINTED_NUMBER) & ~token.isin("", text) & (F.get_json_object(token, "$") == text)
     return F.when(respelled, token).otherwise(text)

@@ -46,16 +46,21 @@ def watchable(spark: SparkSession, path: str) -> str:
     return f"{folder}{slash}{{{name}}}"
 
 
-def spread_if_narrow(rows: DataFrame, path: str, *by: str) -> DataFrame:
-    """Spread rows read from a few modest files over all cores, ahead of costly parsing.
+def tasks_to_spread_over(spark: SparkSession, path: str) -> int | None:
+    """The number of cores if the path holds just a few modest files, whose scan would leave most idle.
 
-    Larger inputs have splits enough and are left where they are.
+    Such rows are worth spreading ahead of costly parsing. Larger inputs have splits enough: None.
     """
-    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     system, location = _locate(spark, path)
     entries = system.listStatus(location) if system.exists(location) else []
     if len(entries) >= cores or any(entry.isDirectory() for entry in entries):
-        return rows
+        return None
     size = sum(entry.getLen() for entry in entries)
-    return rows.repartition(cores, *by) if _WORTH_SPREADING_BYTES < size < cores * _NARROW_BYTES_PER_CORE else rows
+    return cores if _WORTH_SPREADING_BYTES < size < cores * _NARROW_BYTES_PER_CORE else None
+
+
+def spread_if_narrow(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """The rows read from the path, spread over all cores if :func:`tasks_to_spread_over` advises it."""
+    tasks = tasks_to_spread_over(rows.sparkSession, path)
+    return rows.repartition(tasks, by) if tasks else rows

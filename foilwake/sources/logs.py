@@ -13,14 +13,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import ColumnOrName, finite
-from foilwake.functions.parsing import parse_time, read_number, split_cells
+from foilwake.functions.columns import ColumnOrName
+from foilwake.functions.parsing import split_cells
 from foilwake.operators.lookup import Lookup
 from foilwake.operators.projection import with_columns_once
-from foilwake.schema import COLUMNS, FIELDS, NUMERIC, TEXT, TIME, fields_of
+from foilwake.schema import COLUMNS, FIELDS, TEXT
 from foilwake.sources import files
+from foilwake.sources.fields import fields_by_kind, with_typed_fields
 
-_CONVERSIONS = {NUMERIC: read_number, TIME: parse_time, TEXT: lambda cell: F.nullif(cell, F.lit(""))}
+_LINES_KEPT_TOGETHER = 256
 
 
 def file_boat() -> Column:
@@ -47,15 +48,21 @@ def _place(name: Column) -> Column:
 
 def cell_at(place: ColumnOrName) -> Column:
     """A row's cell at that place, null if it is empty or missing."""
-    return F.nullif(F.get("cells", place), F.lit(""))
+    cell = F.get("cells", place)
+    return F.when(cell != "", cell)
 
 
 class BoatLogs:
-    """Log files, given as a frame of ``file_path``, ``line_no`` and ``line_text``."""
+    """Log files, given as a frame of ``file_path``, ``line_no`` and ``line_text``.
 
-    def __init__(self, lines: DataFrame, sizes: DataFrame | None = None) -> None:
+    ``sizes`` lists the files with their true ``size_bytes``; without it, each line is taken to end
+    in one byte. ``spread`` says over how many tasks to spread lines that come in too few splits.
+    """
+
+    def __init__(self, lines: DataFrame, sizes: DataFrame | None = None, spread: int | None = None) -> None:
         self.lines = lines
         self._sizes = sizes
+        self._spread = spread
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> BoatLogs:
@@ -102,7 +109,10 @@ class BoatLogs:
 
     def data_lines(self, *from_header: Column) -> DataFrame:
         """The non-empty lines below the headers, each with some expressions over its header."""
-        attached = self.with_header(self.lines.where(F.col("line_text") != ""), "header_line", *from_header)
+        lines = self.lines.where(F.col("line_text") != "")
+        if self._spread:
+            lines = lines.repartition(self._spread, "file_path", F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER))
+        attached = self.with_header(lines, "header_line", *from_header)
         return attached.where(F.col("line_no") > F.col("header_line")).drop("header_line")
 
     def rows(self, *from_header: Column) -> DataFrame:
@@ -111,21 +121,20 @@ class BoatLogs:
 
     def typed(self, columns: Iterable[str] = COLUMNS) -> DataFrame:
         """The rows with ``file_boat``, the named typed columns and ``bad_cells``, which counts their junk."""
-        fields = fields_of(columns)
-        places = F.transform(F.lit([field.wire_name for field in fields]), _place).alias("places")
-        cells = {field: F.expr(f"get(cells, places[{index}])") for index, field in enumerate(fields)}
-        rows = self.data_lines(places, file_boat().alias("file_boat")).withColumn("cells", split_cells("line_text"))
-        rows = with_columns_once(rows, {field.column: _CONVERSIONS[field.kind](cell) for field, cell in cells.items()})
-        lost = [
-            f"if({field.column} IS NULL AND get(cells, places[{index}]) != '', 1, 0)"
-            for index, field in enumerate(fields)
-            if field.kind != TEXT
-        ]
-        return (
-            rows.withColumns({field.column: finite(field.column) for field in fields if field.kind == NUMERIC})
-            .withColumn("bad_cells", F.expr(" + ".join(["0L", *lost])))
-            .drop("cells", "places")
-        )
+        groups = fields_by_kind(columns)
+        places = {
+            f"{kind}_places": F.transform(F.lit([field.wire_name for field in fields]), _place)
+            for kind, fields in groups.items()
+        }
+        lines = self.data_lines(file_boat().alias("file_boat"), *(value.alias(name) for name, value in places.items()))
+        texts = {kind: F.transform(f"{kind}_places", cell_at) for kind in groups}
+        rows = with_typed_fields(lines.withColumn("cells", split_cells("line_text")), groups, texts)
+
+        bad_cells = F.lit(0).cast("bigint")
+        for kind in sorted(groups.keys() - {TEXT}):
+            values = F.expr("array({})".format(", ".join(field.column for field in groups[kind])))
+            bad_cells += F.size(F.array_compact(texts[kind])) - F.size(F.array_compact(values))
+        return rows.withColumn("bad_cells", bad_cells).drop("cells", *places)
 
     def lacking(self, *required: str) -> DataFrame:
         """The files whose header lacks any of the required columns, with the ``missing`` ones."""

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import all_of
 from foilwake.functions.times import utc_day, utc_hour
-from foilwake.session import materialize
+from foilwake.session import materialize_and_measure
 from foilwake.sources import files
 
 KEPT, INSERTED, REPLACED = "kept", "inserted", "replaced"
@@ -49,6 +50,15 @@ class MergeRule:
     replace_if: str = "true"
     on_replace: Mapping[str, str] = field(default_factory=dict)
 
+    def merged(self, column: str) -> str:
+        """A column of the row that enters the table, given whether its key is ``_stored``."""
+        if column not in self.on_replace:
+            return f"new.{column}"
+        return f"if(_stored, {self.on_replace[column]}, new.{column}) AS {column}"
+
+
+ALWAYS = MergeRule()
+
 
 @dataclass(frozen=True)
 class Table:
@@ -68,57 +78,60 @@ class Table:
         """Whether anything was ever written."""
         return files.is_folder(self.spark, self.path)
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The stored rows, optionally only of the partitions that meet a condition."""
+    def read(self, partition_names: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, optionally of only the named partitions."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if partitions is not None and set(self.partitions) <= set(rows.columns):
-            rows = rows.where(partitions)
-        return rows.select(*self.columns)
+        # A table without rows has no partition folders, and so no partition columns either.
+        if partition_names is not None and set(self.partitions) <= set(rows.columns):
+            rows = rows.where(F.concat_ws("/", *self.partitions).isin(list(partition_names)))
+        return rows.selectExpr(*self.columns)
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of only those partitions in which the given rows belong."""
-        names = rows.select(F.concat_ws("/", *self.partitions.values())).distinct().collect()
-        return self.read(F.concat_ws("/", *self.partitions).isin([name for (name,) in names]))
+    def partition_name(self) -> Column:
+        """The name of the partition in which a row belongs."""
+        return F.concat_ws("/", *self.partitions.values())
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Store the rows in place of the partitions in which they belong."""
-        partition_writer(rows.select(*self.columns), self.partitions, "overwrite").parquet(self.path)
+        partition_writer(rows.selectExpr(*self.columns), self.partitions, "overwrite").parquet(self.path)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append those of the rows, one per key, whose key is not stored yet."""
         if self.exists():
-            rows = materialize(rows)
-            rows = rows.alias("new").join(self.read_around(rows).alias("old"), self._same_key(), "anti")
-        partition_writer(rows.select(*self.columns), self.partitions, "append").parquet(self.path)
+            new, old = self._beside_stored(rows)
+            rows = new.join(old, self._same_key(), "anti")
+        partition_writer(rows.selectExpr(*self.columns), self.partitions, "append").parquet(self.path)
+
+    def upsert(self, changes: DataFrame, rule: MergeRule = ALWAYS) -> None:
+        """Insert the changes, one per key, or let them replace the stored row of their key.
 
-    def upsert(self, changes: DataFrame, rule: MergeRule | None = None) -> None:
-        """Insert the changes, one per key, or let them replace the stored row of their key."""
-        rule = rule or MergeRule()
+        Each side is joined to just the columns of the other that the keys and the rule name.
+        """
         if not self.exists():
             self.replace_partitions(changes.alias("new").where(rule.insert_if))
             return
-        changes = materialize(changes.select(*self.columns))
-        new = changes.withColumn("_present", F.lit(True)).alias("new")
-        old = self.read_around(changes).withColumn("_present", F.lit(True)).alias("old")
-        inserted = F.isnull("old._present")
-        replaced = F.isnotnull("new._present") & F.expr(rule.replace_if)
-
-        def merged(name: str) -> Column:
-            replacement = F.expr(rule.on_replace.get(name, f"new.{name}"))
-            return F.when(inserted, F.col(f"new.{name}")).when(replaced, replacement).otherwise(F.col(f"old.{name}"))
-
-        pairs = new.join(old, self._same_key(), "full").where(~inserted | F.expr(rule.insert_if))
-        self.replace_partitions(pairs.select(*(merged(name).alias(name) for name in self.columns)))
+        new, old = self._beside_stored(changes)
+        staying = old.join(new, self._same_key() & F.expr(rule.replace_if), "anti")
+        entering = (
+            new.join(old.withColumn("_stored", F.lit(True)), self._same_key(), "left")
+            .where(f"if(_stored, {rule.replace_if}, {rule.insert_if})")
+            .selectExpr(*(rule.merged(name) for name in self.columns))
+        )
+        self.replace_partitions(staying.union(entering))
 
     @property
     def columns(self) -> list[str]:
         """The names in the schema."""
         return [entry.split()[0] for entry in self.schema.split(",")]
 
+    def _beside_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows, computed once, as ``new``, and the stored rows of their partitions as ``old``."""
+        rows, touched = materialize_and_measure(rows.selectExpr(*self.columns), F.collect_set(self.partition_name()))
+        return rows.alias("new"), self.read(touched).alias("old")
+
     def _same_key(self) -> Column:
-        return all_of(F.equal_null(f"new.{key}", f"old.{key}") for key in self.keys)
+        return F.expr(" AND ".join(f"new.{key} <=> old.{key}" for key in self.keys))
 
 
 class Reports:
@@ -132,6 +145,16 @@ class Reports:
         rows.write.parquet(self.path(name))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
 
+    def write_all(self, **reports: DataFrame) -> dict[str, DataFrame]:
+        """Store several reports at the same time, so that the small ones fill the gaps of the large."""
+        spark = next(iter(reports.values())).sparkSession
+        with ThreadPoolExecutor(len(reports)) as pool:
+            writes = {
+                name: pool.submit(inheritable_thread_target(spark)(self.write), name, rows)
+                for name, rows in reports.items()
+            }
+        return {name: write.result() for name, write in writes.items()}
+
     def path(self, name: str) -> str:
         """Where the report of that name lies."""
         return f"{self.folder}/{name}"

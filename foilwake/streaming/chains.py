@@ -56,16 +56,16 @@ class JobGroup:
             for job in jobs
         }
 
-    def feed_store(self, job: str, store_path: str, pace: Pace = BACKLOG) -> list[StreamingQuery]:
-        """Start a job and a loader that carries its messages on into a time-series store.
+    def feed_store(self, jobs: Iterable[str], store_path: str, pace: Pace = BACKLOG) -> list[StreamingQuery]:
+        """Start a choice of the jobs and one loader that carries their messages into a time-series store.
 
-        Endless runs go side by side. For a backlog the loader starts when the job has ended.
+        Endless runs go side by side. For a backlog the loader starts when the jobs have ended.
         """
-        producer = self.start([job], pace)[job]
+        producers = self.start(sorted(jobs), pace)
         if not pace.every:
-            finish(producer)
-        loading = f"{self._folder}/{job}/loading"
-        return [producer, live_tables.load_series(self._spark, self.sink(job), store_path, loading, pace)]
+            finish(*producers.values())
+        sinks, progress = [self.sink(job) for job in producers], f"{self._folder}/loading/{'-'.join(producers)}"
+        return [*producers.values(), live_tables.load_series(self._spark, sinks, store_path, progress, pace)]
 
     def results(self, job: str) -> DataFrame:
         """The messages that the job has written so far, as rows."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +18,7 @@ from foilwake.plans.models.fitting import LinearScore
 from foilwake.plans.monitoring import incidents, metrics
 from foilwake.plans.windows import paired_seconds
 from foilwake.schema import DUEL_TAGS, HEADING, LATITUDE, LONGITUDE, METRIC_SCHEMA, METRIC_SERIES_SCHEMA, SPEED
-from foilwake.session import materialize
+from foilwake.session import materialize_and_measure
 from foilwake.sources import files
 from foilwake.sources.events import decode_events
 from foilwake.sources.tables import MergeRule, Table, by_hour
@@ -29,9 +32,13 @@ _STATE_BUCKETS = 8
 _DUEL_SECOND = "race_number string, boat_a string, boat_b string, window_start timestamp"
 
 
-def load_series(spark: SparkSession, source: Topic, path: str, progress: str, pace: Pace = BACKLOG) -> StreamingQuery:
-    """The result topics into the time-series store, one point per numeric member."""
-    return start_merging(source.stream(spark), lambda batch: SeriesStore(batch.sparkSession, path).load(batch), progress, pace)
+def load_series(
+    spark: SparkSession, source: Topic | Sequence[Topic], path: str, progress: str, pace: Pace = BACKLOG
+) -> StreamingQuery:
+    """One or several result topics into the time-series store, a point per numeric member."""
+    topics = [source] if isinstance(source, Topic) else source
+    messages = reduce(DataFrame.unionByName, (topic.stream(spark) for topic in topics))
+    return start_merging(messages, lambda batch: SeriesStore(batch.sparkSession, path).load(batch), progress, pace)
 
 
 def boat_states(spark: SparkSession, path: str) -> Table:
@@ -132,9 +139,10 @@ def raise_overload_alerts(
     def judge(samples: DataFrame) -> None:
         session = samples.sparkSession
         seen = Table(session, f"{progress}/readings", METRIC_SCHEMA, (*metrics.SERIES_KEY, "ts"), by_hour("ts"))
-        fresh = materialize(metrics.readings(samples, *incidents.LOAD_METRICS))
+        fresh = metrics.readings(samples, *incidents.LOAD_METRICS)
+        fresh, hours = materialize_and_measure(fresh, F.collect_set(seen.partition_name()))
         seen.upsert(fresh, MergeRule(replace_if="new.value > old.value"))
-        verdicts = incidents.overload_windows(seen.read_around(fresh))
+        verdicts = incidents.overload_windows(seen.read(hours))
         overload_alerts(session, path).upsert(verdicts, MergeRule(insert_if="new.firing"))
 
     samples = spark.readStream.schema(METRIC_SCHEMA).parquet(files.watchable(spark, samples_path))

@@ -151,5 +151,5 @@ def _group(spark: SparkSession, data_dir: str) -> JobGroup:
 
 def _stored_points(job: str, spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "series")
-    finish(*_group(spark, data_dir).feed_store(job, path, FLUSH))
+    finish(*_group(spark, data_dir).feed_store([job], path, FLUSH))
     return SeriesStore(spark, path).points()
