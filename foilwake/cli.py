@@ -26,7 +26,7 @@ from foilwake.schema import POINT_WRITE_SCHEMA, TELEMETRY_SCHEMA
 from foilwake.session import build_session
 from foilwake.sources.captures import BOAT_TOPIC
 from foilwake.sources.logs import BoatLogs
-from foilwake.sources.tables import Reports
+from foilwake.sources.reports import Reports
 from foilwake.sources.topics import Topic, topic_at
 from foilwake.streaming import live_tables, relays, windows
 from foilwake.streaming.chains import WINDOW_JOBS, JobGroup
@@ -121,7 +121,7 @@ def run_publish_fleet(spark: SparkSession, args: Arguments) -> None:
 def run_publish_match(spark: SparkSession, args: Arguments) -> None:
     """Replay one match from its two boats' logs onto a topic."""
     match, reports = publish.Match(*args.boats, args.race), Reports(args.reports)
-    logs, sink = BoatLogs.from_folder(spark, args.logs), topic_at(args.sink, BOAT_TOPIC)
+    logs, sink = BoatLogs.from_folder(spark, args.logs, args.boats), topic_at(args.sink, BOAT_TOPIC)
     publish.publish_match(logs, match, sink, reports, stamp_text(args.stamp))
     _show_reports(spark, reports, "problems", "sent")
 

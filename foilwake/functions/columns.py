@@ -7,6 +7,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +19,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constants(texts: Iterable[str]) -> Column:
+    """An array of fixed texts. ``lit`` would make several calls to the JVM for each of them."""
+    return F.lit(np.array(list(texts), dtype=str))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)

@@ -6,14 +6,19 @@ what is well formed and the cast only supplies the value.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import ColumnOrName, as_column, finite
+from foilwake.functions.columns import ColumnOrName, as_column
 
 NUMBER_TEXT = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
+# Among texts of only these characters the cast accepts exactly NUMBER_TEXT, and this pattern is quicker.
+_DECIMAL_CHARACTERS = r"^[0123456789 .eE+-]++\z"
+
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
@@ -22,15 +27,11 @@ _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 
 
-def read_number(text: ColumnOrName) -> Column:
-    """The value of decimal text such as ``7``, ``-.5`` or ``+1.25e1``; infinite if it overflows."""
-    text = as_column(text)
-    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
-
-
 def parse_number(text: ColumnOrName) -> Column:
-    """The finite value of decimal text, else null."""
-    return finite(read_number(text))
+    """The finite value of decimal text such as ``7``, ``-.5`` or ``+1.25e1``, else null."""
+    text = as_column(text)
+    # The remainder keeps a finite value and turns an overflow into NaN, so the text is cast only once.
+    return F.when(text.rlike(_DECIMAL_CHARACTERS), F.nanvl(text.try_cast("double") % math.inf, F.lit(None)))
 
 
 def parse_time(text: ColumnOrName) -> Column:

@@ -132,7 +132,8 @@ def _vertices(line: np.ndarray, tolerance: float) -> np.ndarray:
         share = np.divide(from_first, along, out=np.zeros_like(along), where=along != 0).real.clip(0, 1)
         offset = np.abs(from_first - share * along)
 
-        _, starts, segment = np.unique(first, return_index=True, return_inverse=True)
+        opens_segment = inner == first + 1
+        starts, segment = np.flatnonzero(opens_segment), np.cumsum(opens_segment) - 1
         worst = np.maximum.reduceat(offset, starts)[segment]
         farthest = np.minimum.reduceat(np.where(offset == worst, inner, len(line)), starts)[segment]
         keep[farthest[worst > tolerance]] = True

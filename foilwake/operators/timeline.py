@@ -187,8 +187,15 @@ def sum_between(value: Column, window: WindowSpec, first_micros: int, last_micro
     Spark adds up a sliding frame anew for every row. The difference of two growing frames takes
     constant time per row, however densely the series is sampled.
     """
+    before, through = (F.sum(value).over(_up_to(window, micros)) for micros in (first_micros - 1, last_micros))
+    return F.coalesce(through, F.lit(0)) - F.coalesce(before, F.lit(0))
 
-    def up_to(offset: int) -> Column:
-        return F.coalesce(F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
-    return up_to(last_micros) - up_to(first_micros - 1)
+def first_since(value: Column, window: WindowSpec, first_micros: int) -> Column:
+    """A non-null value of the earliest row from a past time offset on, likewise in constant time per row."""
+    after_older_rows = F.last(F.lead(value).over(window)).over(_up_to(window, first_micros - 1))
+    return F.coalesce(after_older_rows, F.first(value).over(_up_to(window, 0)))
+
+
+def _up_to(window: WindowSpec, micros: int) -> WindowSpec:
+    return window.rangeBetween(Window.unboundedPreceding, micros)

@@ -16,7 +16,9 @@ from foilwake.sources.tables import INSERTED, KEPT, MergeRule, Table, by_day
 REVISED = "revised"
 
 # The archive only grows, so a window with as many samples as before has not changed.
-_MORE_SAMPLES_REVISE = MergeRule(replace_if="new.samples > old.samples", on_replace={"action": f"'{REVISED}'"})
+_MORE_SAMPLES_REVISE = MergeRule(
+    reads=("samples",), replace_if="new.samples > old.samples", on_replace={"action": f"'{REVISED}'"}
+)
 
 
 def arrived_in_time(loaded_at: datetime, grace_seconds: float = 1) -> Column:
@@ -34,7 +36,7 @@ class NavigationTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{NAVIGATION_SCHEMA}, samples bigint, action string"
-        self._table = Table(spark, path, schema, ("boat", "window_start"), by_day("window_start"))
+        self._table = Table(spark, path, schema, ("window_start", "boat"), by_day("window_start"))
 
     def load(self, telemetry: DataFrame) -> None:
         """Store the windows of these samples, except those that are stored already."""

@@ -13,7 +13,7 @@ from foilwake.schema import SPEED, WIND_SPEED
 from foilwake.session import scratch_folder
 from foilwake.sources.archive import POINT
 from foilwake.sources.captures import Capture
-from foilwake.sources.tables import Reports
+from foilwake.sources.reports import Reports
 
 FIRST_LOAD = datetime(2026, 5, 10, tzinfo=timezone.utc)
 

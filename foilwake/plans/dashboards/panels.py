@@ -63,7 +63,7 @@ def of_duel(writes: DataFrame, boat: str, opponent: str) -> DataFrame:
 def fleet_gauges(writes: DataFrame, as_of: datetime) -> DataFrame:
     """Every boat's latest value of each navigation field within the hour, with bands and labels."""
     return (
-        _recent(writes, NAVIGATION, NAVIGATION_FIELDS, LOOK_BACK, as_of)
+        _recent(writes, NAVIGATION, LOOK_BACK, as_of)
         .groupBy("boat")
         .agg(*_latest_by_field(NAVIGATION_FIELDS))
         .withColumns(
@@ -80,13 +80,13 @@ def fleet_gauges(writes: DataFrame, as_of: datetime) -> DataFrame:
 
 def fleet_board(writes: DataFrame, as_of: datetime) -> DataFrame:
     """The latest navigation point within the hour, as one row per boat and field."""
-    recent = _recent(writes, NAVIGATION, NAVIGATION_FIELDS, LOOK_BACK, as_of)
+    recent = _recent(writes, NAVIGATION, LOOK_BACK, as_of, *NAVIGATION_FIELDS)
     return recent.groupBy("boat", "field").agg(*_latest_point("value"))
 
 
 def boat_speed_history(writes: DataFrame, as_of: datetime) -> DataFrame:
     """Every boat's speed curve of the last hour."""
-    recent = _recent(writes, NAVIGATION, ["avg_speed"], LOOK_BACK, as_of)
+    recent = _recent(writes, NAVIGATION, LOOK_BACK, as_of, "avg_speed")
     return recent.groupBy("boat", "point_time").agg(F.max_by("value", "write_id").alias("speed"))
 
 
@@ -102,7 +102,7 @@ def duel_track(writes: DataFrame, as_of: datetime) -> DataFrame:
     """Each duelling boat's last position in every second of the last three minutes, at the second's end."""
     coordinates = ("latitude", "longitude")
     return (
-        _recent(writes, DUEL, coordinates, TRACK_LOOK_BACK, as_of)
+        _recent(writes, DUEL, TRACK_LOOK_BACK, as_of, *coordinates)
         .where(not_null("opponent"))
         .groupBy(*DUEL_TAGS, window_end("point_time").alias("track_time"))
         .agg(*_latest_by_field(coordinates))
@@ -111,7 +111,7 @@ def duel_track(writes: DataFrame, as_of: datetime) -> DataFrame:
 
 def duel_speed_history(writes: DataFrame, as_of: datetime) -> DataFrame:
     """The speed curves of the last hour, both sides of a duel under the same ordered pair of boats."""
-    recent = _recent(writes, DUEL, ["avg_speed"], LOOK_BACK, as_of).where(not_null("opponent"))
+    recent = _recent(writes, DUEL, LOOK_BACK, as_of, "avg_speed").where(not_null("opponent"))
     return current_points(recent).select(
         F.least("boat", "opponent").alias("boat_a"),
         F.greatest("boat", "opponent").alias("boat_b"),
@@ -129,7 +129,7 @@ def duel_gauges(writes: DataFrame, as_of: datetime) -> DataFrame:
     title = F.concat(look_up("field", {name: gauge.title_prefix for name, gauge in DUEL_GAUGES.items()}), "boat")
     displays = [F.when(F.col("field") == name, gauge.display("value")) for name, gauge in DUEL_GAUGES.items()]
     return (
-        _recent(writes, DUEL, DUEL_GAUGES, longest, as_of)
+        _recent(writes, DUEL, longest, as_of, *DUEL_GAUGES)
         .where(not_null("opponent") & (F.col("point_time") >= earliest))
         .groupBy(*DUEL_TAGS, "field")
         .agg(*_latest_point("value"))
@@ -140,21 +140,19 @@ def duel_gauges(writes: DataFrame, as_of: datetime) -> DataFrame:
 def duel_race_status(writes: DataFrame, as_of: datetime) -> DataFrame:
     """The leg that every boat last reported in each of its races of the last hour."""
     return (
-        _recent(writes, DUEL, ["leg_number"], LOOK_BACK, as_of)
+        _recent(writes, DUEL, LOOK_BACK, as_of, "leg_number")
         .groupBy(*DUEL_TAGS)
         .agg(*_latest_point("leg_number"))
         .withColumn("leg_label", label_or_number("leg_number", LEG_LABELS))
     )
 
 
-def _recent(writes: DataFrame, measurement: str, fields: Iterable[str], span: timedelta, as_of: datetime) -> DataFrame:
-    return writes.where(
-        (F.col("measurement") == measurement)
-        & F.col("field").isin(*fields)
-        & in_span_before("point_time", span, as_of)
-        & not_null("boat")
-        & is_finite("value")
-    )
+def _recent(writes: DataFrame, measurement: str, span: timedelta, as_of: datetime, *fields: str) -> DataFrame:
+    """The finite writes of named boats within the span: those of the given fields, or else of all."""
+    wanted = (F.col("measurement") == measurement) & in_span_before("point_time", span, as_of)
+    if fields:
+        wanted &= F.col("field").isin(*fields)
+    return writes.where(wanted & not_null("boat") & is_finite("value"))
 
 
 def _latest_point(value_name: str) -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foilwake.functions.columns import is_finite
 from foilwake.functions.display import look_up
-from foilwake.functions.parsing import parse_zoned_time, read_number
+from foilwake.functions.parsing import parse_zoned_time
 from foilwake.operators.projection import with_columns_once
 from foilwake.schema import DUEL_TAGS
 from foilwake.sources.events import with_members
@@ -18,6 +18,7 @@ NAVIGATION, DUEL = "navigazione", "BoatvsBoat"
 MEASUREMENTS = {NAVIGATION_TOPIC: NAVIGATION, DUEL_TOPIC: DUEL}
 
 MAX_PAYLOAD_BYTES = 1_000_000
+REFUSALS = _TOO_LARGE, _NOT_AN_OBJECT, _NO_TIMESTAMP = ("too_large", "not_an_object", "no_timestamp")
 
 # The numeric members of the two kinds of result message.
 NAVIGATION_FIELDS = (
@@ -67,11 +68,11 @@ def open_results(messages: DataFrame) -> DataFrame:
         {"too_large": too_large, "payload": F.when(~too_large, F.col("payload"))}
     )
     opened = with_members(bounded, "map<string, variant>")
-    timed = with_columns_once(opened, {"point_time": parse_zoned_time(_string_member("timestamp"))})
+    timed = with_columns_once(opened, {"point_time": parse_zoned_time(string_member("timestamp"))})
     refusal = (
-        F.when(F.col("too_large"), "too_large")
-        .when(F.isnull("members"), "not_an_object")
-        .when(F.isnull("point_time"), "no_timestamp")
+        F.when(F.col("too_large"), _TOO_LARGE)
+        .when(F.isnull("members"), _NOT_AN_OBJECT)
+        .when(F.isnull("point_time"), _NO_TIMESTAMP)
     )
     return timed.withColumn("refusal", refusal).drop("too_large")
 
@@ -91,22 +92,20 @@ def point_writes(messages: DataFrame) -> DataFrame:
         .select(
             F.col("message_id").alias("write_id"),
             look_up("topic", MEASUREMENTS).alias("measurement"),
-            _string_member("boat").alias("boat"),
-            *(F.when(in_duel, _string_member(tag)).alias(tag) for tag in ("race_number", "opponent")),
+            string_member("boat").alias("boat"),
+            *(F.when(in_duel, string_member(tag)).alias(tag) for tag in ("race_number", "opponent")),
             "point_time",
             "members",
         )
     )
     members = tagged.select("*", F.explode("members").alias("field", "member")).where(~is_tag)
-    # Written out as JSON again, only a number is number text: a string would show its quotes.
-    valued = with_columns_once(members, {"json": F.to_json("member")})
-    return (
-        with_columns_once(valued, {"value": read_number("json")})
-        .where(is_finite("value"))
-        .select("write_id", *POINT_KEY, "value")
-    )
+    # Besides numbers, only these two kinds of member could be cast to one.
+    is_number = ~F.schema_of_variant("member").isin("STRING", "BOOLEAN")
+    valued = with_columns_once(members, {"value": F.col("member").try_cast("double")}, where=is_number)
+    return valued.where(is_finite("value")).select("write_id", *POINT_KEY, "value")
 
 
-def _string_member(name: str) -> Column:
+def string_member(name: str) -> Column:
+    """An opened message's member of that name if it is a non-empty string, else null."""
     member = F.try_element_at("members", F.lit(name))
     return F.when(F.schema_of_variant(member) == "STRING", F.nullif(member.cast("string"), F.lit("")))

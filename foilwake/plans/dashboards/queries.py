@@ -62,5 +62,5 @@ def series_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     capture = Capture(spark, data_dir)
     series = store.SeriesStore(spark, scratch_folder(spark, "series"))
     series.import_writes(capture.point_writes())
-    series.load(capture.result_topics().read(spark))
+    series.load(capture.result_messages())
     return series.points().select(*POINT_KEY, "value", "old_value", "action")

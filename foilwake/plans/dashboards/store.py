@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foilwake.functions.columns import is_finite
-from foilwake.functions.times import plus_seconds, utc_day, window_end
+from foilwake.functions.times import instant, plus_seconds, utc_day, utc_hour, window_end
 from foilwake.plans.dashboards.points import DUEL, DUEL_FIELDS, POINT_KEY, current_points, point_writes
 from foilwake.schema import DUEL_TAGS, POINT_WRITE_SCHEMA
-from foilwake.sources.tables import INSERTED, KEPT, REPLACED, MergeRule, Table, by_hour
+from foilwake.sources.tables import INSERTED, KEPT, REPLACED, MergeRule, Table, by_hour, folder_name
 
-_THINNED_KEY = ("measurement", *DUEL_TAGS, "field", "window_end")
+# Panels ask for one or two fields of all boats, so the field leads the order within a partition.
+_STORE_KEY = ("field", "point_time", *DUEL_TAGS, "measurement")
+_THINNED_KEY = ("field", "window_end", *DUEL_TAGS, "measurement")
 _THINNED_SCHEMA = (
     "measurement string, boat string, race_number string, opponent string, field string, "
     "window_end timestamp, last_value double, min_value double, max_value double, points bigint"
@@ -19,6 +23,7 @@ _THINNED_SCHEMA = (
 
 # Imported points give way to any message; among messages the later wins, so a reload is a no-op.
 _LATER_MESSAGE_WINS = MergeRule(
+    reads=("action", "write_id", "value"),
     replace_if=f"old.action = '{KEPT}' OR new.write_id > old.write_id",
     on_replace={"old_value": "old.value", "action": f"'{REPLACED}'"},
 )
@@ -32,9 +37,8 @@ class SeriesStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        partitions = {"measurement": F.col("measurement"), **by_hour("point_time")}
         schema = f"{POINT_WRITE_SCHEMA}, old_value double, action string"
-        self._table = Table(spark, path, schema, POINT_KEY, partitions)
+        self._table = Table(spark, path, schema, _STORE_KEY, _by_measurement() | by_hour("point_time"))
 
     def import_writes(self, writes: DataFrame) -> None:
         """Take over the current points of another store's writes, except those already known."""
@@ -45,9 +49,22 @@ class SeriesStore:
         as_new = {"old_value": F.lit(None).cast("double"), "action": F.lit(INSERTED)}
         self._table.upsert(current_points(point_writes(messages)).withColumns(as_new), _LATER_MESSAGE_WINS)
 
-    def points(self) -> DataFrame:
-        """The stored points, which every panel accepts as its writes."""
-        return self._table.read()
+    def points(self, measurement: str | None = None, since: datetime | None = None) -> DataFrame:
+        """The stored points, which every panel accepts as its writes.
+
+        Naming a measurement, or a moment from whose hour on points matter, leaves all other folders unread.
+        """
+        wanted = F.lit(True)
+        if measurement is not None:
+            wanted &= F.col("measurement_folder") == folder_name(F.lit(measurement))
+        if since is not None:
+            day, hour = utc_day(instant(since)), utc_hour(instant(since))
+            wanted &= (F.col("day") > day) | ((F.col("day") == day) & (F.col("hour") >= hour))
+        return self._table.read(wanted)
+
+
+def _by_measurement() -> dict[str, Column]:
+    return {"measurement_folder": folder_name(F.col("measurement"))}
 
 
 def downsample(writes: DataFrame, seconds: int = 10) -> DataFrame:
@@ -68,7 +85,7 @@ def downsample(writes: DataFrame, seconds: int = 10) -> DataFrame:
 def write_downsampled(writes: DataFrame, path: str, seconds: int = 10) -> DataFrame:
     """Store the thinned series by measurement and day, replacing those days, and return the table."""
     # A window belongs to the day of its points, also when it ends at midnight.
-    partitions = {"measurement": F.col("measurement"), "day": utc_day(plus_seconds("window_end", -seconds))}
+    partitions = _by_measurement() | {"day": utc_day(plus_seconds("window_end", -seconds))}
     table = Table(writes.sparkSession, path, _THINNED_SCHEMA, _THINNED_KEY, partitions)
     table.replace_partitions(downsample(writes, seconds))
     return table.read()

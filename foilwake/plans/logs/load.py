@@ -9,7 +9,8 @@ from foilwake.functions.sailing import fit_for_duel
 from foilwake.plans.windows import DUEL_INPUTS, DUEL_SCHEMA, duel_windows
 from foilwake.schema import COLUMNS, DUEL_TAGS
 from foilwake.sources.logs import BoatLogs
-from foilwake.sources.tables import Reports, Table, by_day
+from foilwake.sources.reports import Reports
+from foilwake.sources.tables import Table, by_day
 
 
 def load_typed(logs: BoatLogs, path: str, reports: Reports) -> DataFrame:
@@ -23,6 +24,6 @@ def load_typed(logs: BoatLogs, path: str, reports: Reports) -> DataFrame:
 def backfill_duels(logs: BoatLogs, path: str) -> DataFrame:
     """Rebuild the per-second duel table on the logs' own clock, replacing their days, and return it."""
     rows = logs.typed(DUEL_INPUTS).where(fit_for_duel())
-    table = Table(rows.sparkSession, path, DUEL_SCHEMA, (*DUEL_TAGS, "window_start"), by_day("window_start"))
+    table = Table(rows.sparkSession, path, DUEL_SCHEMA, ("window_start", *DUEL_TAGS), by_day("window_start"))
     table.replace_partitions(duel_windows(rows, "event_time", order=F.struct("event_time", "file_path", "line_no")))
     return table.read()

@@ -19,7 +19,7 @@ from foilwake.operators.lookup import Lookup
 from foilwake.operators.statistics import describe
 from foilwake.schema import FIELDS
 from foilwake.sources.logs import BoatLogs, cell_at, header_columns, place_of
-from foilwake.sources.tables import Reports
+from foilwake.sources.reports import Reports
 
 _COLUMN = ("file_path", "column_name")
 
@@ -38,7 +38,7 @@ class LogProfile:
 
     def file_report(self) -> DataFrame:
         """Each file's size and racing share. It is ``ok`` if it has rows and a ``leg`` column."""
-        ok = F.exists("columns", lambda column: column["name"] == "leg") & (F.col("total_rows") > 0)
+        ok = F.col("ok")
         excluded = F.when(ok, F.col("total_rows") - F.col("racing_rows"))
         return self._files.table.select(
             "file_path",
@@ -46,7 +46,7 @@ class LogProfile:
             (F.col("size_bytes") / 2**20).alias("size_mb"),
             "column_count",
             "total_rows",
-            ok.alias("ok"),
+            ok,
             F.when(ok, F.col("racing_rows")).alias("racing_rows"),
             excluded.alias("excluded_rows"),
             F.try_divide(100 * excluded, "total_rows").alias("excluded_pct"),
@@ -54,17 +54,18 @@ class LogProfile:
 
     def summary(self) -> DataFrame:
         """How many files were found, and how many of them could be analysed."""
-        return self.file_report().agg(
+        return self._logs.files.agg(
             F.count("*").alias("files_found"),
-            F.count_if("ok").alias("files_analysed"),
-            F.count_if(~F.col("ok")).alias("files_failed"),
+            F.count_if(_analysable()).alias("files_analysed"),
+            F.count_if(~_analysable()).alias("files_failed"),
         )
 
-    def column_kinds(self) -> DataFrame:
+    def column_kinds(self, only_ok: bool = False) -> DataFrame:
         """Every column's inferred kind (integer, float, boolean or text) beside its declared one."""
         declared = look_up("column_name", dict(FIELDS))
         position = (F.col("place") + 1).cast("bigint")
-        return self._columns().select(*_COLUMN, position.alias("position"), "kind", declared.alias("declared"))
+        columns = self._columns().where("ok") if only_ok else self._columns()
+        return columns.select(*_COLUMN, position.alias("position"), "kind", declared.alias("declared"))
 
     def leg_distribution(self) -> DataFrame:
         """Each file's racing rows by leg, numbered from the most frequent."""
@@ -103,17 +104,16 @@ class LogProfile:
 
     def write(self, reports: Reports) -> DataFrame:
         """Store the file report, the summary and all profiles of the files that are ok; return the first."""
-        files = self.file_report()
-        analysed = files.where("ok").select("file_path")
-        details = {
-            "column_kinds": self.column_kinds,
-            "leg_distribution": self.leg_distribution,
-            "numeric_profile": self.numeric_profile,
-            "text_profile": self.text_profile,
-            "boolean_profile": self.boolean_profile,
-        }
-        profiles = {name: profile().join(analysed, "file_path", "semi") for name, profile in details.items()}
-        return reports.write_all(files=files.orderBy("file_path"), summary=self.summary(), **profiles)["files"]
+        # A file that is not ok has no racing rows, so only its column kinds need leaving out.
+        return reports.write_all(
+            files=self.file_report().orderBy("file_path"),
+            summary=self.summary(),
+            column_kinds=self.column_kinds(only_ok=True),
+            leg_distribution=self.leg_distribution(),
+            numeric_profile=self.numeric_profile(),
+            text_profile=self.text_profile(),
+            boolean_profile=self.boolean_profile(),
+        )["files"]
 
     @cached_property
     def _files(self) -> Lookup:
@@ -127,7 +127,6 @@ class LogProfile:
             .withColumn("flag", F.when(racing & (F.col("types") == _BOOLEAN), cell.try_cast("boolean")))
             .groupBy("file_path", "place")
             .agg(
-                F.count("*").alias("cells"),
                 F.count_if(racing).alias("racing_cells"),
                 F.bit_and("types").alias("types"),
                 F.count_if("flag").alias("true_count"),
@@ -136,7 +135,6 @@ class LogProfile:
         )
         # Every row has a first cell, so the fullest place counts the rows. The list is as long as the header.
         per_file = per_place.groupBy("file_path").agg(
-            F.max("cells").alias("total_rows"),
             F.max("racing_cells").alias("racing_rows"),
             F.sort_array(F.collect_list(F.struct("place", "types", "true_count", "false_count"))).alias("places"),
         )
@@ -145,14 +143,15 @@ class LogProfile:
             F.monotonically_increasing_id().alias("file_id"),
             "size_bytes",
             F.size("names").cast("bigint").alias("column_count"),
-            F.coalesce("total_rows", F.lit(0)).alias("total_rows"),
+            "total_rows",
+            _analysable().alias("ok"),
             F.coalesce("racing_rows", F.lit(0)).alias("racing_rows"),
             F.transform(header_columns(), _describe_column).alias("columns"),
         )
         return Lookup(files, ["file_path"])
 
     def _columns(self) -> DataFrame:
-        columns = self._files.table.select("file_path", "file_id", "racing_rows", F.inline("columns"))
+        columns = self._files.table.select("file_path", "file_id", "ok", "racing_rows", F.inline("columns"))
         return columns.withColumnRenamed("name", "column_name")
 
     def _named(self, results: DataFrame) -> DataFrame:
@@ -169,14 +168,19 @@ class LogProfile:
         return cells.select(*_COLUMN_ID, cell_at("place").alias("value"))
 
 
+def _analysable() -> Column:
+    return F.array_contains("names", "leg") & (F.col("total_rows") > 0)
+
+
 def _types_of(cell: Column) -> Column:
     """The types that a cell can be read as; null for an empty cell, which rules none out."""
     whole = ~cell.contains(".") & cell.rlike(INTEGER_TEXT) & cell.try_cast("bigint").isNotNull()
+    # A look at the first letter or at the length spares most words the patterns.
     return (
         F.when(cell == "", None)
-        .when(cell.rlike(NUMBER_TEXT), F.when(whole, _INTEGER | _FLOAT).otherwise(_FLOAT))
+        .when((cell < "A") & cell.rlike(NUMBER_TEXT), F.when(whole, _INTEGER | _FLOAT).otherwise(_FLOAT))
         .when(cell == "NaN", _FLOAT)
-        .when(cell.rlike(r"^(?i:true|false)\z"), _BOOLEAN)
+        .when((F.octet_length(cell) <= 5) & cell.rlike(r"^(?i:true|false)\z"), _BOOLEAN)
         .otherwise(0)
     )
 

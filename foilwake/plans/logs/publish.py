@@ -13,7 +13,8 @@ from foilwake.functions.wire import json_message, stamp_text
 from foilwake.operators.blocks import BLOCK, with_row_index
 from foilwake.schema import FIELDS, NUMERIC, SPEED
 from foilwake.sources.logs import BoatLogs, cell_at, file_boat, header_columns, place_of
-from foilwake.sources.tables import Reports, partition_writer
+from foilwake.sources.reports import Reports
+from foilwake.sources.tables import folder_name
 from foilwake.sources.topics import Topic
 
 # The rows of each file that a fleet replay sends unless told otherwise, counted from 0.
@@ -21,7 +22,7 @@ DEFAULT_ROWS = range(1, 620_402)
 
 MATCH_COLUMNS = ("opponent", "race_number")
 
-_LINES_PER_BLOCK = 10_000
+_LINES_PER_BLOCK = 2_000
 
 
 @dataclass(frozen=True)
@@ -79,9 +80,8 @@ def publish_fleet(
     """Send a range of rows of all boats to one topic, report the number per file and return the messages."""
     messages = fleet_messages(logs, stamp or stamp_text(), rows)
     _send(messages, sink, order="row_index")
-    row_counts = logs.data_lines().groupBy("file_path").count()
-    sent = F.greatest(F.least(F.coalesce("count", F.lit(0)), F.lit(rows.stop)) - max(rows.start, 0), F.lit(0))
-    reports.write("sent", logs.files.join(row_counts, "file_path", "left").select("file_path", sent.alias("messages")))
+    sent = F.greatest(F.least("total_rows", F.lit(rows.stop)) - max(rows.start, 0), F.lit(0))
+    reports.write("sent", logs.files.select("file_path", sent.alias("messages")))
     return messages
 
 
@@ -155,8 +155,10 @@ def export_matches(logs: BoatLogs, folder: str, reports: Reports) -> DataFrame:
     """
     in_match = not_null("race_number") & (F.col("opponent") != F.col("file_boat"))
     event = json_message(F.col(field.column).alias(field.wire_name) for field in FIELDS)
-    events = logs.typed().where(in_match).select(_folder_name("race_number").alias("race"), event.alias("event"))
-    partition_writer(events, {"race": F.col("race")}, "overwrite").text(folder)
+    events = logs.typed().where(in_match).select(folder_name(F.col("race_number")).alias("race"), event.alias("event"))
+    # Rebalancing gives a small race a single file and spreads a large one over many tasks.
+    writer = events.hint("rebalance", "race").write.partitionBy("race")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)
 
     side = ["race_number", "file_boat", "opponent"]
     sides = (
@@ -187,11 +189,3 @@ def _send(messages: DataFrame, sink: Topic, order: str) -> None:
 def _files_without_matches(logs: BoatLogs) -> DataFrame:
     problem = F.concat(F.lit("no column "), F.array_join("missing", ", "))
     return logs.lacking(*MATCH_COLUMNS).select(file_boat().alias("file_boat"), "file_path", problem.alias("problem"))
-
-
-def _folder_name(name: str) -> Column:
-    """The name itself if every file system accepts it, else a readable stem and a digest."""
-    stem = F.regexp_replace(F.left(name, F.lit(40)), r"[^\w.-]", "_")
-    return F.when(F.col(name).rlike(r"^[A-Za-z0-9][\w.-]{0,99}\z"), F.col(name)).otherwise(
-        F.concat_ws("~", stem, F.sha2(name, 256))
-    )

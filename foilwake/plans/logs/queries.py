@@ -9,7 +9,7 @@ from foilwake.plans.logs import load, publish
 from foilwake.plans.logs.profile import LogProfile
 from foilwake.session import scratch_folder
 from foilwake.sources.captures import BOAT_TOPIC, CAPTURE_END, Capture
-from foilwake.sources.tables import Reports
+from foilwake.sources.reports import Reports
 from foilwake.sources.topics import RecordFolder
 
 OPENING_MATCH = publish.Match("AUK", "TERN", "RR1_Match_1")
@@ -38,6 +38,16 @@ def log_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return LogProfile(Capture(spark, data_dir).logs()).write(Reports(scratch_folder(spark, "log-profile")))
 
 
+def log_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many log files there are, and how many of them can and cannot be analysed."""
+    return LogProfile(Capture(spark, data_dir).logs()).summary()
+
+
+def log_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns each log file lacks, adds, repeats or reorders, to spot a changed export before loading it."""
+    return Capture(spark, data_dir).logs().header_differences()
+
+
 def log_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log file's column types as inferred from its cells, beside the declared ones."""
     return LogProfile(Capture(spark, data_dir).logs()).column_kinds()

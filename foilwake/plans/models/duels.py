@@ -99,7 +99,7 @@ def _games(results: DataFrame, boats: DataFrame, fleet_size: int) -> DataFrame:
     return real.union(imaginary).select(vector.alias("features"), "label", "weight")
 
 
-def standings(events: DataFrame, arrival: str) -> DataFrame:
+def standings(events: DataFrame, clock: str, arrival: str) -> DataFrame:
     """The advantages of boat a in every second of every duel that both boats are still sailing.
 
     ``lead`` is 1 if it is a leg ahead and otherwise grows with the metres that it is nearer to the
@@ -107,6 +107,7 @@ def standings(events: DataFrame, arrival: str) -> DataFrame:
     """
     seconds = paired_seconds(
         events.where(not_null("event_time") & (leg_code() != UNKNOWN_LEG)),
+        clock,
         order=F.struct("event_time", arrival),
         leg=leg_code(),
         to_mark=finite("ydist"),
@@ -132,10 +133,9 @@ def learn_win_model(telemetry: DataFrame, hold_out_from: datetime) -> tuple[Line
     second result says how often the favourite of a held-out second won, and gives the Brier score.
     """
     held_out = (F.col("decided_at") >= instant(hold_out_from)).alias("held_out")
+    label = F.col("a_won").cast("int").alias("label")
     decided = Lookup(contests(telemetry), DUEL)
-    seconds = decided.attach(
-        standings(telemetry, "sample_id"), F.col("a_won").cast("int").alias("label"), held_out, spread_by="window_start"
-    )
+    seconds = decided.attach(standings(telemetry, "event_time", "sample_id"), label, held_out, spread_by="window_start")
     cells = grid_cells(seconds, _ADVANTAGES, "label", "held_out")
     known = cells.where(~F.col("held_out"))
     swapped = known.withColumns({name: -F.col(name) for name in _ADVANTAGES} | {"label": 1 - F.col("label")})
@@ -151,9 +151,9 @@ def learn_win_model(telemetry: DataFrame, hold_out_from: datetime) -> tuple[Line
     return model, test
 
 
-def win_chances(events: DataFrame, arrival: str, model: LinearScore) -> DataFrame:
+def win_chances(events: DataFrame, clock: str, arrival: str, model: LinearScore) -> DataFrame:
     """Both boats' chances of winning in every second of every duel; ``events`` may be a stream."""
     chance = model.probability(list(_ADVANTAGES))
-    return standings(events, arrival).select(
+    return standings(events, clock, arrival).select(
         *DUEL, "window_start", "lead", chance.alias("chance_a"), (1 - chance).alias("chance_b")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foilwake.plans.models import duels, faults, sailing
 from foilwake.session import scratch_folder
 from foilwake.sources.captures import Capture
-from foilwake.sources.tables import Reports
+from foilwake.sources.reports import Reports
 
 LEARN_UNTIL = datetime(2026, 5, 12, tzinfo=timezone.utc)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foilwake.functions.columns import finite
 from foilwake.functions.display import Bands, look_up
 from foilwake.functions.times import MICROS, seconds_between, window_start
+from foilwake.operators.timeline import first_since, sum_between
 from foilwake.plans.monitoring import metrics
 from foilwake.plans.monitoring.metrics import SERIES, SERIES_KEY
 from foilwake.schema import METRIC_LABELS
@@ -71,17 +72,18 @@ def counter_rates(readings: DataFrame, span_seconds: int = 60) -> DataFrame:
     The rate is measured between the span's first and last reading and is not extrapolated to its
     edges, so spans with a single reading have none.
     """
+    opens = 1 - span_seconds * MICROS
+    value, reading = F.col("value"), F.struct("ts", "value")
 
     def span_figures(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rangeBetween(1 - span_seconds * MICROS, -1)
-        increase = metrics.counter_increase(F.col("value"), F.lead("value").over(window))
+        lost_by_restart = F.when(F.lead(value).over(window) < value, value)
         return {
-            "readings": F.count("value").over(earlier) + 1,
-            "increase": F.sum(increase).over(earlier),
-            "first_ts": F.min("ts").over(earlier),
+            "readings": sum_between(F.lit(1), window, opens, 0),
+            "first": first_since(reading, window, opens),
+            "lost": sum_between(lost_by_restart, window, opens, -1),
         }
 
-    rate = finite(F.col("increase") / seconds_between("first_ts", "ts"))
+    rate = finite((F.col("lost") - F.col("first.value") + value) / seconds_between("first.ts", "ts"))
     spans = SERIES.with_surroundings(readings, span_figures, seconds_before=span_seconds)
     return spans.where(F.col("readings") > 1).select(*SERIES_KEY, "ts", "readings", rate.alias("rate"))
 

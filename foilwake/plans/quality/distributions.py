@@ -33,17 +33,24 @@ def describe_racing(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def sensor_quantiles(telemetry: DataFrame, rank_error: float = 0.004) -> DataFrame:
-    """The approximate median and tails of every numeric field per boat, over racing rows."""
+def sensor_quantiles(telemetry: DataFrame, sketch_size: int = 800) -> DataFrame:
+    """The approximate median and tails of every numeric field per boat, over racing rows.
+
+    They come from KLL sketches (Karnin, Lang and Liberty, 2016). Each is a value that occurs, and at
+    the default size its place is off by a third of a percent or less in 99 cases of 100.
+    """
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    wanted, accuracy = F.lit(list(shares.values())), F.lit(round(1 / rank_error))
 
     def sketch(name: str) -> dict[str, Column]:
         value = finite(name)
-        return {"value_count": F.count(value), "quantiles": F.percentile_approx(value, wanted, accuracy)}
+        return {"value_count": F.count(value), "sketch": F.kll_sketch_agg_double(value, sketch_size)}
 
-    per_column = _row_per_column(telemetry.where(is_racing()).groupBy("boat"), NUMERIC_COLUMNS, sketch)
-    return per_column.where(F.col("value_count") > 0).select("boat", "column_name", "value_count", *_named(shares))
+    return (
+        _row_per_column(telemetry.where(is_racing()).groupBy("boat"), NUMERIC_COLUMNS, sketch)
+        .where(F.col("value_count") > 0)
+        .withColumn("quantiles", F.kll_sketch_get_quantile_double("sketch", F.lit(list(shares.values()))))
+        .select("boat", "column_name", "value_count", *_named(shares))
+    )
 
 
 def distinct_values(telemetry: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Spark moves watermarks between micro-batches, so a live job never loses more tha
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +17,13 @@ from foilwake.plans.windows import NAVIGATION_INPUTS, TEXT_CLOCK, TYPED_CLOCK, E
 from foilwake.session import materialize
 from foilwake.sources.events import decode_events
 
+CANDIDATE_DELAYS = (0.001, 1, 2, 5, 10, 30, 60, 300)
+
 
 def late_message_audit(messages: DataFrame) -> DataFrame:
     """Per clock and boat: the events, the late ones, the windows that they miss, and the worst lateness."""
-    clocks = (TEXT_CLOCK, TYPED_CLOCK)
-    events = _with_newest_before(_events(messages, ["boat"], clocks), clocks)
-    verdicts = [
-        F.struct(
-            F.lit(clock.name).alias("clock"),
-            window_end(clock.name).alias("window_end"),
-            _lateness(clock).alias("lateness"),
-        )
-        for clock in clocks
-    ]
     return (
-        events.select("boat", F.inline(F.array(*verdicts)))
-        .where(not_null("window_end"))
+        _verdicts(messages, ["boat"], (TEXT_CLOCK, TYPED_CLOCK))
         .groupBy("clock", "boat")
         .agg(
             F.count("*").alias("events"),
@@ -43,6 +34,21 @@ def late_message_audit(messages: DataFrame) -> DataFrame:
     )
 
 
+def delay_sweep(messages: DataFrame, delays: Sequence[float] = CANDIDATE_DELAYS) -> DataFrame:
+    """Per clock and candidate delay in seconds: the events that a job waiting so long would still lose."""
+    losses = [
+        F.struct(F.lit(float(delay)).alias("delay_seconds"), F.count_if(F.col("lateness") >= delay).alias("late_events"))
+        for delay in delays
+    ]
+    return (
+        _verdicts(messages, [], (TEXT_CLOCK.waiting(0), TYPED_CLOCK.waiting(0)))
+        .groupBy("clock")
+        .agg(F.count("*").alias("events"), F.array(*losses).alias("losses"))
+        .select("clock", F.inline("losses"), "events")
+        .withColumn("late_share", F.col("late_events") / F.col("events"))
+    )
+
+
 def on_time_navigation(messages: DataFrame) -> DataFrame:
     """The closed event-time navigation windows, each made of only the events that came before it closed."""
     clock = TEXT_CLOCK
@@ -53,6 +59,20 @@ def on_time_navigation(messages: DataFrame) -> DataFrame:
     return windows.where(F.col("window_end") <= final_watermark)
 
 
+def _verdicts(messages: DataFrame, columns: Sequence[str], clocks: Sequence[EventClock]) -> DataFrame:
+    """One row per event and ``clock`` on which it has a time, with its ``window_end`` and ``lateness``."""
+    verdicts = [
+        F.struct(
+            F.lit(clock.name).alias("clock"),
+            window_end(clock.name).alias("window_end"),
+            _lateness(clock).alias("lateness"),
+        )
+        for clock in clocks
+    ]
+    events = _with_newest_before(_events(messages, columns, clocks), clocks)
+    return events.select(*columns, F.inline(F.array(*verdicts))).where(not_null("window_end"))
+
+
 def _events(messages: DataFrame, columns: Iterable[str], clocks: Iterable[EventClock]) -> DataFrame:
     """The events, decoded once, with a column per clock and cut into blocks of arrival order."""
     decoded = decode_events(messages, [*columns, *(clock.column for clock in clocks)])

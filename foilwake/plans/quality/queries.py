@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foilwake.plans.quality import audits, distributions, lateness
+from foilwake.plans.quality import audits, distributions, lateness, results
 from foilwake.sources.captures import Capture
 
 
@@ -28,11 +28,26 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_message_audit(Capture(spark, data_dir).boat_messages())
 
 
+def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of events that would still be late under each of several delays, for choosing one."""
+    return lateness.delay_sweep(Capture(spark, data_dir).boat_messages())
+
+
 def navigation_on_time_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event-time navigation output as a live consumer would have seen it, without late events."""
     return lateness.on_time_navigation(Capture(spark, data_dir).boat_messages())
 
 
+def store_refusal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result messages that the time-series store refuses, and why, per topic and five minutes."""
+    return results.refusal_report(Capture(spark, data_dir).result_messages())
+
+
+def result_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long results take from the end of their window to the broker, per topic and minute."""
+    return results.delivery_lag(Capture(spark, data_dir).result_messages())
+
+
 def telemetry_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of every numeric field over all racing samples, with exact quartiles."""
     return distributions.describe_racing(Capture(spark, data_dir).telemetry())

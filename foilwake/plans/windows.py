@@ -56,6 +56,10 @@ class EventClock(NamedTuple):
         """The event's time on this clock, null if it has none."""
         return self.read(self.column)
 
+    def waiting(self, seconds: float) -> EventClock:
+        """The same clock with another delay."""
+        return self._replace(delay_seconds=seconds)
+
 
 TEXT_CLOCK = EventClock("timestamp", "timestamp_text", parse_time, delay_seconds=1.0)
 TYPED_CLOCK = EventClock("time", "event_time", F.col, delay_seconds=0.001)
@@ -71,7 +75,7 @@ def _any_foiling() -> Column:
 
 
 def navigation_windows(
-    events: DataFrame, clock: str, time: str, *extra: Column, length: str = ONE_SECOND
+    events: DataFrame, clock: str, time: ColumnOrName, *extra: Column, length: str = ONE_SECOND
 ) -> DataFrame:
     """One navigation row per boat and window of ``clock``, stamped with its greatest ``time``.
 
@@ -143,8 +147,8 @@ def duel_windows(events: DataFrame, clock: str, order: ColumnOrName, length: str
     )
 
 
-def paired_seconds(events: DataFrame, order: Column, **values: Column) -> DataFrame:
-    """One row per duel and second of ``event_time`` in which both boats sent an event.
+def paired_seconds(events: DataFrame, clock: str, order: Column, **values: Column) -> DataFrame:
+    """One row per duel and second of ``clock`` in which both boats sent an event.
 
     The structs ``a`` and ``b`` have the values of each boat's last event; ``boat_a`` is the lesser
     boat. Both sides share one grouping key, so no join is needed, nor a second state in a stream.
@@ -157,7 +161,7 @@ def paired_seconds(events: DataFrame, order: Column, **values: Column) -> DataFr
             "race_number",
             F.least(boat, opponent).alias("boat_a"),
             F.greatest(boat, opponent).alias("boat_b"),
-            F.window("event_time", ONE_SECOND),
+            F.window(clock, ONE_SECOND),
         )
         .agg(
             F.max_by(fix, F.when(boat < opponent, order)).alias("a"),

@@ -26,6 +26,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.enabled", "false")
         # Recording a Python call site per expression triples the time to build a 47-column plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Endless jobs materialize rows in every batch; Spark removes its own copies once they are unused.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()

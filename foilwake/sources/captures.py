@@ -46,6 +46,11 @@ class Capture:
         """The topics to which the window jobs write."""
         return RecordFolder(self.path("result_messages"))
 
+    def result_messages(self) -> DataFrame:
+        """The records of the result topics, laid out for decoding on all cores."""
+        topics = self.result_topics()
+        return files.spread_if_narrow(topics.read(self.spark), topics.path, "message_id")
+
     def logs(self) -> BoatLogs:
         """The recorded CSV logs."""
         spread = files.tasks_to_spread_over(self.spark, self.path("boat_log_lines"))

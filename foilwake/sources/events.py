@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foilwake.functions.columns import constants
 from foilwake.schema import COLUMNS, TEXT
 from foilwake.sources.fields import fields_by_kind, with_typed_fields
 
@@ -50,13 +51,15 @@ def _decode(messages: DataFrame, columns: Iterable[str], where: Column | None) -
         for kind, fields in groups.items()
     }
     if TEXT in groups:
-        patterns = [rf'"{field.wire_name}"\s*:\s*(-?[0-9][0-9.eE+-]*)' for field in groups[TEXT]]
-        texts[TEXT] = F.zip_with(texts[TEXT], F.lit(patterns), _as_written)
+        quoted_names = constants(f'"{field.wire_name}"' for field in groups[TEXT])
+        texts[TEXT] = F.zip_with(texts[TEXT], quoted_names, _as_written)
     return with_typed_fields(with_members(messages, f"struct<{members}>"), groups, texts, where)
 
 
-def _as_written(text: Column, number_member: Column) -> Column:
+def _as_written(text: Column, quoted_name: Column) -> Column:
     """Give a bare number in a text field its spelling back; the reader turns ``1.50`` into ``1.5``."""
-    token = F.call_function("regexp_extract", "payload", number_member)
-    respelled = text.rlike(_REPRINTED_NUMBER) & ~token.isin("", text) & (F.get_json_object(token, "$") == text)
-    return F.when(respelled, token).otherwise(text)
+    after_name = F.call_function("substring_index", "payload", quoted_name, F.lit(-1))
+    token = F.regexp_extract(after_name, r"^\s*:\s*(-?[0-9][0-9.eE+-]*)", 1)
+    # Comparing with the first letter spares most texts the pattern.
+    suspect = (text < "A") & text.rlike(_REPRINTED_NUMBER)
+    return F.when(suspect & ~token.isin("", text) & (F.get_json_object(token, "$") == text), token).otherwise(text)

@@ -7,15 +7,14 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import finite
-from foilwake.functions.parsing import parse_time, read_number
+from foilwake.functions.parsing import parse_number, parse_time
 from foilwake.operators.projection import with_columns_once
 from foilwake.schema import NUMERIC, TEXT, TIME, Field, fields_of
 
 # Fields of one kind are converted as an array. One small loop runs faster than 47 separate
 # expressions, whose generated method would be too long for the JVM to compile.
 _CONVERSIONS: dict[str, Callable[[Column], Column]] = {
-    NUMERIC: lambda texts: F.transform(F.transform(texts, read_number), finite),
+    NUMERIC: lambda texts: F.transform(texts, parse_number),
     TIME: lambda texts: F.transform(texts, parse_time),
     TEXT: lambda texts: texts,
 }

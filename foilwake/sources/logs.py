@@ -7,17 +7,19 @@ own file. The number of Spark jobs does not depend on the number of files, and l
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import ColumnOrName
+from foilwake.functions.columns import ColumnOrName, constants
 from foilwake.functions.parsing import split_cells
 from foilwake.operators.lookup import Lookup
 from foilwake.operators.projection import with_columns_once
 from foilwake.schema import COLUMNS, FIELDS, TEXT
+from foilwake.session import materialize
 from foilwake.sources import files
 from foilwake.sources.fields import fields_by_kind, with_typed_fields
 
@@ -65,8 +67,8 @@ class BoatLogs:
         self._spread = spread
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> BoatLogs:
-        """All CSV files in and below a folder, named by their path within it."""
+    def from_folder(cls, spark: SparkSession, folder: str, boats: Sequence[str] | None = None) -> BoatLogs:
+        """The CSV files in and below a folder, named by their path within it: all, or those of some boats."""
         if not files.is_folder(spark, folder):
             raise FileNotFoundError(f"The log folder {folder} does not exist")
         text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
@@ -75,9 +77,10 @@ class BoatLogs:
             raise FileNotFoundError(f"The log folder {folder} holds no CSV file")
 
         root = files.absolute_path(spark, folder).rstrip("/")
-        lines, sizes = _number_lines(text, root)
+        chosen = F.lit(True) if boats is None else file_boat().isin(*boats)
+        lines, sizes = _number_lines(text.select("value", "_metadata", _within(root, "_metadata.file_path")).where(chosen))
         # A file of no bytes yields no line, but it still belongs in reports.
-        listed = spark.createDataFrame([(uri,) for uri in found], "uri string").select(_within(root, "uri"))
+        listed = spark.createDataFrame(pa.table({"uri": found})).select(_within(root, "uri")).where(chosen)
         return cls(lines, listed.join(sizes, "file_path", "left").fillna({"size_bytes": 0}))
 
     def of_boats(self, *boats: str) -> BoatLogs:
@@ -92,15 +95,17 @@ class BoatLogs:
             F.min(filled_line).alias("header_line"),
             F.min_by("line_text", filled_line).alias("header"),
             F.sum(F.octet_length("line_text") + 1).alias("size_bytes"),
+            F.count(filled_line).alias("filled_lines"),
         )
         if self._sizes is not None:
             per_file = self._sizes.join(per_file.drop("size_bytes"), "file_path", "left")
-        names = F.coalesce(split_cells("header"), F.array())
-        return Lookup(per_file.select("file_path", "size_bytes", "header_line", names.alias("names")), ["file_path"])
+        names = F.coalesce(split_cells("header"), F.array()).alias("names")
+        total_rows = F.greatest(F.col("filled_lines") - 1, F.lit(0)).alias("total_rows")
+        return Lookup(per_file.select("file_path", "size_bytes", total_rows, "header_line", names), ["file_path"])
 
     @property
     def files(self) -> DataFrame:
-        """One row per file: ``size_bytes``, and ``header_line`` and ``names`` of its first non-empty line."""
+        """Per file: ``size_bytes``, ``total_rows``, and ``header_line`` and ``names`` of its first non-empty line."""
         return self._headers.table
 
     def with_header(self, lines: DataFrame, *from_header: ColumnOrName) -> DataFrame:
@@ -123,7 +128,7 @@ class BoatLogs:
         """The rows with ``file_boat``, the named typed columns and ``bad_cells``, which counts their junk."""
         groups = fields_by_kind(columns)
         places = {
-            f"{kind}_places": F.transform(F.lit([field.wire_name for field in fields]), _place)
+            f"{kind}_places": F.transform(constants(field.wire_name for field in fields), _place)
             for kind, fields in groups.items()
         }
         lines = self.data_lines(file_boat().alias("file_boat"), *(value.alias(name) for name, value in places.items()))
@@ -138,42 +143,50 @@ class BoatLogs:
 
     def lacking(self, *required: str) -> DataFrame:
         """The files whose header lacks any of the required columns, with the ``missing`` ones."""
-        missing = F.array_except(F.lit(list(required)), "names").alias("missing")
+        missing = F.array_except(constants(required), "names").alias("missing")
         return self.files.select("file_path", missing).where(F.size("missing") > 0)
 
     def header_differences(self) -> DataFrame:
-        """The files whose header is not just the declared fields in their order, and how it differs."""
-        declared = F.lit([field.wire_name for field in FIELDS])
-        return self.files.where(F.col("names") != declared).select(
-            "file_path",
-            F.array_except(declared, "names").alias("missing"),
-            F.array_except("names", declared).alias("undeclared"),
-            (F.array_intersect("names", declared) != F.array_intersect(declared, "names")).alias("reordered"),
-            (F.size("names") > F.size(F.array_distinct("names"))).alias("repeated"),
-        )
+        """One row per way in which a file's header departs from the declared fields.
+
+        A column is ``missing``, ``undeclared`` or ``repeated``; ``reordered`` concerns the whole header.
+        """
+        declared = constants(field.wire_name for field in FIELDS)
+        reordered = F.array_intersect("names", declared) != F.array_intersect(declared, "names")
+        affected = {
+            "missing": F.array_except(declared, "names"),
+            "undeclared": F.array_except("names", declared),
+            "repeated": F.array_distinct(F.filter("names", lambda name, place: place > _place(name))),
+            "reordered": F.when(reordered, F.array(F.lit(None).cast("string"))),
+        }
+        kinds = self.files.withColumns(affected).unpivot("file_path", list(affected), "difference", "columns")
+        return kinds.select("file_path", "difference", F.explode("columns").alias("column_name"))
 
 
-def _number_lines(text: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+def _number_lines(text: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines with their place in their file, and the files' sizes.
 
-    A first scan counts the lines of every split, so the second can number them where they lie.
+    The lines of every split are counted, so that each line can be numbered where it lies. The scan
+    is materialized because a second one might see grown files or, with other executors, other splits.
     """
-    split = ["uri", "split_start"]
-    scanned = text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.monotonically_increasing_id().alias("scan_id"),
-        F.col("value").alias("line_text"),
+    split = ["file_path", "split_start"]
+    scanned = materialize(
+        text.select(
+            "file_path",
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.monotonically_increasing_id().alias("scan_id"),
+            F.col("value").alias("line_text"),
+        )
     )
-    lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start")) - F.col("lines")
+    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("lines")
     splits = Lookup(
         scanned.groupBy(*split, "size_bytes")
         .agg(F.min("scan_id").alias("first_id"), F.count("*").alias("lines"))
-        .select(*split, "size_bytes", _within(root, "uri"), (lines_before - F.col("first_id") + 1).alias("shift")),
+        .select(*split, "size_bytes", (lines_before - F.col("first_id") + 1).alias("shift")),
         split,
     )
-    lines = splits.attach(scanned, "file_path", "shift", spread_by="scan_id").select(
+    lines = splits.attach(scanned, "shift", spread_by="scan_id").select(
         "file_path", (F.col("scan_id") + F.col("shift")).alias("line_no"), "line_text"
     )
     return lines, splits.table.select("file_path", "size_bytes").distinct()

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foilwake.functions.times import utc_day, utc_hour
@@ -29,33 +25,25 @@ def by_hour(time: str) -> dict[str, Column]:
     return {"day": utc_day(time), "hour": utc_hour(time)}
 
 
-def partition_writer(rows: DataFrame, partitions: Mapping[str, Column], mode: str) -> DataFrameWriter:
-    """A writer that gathers small partitions into few files and spreads large ones over many tasks.
-
-    In mode ``overwrite`` it replaces the partitions that it writes and nothing else.
-    """
-    balanced = rows.withColumns(dict(partitions)).hint("rebalance", *partitions)
-    return balanced.write.partitionBy(*partitions).mode(mode).option("partitionOverwriteMode", "dynamic")
+def folder_name(text: Column) -> Column:
+    """The text itself if every file system accepts it as a name, else a readable stem and a digest."""
+    stem = F.regexp_replace(F.left(text, F.lit(40)), r"[^\w.-]", "_")
+    return F.when(text.rlike(r"^[A-Za-z0-9][\w.-]{0,99}+\z"), text).otherwise(F.concat_ws("~", stem, F.sha2(text, 256)))
 
 
 @dataclass(frozen=True)
 class MergeRule:
-    """The conditions of an upsert, in SQL over the rows ``new`` and ``old``.
+    """The conditions of an upsert, in SQL over the columns that it ``reads`` of the rows ``new`` and ``old``.
 
     An unknown key is added if ``insert_if`` holds, and a stored row is replaced if ``replace_if``
     does. The replacement is the new row, except for the columns given in ``on_replace``.
     """
 
+    reads: tuple[str, ...] = ()
     insert_if: str = "true"
     replace_if: str = "true"
     on_replace: Mapping[str, str] = field(default_factory=dict)
 
-    def merged(self, column: str) -> str:
-        """A column of the row that enters the table, given whether its key is ``_stored``."""
-        if column not in self.on_replace:
-            return f"new.{column}"
-        return f"if(_stored, {self.on_replace[column]}, new.{column}) AS {column}"
-
 
 ALWAYS = MergeRule()
 
@@ -64,8 +52,11 @@ ALWAYS = MergeRule()
 class Table:
     """A table with one row per ``keys``, of which ``partitions`` must be functions. Null keys match.
 
+    Rows are written in key order, cut into ranges of similar size: a crowded partition is shared by
+    many tasks, a quiet one gets a single file, and filters on the first key skip most row groups.
+
     It takes one writer at a time. New files take the place of old ones only after every task has
-    succeeded, so a failed job leaves the table as it was, and each operation can be repeated.
+    succeeded, so a failed task or a lost executor does no harm, and each operation can be repeated.
     """
 
     spark: SparkSession
@@ -74,87 +65,73 @@ class Table:
     keys: tuple[str, ...]
     partitions: Mapping[str, Column]
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in the schema."""
+        return [entry.split()[0] for entry in self.schema.split(",")]
+
     def exists(self) -> bool:
         """Whether anything was ever written."""
         return files.is_folder(self.spark, self.path)
 
-    def read(self, partition_names: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, optionally of only the named partitions."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        # A table without rows has no partition folders, and so no partition columns either.
-        if partition_names is not None and set(self.partitions) <= set(rows.columns):
-            rows = rows.where(F.concat_ws("/", *self.partitions).isin(list(partition_names)))
-        return rows.selectExpr(*self.columns)
-
-    def partition_name(self) -> Column:
-        """The name of the partition in which a row belongs."""
-        return F.concat_ws("/", *self.partitions.values())
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The stored rows, optionally of only the partitions that meet a condition on their columns."""
+        rows = self._placed(self.spark.createDataFrame([], self.schema).limit(0))
+        if self.exists():
+            rows = self.spark.read.schema(rows.schema).parquet(self.path)
+        return (rows if partitions is None else rows.where(partitions)).selectExpr(*self.columns)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Store the rows in place of the partitions in which they belong."""
-        partition_writer(rows.selectExpr(*self.columns), self.partitions, "overwrite").parquet(self.path)
+        self._write(self._in_ranges(self._placed(rows)), "overwrite")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append those of the rows, one per key, whose key is not stored yet."""
         if self.exists():
-            new, old = self._beside_stored(rows)
-            rows = new.join(old, self._same_key(), "anti")
-        partition_writer(rows.selectExpr(*self.columns), self.partitions, "append").parquet(self.path)
+            rows, touched = self._with_partitions_touched(rows)
+            same_key = F.expr(" AND ".join(f"new.{key} <=> old.{key}" for key in self.keys))
+            rows = rows.alias("new").join(self.read(touched).alias("old"), same_key, "anti")
+        self._write(self._in_ranges(self._placed(rows)), "append")
 
-    def upsert(self, changes: DataFrame, rule: MergeRule = ALWAYS) -> None:
+    def upsert(self, changes: DataFrame, rule: MergeRule = ALWAYS) -> Column:
         """Insert the changes, one per key, or let them replace the stored row of their key.
 
-        Each side is joined to just the columns of the other that the keys and the rule name.
+        Returns the condition under which :meth:`read` gives just the partitions that were touched.
         """
-        if not self.exists():
+        changes, touched = self._with_partitions_touched(changes)
+        if self.exists():
+            self._write(self._merged(self.read(touched), changes, rule), "overwrite")
+        else:
             self.replace_partitions(changes.alias("new").where(rule.insert_if))
-            return
-        new, old = self._beside_stored(changes)
-        staying = old.join(new, self._same_key() & F.expr(rule.replace_if), "anti")
-        entering = (
-            new.join(old.withColumn("_stored", F.lit(True)), self._same_key(), "left")
-            .where(f"if(_stored, {rule.replace_if}, {rule.insert_if})")
-            .selectExpr(*(rule.merged(name) for name in self.columns))
-        )
-        self.replace_partitions(staying.union(entering))
-
-    @property
-    def columns(self) -> list[str]:
-        """The names in the schema."""
-        return [entry.split()[0] for entry in self.schema.split(",")]
-
-    def _beside_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows, computed once, as ``new``, and the stored rows of their partitions as ``old``."""
-        rows, touched = materialize_and_measure(rows.selectExpr(*self.columns), F.collect_set(self.partition_name()))
-        return rows.alias("new"), self.read(touched).alias("old")
-
-    def _same_key(self) -> Column:
-        return F.expr(" AND ".join(f"new.{key} <=> old.{key}" for key in self.keys))
-
-
-class Reports:
-    """The reports of one run, in a new subfolder of ``folder`` so that earlier runs stay readable."""
-
-    def __init__(self, folder: str) -> None:
-        self.folder = f"{folder.rstrip('/')}/{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a report and return it as stored."""
-        rows.write.parquet(self.path(name))
-        return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
-
-    def write_all(self, **reports: DataFrame) -> dict[str, DataFrame]:
-        """Store several reports at the same time, so that the small ones fill the gaps of the large."""
-        spark = next(iter(reports.values())).sparkSession
-        with ThreadPoolExecutor(len(reports)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(spark)(self.write), name, rows)
-                for name, rows in reports.items()
-            }
-        return {name: write.result() for name, write in writes.items()}
-
-    def path(self, name: str) -> str:
-        """Where the report of that name lies."""
-        return f"{self.folder}/{name}"
+        return touched
+
+    def _merged(self, stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
+        """The shuffle and sort that writing needs also put a key's two versions side by side, so no join is needed."""
+        is_new = F.col("_new")
+        old, new = (self._placed(rows).withColumn("_new", F.lit(rows is changes)) for rows in (stored, changes))
+        versions = Window.partitionBy(*self.partitions, *self.keys).orderBy(is_new)
+        own = F.struct(is_new, *rule.reads)
+        both = {
+            "old": F.when(is_new, F.lag(own).over(versions)).otherwise(own),
+            "new": F.when(is_new, own).otherwise(F.lead(own).over(versions)),
+        }
+        new_wins = F.expr(f"new IS NOT NULL AND if(old IS NULL, {rule.insert_if}, {rule.replace_if}) <=> true")
+        amended = {name: F.expr(f"if(_new AND old IS NOT NULL, {sql}, {name})") for name, sql in rule.on_replace.items()}
+        winners = self._in_ranges(old.union(new)).withColumns(both).where(is_new == new_wins)
+        return winners.withColumns(amended).drop("_new", *both)
+
+    def _with_partitions_touched(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """The rows, computed once, and a condition that picks the partitions in which they belong."""
+        belongs_in = F.concat_ws("/", *self.partitions.values())
+        rows, names = materialize_and_measure(rows.selectExpr(*self.columns), F.collect_set(belongs_in))
+        return rows, F.concat_ws("/", *self.partitions).isin(list(names))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.columns).withColumns(dict(self.partitions))
+
+    def _in_ranges(self, placed: DataFrame) -> DataFrame:
+        return placed.repartitionByRange(*self.partitions, *self.keys)
+
+    def _write(self, ranges: DataFrame, mode: str) -> None:
+        writer = ranges.sortWithinPartitions(*self.partitions, *self.keys).write.partitionBy(*self.partitions)
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)

@@ -1,4 +1,4 @@
-"""The clocks on which windows close. Each function adds the watermarked column ``clock``."""
+"""The clocks on which windows close. Putting events on a clock adds the watermarked column ``clock``."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foilwake.functions.times import plus_seconds, window_end
+from foilwake.functions.times import DAY_SECONDS, plus_seconds, window_end
 from foilwake.plans.windows import EventClock
 from foilwake.sources import files
 from foilwake.sources.events import decode_events
@@ -20,6 +20,11 @@ CLOCK = "clock"
 # How far the partitions of a topic may be out of step with each other.
 ARRIVAL_DELAY_SECONDS = 2.0
 
+# Spark's watermark starts at the epoch, so the events of an instrument that was reset to an earlier
+# date would be late from the first batch on. The column therefore runs exactly 2,000 years ahead:
+# windows stay aligned, and only the year differs in a query's progress reports.
+_AHEAD_SECONDS = 730_485 * DAY_SECONDS
+
 
 def on_event_clock(events: DataFrame, clock: EventClock, keep: Column | None = None) -> DataFrame:
     """The events that have a time on the clock and meet ``keep``; the others still move the clock."""
@@ -56,6 +61,16 @@ def on_processing_clock(
     return _watermarked(events.unionByName(ticks, allowMissingColumns=True), delay)
 
 
+def true_time(reading: str = CLOCK) -> Column:
+    """The real time that a reading of ``clock`` stands for."""
+    return plus_seconds(reading, -_AHEAD_SECONDS)
+
+
+def with_true_bounds(windows: DataFrame) -> DataFrame:
+    """Windows of ``clock`` with their ``window_start`` and ``window_end``, if any, in real time."""
+    return windows.withColumns({name: true_time(name) for name in windows.columns if name.startswith("window_")})
+
+
 def _flag(keep: Column | None) -> Column:
     return F.lit(True) if keep is None else keep
 
@@ -65,5 +80,6 @@ def _watermarked(rows: DataFrame, delay_seconds: float) -> DataFrame:
 
     Spark moves a filter ahead of the watermark unless it reads the watermarked column, so this one does.
     """
-    watermarked = rows.withWatermark(CLOCK, f"{round(delay_seconds * 1000)} milliseconds")
+    ahead = rows.withColumn(CLOCK, plus_seconds(CLOCK, _AHEAD_SECONDS))
+    watermarked = ahead.withWatermark(CLOCK, f"{round(delay_seconds * 1000)} milliseconds")
     return watermarked.where(F.when(F.col("_keep"), F.col(CLOCK)) == F.col(CLOCK)).drop("_keep")

@@ -12,24 +12,27 @@ from pyspark.sql.streaming import StreamingQuery
 from foilwake.functions.columns import last_known, non_empty, not_null
 from foilwake.functions.geo import great_circle_metres
 from foilwake.functions.sailing import leg_code, plausible_reading, valid_position
+from foilwake.functions.times import HOUR_SECONDS
 from foilwake.plans.dashboards.store import SeriesStore
 from foilwake.plans.models import duels
 from foilwake.plans.models.fitting import LinearScore
 from foilwake.plans.monitoring import incidents, metrics
-from foilwake.plans.windows import paired_seconds
+from foilwake.plans.windows import TYPED_CLOCK, paired_seconds
 from foilwake.schema import DUEL_TAGS, HEADING, LATITUDE, LONGITUDE, METRIC_SCHEMA, METRIC_SERIES_SCHEMA, SPEED
-from foilwake.session import materialize_and_measure
 from foilwake.sources import files
 from foilwake.sources.events import decode_events
 from foilwake.sources.tables import MergeRule, Table, by_hour
 from foilwake.sources.topics import Topic
+from foilwake.streaming.clocks import CLOCK, on_event_clock, with_true_bounds
 from foilwake.streaming.runner import BACKLOG, Pace, start_merging
 
-# How long a duel's second can still be revised. Rows appear at once, so this costs only state.
-REVISABLE_FOR = "1 hour"
+# A duel's second can be revised for an hour. Rows appear at once, so the wait costs only state.
+_REVISING_CLOCK = TYPED_CLOCK.waiting(HOUR_SECONDS)
 
 _STATE_BUCKETS = 8
 _DUEL_SECOND = "race_number string, boat_a string, boat_b string, window_start timestamp"
+_GREATER_READING_WINS = MergeRule(reads=("value",), replace_if="new.value > old.value")
+_ONLY_FIRING_IS_NEWS = MergeRule(reads=("firing",), insert_if="new.firing")
 
 
 def load_series(
@@ -87,14 +90,15 @@ def track_duel_gaps(
     """The separation, speeds and legs of the two boats of every duel, second by second."""
     events = decode_events(source.stream(spark), [*DUEL_TAGS, "event_time", LATITUDE, LONGITUDE, SPEED, "leg"])
     pairs = paired_seconds(
-        events.where(not_null("event_time") & valid_position()).withWatermark("event_time", REVISABLE_FOR),
+        on_event_clock(events.where(valid_position()), _REVISING_CLOCK),
+        CLOCK,
         order=F.struct("event_time", "message_id"),
         latitude=F.col(LATITUDE),
         longitude=F.col(LONGITUDE),
         speed=F.col(SPEED),
         leg=leg_code(),
     )
-    gaps = pairs.withColumns(
+    gaps = with_true_bounds(pairs).withColumns(
         {
             "metres": great_circle_metres("a.latitude", "a.longitude", "b.latitude", "b.longitude"),
             **{f"{name}_{side}": F.col(side)[name] for name in ("speed", "leg") for side in "ab"},
@@ -112,13 +116,13 @@ def track_win_chances(
     spark: SparkSession, source: Topic, path: str, progress: str, pace: Pace = BACKLOG, *, model: LinearScore
 ) -> StreamingQuery:
     """Both boats' chances of winning in every second of every live duel, under a learned model."""
-    events = decode_events(source.stream(spark), duels.STANDING_INPUTS).where(not_null("event_time"))
-    chances = duels.win_chances(events.withWatermark("event_time", REVISABLE_FOR), "message_id", model)
+    events = on_event_clock(decode_events(source.stream(spark), duels.STANDING_INPUTS), _REVISING_CLOCK)
+    chances = with_true_bounds(duels.win_chances(events, CLOCK, "message_id", model))
     return start_merging(chances, lambda batch: win_chances(batch.sparkSession, path).upsert(batch), progress, pace)
 
 
 def _duel_seconds(spark: SparkSession, path: str, values: str) -> Table:
-    return Table(spark, path, f"{_DUEL_SECOND}, {values}", (*duels.DUEL, "window_start"), by_hour("window_start"))
+    return Table(spark, path, f"{_DUEL_SECOND}, {values}", ("window_start", *duels.DUEL), by_hour("window_start"))
 
 
 def overload_alerts(spark: SparkSession, path: str) -> Table:
@@ -139,11 +143,8 @@ def raise_overload_alerts(
     def judge(samples: DataFrame) -> None:
         session = samples.sparkSession
         seen = Table(session, f"{progress}/readings", METRIC_SCHEMA, (*metrics.SERIES_KEY, "ts"), by_hour("ts"))
-        fresh = metrics.readings(samples, *incidents.LOAD_METRICS)
-        fresh, hours = materialize_and_measure(fresh, F.collect_set(seen.partition_name()))
-        seen.upsert(fresh, MergeRule(replace_if="new.value > old.value"))
-        verdicts = incidents.overload_windows(seen.read(hours))
-        overload_alerts(session, path).upsert(verdicts, MergeRule(insert_if="new.firing"))
+        hours = seen.upsert(metrics.readings(samples, *incidents.LOAD_METRICS), _GREATER_READING_WINS)
+        overload_alerts(session, path).upsert(incidents.overload_windows(seen.read(hours)), _ONLY_FIRING_IS_NEWS)
 
     samples = spark.readStream.schema(METRIC_SCHEMA).parquet(files.watchable(spark, samples_path))
     return start_merging(metrics.select(samples, *incidents.LOAD_METRICS), judge, progress, pace)

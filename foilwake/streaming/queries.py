@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foilwake.plans.dashboards import panels
-from foilwake.plans.dashboards.points import POINT_KEY
+from foilwake.plans.dashboards.points import DUEL, NAVIGATION, POINT_KEY
 from foilwake.plans.dashboards.store import SeriesStore
 from foilwake.plans.models.duels import learn_win_model
 from foilwake.plans.models.queries import LEARN_UNTIL
 from foilwake.plans.windows import CHECKED_NAVIGATION_SCHEMA, DUEL_SCHEMA, NAVIGATION_SCHEMA
 from foilwake.session import scratch_folder
 from foilwake.sources.captures import CAPTURE_END, Capture
-from foilwake.sources.tables import Reports
+from foilwake.sources.reports import Reports
 from foilwake.sources.topics import JsonLines, Topic, read_results
 from foilwake.streaming import live_tables, relays, windows
 from foilwake.streaming.chains import JobGroup
@@ -124,12 +124,14 @@ def wall_clock_window_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_fleet_board(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURE_END) -> DataFrame:
     """The latest value per boat and field, carried from raw messages through windows and the store."""
-    return panels.fleet_board(_stored_points("arrival", spark, data_dir), as_of)
+    points = _store_fed_by("arrival", spark, data_dir).points(NAVIGATION, since=as_of - panels.LOOK_BACK)
+    return panels.fleet_board(points, as_of)
 
 
 def live_duel_track(spark: SparkSession, data_dir: str, as_of: datetime = CAPTURE_END) -> DataFrame:
     """The duels' map tracks of the last three minutes, carried from raw messages through the store."""
-    return panels.duel_track(_stored_points("duel", spark, data_dir).where(F.isnotnull("race_number")), as_of)
+    points = _store_fed_by("duel", spark, data_dir).points(DUEL, since=as_of - panels.TRACK_LOOK_BACK)
+    return panels.duel_track(points.where(F.isnotnull("race_number")), as_of)
 
 
 def _messages_of(job: Job, spark: SparkSession, data_dir: str, schema: str) -> DataFrame:
@@ -149,7 +151,7 @@ def _group(spark: SparkSession, data_dir: str) -> JobGroup:
     return JobGroup(spark, Capture(spark, data_dir).boat_topic(), scratch_folder(spark, "jobs"))
 
 
-def _stored_points(job: str, spark: SparkSession, data_dir: str) -> DataFrame:
+def _store_fed_by(job: str, spark: SparkSession, data_dir: str) -> SeriesStore:
     path = scratch_folder(spark, "series")
     finish(*_group(spark, data_dir).feed_store([job], path, FLUSH))
-    return SeriesStore(spark, path).points()
+    return SeriesStore(spark, path)

@@ -69,7 +69,7 @@ def clean_messages(spark: SparkSession, path: str) -> Table:
         "payload_sha256 string, boat string, event_time timestamp, "
         "message_id bigint, ingest_time timestamp, payload string"
     )
-    return Table(spark, path, schema, ("payload_sha256", "event_time"), by_hour("event_time"))
+    return Table(spark, path, schema, ("event_time", "payload_sha256"), by_hour("event_time"))
 
 
 def drop_retries(spark: SparkSession, source: Topic, path: str, progress: str, pace: Pace = BACKLOG) -> StreamingQuery:
@@ -79,11 +79,11 @@ def drop_retries(spark: SparkSession, source: Topic, path: str, progress: str, p
     is needed. Unlike a watermark, this recognizes retries of any age and drops no late original.
     """
 
-    def keep_new(messages: DataFrame) -> None:
-        firsts = messages.groupBy("payload").agg(
+    def keep_new(events: DataFrame) -> None:
+        firsts = events.groupBy("payload_sha256", "boat", "event_time", "payload").agg(
             F.min("message_id").alias("message_id"), F.min_by("ingest_time", "message_id").alias("ingest_time")
         )
-        events = decode_events(firsts, ["boat", "event_time"]).where(not_null("event_time"))
-        clean_messages(messages.sparkSession, path).insert_new(events.withColumn("payload_sha256", F.sha2("payload", 256)))
+        clean_messages(events.sparkSession, path).insert_new(firsts)
 
-    return start_merging(source.stream(spark), keep_new, progress, pace)
+    timed = decode_events(source.stream(spark), ["boat", "event_time"]).where(not_null("event_time"))
+    return start_merging(timed.withColumn("payload_sha256", F.sha2("payload", 256)), keep_new, progress, pace)

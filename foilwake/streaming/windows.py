@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foilwake.functions.columns import non_empty, not_null, total
+from foilwake.functions.columns import non_empty, total
 from foilwake.functions.sailing import fit_for_duel, fit_for_navigation, leg_code, plausible
 from foilwake.plans import windows
 from foilwake.schema import WIND_SPEED
 from foilwake.sources.events import decode_events
 from foilwake.sources.topics import Topic, as_messages
-from foilwake.streaming.clocks import CLOCK, on_event_clock, on_processing_clock
+from foilwake.streaming.clocks import CLOCK, on_event_clock, on_processing_clock, true_time, with_true_bounds
 from foilwake.streaming.runner import BACKLOG, Pace, start
 
 ROLLING_WIND_SCHEMA = (
@@ -23,7 +23,7 @@ SESSION_SCHEMA = (
     "boat string, start_time timestamp, end_time timestamp, events bigint, distance_covered double, furthest_leg bigint"
 )
 
-_STRAGGLER_DELAY = "1 second"
+_PATIENT_CLOCK = windows.TYPED_CLOCK.waiting(seconds=1)
 
 
 def navigation_by_arrival(
@@ -41,7 +41,7 @@ def navigation_by_event_time(
     """One navigation message per boat and second of the events' own ``timestamp``, a second late."""
     clock = windows.TEXT_CLOCK
     events = on_event_clock(decode_events(source.stream(spark), [*windows.NAVIGATION_INPUTS, clock.column]), clock)
-    return _publish(windows.navigation_windows(events, CLOCK, CLOCK), sink, progress, pace)
+    return _publish(windows.navigation_windows(events, CLOCK, true_time()), sink, progress, pace)
 
 
 def checked_navigation(
@@ -72,10 +72,8 @@ def rolling_wind(
 ) -> StreamingQuery:
     """Each boat's mean wind, gust and lull over a sliding window of ``time``."""
     winds = (
-        _timed_events(spark, source, WIND_SPEED)
-        .where(plausible(WIND_SPEED))
-        .withWatermark("event_time", _STRAGGLER_DELAY)
-        .groupBy("boat", F.window("event_time", length, slide))
+        on_event_clock(_boat_events(spark, source, WIND_SPEED).where(plausible(WIND_SPEED)), _PATIENT_CLOCK)
+        .groupBy("boat", F.window(CLOCK, length, slide))
         .agg(
             F.count("*").alias("readings"),
             F.avg(WIND_SPEED).alias("avg_wind_speed"),
@@ -92,9 +90,8 @@ def boat_sessions(
 ) -> StreamingQuery:
     """One message per spell in which a boat sent events with no longer ``silence`` between them."""
     sessions = (
-        _timed_events(spark, source, "distance_to_prev", "leg")
-        .withWatermark("event_time", _STRAGGLER_DELAY)
-        .groupBy("boat", F.session_window("event_time", silence))
+        on_event_clock(_boat_events(spark, source, "distance_to_prev", "leg"), _PATIENT_CLOCK)
+        .groupBy("boat", F.session_window(CLOCK, silence))
         .agg(
             F.min("event_time").alias("start_time"),
             F.max("event_time").alias("end_time"),
@@ -107,11 +104,10 @@ def boat_sessions(
     return _publish(sessions, sink, progress, pace, order="start_time")
 
 
-def _timed_events(spark: SparkSession, source: Topic, *columns: str) -> DataFrame:
-    events = decode_events(source.stream(spark), ["boat", "event_time", *columns])
-    return events.where(non_empty("boat") & not_null("event_time"))
+def _boat_events(spark: SparkSession, source: Topic, *columns: str) -> DataFrame:
+    return decode_events(source.stream(spark), ["boat", "event_time", *columns]).where(non_empty("boat"))
 
 
 def _publish(results: DataFrame, sink: Topic, progress: str, pace: Pace, order: str = "window_start") -> StreamingQuery:
-    messages = as_messages(results, results.columns, key="boat", order=F.unix_micros(order))
+    messages = as_messages(with_true_bounds(results), results.columns, key="boat", order=F.unix_micros(order))
     return start(results.sparkSession, sink.stream_writer(messages), progress, pace)

@@ -205,6 +205,7 @@ def _result_messages(random: Random) -> list[dict]:
     for _ in range(250):
         moment = _near_a_look_back(random)
         members = _tags(random) | {"timestamp": _mostly(random, iso(moment), [None, 5, *ODD_TIME_TEXTS], 0.15)}
+        members["window_end"] = [iso(at(-5, moment)), iso(at(-5.000001, moment)), "soon", None][len(messages) % 4]
         for name in random.sample(DUEL_FIELDS, 5):
             members[name] = _mostly(random, _gauge_value(random), [None, "12.5", True, {"a": 1}, [2], 1e-7, 10**25], 0.3)
         members |= _mostly(random, {}, [{"boat": 7}, {"race_number": 3}, {"": 1}, {"new.field": 2}], 0.2)
