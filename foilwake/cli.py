@@ -18,11 +18,13 @@ from foilwake.functions.wire import stamp_text
 from foilwake.plans.archive.navigation import NavigationTable
 from foilwake.plans.archive.samples import SampleArchive
 from foilwake.plans.dashboards import panels
+from foilwake.plans.dashboards.points import DUEL, NAVIGATION
 from foilwake.plans.dashboards.store import SeriesStore, write_downsampled
 from foilwake.plans.logs import load, publish
 from foilwake.plans.logs.profile import LogProfile
 from foilwake.plans.models.duels import learn_win_model
-from foilwake.schema import POINT_WRITE_SCHEMA, TELEMETRY_SCHEMA
+from foilwake.plans.monitoring import panels as monitoring
+from foilwake.schema import METRIC_LABELS, METRIC_SCHEMA, POINT_WRITE_SCHEMA, TELEMETRY_SCHEMA
 from foilwake.session import build_session
 from foilwake.sources.captures import BOAT_TOPIC
 from foilwake.sources.logs import BoatLogs
@@ -50,15 +52,23 @@ TABLE_JOBS = {
     "boat-states": live_tables.track_boat_states,
     "duel-gaps": live_tables.track_duel_gaps,
 }
+
+# Each panel with the measurement that it reads and how far it looks back; None stands for everything.
 PANELS = {
-    "fleet-gauges": panels.fleet_gauges,
-    "fleet-board": panels.fleet_board,
-    "boat-speed": panels.boat_speed_history,
-    "boats": panels.boat_picklist,
-    "duel-track": panels.duel_track,
-    "duel-speed": panels.duel_speed_history,
-    "duel-gauges": panels.duel_gauges,
-    "race-status": panels.duel_race_status,
+    "fleet-gauges": (panels.fleet_gauges, NAVIGATION, panels.LOOK_BACK),
+    "fleet-board": (panels.fleet_board, NAVIGATION, panels.LOOK_BACK),
+    "boat-speed": (panels.boat_speed_history, NAVIGATION, panels.LOOK_BACK),
+    "boats": (panels.boat_picklist, None, None),
+    "duel-track": (panels.duel_track, DUEL, panels.TRACK_LOOK_BACK),
+    "duel-speed": (panels.duel_speed_history, DUEL, panels.LOOK_BACK),
+    "duel-gauges": (panels.duel_gauges, DUEL, panels.LOOK_BACK),
+    "race-status": (panels.duel_race_status, DUEL, panels.LOOK_BACK),
+}
+MONITORING_GAUGES = {"bottlenecks": monitoring.bottleneck_gauges, "host-cpu": monitoring.host_cpu_gauges}
+MONITORING_CURVES = {
+    "history": monitoring.label_history,
+    "write-rates": monitoring.store_write_rates,
+    "brokers": monitoring.broker_overview,
 }
 
 
@@ -184,12 +194,28 @@ def run_store(spark: SparkSession, args: Arguments) -> None:
 
 def run_panel(spark: SparkSession, args: Arguments) -> None:
     """Answer a dashboard panel from the time-series store."""
-    points = SeriesStore(spark, args.store).points()
+    panel, measurement, look_back = PANELS[args.panel]
+    as_of = args.as_of or datetime.now(timezone.utc)
+    points = SeriesStore(spark, args.store).points(measurement, since=as_of - look_back if look_back else None)
     if args.duel:
         points = panels.of_duel(points, *args.duel)
     if args.boat:
         points = panels.of_boat(points, args.boat)
-    _deliver(PANELS[args.panel](points, args.as_of or datetime.now(timezone.utc)), args.out)
+    _deliver(panel(points, as_of), args.out)
+
+
+def run_monitor(spark: SparkSession, args: Arguments) -> None:
+    """Answer a monitoring panel from metric samples, optionally for only the series with given labels."""
+    samples = spark.read.schema(METRIC_SCHEMA).parquet(args.samples)
+    for label, value in args.label:
+        if label not in METRIC_LABELS:
+            raise ValueError(f"{label} is not one of the labels {', '.join(METRIC_LABELS)}")
+        samples = samples.where(samples[label] == value)
+    as_of = args.as_of or datetime.now(timezone.utc)
+    if args.panel in MONITORING_GAUGES:
+        _deliver(MONITORING_GAUGES[args.panel](samples, as_of), args.out)
+    else:
+        _deliver(MONITORING_CURVES[args.panel](samples.where(samples["ts"] <= instant(as_of))), args.out)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -266,11 +292,15 @@ def _add_table_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     panel.add_argument("--boat")
     panel.add_argument("--duel", nargs=2, metavar="BOAT")
 
+    monitor = command("monitor", run_monitor, samples="FOLDER")
+    monitor.add_argument("panel", choices=[*MONITORING_GAUGES, *MONITORING_CURVES])
+    monitor.add_argument("--label", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+
     query = command("query", run_query, capture="FOLDER")
     query.add_argument("name", choices=list(QUERIES), metavar="NAME", help=", ".join(QUERIES))
     query.add_argument("--learn-until", type=_moment, help="models learn from the samples before this moment")
     query.add_argument("--reports", metavar="FOLDER", help="where models put their error figures")
-    for sub in (panel, query):
+    for sub in (panel, monitor, query):
         sub.add_argument("--as-of", type=_moment, help="the moment that counts as now")
         sub.add_argument("--out", metavar="TABLE", help="write all rows to a new table; default: show the first")
 

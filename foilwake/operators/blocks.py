@@ -21,12 +21,13 @@ BLOCK = "_block"
 _BLOCKS_PER_PARTITION = 4
 
 
-def range_blocks(rows: DataFrame, *order: str) -> DataFrame:
-    """Cut rows into blocks of similar size along any sort order.
+def range_blocks(rows: DataFrame, *order: str, count: int | None = None) -> DataFrame:
+    """Cut rows into blocks of similar size along any sort order; by default Spark chooses their count.
 
     The borders come from a sample, so the result is materialized to make all readers agree on them.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+    return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
 
 
 def quantile_blocks(rows: DataFrame, order: str, like: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ def describe(
     value: Column,
     quantiles: Mapping[str, float],
     interpolate: bool = True,
+    blocks: int | None = None,
 ) -> DataFrame:
     """One row per group of non-null keys with the counts, moments and exact quantiles of a value.
 
@@ -25,17 +26,17 @@ def describe(
     sorted values; it is interpolated linearly, or else taken from the nearest place, halves up.
 
     Spark's ``percentile`` holds a whole group in the memory of one task. Here equal values are
-    counted first, the counts are sorted across the cluster, and each value learns its places from
-    the totals of the blocks before its own.
+    counted first, the counts are sorted across the cluster into ``blocks``, and each value learns its
+    places from the totals of the blocks before its own.
     """
     counts = rows.groupBy(*keys, value.alias("_value")).agg(F.count("*").alias("_rows"))
-    histogram = range_blocks(counts, *keys, "_value")
+    histogram = range_blocks(counts, *keys, "_value", count=blocks)
     number = F.col("_value")
     weight = F.when(number.isNotNull(), F.col("_rows")).otherwise(0)
 
     in_order = Window.partitionBy(*keys).orderBy(BLOCK)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = (
+    totals = (
         histogram.groupBy(*keys, BLOCK)
         .agg(F.sum(weight).alias("_weight"), F.sum(weight * number).alias("_sum"))
         .select(
@@ -47,7 +48,7 @@ def describe(
         )
     )
     # The window needs this very shuffle, and the hashed side has just one row per block of a group.
-    placed = histogram.join(blocks.hint("shuffle_hash"), [*keys, BLOCK]).withColumn(
+    placed = histogram.join(totals.hint("shuffle_hash"), [*keys, BLOCK]).withColumn(
         "_up_to", F.col("_before") + F.sum(weight).over(Window.partitionBy(*keys, BLOCK).orderBy("_value"))
     )
 

@@ -67,7 +67,7 @@ def open_results(messages: DataFrame) -> DataFrame:
     bounded = messages.where(F.col("topic").isin(*MEASUREMENTS)).withColumns(
         {"too_large": too_large, "payload": F.when(~too_large, F.col("payload"))}
     )
-    opened = with_members(bounded, "map<string, variant>")
+    opened = with_members(bounded, "variant")
     timed = with_columns_once(opened, {"point_time": parse_zoned_time(string_member("timestamp"))})
     refusal = (
         F.when(F.col("too_large"), _TOO_LARGE)

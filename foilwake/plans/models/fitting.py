@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -45,21 +46,30 @@ def grid_cells(rows: DataFrame, steps: Mapping[str, float], *exact: str, **aggre
     return materialize(counted.sortWithinPartitions(*steps, *exact))
 
 
-def training_rows(cells: DataFrame, features: Sequence[ColumnOrName]) -> DataFrame:
-    """The cells with their features as the vector that MLlib expects."""
-    return cells.withColumn("features", array_to_vector(F.array(*features)))
-
-
 def fit_logistic(cells: DataFrame, features: Sequence[ColumnOrName], ridge: float, intercept: bool = True) -> LinearScore:
     """The log-odds that ``label`` is 1; even odds if there is nothing to learn from."""
     if cells.isEmpty():
         return LinearScore(())
     learner = LogisticRegression(weightCol="weight", regParam=ridge, fitIntercept=intercept, tol=1e-4)
-    model = learner.fit(training_rows(cells, features))
+    model = learner.fit(_training_rows(cells, features))
     return LinearScore(model.coefficients.toArray().tolist(), model.intercept)
 
 
 def fit_linear(cells: DataFrame, features: Sequence[ColumnOrName], ridge: float) -> LinearScore:
     """The least-squares estimate of ``label``, solved in one pass over at least one cell."""
-    model = LinearRegression(weightCol="weight", regParam=ridge, solver="normal").fit(training_rows(cells, features))
+    model = LinearRegression(weightCol="weight", regParam=ridge, solver="normal").fit(_training_rows(cells, features))
     return LinearScore(model.coefficients.toArray().tolist(), model.intercept)
+
+
+def fit_centres(cells: DataFrame, axes: Sequence[str], count: int) -> list[list[float]]:
+    """The centres of ``count`` k-means clusters, or the cells themselves if there are no more than that."""
+    few = cells.select(*axes).take(count + 1)
+    if len(few) <= count:
+        return [list(cell) for cell in few]
+    # MLlib fails if its seeding finds too few candidates, so it gets a step for each centre.
+    learner = KMeans(k=count, initSteps=count, weightCol="weight", tol=0.01, maxIter=100, seed=1)
+    return [centre.tolist() for centre in learner.fit(_training_rows(cells, axes)).clusterCenters()]
+
+
+def _training_rows(cells: DataFrame, features: Sequence[ColumnOrName]) -> DataFrame:
+    return cells.withColumn("features", array_to_vector(F.array(*features)))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from foilwake.functions.columns import non_empty, not_null
 from foilwake.functions.display import look_up
 from foilwake.functions.sailing import LIMITS, is_foiling, is_racing, plausible
 from foilwake.functions.times import instant
-from foilwake.plans.models.fitting import fit_linear, fit_logistic, grid_cells, training_rows
+from foilwake.plans.models.fitting import fit_centres, fit_linear, fit_logistic, grid_cells
 from foilwake.schema import SPEED, WIND_SPEED
 from foilwake.session import materialize
 from foilwake.sources.archive import POINT, track_points
@@ -102,9 +101,7 @@ def sailing_modes(telemetry: DataFrame, modes: int = 6) -> DataFrame:
 
     axes = {f"scaled_{name}": F.col(name) / (deviation or 1.0) for name, deviation in zip(_INPUTS, deviations)}
     scaled = points.withColumns(axes)
-    cells = grid_cells(scaled, dict.fromkeys(axes, 0.1))
-    model = KMeans(k=modes, weightCol="weight", tol=0.01, maxIter=100, seed=1).fit(training_rows(cells, list(axes)))
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    centres = fit_centres(grid_cells(scaled, dict.fromkeys(axes, 0.1)), list(axes), modes)
 
     # With few distinct points a centre can be left without any; the worst-served point then founds a mode.
     while True:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import not_null
+from foilwake.functions.columns import constants, not_null
 from foilwake.functions.parsing import parse_epoch_nanos, parse_number, parse_time
 from foilwake.functions.sailing import fit_for_duel, fit_for_navigation, is_racing, plausible, valid_position
 from foilwake.functions.times import seconds_between
 from foilwake.functions.wire import iso_millis
 from foilwake.schema import FIELDS, HEADING, NUMERIC, SPEED, TIME, WIND_DIRECTION, WIND_SPEED
 from foilwake.sources.archive import samples
-from foilwake.sources.events import with_members
+from foilwake.sources.events import members_named, with_members
 
 _MISSING, _NULL, _EMPTY, _INVALID, _BARE, _QUOTED = range(6)
 _FIELD_COUNTS = {
@@ -32,7 +32,7 @@ def field_audit(messages: DataFrame) -> DataFrame:
     """
     member, place = F.col("member"), F.col("place")
     text = member.cast("string")
-    kind = F.get(F.lit([field.kind for field in FIELDS]), place)
+    kind = F.get(constants(field.kind for field in FIELDS), place)
     outcome = (
         F.when(member.isNull(), _MISSING)
         .when(F.is_variant_null(member), _NULL)
@@ -42,10 +42,10 @@ def field_audit(messages: DataFrame) -> DataFrame:
         .when(F.schema_of_variant(member) == "STRING", _QUOTED)
         .otherwise(_BARE)
     )
-    members = ", ".join(f"`{field.wire_name}`: variant" for field in FIELDS)
+    names = [field.wire_name for field in FIELDS]
     counts = (
-        with_members(messages, f"struct<{members}>")
-        .select(F.posexplode(F.when(F.isnotnull("members"), F.array("members.*"))).alias("place", "member"))
+        with_members(messages, "variant", names)
+        .select(F.posexplode(F.when(F.isnotnull("members"), members_named(names))).alias("place", "member"))
         .withColumn("text", text)
         .groupBy("place", outcome.alias("outcome"))
         .count()
@@ -53,7 +53,7 @@ def field_audit(messages: DataFrame) -> DataFrame:
     every_field = messages.sparkSession.range(len(FIELDS), numPartitions=1).select(F.col("id").cast("int").alias("place"))
     return (
         counts.unionByName(every_field, allowMissingColumns=True)
-        .groupBy(F.get(F.lit([field.wire_name for field in FIELDS]), place).alias("field"))
+        .groupBy(F.get(constants(names), place).alias("field"))
         .agg(
             *(
                 F.sum(F.when(F.col("outcome").isin(outcomes), F.col("count")).otherwise(0)).alias(name)

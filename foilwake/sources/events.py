@@ -22,15 +22,25 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _REPRINTED_NUMBER = r'^(?:0|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"-?Infinity")\z'
 
 
-def with_members(messages: DataFrame, member_type: str) -> DataFrame:
-    """Add ``members``: the payload as the given struct or map type, null unless it is one JSON object.
+def with_members(messages: DataFrame, value_type: str, names: Iterable[str] | None = None) -> DataFrame:
+    """Add ``members``: a struct of the named members or a map of all, null unless the payload is one object.
 
-    ``from_json`` ignores whatever follows the first value. Parsing ``[payload,null]`` makes it read
-    to the end, so that trailing junk and second objects show.
+    ``from_json`` ignores whatever follows the first value. The payload is therefore parsed within an
+    array that ends in its own hash, which the parser reaches only if no junk or second value trails it.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), "payload", F.lit(",null]")), f"array<{member_type}>", _STRICT_JSON)
-    single = (F.size("members") == 2) & F.isnull(F.get("members", 1))
-    return messages.withColumn("members", wrapped).withColumn("members", F.when(single, F.get("members", 0)))
+    layout = f"map<string, {value_type}>"
+    if names is not None:
+        layout = "struct<{}>".format(", ".join(f"`{name}`: {value_type}" for name in (*names, "_seal")))
+    seal = F.xxhash64("payload").cast("string")
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    intact = F.get("members", 1)["_seal"].cast("string") == seal
+    parsed = messages.withColumn("members", F.from_json(sealed, f"array<{layout}>", _STRICT_JSON))
+    return parsed.withColumn("members", F.when(intact, F.get("members", 0)))
+
+
+def members_named(names: Iterable[str]) -> Column:
+    """Some of the declared ``members``, as an array."""
+    return F.expr("array({})".format(", ".join(f"members.`{name}`" for name in names)))
 
 
 def decode_events(messages: DataFrame, columns: Iterable[str] = COLUMNS) -> DataFrame:
@@ -45,15 +55,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def _decode(messages: DataFrame, columns: Iterable[str], where: Column | None) -> DataFrame:
     groups = fields_by_kind(columns)
-    members = ", ".join(f"`{field.wire_name}`: string" for fields in groups.values() for field in fields)
-    texts = {
-        kind: F.expr("array({})".format(", ".join(f"members.`{field.wire_name}`" for field in fields)))
-        for kind, fields in groups.items()
-    }
+    names = [field.wire_name for fields in groups.values() for field in fields]
+    texts = {kind: members_named(field.wire_name for field in fields) for kind, fields in groups.items()}
     if TEXT in groups:
         quoted_names = constants(f'"{field.wire_name}"' for field in groups[TEXT])
         texts[TEXT] = F.zip_with(texts[TEXT], quoted_names, _as_written)
-    return with_typed_fields(with_members(messages, f"struct<{members}>"), groups, texts, where)
+    return with_typed_fields(with_members(messages, "string", names), groups, texts, where)
 
 
 def _as_written(text: Column, quoted_name: Column) -> Column:

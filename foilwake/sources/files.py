@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # A scan has too few splits to occupy every core only while there is less input than this per core.
 _NARROW_BYTES_PER_CORE = 16 * 1024 * 1024
-_WORTH_SPREADING_BYTES = 1024 * 1024
+_WORTH_SPREADING_BYTES = 256 * 1024
 
 
 def _locate(spark: SparkSession, path: str):

@@ -28,25 +28,17 @@ _AHEAD_SECONDS = 730_485 * DAY_SECONDS
 
 def on_event_clock(events: DataFrame, clock: EventClock, keep: Column | None = None) -> DataFrame:
     """The events that have a time on the clock and meet ``keep``; the others still move the clock."""
-    return _watermarked(events.withColumns({CLOCK: clock.time(), "_keep": _flag(keep)}), clock.delay_seconds)
+    return _watermarked(_timed(events, clock.time(), keep), clock.delay_seconds)
 
 
-def on_processing_clock(
-    spark: SparkSession,
-    source: Topic,
-    columns: Iterable[str],
-    progress: str,
-    pace: Pace,
-    keep: Column | None = None,
-    wall_clock: bool = False,
+def on_arrival_clock(
+    spark: SparkSession, source: Topic, columns: Iterable[str], progress: str, pace: Pace, keep: Column | None = None
 ) -> DataFrame:
-    """The source's events that meet ``keep``, timed by their recorded arrival or by the wall clock.
+    """The source's events that meet ``keep``, timed by their recorded arrival.
 
-    The wall clock is read once per micro-batch and logged, so a batch that is retried gets the same
-    windows. Spark closes a window only on seeing a later row. To flush, a tick just past the last
-    arrival is therefore stored with the job's progress and read along with the source.
+    Spark closes a window only on seeing a later row. To flush, a tick just past the last arrival is
+    therefore stored with the job's progress and read along with the source.
     """
-    now, delay = (F.current_timestamp(), 0.0) if wall_clock else (F.col("ingest_time"), ARRIVAL_DELAY_SECONDS)
     flushes = f"{progress}/flushes"
     if pace.flush:
         # In a limited batch the tick would overtake the rest of the backlog.
@@ -55,10 +47,21 @@ def on_processing_clock(
     else:
         files.make_folder(spark, flushes)
 
+    events = _timed(decode_events(source.stream(spark), columns), F.col("ingest_time"), keep)
     ticks = spark.readStream.schema("ingest_time timestamp").parquet(flushes)
-    ticks = ticks.select(plus_seconds(window_end(now), delay).alias(CLOCK), F.lit(False).alias("_keep"))
-    events = decode_events(source.stream(spark), columns).withColumns({CLOCK: now, "_keep": _flag(keep)})
-    return _watermarked(events.unionByName(ticks, allowMissingColumns=True), delay)
+    past_the_end = plus_seconds(window_end("ingest_time"), ARRIVAL_DELAY_SECONDS)
+    return _watermarked(_with_ticks(events, ticks, past_the_end), ARRIVAL_DELAY_SECONDS)
+
+
+def on_wall_clock(events: DataFrame, pace: Pace, keep: Column | None = None) -> DataFrame:
+    """The events that meet ``keep``, timed by the moment at which they are processed.
+
+    Spark reads the time once per micro-batch and logs it, so a batch that is retried gets the same
+    windows. A tick in every batch closes windows also while no boat is sending.
+    """
+    now = F.current_timestamp()
+    ticks = events.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return _watermarked(_with_ticks(_timed(events, now, keep), ticks, window_end(now) if pace.flush else now), 0)
 
 
 def true_time(reading: str = CLOCK) -> Column:
@@ -71,8 +74,13 @@ def with_true_bounds(windows: DataFrame) -> DataFrame:
     return windows.withColumns({name: true_time(name) for name in windows.columns if name.startswith("window_")})
 
 
-def _flag(keep: Column | None) -> Column:
-    return F.lit(True) if keep is None else keep
+def _timed(rows: DataFrame, time: Column, keep: Column | None) -> DataFrame:
+    return rows.withColumns({CLOCK: plus_seconds(time, _AHEAD_SECONDS), "_keep": F.lit(True) if keep is None else keep})
+
+
+def _with_ticks(events: DataFrame, ticks: DataFrame, time: Column) -> DataFrame:
+    """Mix in rows that do nothing but move the clock."""
+    return events.unionByName(_timed(ticks, time, F.lit(False)).select(CLOCK, "_keep"), allowMissingColumns=True)
 
 
 def _watermarked(rows: DataFrame, delay_seconds: float) -> DataFrame:
@@ -80,6 +88,5 @@ def _watermarked(rows: DataFrame, delay_seconds: float) -> DataFrame:
 
     Spark moves a filter ahead of the watermark unless it reads the watermarked column, so this one does.
     """
-    ahead = rows.withColumn(CLOCK, plus_seconds(CLOCK, _AHEAD_SECONDS))
-    watermarked = ahead.withWatermark(CLOCK, f"{round(delay_seconds * 1000)} milliseconds")
+    watermarked = rows.withWatermark(CLOCK, f"{round(delay_seconds * 1000)} milliseconds")
     return watermarked.where(F.when(F.col("_keep"), F.col(CLOCK)) == F.col(CLOCK)).drop("_keep")

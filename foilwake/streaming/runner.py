@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 _ALWAYS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 # On a cluster a backlog's open windows need not fit the heap.
-_ON_A_CLUSTER = {
+ON_A_CLUSTER = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -64,7 +64,7 @@ def start(
     """Start a writer that keeps its offsets and state under ``progress``."""
     defaults = {**_ALWAYS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     if not runs_locally(spark):
-        defaults = {**_ALWAYS, **_ON_A_CLUSTER}
+        defaults = {**_ALWAYS, **ON_A_CLUSTER}
     if files.scheme(spark, progress) == "file":
         defaults |= _ON_A_LOCAL_DISK
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

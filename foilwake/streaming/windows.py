@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +14,14 @@ from foilwake.plans import windows
 from foilwake.schema import WIND_SPEED
 from foilwake.sources.events import decode_events
 from foilwake.sources.topics import Topic, as_messages
-from foilwake.streaming.clocks import CLOCK, on_event_clock, on_processing_clock, true_time, with_true_bounds
+from foilwake.streaming.clocks import (
+    CLOCK,
+    on_arrival_clock,
+    on_event_clock,
+    on_wall_clock,
+    true_time,
+    with_true_bounds,
+)
 from foilwake.streaming.runner import BACKLOG, Pace, start
 
 ROLLING_WIND_SCHEMA = (
@@ -31,7 +40,7 @@ def navigation_by_arrival(
 ) -> StreamingQuery:
     """One navigation message per boat and second of arrival, from all events."""
     inputs = [*windows.NAVIGATION_INPUTS, "event_time"]
-    events = on_processing_clock(spark, source, inputs, progress, pace, wall_clock=wall_clock)
+    events = _arriving_events(spark, source, inputs, progress, pace, wall_clock)
     return _publish(windows.navigation_windows(events, CLOCK, "event_time"), sink, progress, pace)
 
 
@@ -57,7 +66,7 @@ def duels_by_arrival(
     spark: SparkSession, source: Topic, sink: Topic, progress: str, pace: Pace = BACKLOG, wall_clock: bool = False
 ) -> StreamingQuery:
     """One race message per boat, duel and second of arrival, from events with race tags and a position."""
-    events = on_processing_clock(spark, source, windows.DUEL_INPUTS, progress, pace, fit_for_duel(), wall_clock)
+    events = _arriving_events(spark, source, windows.DUEL_INPUTS, progress, pace, wall_clock, keep=fit_for_duel())
     return _publish(windows.duel_windows(events, CLOCK, order="message_id"), sink, progress, pace)
 
 
@@ -104,6 +113,20 @@ def boat_sessions(
     return _publish(sessions, sink, progress, pace, order="start_time")
 
 
+def _arriving_events(
+    spark: SparkSession,
+    source: Topic,
+    columns: Iterable[str],
+    progress: str,
+    pace: Pace,
+    wall_clock: bool,
+    keep: Column | None = None,
+) -> DataFrame:
+    if wall_clock:
+        return on_wall_clock(decode_events(source.stream(spark), columns), pace, keep)
+    return on_arrival_clock(spark, source, columns, progress, pace, keep)
+
+
 def _boat_events(spark: SparkSession, source: Topic, *columns: str) -> DataFrame:
     return decode_events(source.stream(spark), ["boat", "event_time", *columns]).where(non_empty("boat"))
 

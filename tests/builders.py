@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from foilwake import schema
 from foilwake.sources.topics import RecordFolder
@@ -88,3 +88,22 @@ class Feed:
         pq.write_table(arrow_table(self._columns, numbered), unfinished)
         unfinished.rename(self._folder / f"{self._sent:08}.parquet")
         self._sent += len(rows)
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, name: str = "text", kind: str = "string") -> list:
+    """What the expression gives for each of the values of one column."""
+    rows = frame(spark, f"{name} {kind}", ({name: value} for value in values))
+    return [row["result"] for row in records(rows.select(expression.alias("result")))]
+
+
+def telemetry(spark: SparkSession, samples: Iterable[Mapping]) -> DataFrame:
+    """An archive of the samples in the order given; unless they say otherwise, they are of one track."""
+    defaults = {"boat": "AUK", "race_number": "R1", "ingest_time": NOON}
+    rows = ({"sample_id": index, **defaults, **sample} for index, sample in enumerate(samples))
+    return frame(spark, schema.TELEMETRY_SCHEMA, rows)
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The named columns, by default all, as sorted tuples with nulls first."""
+    found = [tuple(row.values()) for row in records(rows.select(*columns or rows.columns))]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -52,3 +54,10 @@ def assert_matches_definition(actual: DataFrame, name: str, folder: str) -> None
     expected = run_sql(folder, definition(name))
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        rows.explain()
+    return printed.getvalue()

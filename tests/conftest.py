@@ -28,6 +28,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that makes SQL settings which last for one test."""
+    made = []
+
+    def make(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+            made.append(name)
+
+    yield make
+    for name in made:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def recorded() -> str:
     """A recorded capture with enough rows to learn from."""
