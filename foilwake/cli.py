@@ -297,7 +297,9 @@ def _add_table_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     monitor.add_argument("--label", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
     query = command("query", run_query, capture="FOLDER")
-    query.add_argument("name", choices=list(QUERIES), metavar="NAME", help=", ".join(QUERIES))
+    query.add_argument("name", choices=list(QUERIES), metavar="NAME", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:30}{function.__doc__}" for name, function in QUERIES.items())
     query.add_argument("--learn-until", type=_moment, help="models learn from the samples before this moment")
     query.add_argument("--reports", metavar="FOLDER", help="where models put their error figures")
     for sub in (panel, monitor, query):

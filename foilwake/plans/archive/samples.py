@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from foilwake.functions.columns import finite, non_empty, not_null
 from foilwake.schema import NUMERIC_COLUMNS, SAMPLE_SCHEMA
-from foilwake.sources.archive import POINT, TRACK
+from foilwake.sources.archive import POINT, POINT_BY_TIME, TRACK
 from foilwake.sources.logs import BoatLogs
 from foilwake.sources.reports import Reports
 from foilwake.sources.tables import INSERTED, KEPT, REPLACED, MergeRule, Table, by_day
 
-# Spark sorts fastest when the first key already tells most rows apart.
-_KEY = ("event_time", *TRACK)
-
 # A line that is merged again leaves its point's history as it was.
 _LOG_ROW_WINS = MergeRule(
     reads=("file_path", "line_no", "action"),
@@ -31,7 +28,7 @@ class SampleArchive:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{SAMPLE_SCHEMA}, file_path string, line_no bigint, action string"
-        self._table = Table(spark, path, schema, _KEY, by_day("event_time"))
+        self._table = Table(spark, path, schema, POINT_BY_TIME, by_day("event_time"))
 
     def load(self, telemetry: DataFrame) -> None:
         """Store the last-sent sample of every point, except for points that are stored already."""
@@ -56,5 +53,5 @@ class SampleArchive:
 
 def _last_per_point(rows: DataFrame, *order: str) -> DataFrame:
     """Spark applies the limit of one row within every task first, so copies of a point do not pile up."""
-    recency = F.row_number().over(Window.partitionBy(*_KEY).orderBy(*map(F.desc, order)))
+    recency = F.row_number().over(Window.partitionBy(*POINT_BY_TIME).orderBy(*map(F.desc, order)))
     return rows.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")

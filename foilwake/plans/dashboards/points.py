@@ -98,7 +98,8 @@ def point_writes(messages: DataFrame) -> DataFrame:
             "members",
         )
     )
-    members = tagged.select("*", F.explode("members").alias("field", "member")).where(~is_tag)
+    # From a plain explode Spark would infer a filter on the members, which would parse the payload twice more.
+    members = tagged.select("*", F.explode_outer("members").alias("field", "member")).where(~is_tag)
     # Besides numbers, only these two kinds of member could be cast to one.
     is_number = ~F.schema_of_variant("member").isin("STRING", "BOOLEAN")
     valued = with_columns_once(members, {"value": F.col("member").try_cast("double")}, where=is_number)

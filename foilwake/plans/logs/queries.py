@@ -1,4 +1,4 @@
-"""The log jobs, run on the log lines of a capture folder."""
+"""The log jobs, run on a capture folder or on any folder of CSV logs."""
 
 from __future__ import annotations
 

@@ -14,6 +14,9 @@ from foilwake.operators.timeline import Timeline
 TRACK = ("boat", "race_number")
 POINT = (*TRACK, "event_time")
 
+# The same key for sorting, which is fastest when the first column already tells most rows apart.
+POINT_BY_TIME = ("event_time", *TRACK)
+
 # A track is the points of one boat in one race. Five minutes of it are about 1,500 points.
 TRACKS = Timeline(TRACK, "event_time", block_seconds=300)
 
@@ -31,4 +34,5 @@ def track_points(telemetry: DataFrame, *columns: str, **derived: Column) -> Data
     """
     values = {**{name: name for name in columns}, **derived}
     points = telemetry.where(non_empty(*TRACK) & not_null("event_time"))
-    return points.groupBy(*POINT).agg(*(F.max_by(value, "sample_id").alias(name) for name, value in values.items()))
+    latest = (F.max_by(value, "sample_id").alias(name) for name, value in values.items())
+    return points.groupBy(*POINT_BY_TIME).agg(*latest).select(*POINT, *values)

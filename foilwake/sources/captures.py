@@ -52,7 +52,9 @@ class Capture:
         return files.spread_if_narrow(topics.read(self.spark), topics.path, "message_id")
 
     def logs(self) -> BoatLogs:
-        """The recorded CSV logs."""
+        """The recorded logs: the table of their lines if there is one, else the CSV files below the folder."""
+        if not files.exists(self.spark, self.path("boat_log_lines")):
+            return BoatLogs.from_folder(self.spark, str(self.folder))
         spread = files.tasks_to_spread_over(self.spark, self.path("boat_log_lines"))
         return BoatLogs(self._read("boat_log_lines", LOG_LINE_SCHEMA), spread=spread)
 

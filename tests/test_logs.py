@@ -71,6 +71,17 @@ def test_a_folder_gives_the_same_lines_however_its_files_are_split(spark, settin
     assert_same_rows(logs.lines, Capture(spark, awkward_capture).logs().lines)
 
 
+@pytest.mark.parametrize("query", [queries.log_typed_load, queries.log_column_kinds])
+def test_named_queries_accept_a_folder_of_csv_files(spark, tmp_path, awkward_capture, query):
+    assert_matches_definition(query(spark, write_log_folder(awkward_capture, tmp_path)), query.__name__, awkward_capture)
+
+
+def test_only_the_files_of_the_chosen_boats_are_read(spark, tmp_path, awkward_capture):
+    logs = BoatLogs.from_folder(spark, write_log_folder(awkward_capture, tmp_path), boats=["AUK", "ØRN"])
+    assert tuples(logs.files, "file_path") == [("a/AUK.csv",), ("a/ØRN.csv",), ("b c+%/AUK.csv",)]
+    assert tuples(logs.lines.select("file_path").distinct()) == tuples(logs.files, "file_path")
+
+
 def test_windows_line_ends_a_byte_order_mark_and_empty_files_are_understood(spark, tmp_path):
     logs = logs_in(spark, tmp_path / "logs", AUK="﻿leg,X\r\nup1,1.5\r\n", VOID="")
     assert tuples(logs.typed(["leg", "x"]), "file_boat", "line_no", "leg", "x") == [("AUK", 2, "up1", 1.5)]

@@ -6,6 +6,7 @@ import pytest
 
 from foilwake.catalog import QUERIES
 from foilwake.functions.sailing import fit_for_duel
+from foilwake.plans.dashboards.points import point_writes
 from foilwake.plans.windows import DUEL_INPUTS, duel_windows
 from foilwake.sources.captures import Capture
 from foilwake.sources.events import decode_events
@@ -55,9 +56,20 @@ def test_panels_take_one_shuffle_of_pre_aggregated_rows(plan_of, name):
 
 
 def test_a_payload_is_parsed_once_whatever_is_filtered_and_aggregated(spark, awkward_capture):
-    events = decode_events(Capture(spark, awkward_capture).boat_messages(), DUEL_INPUTS)
-    plan = physical_plan(duel_windows(events.where(fit_for_duel()), "ingest_time", "message_id"))
-    assert plan.count("from_json(") == 1
+    capture = Capture(spark, awkward_capture)
+    events = decode_events(capture.boat_messages(), DUEL_INPUTS).where(fit_for_duel())
+    for rows in (duel_windows(events, "ingest_time", "message_id"), point_writes(capture.result_messages())):
+        assert physical_plan(rows).count("from_json(") == 1
+
+
+@pytest.mark.parametrize("name", ["message_field_audit", "store_refusal_report", "result_delivery_lag"])
+def test_reports_parse_a_payload_once(plan_of, name):
+    assert plan_of(name).count("from_json(") == 1
+
+
+def test_a_log_line_is_split_once(spark, awkward_capture):
+    rows = Capture(spark, awkward_capture).logs().typed().where(fit_for_duel())
+    assert physical_plan(rows).count("split(") == 1
 
 
 def test_top_values_are_limited_before_they_are_shuffled(plan_of):
