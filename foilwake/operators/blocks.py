@@ -7,38 +7,24 @@ parallel, and only one summary row per block is brought together per group.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foilwake.session import materialize
 
 BLOCK = "_block"
+ROWS_PER_BLOCK = 32_768
 
-_BLOCKS_PER_PARTITION = 4
 
+def range_blocks(rows: DataFrame, *order: str, size: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Cut rows into blocks of at most ``size`` along any sort order.
 
-def range_blocks(rows: DataFrame, *order: str, count: int | None = None) -> DataFrame:
-    """Cut rows into blocks of similar size along any sort order; by default Spark chooses their count.
-
-    The borders come from a sample, so the result is materialized to make all readers agree on them.
-    """
-    ranges = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
-    return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
-
-
-def quantile_blocks(rows: DataFrame, order: str, like: DataFrame) -> DataFrame:
-    """Cut rows into blocks at the quantiles of a numeric column, without moving them.
-
-    The quantiles are taken from ``like``, a frame with much the same values that is cheaper to scan.
+    The borders depend on a sample, so the result is materialized to make all readers agree on them.
     """
-    count = _BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    borders = like.approxQuantile(order, [step / count for step in range(1, count)], 0.25 / count)
-    splits = [-math.inf, *sorted(set(borders) or {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol=order, outputCol=BLOCK).transform(rows)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumn(BLOCK, F.call_function("div", F.monotonically_increasing_id(), F.lit(size))))
 
 
 def with_preceding(

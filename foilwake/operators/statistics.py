@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foilwake.functions.columns import finite
-from foilwake.operators.blocks import BLOCK, range_blocks
+from foilwake.operators.blocks import BLOCK, ROWS_PER_BLOCK, range_blocks
 
 
 def describe(
@@ -17,7 +17,7 @@ def describe(
     value: Column,
     quantiles: Mapping[str, float],
     interpolate: bool = True,
-    blocks: int | None = None,
+    block_size: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """One row per group of non-null keys with the counts, moments and exact quantiles of a value.
 
@@ -26,11 +26,11 @@ def describe(
     sorted values; it is interpolated linearly, or else taken from the nearest place, halves up.
 
     Spark's ``percentile`` holds a whole group in the memory of one task. Here equal values are
-    counted first, the counts are sorted across the cluster into ``blocks``, and each value learns its
-    places from the totals of the blocks before its own.
+    counted first, the counts are sorted across the cluster and cut into blocks, and each value
+    learns its places from the totals of the blocks before its own.
     """
     counts = rows.groupBy(*keys, value.alias("_value")).agg(F.count("*").alias("_rows"))
-    histogram = range_blocks(counts, *keys, "_value", count=blocks)
+    histogram = range_blocks(counts, *keys, "_value", size=block_size)
     number = F.col("_value")
     weight = F.when(number.isNotNull(), F.col("_rows")).otherwise(0)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foilwake.functions.columns import finite, not_null
-from foilwake.functions.times import instant, plus_seconds, window_end, window_start
+from foilwake.functions.times import instant, plus_seconds, utc_day, window_end
 from foilwake.plans.windows import NAVIGATION_INPUTS, NAVIGATION_NUMBERS, NAVIGATION_SCHEMA, navigation_windows
 from foilwake.sources.archive import samples
 from foilwake.sources.tables import INSERTED, KEPT, MergeRule, Table, by_day
@@ -40,21 +40,23 @@ class NavigationTable:
 
     def load(self, telemetry: DataFrame) -> None:
         """Store the windows of these samples, except those that are stored already."""
-        self._table.insert_new(_windows(telemetry).withColumn("action", F.lit(KEPT)))
+        self._table.insert_new(_windows(telemetry, late=F.lit(False)).withColumn("action", F.lit(KEPT)))
 
     def repair(self, telemetry: DataFrame, late: Column) -> None:
         """Recompute, from all their samples, just the windows that hold a ``late`` one."""
-        second = window_start("event_time")
-        touched = telemetry.where(late).select(F.col("boat").alias("late_boat"), second.alias("late_second")).distinct()
-        affected = telemetry.join(touched, F.equal_null("boat", "late_boat") & (second == F.col("late_second")), "semi")
-        self._table.upsert(_windows(affected).withColumn("action", F.lit(INSERTED)), _MORE_SAMPLES_REVISE)
+        day = utc_day("event_time")
+        # The calendar bounds this broadcast, however many samples are late.
+        late_days = F.broadcast(telemetry.where(late).select(day.alias("late_day")).distinct())
+        affected = _windows(telemetry.join(late_days, day == F.col("late_day"), "semi"), late).where("late")
+        self._table.upsert(affected.withColumn("action", F.lit(INSERTED)), _MORE_SAMPLES_REVISE)
 
     def read(self) -> DataFrame:
         """All stored windows."""
         return self._table.read()
 
 
-def _windows(telemetry: DataFrame) -> DataFrame:
+def _windows(telemetry: DataFrame, late: Column) -> DataFrame:
     timed = telemetry.where(not_null("event_time")).withColumns({name: finite(name) for name in NAVIGATION_NUMBERS})
-    once = samples(timed, "event_time", *NAVIGATION_INPUTS)
-    return navigation_windows(once, "event_time", "event_time", F.count("*").alias("samples"))
+    once = samples(timed, "event_time", *NAVIGATION_INPUTS, late.alias("late"))
+    counts = F.count("*").alias("samples"), F.bool_or("late").alias("late")
+    return navigation_windows(once, "event_time", "event_time", *counts)

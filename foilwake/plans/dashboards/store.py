@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foilwake.functions.columns import is_finite
 from foilwake.functions.times import instant, plus_seconds, utc_day, utc_hour, window_end
-from foilwake.plans.dashboards.points import DUEL, DUEL_FIELDS, POINT_KEY, current_points, point_writes
+from foilwake.plans.dashboards.points import DUEL, DUEL_FIELDS, current_points, point_writes
 from foilwake.schema import DUEL_TAGS, POINT_WRITE_SCHEMA
 from foilwake.sources.tables import INSERTED, KEPT, REPLACED, MergeRule, Table, by_hour, folder_name
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foilwake.functions.columns import finite
 from foilwake.functions.display import Bands, look_up
-from foilwake.functions.times import MICROS, seconds_between, window_start
+from foilwake.functions.times import MICROS, seconds_between, window_number, window_start
+from foilwake.operators.blocks import BLOCK
 from foilwake.operators.timeline import first_since, sum_between
 from foilwake.plans.monitoring import metrics
 from foilwake.plans.monitoring.metrics import SERIES, SERIES_KEY
@@ -71,19 +72,25 @@ def counter_rates(readings: DataFrame, span_seconds: int = 60) -> DataFrame:
 
     The rate is measured between the span's first and last reading and is not extrapolated to its
     edges, so spans with a single reading have none.
+
+    A span is the tail of one fixed period of its own length plus the head of the next. Running sums
+    of both take constant time per reading, and a wild value outside the span costs no precision.
     """
     opens = 1 - span_seconds * MICROS
-    value, reading = F.col("value"), F.struct("ts", "value")
+    period = window_number("ts", span_seconds)
+    in_period = Window.partitionBy(*SERIES_KEY, BLOCK, period)
 
     def span_figures(window: WindowSpec) -> dict[str, Column]:
-        lost_by_restart = F.when(F.lead(value).over(window) < value, value)
+        to_next = metrics.counter_increase(F.col("value"), F.lead("value").over(window))
+        tail = F.sum(to_next).over(in_period.orderBy(F.desc("ts")))
         return {
             "readings": sum_between(F.lit(1), window, opens, 0),
-            "first": first_since(reading, window, opens),
-            "lost": sum_between(lost_by_restart, window, opens, -1),
+            "head": F.sum(to_next).over(in_period.orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)),
+            "first": first_since(F.struct("ts", tail.alias("tail")), window, opens),
         }
 
-    rate = finite((F.col("lost") - F.col("first.value") + value) / seconds_between("first.ts", "ts"))
+    tail = F.when(window_number("first.ts", span_seconds) < period, F.col("first.tail"))
+    rate = finite((F.zeroifnull(tail) + F.zeroifnull("head")) / seconds_between("first.ts", "ts"))
     spans = SERIES.with_surroundings(readings, span_figures, seconds_before=span_seconds)
     return spans.where(F.col("readings") > 1).select(*SERIES_KEY, "ts", "readings", rate.alias("rate"))
 

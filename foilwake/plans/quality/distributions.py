@@ -1,17 +1,18 @@
 """The values that occur in the archive: exact statistics, and one-pass sketches where those cost too much.
 
 Sketches are built side by side on the wide rows and only then turned into a row per column, so the
-shuffle carries a few kilobytes per task and group, whatever the size of the archive.
+shuffle carries some kilobytes per task and group. They are merged in two steps, so that no task
+receives one from each of a million others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import finite, not_null
+from foilwake.functions.columns import constants, finite, not_null
 from foilwake.functions.sailing import is_racing
 from foilwake.functions.times import seconds_between, utc_day
 from foilwake.operators.statistics import describe
@@ -21,6 +22,8 @@ from foilwake.sources.archive import samples
 # 2**14 registers give a standard error of 0.8 percent.
 _DISTINCT_PRECISION = 14
 
+_TASKS_PER_MERGE = 1_000
+
 
 def describe_racing(telemetry: DataFrame) -> DataFrame:
     """Counts, moments, extremes and exact nearest-rank quartiles of every numeric field while racing."""
@@ -28,7 +31,7 @@ def describe_racing(telemetry: DataFrame) -> DataFrame:
     values = racing.select(F.posexplode(F.array(*NUMERIC_COLUMNS)).alias("place", "value"))
     quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     return describe(values, ["place"], finite("value"), quartiles, interpolate=False).select(
-        F.get(F.lit(list(NUMERIC_COLUMNS)), "place").alias("column_name"),
+        F.get(constants(NUMERIC_COLUMNS), "place").alias("column_name"),
         *("value_count", "null_count", "mean_value", "std_value", "min_value", *quartiles, "max_value"),
     )
 
@@ -36,20 +39,19 @@ def describe_racing(telemetry: DataFrame) -> DataFrame:
 def sensor_quantiles(telemetry: DataFrame, sketch_size: int = 800) -> DataFrame:
     """The approximate median and tails of every numeric field per boat, over racing rows.
 
-    They come from KLL sketches (Karnin, Lang and Liberty, 2016). Each is a value that occurs, and at
-    the default size its place is off by a third of a percent or less in 99 cases of 100.
+    They come from KLL sketches (Karnin, Lang and Liberty, 2016). Each is a value that occurs, and in
+    99 cases of 100 its place is off by less than 3 / ``sketch_size`` of the values.
     """
-    shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
     def sketch(name: str) -> dict[str, Column]:
         value = finite(name)
         return {"value_count": F.count(value), "sketch": F.kll_sketch_agg_double(value, sketch_size)}
 
     return (
-        _row_per_column(telemetry.where(is_racing()).groupBy("boat"), NUMERIC_COLUMNS, sketch)
+        _sketches(telemetry.where(is_racing()), ["boat"], NUMERIC_COLUMNS, sketch)
         .where(F.col("value_count") > 0)
-        .withColumn("quantiles", F.kll_sketch_get_quantile_double("sketch", F.lit(list(shares.values()))))
-        .select("boat", "column_name", "value_count", *_named(shares))
+        .groupBy("boat", "column_name")
+        .agg(*_sums("value_count"), *_quantiles({"p05": 0.05, "p50": 0.5, "p95": 0.95}))
     )
 
 
@@ -61,18 +63,15 @@ def distinct_values(telemetry: DataFrame) -> DataFrame:
 
     def sketch(name: str) -> dict[str, Column]:
         # The sketch ignores empty text, so it is given each value's hash instead.
-        hashed = F.when(not_null(name), F.xxhash64(name))
-        return {"rows": F.count("*"), "values": F.count(name), "sketch": F.hll_sketch_agg(hashed, _DISTINCT_PRECISION)}
+        hashes = F.hll_sketch_agg(F.when(not_null(name), F.xxhash64(name)), _DISTINCT_PRECISION)
+        return {"row_count": F.count("*"), "null_count": F.count("*") - F.count(name), "sketch": hashes}
 
-    daily = _row_per_column(telemetry.groupBy(utc_day("ingest_time").alias("day")), TEXT_COLUMNS, sketch)
     return (
-        daily.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
+        _sketches(telemetry.withColumn("day", utc_day("ingest_time")), ["day"], TEXT_COLUMNS, sketch)
+        .withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
         .groupBy("period", "column_name")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            (F.sum("rows") - F.sum("values")).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
-        )
+        .agg(*_sums("row_count", "null_count"), F.hll_union_agg("sketch").alias("distinct_values"))
+        .withColumn("distinct_values", F.hll_sketch_estimate("distinct_values"))
     )
 
 
@@ -84,43 +83,66 @@ def frequent_values(telemetry: DataFrame, least_share: float = 0.015, counters:
     """
     # No more values than this can reach the share; one further place is for null.
     candidates = int(1 / least_share) + 2
+    commonest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
 
     def sketch(name: str) -> dict[str, Column]:
-        return {"total": F.count(name), "top": F.expr(f"approx_top_k(`{name}`, {candidates}, {counters})")}
+        return {"total": F.count(name), "sketch": F.expr(f"approx_top_k_accumulate(`{name}`, {counters})")}
 
     return (
-        _row_per_column(telemetry.groupBy(), TEXT_COLUMNS, sketch)
-        .select("column_name", F.inline("top").alias("value", "estimate"), "total")
+        _sketches(telemetry, [], TEXT_COLUMNS, sketch)
+        .groupBy("column_name")
+        .agg(*_sums("total"), commonest.alias("commonest"))
+        .select("column_name", F.inline("commonest").alias("value", "estimate"), "total")
         .where(not_null("value") & (F.col("estimate") >= least_share * F.col("total")))
     )
 
 
-def ingest_delays(telemetry: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """How many seconds samples took to arrive, per sending unit and arrival day; quantiles are approximate."""
-    shares = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    delay = seconds_between("event_time", "ingest_time")
+def ingest_delays(telemetry: DataFrame, sketch_size: int = 5_000) -> DataFrame:
+    """How many seconds samples took to arrive, per sending unit and arrival day.
+
+    The counts and the maximum are exact; the quantiles err as those of :func:`sensor_quantiles` do.
+    """
+
+    def sketch(delay: str) -> dict[str, Column]:
+        return {
+            "row_count": F.count("*"),
+            "over_one_second": F.count_if(F.col(delay) > 1),
+            "max_delay": F.max(delay),
+            "sketch": F.kll_sketch_agg_double(delay, sketch_size),
+        }
+
+    delays = telemetry.where(not_null("event_time")).select(
+        "source", utc_day("ingest_time").alias("day"), seconds_between("event_time", "ingest_time").alias("delay")
+    )
+    quantiles = _quantiles({"p50": 0.5, "p95": 0.95, "p99": 0.99})
     return (
-        telemetry.where(not_null("event_time"))
-        .groupBy("source", utc_day("ingest_time").alias("day"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(delay > 1).alias("over_one_second"),
-            F.max(delay).alias("max_delay"),
-            F.percentile_approx(delay, list(shares.values()), round(1 / rank_error)).alias("quantiles"),
-        )
-        .select("source", "day", "row_count", "over_one_second", "max_delay", *_named(shares))
+        _sketches(delays, ["source", "day"], ["delay"], sketch)
+        .groupBy("source", "day")
+        .agg(*_sums("row_count", "over_one_second"), F.max("max_delay").alias("max_delay"), *quantiles)
     )
 
 
-def _row_per_column(
-    groups: GroupedData, columns: Iterable[str], aggregates: Callable[[str], dict[str, Column]]
+def _sketches(
+    rows: DataFrame, keys: Sequence[str], columns: Iterable[str], aggregates: Callable[[str], dict[str, Column]]
 ) -> DataFrame:
-    entries = [
-        F.struct(F.lit(column).alias("column_name"), *(value.alias(name) for name, value in aggregates(column).items()))
-        for column in columns
-    ]
-    return groups.agg(F.array(*entries).alias("entries")).select("*", F.inline("entries")).drop("entries")
+    """The aggregates per group and ``column_name``, each over the rows of a bounded number of tasks."""
+
+    def entry(column: str) -> Column:
+        named = (value.alias(name) for name, value in aggregates(column).items())
+        return F.struct(F.lit(column).alias("column_name"), *named)
+
+    return (
+        rows.groupBy(*keys, F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+        .agg(F.array(*map(entry, columns)).alias("entries"))
+        .select(*keys, F.inline("entries"))
+    )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
-def _named(shares: Iterable[str]) -> list[Column]:
-    return [F.col("quantiles")[index].alias(name) for index, name in enumerate(shares)]
+def _quantiles(shares: Mapping[str, float]) -> list[Column]:
+    """Aggregates that read all quantiles from one merge of the groups' sketches."""
+    values = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), F.lit(list(shares.values())))
+    return [values[index].alias(name) for index, name in enumerate(shares)]

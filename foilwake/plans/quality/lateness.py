@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foilwake.functions.columns import not_null
 from foilwake.functions.times import plus_seconds, seconds_between, window_end
-from foilwake.operators.blocks import quantile_blocks, with_preceding
+from foilwake.operators.blocks import range_blocks, with_preceding
 from foilwake.plans.windows import NAVIGATION_INPUTS, TEXT_CLOCK, TYPED_CLOCK, EventClock, navigation_windows
 from foilwake.session import materialize
 from foilwake.sources.events import decode_events
@@ -77,7 +77,7 @@ def _events(messages: DataFrame, columns: Iterable[str], clocks: Iterable[EventC
     """The events, decoded once, with a column per clock and cut into blocks of arrival order."""
     decoded = decode_events(messages, [*columns, *(clock.column for clock in clocks)])
     events = decoded.select("message_id", *columns, *(clock.time().alias(clock.name) for clock in clocks))
-    return materialize(quantile_blocks(events, "message_id", like=messages))
+    return range_blocks(materialize(events), "message_id")
 
 
 def _with_newest_before(events: DataFrame, clocks: Iterable[EventClock]) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foilwake.functions.times import MICROS
-from foilwake.operators.blocks import BLOCK, quantile_blocks, range_blocks, with_preceding, with_row_index
+from foilwake.operators.blocks import BLOCK, range_blocks, with_preceding, with_row_index
 from foilwake.operators.lookup import Lookup
 from foilwake.operators.proximity import pairs_within
 from foilwake.operators.simplify import simplify_lines
@@ -109,18 +109,19 @@ def test_damping_equals_the_recursion(spark, timeline, points, series):
 
 
 def test_rows_are_numbered_although_a_group_spans_many_blocks(spark, points, series):
-    blocks = range_blocks(frame(spark, SERIES_SCHEMA, points), "key", "event_time", count=9)
+    blocks = range_blocks(frame(spark, SERIES_SCHEMA, points), "key", "event_time", size=50)
     assert blocks.where("key = 'hot'").select(BLOCK).distinct().count() > 5
     expected = {place(point): index for line in series for index, point in enumerate(line)}
     assert by_point(with_row_index(blocks, ["key"], "event_time", "index"), "index") == expected
 
 
-def test_quantile_blocks_stay_even_when_ids_are_not(spark):
+def test_blocks_stay_even_when_ids_are_not(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     values = Random(3).sample(range(1000), 1000)
     rows = frame(spark, "id bigint, x bigint", ({"id": index**6, "x": x} for index, x in enumerate(values)))
-    blocks = quantile_blocks(rows, "id", like=rows)
+    blocks = range_blocks(rows, "id", size=64)
 
-    assert max(size for _, size in tuples(blocks.groupBy(BLOCK).count())) < 130
+    assert max(size for _, size in tuples(blocks.groupBy(BLOCK).count())) == 64
     found = tuples(with_preceding(blocks, [], "id", F.max, best=F.col("x")), "id", "best")
     assert [best for _, best in found] == [None, *accumulate(values[:-1], max)]
 
@@ -128,7 +129,7 @@ def test_quantile_blocks_stay_even_when_ids_are_not(spark):
 @pytest.mark.parametrize("interpolate", [True, False])
 def test_statistics_are_exact_across_blocks(spark, points, series, interpolate):
     rows = frame(spark, SERIES_SCHEMA, [*points, {"key": "hot"}, {"key": "blank"}]).where("key IS NOT NULL")
-    described = describe(rows, ["key"], F.col("x"), {"low": 0.0, "p50": 0.5, "p90": 0.9}, interpolate, blocks=9)
+    described = describe(rows, ["key"], F.col("x"), {"low": 0.0, "p50": 0.5, "p90": 0.9}, interpolate, block_size=25)
     found = {row.pop("key"): row for row in records(described)}
 
     assert found.pop("blank") == dict.fromkeys(found["hot"]) | {"value_count": 0, "null_count": 1}
