@@ -247,7 +247,9 @@ def _add_stream_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     jobs.add_argument("jobs", nargs="+", choices=list(WINDOW_JOBS))
     jobs.add_argument("--store", metavar="TABLE", help="load the jobs' messages into this time-series store")
 
-    chances = command("win-chances", run_win_chances, telemetry="TABLE", source="TOPIC", table="TABLE", progress="FOLDER")
+    chances = command(
+        "win-chances", run_win_chances, telemetry="TABLE", source="TOPIC", table="TABLE", progress="FOLDER"
+    )
     chances.add_argument("--learn-until", required=True, type=_moment, help="later duels only test the model")
 
     alerts = command("alerts", run_alerts, samples="FOLDER", table="TABLE", progress="FOLDER")

@@ -34,9 +34,8 @@ def pairs_within(fixes: DataFrame, metres: float, same: Sequence[str], party: st
     row = F.struct(*fixes.columns)
     cube = [*same, *_AXES]
 
-    residents = placed.select(
-        *same, *(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES), F.col(party).alias("_other"), row.alias("b")
-    )
+    home = [F.floor(F.col(axis) / side).alias(axis) for axis in _AXES]
+    residents = placed.select(*same, *home, F.col(party).alias("_other"), row.alias("b"))
     visitors = placed.select(*cube, row.alias("a"))
     for axis in _AXES:
         in_reach = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))

@@ -93,7 +93,8 @@ def boat_speed_history(writes: DataFrame, as_of: datetime) -> DataFrame:
 def boat_picklist(writes: DataFrame, as_of: datetime) -> DataFrame:
     """All boats in the store, numbered in name order; ``active`` ones navigated in the last three hours."""
     navigating = (F.col("measurement") == NAVIGATION) & in_span_before("point_time", ACTIVE_LOOK_BACK, as_of)
-    boats = writes.where(not_null("boat") & is_finite("value")).groupBy("boat").agg(F.bool_or(navigating).alias("active"))
+    named = writes.where(not_null("boat") & is_finite("value"))
+    boats = named.groupBy("boat").agg(F.bool_or(navigating).alias("active"))
     numbered = with_row_index(range_blocks(boats, "boat"), [], "boat", "index")
     return numbered.select("boat", (F.col("index") + 1).alias("position"), "active")
 
@@ -133,7 +134,8 @@ def duel_gauges(writes: DataFrame, as_of: datetime) -> DataFrame:
         .where(not_null("opponent") & (F.col("point_time") >= earliest))
         .groupBy(*DUEL_TAGS, "field")
         .agg(*_latest_point("value"))
-        .select(*DUEL_TAGS, "field", title.alias("title"), "point_time", "value", F.coalesce(*displays).alias("display"))
+        .select(*DUEL_TAGS, "field", title.alias("title"), "point_time", "value")
+        .withColumn("display", F.coalesce(*displays))
     )
 
 

@@ -172,7 +172,8 @@ def export_matches(logs: BoatLogs, folder: str, reports: Reports) -> DataFrame:
             F.max("event_time").alias("last_time"),
         )
     )
-    both_sides = Window.partitionBy("race_number", F.least("file_boat", "opponent"), F.greatest("file_boat", "opponent"))
+    pair = F.least("file_boat", "opponent"), F.greatest("file_boat", "opponent")
+    both_sides = Window.partitionBy("race_number", *pair)
     other_side_rows = F.sum("row_count").over(both_sides) - F.col("row_count")
     manifest = sides.withColumn("other_side_rows", other_side_rows)
     return reports.write_all(manifest=manifest, problems=_files_without_matches(logs))["manifest"]

@@ -39,7 +39,11 @@ def contests(telemetry: DataFrame) -> DataFrame:
         .agg(F.min(time).alias("event_time"), F.min_by(opponent, time).alias("opponent"))
         .where(boat != opponent)
         .groupBy("race_number", F.least(boat, opponent).alias("boat_a"), F.greatest(boat, opponent).alias("boat_b"))
-        .agg(F.min(time).alias("decided_at"), F.max(time).alias("ended_at"), F.min_by(boat < opponent, time).alias("a_won"))
+        .agg(
+            F.min(time).alias("decided_at"),
+            F.max(time).alias("ended_at"),
+            F.min_by(boat < opponent, time).alias("a_won"),
+        )
         .where(F.col("decided_at") < F.col("ended_at"))
         .drop("ended_at")
     )

@@ -46,7 +46,9 @@ def grid_cells(rows: DataFrame, steps: Mapping[str, float], *exact: str, **aggre
     return materialize(counted.sortWithinPartitions(*steps, *exact))
 
 
-def fit_logistic(cells: DataFrame, features: Sequence[ColumnOrName], ridge: float, intercept: bool = True) -> LinearScore:
+def fit_logistic(
+    cells: DataFrame, features: Sequence[ColumnOrName], ridge: float, intercept: bool = True
+) -> LinearScore:
     """The log-odds that ``label`` is 1; even odds if there is nothing to learn from."""
     if cells.isEmpty():
         return LinearScore(())

@@ -50,7 +50,8 @@ def field_audit(messages: DataFrame) -> DataFrame:
         .groupBy("place", outcome.alias("outcome"))
         .count()
     )
-    every_field = messages.sparkSession.range(len(FIELDS), numPartitions=1).select(F.col("id").cast("int").alias("place"))
+    # Every field gets its row, even if there is no event at all.
+    every_field = messages.sparkSession.range(len(FIELDS), numPartitions=1).selectExpr("int(id) AS place")
     return (
         counts.unionByName(every_field, allowMissingColumns=True)
         .groupBy(F.get(constants(names), place).alias("field"))

@@ -36,8 +36,9 @@ def late_message_audit(messages: DataFrame) -> DataFrame:
 
 def delay_sweep(messages: DataFrame, delays: Sequence[float] = CANDIDATE_DELAYS) -> DataFrame:
     """Per clock and candidate delay in seconds: the events that a job waiting so long would still lose."""
+    lateness = F.col("lateness")
     losses = [
-        F.struct(F.lit(float(delay)).alias("delay_seconds"), F.count_if(F.col("lateness") >= delay).alias("late_events"))
+        F.struct(F.lit(float(delay)).alias("delay_seconds"), F.count_if(lateness >= delay).alias("late_events"))
         for delay in delays
     ]
     return (

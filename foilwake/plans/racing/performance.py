@@ -110,6 +110,7 @@ def best_sustained_speed(telemetry: DataFrame, seconds: int = 10) -> DataFrame:
     """Each track's best mean speed over a trailing span, beside its highest single reading.
 
     A span counts if it has a point per second on average and its first is within its first second.
+    Of spans that are equal to nine decimals the earliest is named.
     """
     opens = 1 - seconds * MICROS
 
@@ -120,6 +121,7 @@ def best_sustained_speed(telemetry: DataFrame, seconds: int = 10) -> DataFrame:
         return {"sustained": F.when((points >= seconds) & (early_points > 0), mean_speed)}
 
     best, peak = F.max("sustained"), F.max(SPEED)
+    merit = F.struct(F.rint(F.col("sustained") * 1e9), -F.unix_micros("event_time"))
     return (
         TRACKS.with_surroundings(track_points(telemetry, SPEED).where(plausible(SPEED)), sustained, seconds)
         .groupBy(*TRACK)
@@ -127,7 +129,7 @@ def best_sustained_speed(telemetry: DataFrame, seconds: int = 10) -> DataFrame:
             F.count("sustained").alias("spans"),
             # The mean of equal readings can come out a last digit above them.
             F.when(best > peak, peak).otherwise(best).alias("best_speed"),
-            F.max_by("event_time", "sustained").alias("end_time"),
+            F.max_by("event_time", F.when(not_null("sustained"), merit)).alias("end_time"),
             peak.alias("peak_speed"),
         )
     )

@@ -78,7 +78,8 @@ class BoatLogs:
 
         root = files.absolute_path(spark, folder).rstrip("/")
         chosen = F.lit(True) if boats is None else file_boat().isin(*boats)
-        lines, sizes = _number_lines(text.select("value", "_metadata", _within(root, "_metadata.file_path")).where(chosen))
+        named = text.select("value", "_metadata", _within(root, "_metadata.file_path"))
+        lines, sizes = _number_lines(named.where(chosen))
         # A file of no bytes yields no line, but it still belongs in reports.
         listed = spark.createDataFrame(pa.table({"uri": found})).select(_within(root, "uri")).where(chosen)
         return cls(lines, listed.join(sizes, "file_path", "left").fillna({"size_bytes": 0}))

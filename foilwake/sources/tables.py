@@ -106,9 +106,10 @@ class Table:
         return touched
 
     def _merged(self, stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
-        """The shuffle and sort that writing needs also put a key's two versions side by side, so no join is needed."""
+        """The winning version of every key. The shuffle and sort that writing needs also pair the versions."""
         is_new = F.col("_new")
-        old, new = (self._placed(rows).withColumn("_new", F.lit(rows is changes)) for rows in (stored, changes))
+        old = self._placed(stored).withColumn("_new", F.lit(False))
+        new = self._placed(changes).withColumn("_new", F.lit(True))
         versions = Window.partitionBy(*self.partitions, *self.keys).orderBy(is_new)
         own = F.struct(is_new, *rule.reads)
         both = {
@@ -116,9 +117,10 @@ class Table:
             "new": F.when(is_new, own).otherwise(F.lead(own).over(versions)),
         }
         new_wins = F.expr(f"new IS NOT NULL AND if(old IS NULL, {rule.insert_if}, {rule.replace_if}) <=> true")
-        amended = {name: F.expr(f"if(_new AND old IS NOT NULL, {sql}, {name})") for name, sql in rule.on_replace.items()}
         winners = self._in_ranges(old.union(new)).withColumns(both).where(is_new == new_wins)
-        return winners.withColumns(amended).drop("_new", *both)
+        for name, sql in rule.on_replace.items():
+            winners = winners.withColumn(name, F.when(is_new & F.isnotnull("old"), F.expr(sql)).otherwise(F.col(name)))
+        return winners.drop("_new", *both)
 
     def _with_partitions_touched(self, rows: DataFrame) -> tuple[DataFrame, Column]:
         """The rows, computed once, and a condition that picks the partitions in which they belong."""

@@ -73,12 +73,14 @@ class JobGroup:
 
     def written(self, jobs: Iterable[str] = WINDOW_JOBS) -> DataFrame:
         """Per job and boat, how many windows its sink holds and when the first and the last start."""
-        sinks = (
-            read_results(self._spark, self.sink(job), "boat string, window_start timestamp").withColumn("job", F.lit(job))
-            for job in jobs
-        )
-        return reduce(DataFrame.union, sinks).groupBy("job", "boat").agg(
-            F.count("*").alias("windows"),
-            F.min("window_start").alias("first_window"),
-            F.max("window_start").alias("last_window"),
+        members = "boat string, window_start timestamp"
+        sinks = (read_results(self._spark, self.sink(job), members).withColumn("job", F.lit(job)) for job in jobs)
+        return (
+            reduce(DataFrame.union, sinks)
+            .groupBy("job", "boat")
+            .agg(
+                F.count("*").alias("windows"),
+                F.min("window_start").alias("first_window"),
+                F.max("window_start").alias("last_window"),
+            )
         )

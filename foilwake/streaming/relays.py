@@ -45,7 +45,8 @@ def archive_events(
         F.when(decoded, _EVENTS).otherwise(_QUARANTINE).alias("part"),
         utc_day("ingest_time").alias("day"),
     )
-    return start(spark, rows.writeStream.format("parquet").partitionBy("part", "day").option("path", path), progress, pace)
+    writer = rows.writeStream.format("parquet").partitionBy("part", "day").option("path", path)
+    return start(spark, writer, progress, pace)
 
 
 def archived_events(spark: SparkSession, path: str) -> DataFrame:

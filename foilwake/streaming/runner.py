@@ -79,7 +79,8 @@ def start_merging(changes: DataFrame, merge: Callable[[DataFrame], None], progre
     """
     writer = changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: merge(batch))
     # Batches without input change no row here; old state is dropped with the next real batch.
-    return start(changes.sparkSession, writer, progress, pace, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    return start(changes.sparkSession, writer, progress, pace, settings)
 
 
 def finish(*queries: StreamingQuery) -> None:

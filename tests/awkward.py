@@ -40,7 +40,20 @@ ODD_TIME_TEXTS = [
     "2026-03-08T02:30:00",
     "1969-12-31T23:59:59.5Z",
 ]
-BROKEN_PAYLOADS = [None, "", "null", "17", '""', "[{}]", "{", '{"boat": "AUK"} x', "{}{}", "{},{}", "{}]", "{'boat': 1}"]
+BROKEN_PAYLOADS = [
+    None,
+    "",
+    "null",
+    "17",
+    '""',
+    "[{}]",
+    "{",
+    '{"boat": "AUK"} x',
+    "{}{}",
+    "{},{}",
+    "{}]",
+    "{'boat': 1}",
+]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
@@ -87,7 +100,9 @@ def _race(random: Random, race: str | None, boats: list, start: datetime, points
                 "boat": _mostly(random, boat, [None, "", f"{boat} "], 0.03),
                 "race_number": _mostly(random, race, [None, ""], 0.03),
                 "opponent": _mostly(random, boats[place - 1], [None, "", boat], 0.04),
-                "leg": _mostly(random, LEGS[min(10, int(pace * index / points))], [None, "", "UP1", "up1 ", "postrace"]),
+                "leg": _mostly(
+                    random, LEGS[min(10, int(pace * index / points))], [None, "", "UP1", "up1 ", "postrace"]
+                ),
                 "timestamp_text": _mostly(random, iso(moment), [None, *ODD_TIME_TEXTS]),
                 "tstamp": _mostly(random, str(nanos), [None, "", "+1", "1.7e18", str(2**63), str(2**63 - 1), "007"]),
                 "status": _mostly(random, "racing", [None, "", 'fault, "dump": 風', '"Yrolling": 9.90']),
@@ -98,9 +113,15 @@ def _race(random: Random, race: str | None, boats: list, start: datetime, points
                 "maneuver": maneuver,
                 "foiling": foiling,
             }
-            reset = [None, datetime(1980, 1, 6, tzinfo=timezone.utc), datetime(1969, 12, 31, 23, 59, 59, 500, timezone.utc)]
+            reset = [
+                None,
+                datetime(1980, 1, 6, tzinfo=timezone.utc),
+                datetime(1969, 12, 31, 23, 59, 59, 500, timezone.utc),
+            ]
             odd_numbers = {name: _mostly(random, value, ODD_NUMBERS, 0.04) for name, value in numbers.items()}
-            rows.append(odd_numbers | texts | {"event_time": _mostly(random, moment, reset, 0.02), "ingest_time": moment})
+            rows.append(
+                odd_numbers | texts | {"event_time": _mostly(random, moment, reset, 0.02), "ingest_time": moment}
+            )
     return rows
 
 
@@ -125,7 +146,9 @@ def _wire_value(random: Random, value, kind: str, quoted: bool, junk_rate: float
     if isinstance(value, datetime):
         return _mostly(random, iso(value), ODD_TIME_TEXTS, junk_rate)
     if kind == NUMERIC and value is not None:
-        return _mostly(random, value if math.isfinite(value) and not quoted else json.dumps(value), ODD_NUMBER_TEXTS, junk_rate)
+        return _mostly(
+            random, value if math.isfinite(value) and not quoted else json.dumps(value), ODD_NUMBER_TEXTS, junk_rate
+        )
     return "" if value is None and quoted else value
 
 
@@ -136,8 +159,12 @@ def _boat_messages(random: Random) -> list[dict]:
     messages = []
     for sample in samples:
         quoted = random.random() < 0.5
-        members = {field.wire_name: _wire_value(random, sample.get(field.column), field.kind, quoted) for field in FIELDS}
-        members |= _mostly(random, {}, [{"VMC": True}, {"VMG": [1]}, {"boat": 7}, {"vmc": 1}, {"to": {"boat": "X"}}], 0.2)
+        members = {
+            field.wire_name: _wire_value(random, sample.get(field.column), field.kind, quoted) for field in FIELDS
+        }
+        members |= _mostly(
+            random, {}, [{"VMC": True}, {"VMG": [1]}, {"boat": 7}, {"vmc": 1}, {"to": {"boat": "X"}}], 0.2
+        )
         members.pop(random.choice(list(members)))
         payload = json.dumps(members, ensure_ascii=quoted)
         payload = _mostly(random, payload, [*BROKEN_PAYLOADS, "{}", f" {payload}\n"])
@@ -157,7 +184,8 @@ def _log_lines(random: Random, telemetry: list[dict]) -> list[dict]:
         "a/auk.csv": ["leg", "boat", "leg", "VMG", "turn", "time", "opponent", "race_number"],
     }
     files = {"a/HEADER.csv": ["", ",".join(names)], "a/BLANK.csv": ["", ""], "a/IDLE.csv": ["leg,X", "prestart,1"]}
-    files["a/KINDS.csv"] = ["leg,big,huge,same,nan,flag", f"up1,{2**63 - 1},{2**63},0.1,NaN, true"] + ["up1, +1 ,1,0.1,,"] * 2
+    files["a/KINDS.csv"] = ["leg,big,huge,same,nan,flag", f"up1,{2**63 - 1},{2**63},0.1,NaN, true"]
+    files["a/KINDS.csv"] += ["up1, +1 ,1,0.1,,"] * 2
     for path, header in headers.items():
         junk_rate = 0.004 if "AUK" in path else 0
         lines = [_csv_line(header)]
@@ -179,7 +207,9 @@ def _log_lines(random: Random, telemetry: list[dict]) -> list[dict]:
 
 
 def _csv_line(cells: list[str]) -> str:
-    quoted = ('"{}"'.format(cell.replace('"', '""')) if cell == "up2" or set(cell) & set(',"') else cell for cell in cells)
+    quoted = (
+        '"{}"'.format(cell.replace('"', '""')) if cell == "up2" or set(cell) & set(',"') else cell for cell in cells
+    )
     return ",".join(quoted)
 
 
@@ -207,10 +237,14 @@ def _result_messages(random: Random) -> list[dict]:
         members = _tags(random) | {"timestamp": _mostly(random, iso(moment), [None, 5, *ODD_TIME_TEXTS], 0.15)}
         members["window_end"] = [iso(at(-5, moment)), iso(at(-5.000001, moment)), "soon", None][len(messages) % 4]
         for name in random.sample(DUEL_FIELDS, 5):
-            members[name] = _mostly(random, _gauge_value(random), [None, "12.5", True, {"a": 1}, [2], 1e-7, 10**25], 0.3)
+            members[name] = _mostly(
+                random, _gauge_value(random), [None, "12.5", True, {"a": 1}, [2], 1e-7, 10**25], 0.3
+            )
         members |= _mostly(random, {}, [{"boat": 7}, {"race_number": 3}, {"": 1}, {"new.field": 2}], 0.2)
         topic = random.choice(["boat_data_navigation", "boat_race_data", "boat_race_data", "test"])
-        messages.append({"topic": topic, "ingest_time": moment, "payload": _mostly(random, json.dumps(members), BROKEN_PAYLOADS)})
+        messages.append(
+            {"topic": topic, "ingest_time": moment, "payload": _mostly(random, json.dumps(members), BROKEN_PAYLOADS)}
+        )
     for size in (1_000_000, 1_000_001):
         head = f'{{"boat": "BIG{size}", "timestamp": "{iso(CAPTURE_END)}", "leg": 1, "note": "é'
         payload = head + "x" * (size - len(head.encode()) - 2) + '"}'
@@ -225,7 +259,9 @@ def _series_points(random: Random) -> list[dict]:
         untagged = {"race_number": None, "opponent": None} if measurement == "navigazione" else {}
         point = {
             "write_id": write_id,
-            "measurement": _mostly(random, measurement, ["other", "007", "a/b=c", "", "__HIVE_DEFAULT_PARTITION__"], 0.01),
+            "measurement": _mostly(
+                random, measurement, ["other", "007", "a/b=c", "", "__HIVE_DEFAULT_PARTITION__"], 0.01
+            ),
             "point_time": _near_a_look_back(random),
             "field": _mostly(random, random.choice(fields), ["AVG_SPEED", "volts"]),
             "value": float(_mostly(random, _gauge_value(random), [math.nan, math.inf])),
@@ -250,7 +286,9 @@ def _metric_samples(random: Random) -> list[dict]:
     for job, instance, scrapes in [("kafka", "a", 60), ("kafka", "b", 2), ("prometheus", "a", 40), ("steady", "c", 9)]:
         times = [random.choice([-15, 0, 22.5, 45, 300])]
         while len(times) < scrapes:
-            times.append(times[-1] + _mostly(random, 15, [22.5, 22.500001, 45, 45.000001, 60, 300, 300.000001, 2000], 0.3))
+            times.append(
+                times[-1] + _mostly(random, 15, [22.5, 22.500001, 45, 45.000001, 60, 300, 300.000001, 2000], 0.3)
+            )
         for metric in [*gauges, metrics.RECORDS_IN, metrics.POINTS_WRITTEN, metrics.WRITE_NANOS]:
             for labels in [{}, {"cpu": "cpu-total", "output": "influxdb_v2", "topic": "", "operator_name": "map"}]:
                 value = gauges.get(metric, [0])[0]
@@ -259,7 +297,14 @@ def _metric_samples(random: Random) -> list[dict]:
                         value = _mostly(random, value + random.randrange(500), [0, 3])
                     elif job != "steady" or metric == metrics.MESSAGES_IN:
                         value = _mostly(random, value, gauges[metric], 0.25)
-                    sample = labels | {"metric": metric, "job": job, "instance": instance, "ts": at(-seconds, CAPTURE_END)}
-                    copies = _mostly(random, [value], [[value, value], [value, math.inf], [math.nan], [value - 1, value]])
+                    sample = labels | {
+                        "metric": metric,
+                        "job": job,
+                        "instance": instance,
+                        "ts": at(-seconds, CAPTURE_END),
+                    }
+                    copies = _mostly(
+                        random, [value], [[value, value], [value, math.inf], [math.nan], [value - 1, value]]
+                    )
                     samples += [sample | {"value": float(copy)} for copy in copies]
     return samples

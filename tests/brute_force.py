@@ -48,7 +48,9 @@ def assert_simplifies(line: Sequence[Mapping], kept: Sequence[Mapping], toleranc
     assert [point["skipped"] for point in kept] == [last - first - 1 for first, last in pairwise([-1, *places])]
     for first, last in pairwise(places):
         assert first < last
-        assert all(distance_to_segment(point, line[first], line[last]) <= tolerance + 1e-9 for point in line[first:last])
+        assert all(
+            distance_to_segment(point, line[first], line[last]) <= tolerance + 1e-9 for point in line[first:last]
+        )
 
 
 def strengths(contests: Sequence[tuple[str, str]]) -> dict[str, float]:

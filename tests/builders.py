@@ -68,7 +68,10 @@ def write_log_folder(capture: str, folder: Path) -> str:
 def event(seconds: float, **members) -> dict:
     """A message that arrives at, and carries on both clocks, the given second after noon."""
     stamp = iso(at(seconds))
-    return {"ingest_time": at(seconds), "payload": json.dumps({"boat": "AUK", "time": stamp, "timestamp": stamp, **members})}
+    return {
+        "ingest_time": at(seconds),
+        "payload": json.dumps({"boat": "AUK", "time": stamp, "timestamp": stamp, **members}),
+    }
 
 
 class Feed:
@@ -90,7 +93,9 @@ class Feed:
         self._sent += len(rows)
 
 
-def evaluate(spark: SparkSession, expression: Column, values: Iterable, name: str = "text", kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Column, values: Iterable, name: str = "text", kind: str = "string"
+) -> list:
     """What the expression gives for each of the values of one column."""
     rows = frame(spark, f"{name} {kind}", ({name: value} for value in values))
     return [row["result"] for row in records(rows.select(expression.alias("result")))]

@@ -9,7 +9,9 @@ from tests.builders import at, frame, telemetry, tuples
 
 
 def series(spark, metric, values, **labels):
-    return frame(spark, METRIC_SCHEMA, ({"metric": metric, "ts": at(s), "value": v, **labels} for s, v in values.items()))
+    return frame(
+        spark, METRIC_SCHEMA, ({"metric": metric, "ts": at(s), "value": v, **labels} for s, v in values.items())
+    )
 
 
 def test_rates_allow_for_restarts_and_ignore_a_wild_value_before_the_span(spark):

@@ -43,7 +43,8 @@ def test_sensor_quantiles_are_within_a_percent_of_their_place(spark, capture):
 
 
 def test_delay_quantiles_are_within_two_thousandths_of_their_place(spark, capture):
-    exact = """SELECT source, ingest_time::DATE AS day, list((epoch_us(ingest_time) - epoch_us(event_time)) / 1e6) AS delays
+    exact = """SELECT source, ingest_time::DATE AS day,
+            list((epoch_us(ingest_time) - epoch_us(event_time)) / 1e6) AS delays
         FROM boat_telemetry WHERE event_time IS NOT NULL GROUP BY ALL"""
     expected = {(row["source"], row["day"]): sorted(row["delays"]) for row in run_sql(capture, exact).to_pylist()}
 
@@ -57,7 +58,8 @@ def test_delay_quantiles_are_within_two_thousandths_of_their_place(spark, captur
 
 
 def test_distinct_counts_are_within_five_percent(spark, capture):
-    exact = f"""SELECT coalesce(day, 'all') AS period, name, count(*) AS n, n - count(value) AS nulls, count(DISTINCT value) AS d
+    exact = f"""SELECT coalesce(day, 'all') AS period, name,
+            count(*) AS n, n - count(value) AS nulls, count(DISTINCT value) AS d
         FROM (SELECT *, ingest_time::DATE::VARCHAR AS day FROM boat_telemetry)
         UNPIVOT INCLUDE NULLS (value FOR name IN ({", ".join(TEXT_COLUMNS)})) GROUP BY name, ROLLUP (day)"""
     expected = {(row["period"], row["name"]): row for row in run_sql(capture, exact).to_pylist()}

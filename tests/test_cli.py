@@ -28,7 +28,8 @@ def logs(tmp_path):
 
 
 def test_a_match_travels_from_the_logs_to_the_duel_dashboard(run, read):
-    run("publish-match --logs @logs --boats AUK TERN --race R1 --sink @topic --reports @reports --stamp 2026-05-16T15:59")
+    match = "--boats AUK TERN --race R1"
+    run(f"publish-match {match} --logs @logs --sink @topic --reports @reports --stamp 2026-05-16T15:59")
     run("jobs duel --source @topic --folder @jobs --store @store --flush")
     run("panel duel-gauges --store @store --duel AUK TERN --as-of 2026-05-16T16:00 --out @gauges")
     assert read("gauges", "title", "value", "display") == [
@@ -41,7 +42,8 @@ def test_a_match_travels_from_the_logs_to_the_duel_dashboard(run, read):
 
 def test_the_fleet_travels_through_separately_run_jobs(run, read):
     run("publish-fleet --logs @logs --sink jsonl:@topic --reports @reports --start-row 1 --end-row 3")
-    run("stream navigation --source jsonl:@topic --sink @results --sink-name boat_data_navigation --progress @p --flush")
+    sink = "--sink @results --sink-name boat_data_navigation"
+    run(f"stream navigation --source jsonl:@topic {sink} --progress @progress --flush")
     run("store --store @store --merge @results --thin-to @thinned")
     run("panel fleet-gauges --store @store --boat GULL --out @gauges")
     assert read("gauges", "boat", "avg_speed", "leg_label") == [("GULL", 1.5, "Upwind 1")]

@@ -73,7 +73,9 @@ def test_a_folder_gives_the_same_lines_however_its_files_are_split(spark, settin
 
 @pytest.mark.parametrize("query", [queries.log_typed_load, queries.log_column_kinds])
 def test_named_queries_accept_a_folder_of_csv_files(spark, tmp_path, awkward_capture, query):
-    assert_matches_definition(query(spark, write_log_folder(awkward_capture, tmp_path)), query.__name__, awkward_capture)
+    assert_matches_definition(
+        query(spark, write_log_folder(awkward_capture, tmp_path)), query.__name__, awkward_capture
+    )
 
 
 def test_only_the_files_of_the_chosen_boats_are_read(spark, tmp_path, awkward_capture):
@@ -137,7 +139,10 @@ def test_a_row_range_is_counted_per_file_without_empty_lines_and_stamped_now(spa
 
 @pytest.mark.parametrize(
     "other_log, problem",
-    [({}, ("TERN", None, "no log file")), ({"TERN": "race,opponent\nR1,AUK\n"}, ("TERN", "TERN.csv", "no column race_number"))],
+    [
+        ({}, ("TERN", None, "no log file")),
+        ({"TERN": "race,opponent\nR1,AUK\n"}, ("TERN", "TERN.csv", "no column race_number")),
+    ],
 )
 def test_half_a_match_is_sent_and_the_rest_reported(spark, tmp_path, reports, other_log, problem):
     logs = logs_in(spark, tmp_path / "logs", AUK="race_number,opponent,X\nR1,TERN,junk\nR2,TERN,1\n", **other_log)
@@ -161,13 +166,16 @@ def test_exported_matches_decode_to_the_rows_of_the_logs(spark, tmp_path, report
 
     rows = logs.typed().where("race_number IS NOT NULL AND opponent <> file_boat").select(*COLUMNS)
     assert_same_rows(decode_events(JsonLines(str(folder)).read(spark)).select(*COLUMNS), rows)
-    listed = {race: sum(side["row_count"] for side in sides) for (race,), sides in grouped(manifest, "race_number").items()}
+    listed = {
+        race: sum(side["row_count"] for side in sides) for (race,), sides in grouped(manifest, "race_number").items()
+    }
     for race_folder in folder.glob("race=*"):
         lines = [line for part in race_folder.glob("part-*") for line in part.read_bytes().splitlines()]
         [(race, count)] = Counter(json.loads(line)["race_number"] for line in lines).items()
         assert listed.pop(race) == count
     assert not listed
-    assert ("b c+%/TERN.csv", "no column race_number") in tuples(stored(spark, reports, "problems"), "file_path", "problem")
+    problems = tuples(stored(spark, reports, "problems"), "file_path", "problem")
+    assert ("b c+%/TERN.csv", "no column race_number") in problems
 
 
 def test_exporting_again_replaces_only_the_races_written(spark, tmp_path):
@@ -189,7 +197,9 @@ def test_a_second_backfill_replaces_only_the_days_written(spark, tmp_path):
 def test_profiling_a_folder_stores_every_report(spark, tmp_path, reports, awkward_capture):
     LogProfile(BoatLogs.from_folder(spark, write_log_folder(awkward_capture, tmp_path / "logs"))).write(reports)
 
-    profiles = {name: f"log_{name}" for name in ("leg_distribution", "numeric_profile", "text_profile", "boolean_profile")}
+    profiles = {
+        name: f"log_{name}" for name in ("leg_distribution", "numeric_profile", "text_profile", "boolean_profile")
+    }
     for report, query in (profiles | {"files": "log_profile_report", "summary": "log_profile_summary"}).items():
         assert_matches_definition(stored(spark, reports, report), query, awkward_capture)
 

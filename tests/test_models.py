@@ -65,7 +65,8 @@ def test_the_classifier_errs_far_less_than_the_commonest_label(spark, recorded):
 def test_every_later_racing_point_gets_a_plausible_expected_speed(spark, reports, any_capture):
     found = records(queries.target_speed_model(spark, any_capture, reports=reports))
     assert values_by_point(found, "speed") == values_by_point(usable_points(any_capture, IS_RACING)[1], "speed")
-    assert all(0 <= row["expected_speed"] <= 60 and row["surplus"] == row["speed"] - row["expected_speed"] for row in found)
+    assert all(0 <= row["expected_speed"] <= 60 for row in found)
+    assert all(row["surplus"] == row["speed"] - row["expected_speed"] for row in found)
 
     error = pytest.approx(np.mean([abs(row["surplus"]) for row in found]))
     assert stored(spark, reports, "speed_error") == [{"points": len(found), "mean_absolute_error": error}]
@@ -98,7 +99,8 @@ def test_sailing_modes_are_tight_and_numbered_by_speed(spark, reports, recorded)
     found = records(queries.sailing_mode_clusters(spark, recorded, reports))
     assert values_by_point(found, *inputs) == values_by_point(sum(usable_points(recorded, IS_RACING), []), *inputs)
 
-    values, modes = np.array([[row[name] for name in inputs] for row in found]), np.array([row["mode"] for row in found])
+    values = np.array([[row[name] for name in inputs] for row in found])
+    modes = np.array([row["mode"] for row in found])
     means = np.array([values[modes == mode].mean(axis=0) for mode in range(6)])
     distances = (((values[:, None] - means) / values.std(axis=0)) ** 2).sum(axis=2)
     assert list(means[:, 0]) == sorted(means[:, 0])
@@ -112,7 +114,9 @@ def test_sailing_modes_are_tight_and_numbered_by_speed(spark, reports, recorded)
 
 @pytest.mark.parametrize("speeds", [[7, 7], [10, 10, 30], [10, 10.001, 10.002, 10.003, 10.004, 50]])
 def test_up_to_six_different_points_each_get_their_own_mode(spark, speeds):
-    points = [{"event_time": at(i), SPEED: speed, WIND_SPEED: 9, "twa": 40, "leg": "up1"} for i, speed in enumerate(speeds)]
+    points = [
+        {"event_time": at(i), SPEED: speed, WIND_SPEED: 9, "twa": 40, "leg": "up1"} for i, speed in enumerate(speeds)
+    ]
     found = tuples(sailing.sailing_modes(telemetry(spark, points)), "speed", "mode")
     assert found == [(speed, sorted(set(speeds)).index(speed)) for speed in speeds]
 
@@ -131,7 +135,13 @@ def test_strengths_are_the_fixed_point_of_zermelos_iteration(spark, any_capture)
 def test_strengths_hold_for_lopsided_and_separate_fleets(spark):
     contests = [("A", "B")] * 300 + [("B", "C")] * 40 + [("C", "B")] * 3 + [("C", "D"), ("X", "Y")]
     finishes = [
-        {"race_number": f"R{race}", "boat": pair[place], "opponent": pair[1 - place], "event_time": at(place), "leg": "postrace"}
+        {
+            "race_number": f"R{race}",
+            "boat": pair[place],
+            "opponent": pair[1 - place],
+            "event_time": at(place),
+            "leg": "postrace",
+        }
         for race, pair in enumerate(contests)
         for place in (0, 1)
     ]
@@ -152,7 +162,9 @@ def made_up_duel(random, race, start):
         for second in range(80):
             leg, into_leg = divmod(sailed := sailed + pace + random.gauss(0, 5), 200)
             state = {"leg": LEGS[min(int(leg), 10)], "ydist": 200 - into_leg, SPEED: pace + random.gauss(0, 5)}
-            samples.append(state | {"race_number": race, "boat": boat, "opponent": opponent, "event_time": at(start + second)})
+            samples.append(
+                state | {"race_number": race, "boat": boat, "opponent": opponent, "event_time": at(start + second)}
+            )
     return samples
 
 
@@ -201,13 +213,16 @@ def test_planted_faults_are_flagged_and_nothing_else(spark):
 
     found = records(faults.sensor_faults(telemetry(spark, [*faulty, *healthy_track(random, "TERN")])))
     planted = {(WIND_SPEED, "stuck"): (200, 280), (HEADING, "drift"): (500, 600), (SPEED, "jump"): (800, 802)}
-    assert sorted((row["boat"], row["sensor"], row["fault"]) for row in found) == sorted(("AUK", *key) for key in planted)
+    flagged = sorted((row["boat"], row["sensor"], row["fault"]) for row in found)
+    assert flagged == sorted(("AUK", *key) for key in planted)
     for row in found:
         start, stop = planted[row["sensor"], row["fault"]]
-        assert at(start / 4) <= row["start_time"] <= row["end_time"] < at(stop / 4) and row["points"] > 0.7 * (stop - start)
+        assert at(start / 4) <= row["start_time"] <= row["end_time"] < at(stop / 4)
+        assert row["points"] > 0.7 * (stop - start)
 
 
 def test_most_recorded_readings_are_not_flagged(spark, recorded):
     found = records(queries.sensor_fault_detection(spark, recorded))
     assert any(row["fault"] == "stuck" and row["sensor"] == WIND_SPEED for row in found)
-    assert sum(row["points"] for row in found) < 0.05 * len(faults.SENSORS) * Capture(spark, recorded).telemetry().count()
+    readings = len(faults.SENSORS) * Capture(spark, recorded).telemetry().count()
+    assert sum(row["points"] for row in found) < 0.05 * readings

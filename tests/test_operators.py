@@ -141,14 +141,18 @@ def test_statistics_are_exact_across_blocks(spark, points, series, interpolate):
         }
         counts = {"value_count": len(values), "null_count": int(key == "hot")}
         moments = {"mean_value": np.mean(values), "std_value": np.std(values, ddof=1) if len(values) > 1 else None}
-        assert found[key] == pytest.approx(counts | moments | quantiles | {"min_value": values[0], "max_value": values[-1]})
+        assert found[key] == pytest.approx(
+            counts | moments | quantiles | {"min_value": values[0], "max_value": values[-1]}
+        )
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_is_salted_and_gives_the_same_rows(spark, settings, points, how):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = frame(spark, SERIES_SCHEMA, points)
-    table = frame(spark, "key string, name string", [{"key": key, "name": key.upper()} for key in ("hot", "small", "idle")])
+    table = frame(
+        spark, "key string, name string", [{"key": key, "name": key.upper()} for key in ("hot", "small", "idle")]
+    )
     small = Lookup(table, ["key"]).attach(rows, spread_by="event_time", how=how)
     large = Lookup(table, ["key"], broadcast_bytes=10, rows_per_task=20).attach(rows, spread_by="event_time", how=how)
 

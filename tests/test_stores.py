@@ -49,7 +49,9 @@ def test_a_repair_revises_only_windows_with_late_samples_and_can_be_repeated(spa
     def sample(seconds, delay, vmc):
         return {"event_time": at(seconds), "ingest_time": at(seconds + delay), "vmc": vmc}
 
-    archive = telemetry(spark, [sample(-86_400, 0, 9), sample(0, 0, 1), sample(1, 1.9, 5), sample(0, 2, 3), sample(7, 60, 4)])
+    archive = telemetry(
+        spark, [sample(-86_400, 0, 9), sample(0, 0, 1), sample(1, 1.9, 5), sample(0, 2, 3), sample(7, 60, 4)]
+    )
     table, punctual = NavigationTable(spark, str(tmp_path / "table")), arrived_in_time(at(30))
     table.load(archive.where(punctual))
     day_before = tmp_path / "table" / f"day={at(0).date() - timedelta(days=1)}"
@@ -79,4 +81,5 @@ def test_merging_logs_again_changes_no_sample_and_keyless_rows_are_set_aside(spa
     keyless = f"""SELECT file_path, line_no FROM ({definition("typed_logs")})
         WHERE boat IS NULL OR race_number IS NULL OR event_time IS NULL"""
     set_aside = tuples(spark.read.parquet(first.path("quarantine")), "file_path", "line_no")
-    assert set_aside and set_aside == sorted(tuple(row.values()) for row in run_sql(awkward_capture, keyless).to_pylist())
+    assert set_aside
+    assert set_aside == sorted(tuple(row.values()) for row in run_sql(awkward_capture, keyless).to_pylist())
