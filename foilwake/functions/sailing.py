@@ -25,6 +25,9 @@ LIMITS = {
     "twa": (-180, 180),
 }
 
+# The instruments whose readings go full circle.
+ANGLES = (HEADING, WIND_DIRECTION, LONGITUDE, "twa")
+
 
 def leg_code() -> Column:
     """The number of the sample's leg, from 0 before the start to 10 after the finish; else -1."""

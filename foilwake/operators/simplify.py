@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from foilwake.operators.lookup import Lookup
-from foilwake.session import materialize
+from foilwake.session import materialize, write_out
 
 POINTS_PER_TASK = 250_000
 
@@ -39,10 +39,11 @@ def simplify_lines(
     the points left out just before each returned one.
     """
     stretch = [*keys, "stretch"]
-    pending = points.select(*keys, F.lit(_OPENING).alias("stretch"), F.unix_micros(time).alias("place"), "x", "y")
+    pending = materialize(
+        points.select(*keys, F.lit(_OPENING).alias("stretch"), F.unix_micros(time).alias("place"), "x", "y")
+    )
     short, ends_of_straight = [], []
     while True:
-        pending = materialize(pending)
         long = Lookup(_outline(pending, stretch).where(F.col("points") > max(points_per_task, 8)), stretch)
         if not long.size_bytes:
             short.append(pending)
@@ -51,7 +52,7 @@ def simplify_lines(
         judged = verdicts.attach(pending, "points", "cuts", "first", "last", spread_by="place", how="left")
         short.append(judged.where(F.isnull("points")).select(*pending.columns))
         ends_of_straight.append(_ends(judged.where(F.size("cuts") == 0), keys))
-        pending = _split(judged.where(F.size("cuts") > 0)).select(*pending.columns)
+        pending = write_out(_split(judged.where(F.size("cuts") > 0)).select(*pending.columns))
 
     schema = StructType(pending.drop("stretch").schema.fields[:]).add("skipped", LongType())
     thinned = reduce(DataFrame.union, short).groupBy(*stretch).applyInArrow(lambda rows: _thin(rows, tolerance), schema)

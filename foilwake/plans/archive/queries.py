@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foilwake.plans.archive.navigation import NavigationTable, arrived_in_time
-from foilwake.plans.archive.samples import SampleArchive
+from foilwake.plans.archive.samples import SampleArchive, recalibration_report
 from foilwake.schema import SPEED, WIND_SPEED
 from foilwake.session import scratch_folder
 from foilwake.sources.archive import POINT
@@ -36,3 +36,9 @@ def log_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     archive.merge_logs(capture.logs(), Reports(f"{work}/reports"))
     readings = [F.col(SPEED).alias("speed"), F.col(WIND_SPEED).alias("wind_speed")]
     return archive.read().select(*POINT, "opponent", "leg", *readings, "file_path", "action")
+
+
+def log_recalibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the exported logs' readings depart from the archived ones, to check before merging them."""
+    capture = Capture(spark, data_dir)
+    return recalibration_report(capture.telemetry(), capture.logs())

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import finite, non_empty, not_null
+from foilwake.functions.columns import finite, mean, non_empty, not_null
+from foilwake.functions.geo import signed_angle
+from foilwake.functions.sailing import ANGLES, LIMITS
 from foilwake.schema import NUMERIC_COLUMNS, SAMPLE_SCHEMA
-from foilwake.sources.archive import POINT, POINT_BY_TIME, TRACK
+from foilwake.sources.archive import POINT, POINT_BY_TIME, TRACK, track_points
 from foilwake.sources.logs import BoatLogs
 from foilwake.sources.reports import Reports
 from foilwake.sources.tables import INSERTED, KEPT, REPLACED, MergeRule, Table, by_day
@@ -51,6 +55,32 @@ class SampleArchive:
         return self._table.read()
 
 
+def recalibration_report(telemetry: DataFrame, logs: BoatLogs, instruments: Sequence[str] = tuple(LIMITS)) -> DataFrame:
+    """What merging the logs would do to the archived readings, per boat and instrument.
+
+    ``points`` are in both. Their reading would be ``changed``, ``filled`` in or ``erased``. A shift is
+    the log's reading minus the archive's, for angles the short way.
+    """
+    archived = track_points(telemetry, **{f"old_{name}": finite(name) for name in instruments})
+    exported = _last_per_point(logs.typed([*POINT, *instruments]).where(not_null(*POINT)), "file_path", "line_no")
+
+    def compared(name: str) -> Column:
+        old, new = F.col(f"old_{name}"), F.col(name)
+        shift = signed_angle(new - old) if name in ANGLES else new - old
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("points"),
+            F.count_if(new != old).alias("changed"),
+            F.count_if(old.isNull() & new.isNotNull()).alias("filled"),
+            F.count_if(old.isNotNull() & new.isNull()).alias("erased"),
+            mean(shift).alias("mean_shift"),
+            finite(F.max(F.abs(shift))).alias("largest_shift"),
+        )
+
+    per_boat = archived.join(exported, list(POINT_BY_TIME)).groupBy("boat")
+    return per_boat.agg(F.array(*map(compared, instruments)).alias("all")).select("boat", F.inline("all"))
+
+
 def _last_per_point(rows: DataFrame, *order: str) -> DataFrame:
     """Spark applies the limit of one row within every task first, so copies of a point do not pile up."""
     recency = F.row_number().over(Window.partitionBy(*POINT_BY_TIME).orderBy(*map(F.desc, order)))

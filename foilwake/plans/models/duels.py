@@ -1,27 +1,21 @@
-"""Who wins duels: the boats' strengths over a season, and their chances while a race is on."""
+"""Who won past duels, and what they say about the boats' chances while a race is on."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from foilwake.functions.columns import finite, not_null
 from foilwake.functions.sailing import FINISHED, UNKNOWN_LEG, is_foiling, leg_code, plausible_reading
 from foilwake.functions.times import instant
-from foilwake.operators.blocks import BLOCK, range_blocks, with_row_index
 from foilwake.operators.lookup import Lookup
 from foilwake.plans.models.fitting import LinearScore, fit_logistic, grid_cells
-from foilwake.plans.windows import paired_seconds
+from foilwake.plans.windows import DUEL_KEY, paired_seconds
 from foilwake.schema import DUEL_TAGS, SPEED
-from foilwake.session import materialize
 from foilwake.sources.archive import TRACK, track_points
 
-DUEL = ("race_number", "boat_a", "boat_b")
 STANDING_INPUTS = (*DUEL_TAGS, "event_time", "leg", "ydist", SPEED, "foiling")
 
 # The advantages of boat a over boat b, each from -1 to 1, and the grid step of each.
@@ -49,60 +43,6 @@ def contests(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def strength_ratings(telemetry: DataFrame) -> DataFrame:
-    """Every boat's Bradley-Terry strength: one of strength s beats one of t with chance s / (s + t).
-
-    Each boat is also given a win and a loss against an imaginary boat of strength 1, which fixes the
-    scale and keeps unbeaten boats finite. The model is a logistic regression with one coefficient,
-    the log of its strength, per boat, so MLlib solves it over the distributed pairings.
-    """
-    boat_a, boat_b, a_won = F.col("boat_a"), F.col("boat_b"), F.col("a_won")
-    results = materialize(
-        contests(telemetry)
-        .groupBy(
-            F.when(a_won, boat_a).otherwise(boat_b).alias("winner"),
-            F.when(a_won, boat_b).otherwise(boat_a).alias("loser"),
-        )
-        .agg(F.count("*").alias("weight"))
-    )
-    records = (
-        results.unpivot("weight", ["winner", "loser"], "role", "boat")
-        .groupBy("boat")
-        .agg(
-            F.sum("weight").alias("contests"),
-            F.sum(F.when(F.col("role") == "winner", F.col("weight")).otherwise(0)).alias("wins"),
-        )
-    )
-    boats = materialize(with_row_index(range_blocks(records, "boat"), [], "boat", "index").drop(BLOCK))
-    fleet_size = boats.count()
-    if not fleet_size:
-        return boats.select("boat", "contests", "wins", F.lit(1.0).alias("strength"))
-
-    learner = LogisticRegression(weightCol="weight", fitIntercept=False, tol=1e-10, maxIter=1000)
-    model = learner.fit(materialize(_games(results, boats, fleet_size).hint("rebalance")))
-    coefficients = list(enumerate(model.coefficients.toArray().tolist()))
-    solved = telemetry.sparkSession.createDataFrame(coefficients, "index bigint, log_strength double")
-    return boats.join(solved, "index").select("boat", "contests", "wins", F.exp("log_strength").alias("strength"))
-
-
-def _games(results: DataFrame, boats: DataFrame, fleet_size: int) -> DataFrame:
-    """Weighted training rows with +1 for the first boat and -1 for the second, who may be imaginary."""
-    for role in ("winner", "loser"):
-        results = results.join(boats.select(F.col("boat").alias(role), F.col("index").alias(f"{role}_index")), role)
-    real = results.select(
-        F.sort_array(F.array("winner_index", "loser_index")).alias("indices"),
-        F.lit([1.0, -1.0]).alias("values"),
-        (F.col("winner_index") < F.col("loser_index")).cast("int").alias("label"),
-        "weight",
-    )
-    imaginary = boats.select(F.array("index"), F.lit([1.0]), F.explode(F.lit([0, 1])), F.lit(1))
-
-    # No SQL function builds a sparse vector, but the JSON reader accepts the stored form of one.
-    stored = F.struct(F.lit(0).alias("type"), F.lit(fleet_size).alias("size"), "indices", "values")
-    vector = F.from_json(F.to_json(F.struct(stored.alias("v"))), StructType([StructField("v", VectorUDT())]))["v"]
-    return real.union(imaginary).select(vector.alias("features"), "label", "weight")
-
-
 def standings(events: DataFrame, clock: str, arrival: str) -> DataFrame:
     """The advantages of boat a in every second of every duel that both boats are still sailing.
 
@@ -126,7 +66,7 @@ def standings(events: DataFrame, clock: str, arrival: str) -> DataFrame:
     lead = F.when(edge("leg") != 0, F.signum(edge("leg"))).otherwise(F.tanh(-edge("to_mark") / 50))
     advantages = (lead, lead * furthest_leg / FINISHED, F.tanh(edge("speed") / 10), edge("foiling"))
     return seconds.where(furthest_leg < FINISHED).select(
-        *DUEL, "window_start", *(value.alias(name) for name, value in zip(_ADVANTAGES, advantages))
+        *DUEL_KEY, "window_start", *(value.alias(name) for name, value in zip(_ADVANTAGES, advantages))
     )
 
 
@@ -138,7 +78,7 @@ def learn_win_model(telemetry: DataFrame, hold_out_from: datetime) -> tuple[Line
     """
     held_out = (F.col("decided_at") >= instant(hold_out_from)).alias("held_out")
     label = F.col("a_won").cast("int").alias("label")
-    decided = Lookup(contests(telemetry), DUEL)
+    decided = Lookup(contests(telemetry), DUEL_KEY)
     seconds = decided.attach(standings(telemetry, "event_time", "sample_id"), label, held_out, spread_by="window_start")
     cells = grid_cells(seconds, _ADVANTAGES, "label", "held_out")
     known = cells.where(~F.col("held_out"))
@@ -159,5 +99,5 @@ def win_chances(events: DataFrame, clock: str, arrival: str, model: LinearScore)
     """Both boats' chances of winning in every second of every duel; ``events`` may be a stream."""
     chance = model.probability(list(_ADVANTAGES))
     return standings(events, clock, arrival).select(
-        *DUEL, "window_start", "lead", chance.alias("chance_a"), (1 - chance).alias("chance_b")
+        *DUEL_KEY, "window_start", "lead", chance.alias("chance_a"), (1 - chance).alias("chance_b")
     )

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foilwake.plans.models import duels, faults, sailing
+from foilwake.plans.models import faults, ratings, sailing
 from foilwake.session import scratch_folder
 from foilwake.sources.captures import Capture
 from foilwake.sources.reports import Reports
@@ -16,7 +16,7 @@ LEARN_UNTIL = datetime(2026, 5, 12, tzinfo=timezone.utc)
 
 def boat_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rating of all boats from their duel results that allows for the opponents they met."""
-    return duels.strength_ratings(Capture(spark, data_dir).telemetry())
+    return ratings.strength_ratings(Capture(spark, data_dir).telemetry())
 
 
 def foiling_classifier(

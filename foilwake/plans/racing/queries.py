@@ -23,6 +23,11 @@ def leg_lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return races.lead_changes(Capture(spark, data_dir).telemetry())
 
 
+def duel_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that two duelling boats crossed, which of them passed ahead and by how much."""
+    return races.crossings(Capture(spark, data_dir).telemetry())
+
+
 def start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each boat's speed, distance from the start and foiling state just before its race began."""
     return races.start_report(Capture(spark, data_dir).telemetry())

@@ -1,15 +1,17 @@
-"""How races went: starts, legs, leads and results."""
+"""How races went: starts, legs, crossings, leads and results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import finite, mean, not_null, total
+from foilwake.functions.columns import finite, is_finite, mean, not_null, total
 from foilwake.functions.sailing import FINISHED, FIRST_LEG, is_foiling, leg_code, plausible_reading
 from foilwake.functions.times import plus_seconds, seconds_between, window_number
 from foilwake.operators.blocks import BLOCK, with_preceding
 from foilwake.operators.lookup import Lookup
+from foilwake.operators.timeline import Timeline
+from foilwake.plans.windows import DUEL_KEY, paired_seconds
 from foilwake.schema import SPEED
 from foilwake.sources.archive import TRACK, TRACKS, track_points
 
@@ -132,3 +134,29 @@ def start_report(telemetry: DataFrame, approach_seconds: int = 10) -> DataFrame:
         )
     )
     return tracks.table.join(approaches, ["race_number", "boat"], "left").fillna({"approach_points": 0})
+
+
+def crossings(telemetry: DataFrame, max_hole_seconds: int = 2) -> DataFrame:
+    """Every second in which two duelling boats on the same leg changed sides across the course.
+
+    ``ahead`` is the one that had got further along the leg, by ``metres``; it is null if they were level.
+    """
+    placed = is_finite("x") & is_finite("y") & F.col("leg").between(FIRST_LEG, FINISHED - 1)
+    points = track_points(telemetry, "opponent", "x", "y", leg=leg_code()).where(placed)
+    pairs = paired_seconds(points, "event_time", F.col("event_time"), x=F.col("x"), y=F.col("y"), leg=F.col("leg"))
+
+    # The y axis points upwind, which is the way that the odd legs go.
+    a_ahead = F.when(F.col("a.y") != F.col("b.y"), (F.col("a.y") > F.col("b.y")) == (F.col("a.leg") % 2 == 1))
+    seconds = pairs.where(F.col("a.leg") == F.col("b.leg")).select(
+        *DUEL_KEY,
+        "window_start",
+        F.col("a.leg").alias("leg_number"),
+        F.when(a_ahead, F.col("boat_a")).when(~a_ahead, F.col("boat_b")).alias("ahead"),
+        finite(F.abs(F.col("a.y") - F.col("b.y"))).alias("metres"),
+        (F.col("a.x") > F.col("b.x")).alias("side"),
+    )
+    crossed = (F.col("side") != F.col("previous.side")) & (
+        seconds_between("previous.window_start", "window_start") <= max_hole_seconds
+    )
+    duels = Timeline(DUEL_KEY, "window_start", TRACKS.block_seconds)
+    return duels.with_previous(seconds, ["side"], where=crossed).drop("side", "previous")

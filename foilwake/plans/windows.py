@@ -15,6 +15,9 @@ from foilwake.schema import DUEL_TAGS, HEADING, LATITUDE, LONGITUDE, SPEED, WIND
 
 ONE_SECOND = "1 second"
 
+# What names a duel from either side: the race, and its two boats with the lesser first.
+DUEL_KEY = ("race_number", "boat_a", "boat_b")
+
 NAVIGATION_NUMBERS = ("vmc", "vmg", HEADING, WIND_DIRECTION, WIND_SPEED)
 NAVIGATION_INPUTS = ("boat", "foiling", "leg", *NAVIGATION_NUMBERS)
 CHECKED_NAVIGATION_INPUTS = ("boat", "foiling", "leg", "event_time", SPEED, "vmg", HEADING, WIND_DIRECTION, WIND_SPEED)
@@ -168,7 +171,7 @@ def paired_seconds(events: DataFrame, clock: str, order: Column, **values: Colum
             F.max_by(fix, F.when(boat > opponent, order)).alias("b"),
         )
         .where(F.isnotnull("a") & F.isnotnull("b"))
-        .select("race_number", "boat_a", "boat_b", F.col("window.start").alias("window_start"), "a", "b")
+        .select(*DUEL_KEY, F.col("window.start").alias("window_start"), "a", "b")
     )
 
 

@@ -72,3 +72,14 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
     observation = Observation()
     stored = materialize(rows.observe(observation, aggregate.alias("result")))
     return stored, observation.get["result"]
+
+
+def write_out(rows: DataFrame) -> DataFrame:
+    """Materialize the rows as a table in the shared folder, which is the way for loops.
+
+    A checkpoint keeps Spark's estimate of its size, and joins multiply estimates: after twenty passes
+    that number alone would have millions of digits. A table has its true size.
+    """
+    path = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

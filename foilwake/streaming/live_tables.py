@@ -17,7 +17,7 @@ from foilwake.plans.dashboards.store import SeriesStore
 from foilwake.plans.models import duels
 from foilwake.plans.models.fitting import LinearScore
 from foilwake.plans.monitoring import incidents, metrics
-from foilwake.plans.windows import TYPED_CLOCK, paired_seconds
+from foilwake.plans.windows import DUEL_KEY, TYPED_CLOCK, paired_seconds
 from foilwake.schema import DUEL_TAGS, HEADING, LATITUDE, LONGITUDE, METRIC_SCHEMA, METRIC_SERIES_SCHEMA, SPEED
 from foilwake.sources import files
 from foilwake.sources.events import decode_events
@@ -122,7 +122,7 @@ def track_win_chances(
 
 
 def _duel_seconds(spark: SparkSession, path: str, values: str) -> Table:
-    return Table(spark, path, f"{_DUEL_SECOND}, {values}", ("window_start", *duels.DUEL), by_hour("window_start"))
+    return Table(spark, path, f"{_DUEL_SECOND}, {values}", ("window_start", *DUEL_KEY), by_hour("window_start"))
 
 
 def overload_alerts(spark: SparkSession, path: str) -> Table:

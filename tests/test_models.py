@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foilwake.definitions import definition
 from foilwake.functions.sailing import LEGS
-from foilwake.plans.models import duels, faults, queries, sailing
+from foilwake.plans.models import duels, faults, queries, ratings, sailing
 from foilwake.plans.models.queries import LEARN_UNTIL
 from foilwake.schema import HEADING, SPEED, WIND_DIRECTION, WIND_SPEED
 from foilwake.sources.archive import POINT
@@ -134,18 +134,21 @@ def test_strengths_are_the_fixed_point_of_zermelos_iteration(spark, any_capture)
 
 def test_strengths_hold_for_lopsided_and_separate_fleets(spark):
     contests = [("A", "B")] * 300 + [("B", "C")] * 40 + [("C", "B")] * 3 + [("C", "D"), ("X", "Y")]
-    finishes = [
-        {
-            "race_number": f"R{race}",
-            "boat": pair[place],
-            "opponent": pair[1 - place],
-            "event_time": at(place),
-            "leg": "postrace",
-        }
+    assert tuples(ratings.strength_ratings(finishes_of(spark, contests))) == ratings_of(contests)
+
+
+def test_a_fleet_too_large_to_broadcast_gets_the_same_strengths(spark):
+    contests = [("A", "B")] * 3 + [("B", "C")] * 2 + [("C", "A")]
+    assert tuples(ratings.strength_ratings(finishes_of(spark, contests), max_coefficients=2)) == ratings_of(contests)
+
+
+def finishes_of(spark, contests):
+    sides = [
+        {"race_number": f"R{race}", "boat": pair[place], "opponent": pair[1 - place], "event_time": at(place)}
         for race, pair in enumerate(contests)
         for place in (0, 1)
     ]
-    assert tuples(duels.strength_ratings(telemetry(spark, finishes))) == ratings_of(contests)
+    return telemetry(spark, (side | {"leg": "postrace"} for side in sides))
 
 
 def ratings_of(contests):
