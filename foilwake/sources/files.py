@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-# A scan has too few splits to occupy every core only while there is less input than this per core.
-_NARROW_BYTES_PER_CORE = 16 * 1024 * 1024
+_FEW_FILES = 16
 _WORTH_SPREADING_BYTES = 256 * 1024
 
+# By default Spark cuts no file into smaller splits than this.
+_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(_hadoop_settings(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -53,17 +61,25 @@ def watchable(spark: SparkSession, path: str) -> str:
 
 
 def tasks_to_spread_over(spark: SparkSession, path: str) -> int | None:
-    """The number of cores if the path holds just a few modest files, whose scan would leave most idle.
+    """The number of cores if a scan of the Parquet table would leave half of them idle, else None.
 
-    Such rows are worth spreading ahead of costly parsing. Larger inputs have splits enough: None.
+    A row group is read by one task, so the rows of a table with very few are worth shuffling ahead of
+    costly parsing. A table of many files or row groups is parsed where it lies.
     """
-    cores = spark.sparkContext.defaultParallelism
     system, location = _locate(spark, path)
     entries = system.listStatus(location) if system.exists(location) else []
-    if len(entries) >= cores or any(entry.isDirectory() for entry in entries):
+    if len(entries) > _FEW_FILES or any(entry.isDirectory() for entry in entries):
         return None
-    size = sum(entry.getLen() for entry in entries)
-    return cores if _WORTH_SPREADING_BYTES < size < cores * _NARROW_BYTES_PER_CORE else None
+    parts = [entry for entry in entries if entry.getLen() and not entry.getPath().getName().startswith(("_", "."))]
+    if sum(part.getLen() for part in parts) < _WORTH_SPREADING_BYTES:
+        return None
+
+    def tasks_for(part) -> int:
+        footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(_hadoop_settings(spark), part)
+        return min(footer.getBlocks().size(), math.ceil(part.getLen() / _LEAST_SPLIT_BYTES))
+
+    cores = spark.sparkContext.defaultParallelism
+    return cores if 2 * sum(map(tasks_for, parts)) <= cores else None
 
 
 def spread_if_narrow(rows: DataFrame, path: str, by: str) -> DataFrame:

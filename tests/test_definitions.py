@@ -1,5 +1,7 @@
 """Every query against its SQL definition, and every query on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from foilwake.catalog import QUERIES
@@ -8,14 +10,15 @@ from tests.compare import assert_matches_definition
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
-def test_query_returns_what_its_definition_states(spark, any_capture, name):
-    assert_matches_definition(QUERIES[name](spark, any_capture), name, any_capture)
+def test_query_returns_what_its_definition_states(spark, recorded, awkward_capture, empty_capture, name):
+    def check(capture):
+        assert_matches_definition(QUERIES[name](spark, capture), name, capture)
+
+    # Jobs this small mostly wait, so the three captures are taken side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [recorded, awkward_capture, empty_capture]))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_capture, name):
-    result = QUERIES[name](spark, empty_capture)
-    if has_definition(name):
-        assert_matches_definition(result, name, empty_capture)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_definition(name)])
+def test_query_without_a_definition_copes_with_empty_tables(spark, empty_capture, name):
+    assert QUERIES[name](spark, empty_capture).collect() == []
