@@ -10,6 +10,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from foilwake.catalog import QUERIES
@@ -80,6 +81,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(build_session(args.master), args)
     except (FileNotFoundError, ValueError) as mistake:
         parser.error(str(mistake))
+    except AnalysisException as failure:
+        if failure.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        parser.error(str(failure))
 
 
 def run_query(spark: SparkSession, args: Arguments) -> None:

@@ -18,7 +18,10 @@ NAVIGATION, DUEL = "navigazione", "BoatvsBoat"
 MEASUREMENTS = {NAVIGATION_TOPIC: NAVIGATION, DUEL_TOPIC: DUEL}
 
 MAX_PAYLOAD_BYTES = 1_000_000
-REFUSALS = _TOO_LARGE, _NOT_AN_OBJECT, _NO_TIMESTAMP = ("too_large", "not_an_object", "no_timestamp")
+
+# Why the store may refuse a message.
+_TOO_LARGE, _NOT_AN_OBJECT, _NO_TIMESTAMP = "too_large", "not_an_object", "no_timestamp"
+REFUSALS = (_TOO_LARGE, _NOT_AN_OBJECT, _NO_TIMESTAMP)
 
 # The numeric members of the two kinds of result message.
 NAVIGATION_FIELDS = (

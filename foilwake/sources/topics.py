@@ -23,6 +23,9 @@ from foilwake.sources import files
 
 _MAX_KAFKA_PARTITIONS = 1 << 16
 
+# Messages are keyed by boat, so a busy boat's partition has to be shared out among several tasks.
+_KAFKA_RECORDS_PER_TASK = 100_000
+
 
 @dataclass(frozen=True, kw_only=True)
 class Topic(ABC):
@@ -131,6 +134,7 @@ class KafkaTopic(Topic):
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(_KAFKA_RECORDS_PER_TASK),
             **_limit("maxOffsetsPerTrigger", self.batch_limit),
             **self.options,
         }

@@ -86,6 +86,8 @@ def test_monitoring_panels_can_be_narrowed_by_labels(run, read, awkward_capture)
         ("publish-match --logs @logs --boats AUK AUK --race R1 --sink @topic --reports @reports", "different boats"),
         ("stream assets --source @topic --sink @assets --progress @p --wall-clock", "does not apply"),
         ("monitor history --samples @logs --label colour red", "not one of the labels"),
+        ("query leg_summary --capture @nowhere", "does not exist"),
+        ("load-logs --logs @logs --table @logs --reports @reports", "already exists"),
         ("query leg_summary --capture @logs --as-of 2026-05-16", "does not apply"),
     ],
 )

@@ -64,7 +64,7 @@ def test_kafka_is_read_from_the_earliest_offset_with_the_callers_options():
     topic = topic_at("kafka://one.example:9092,two.example:9092/boats?kafka.security.protocol=SSL", batch_limit=500)
     common = {"kafka.bootstrap.servers": "one.example:9092,two.example:9092", "kafka.security.protocol": "SSL"}
     reading = {"subscribe": "boats", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
-    assert topic.read_options == common | reading
+    assert topic.read_options == common | reading | {"maxRecordsPerPartition": "100000"}
     assert topic.write_options == common | {"topic": "boats"}
 
 
