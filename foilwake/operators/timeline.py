@@ -104,7 +104,7 @@ class Timeline:
         return (
             rows.drop(BLOCK)
             .select("*", F.explode(needed_in).alias(BLOCK), F.unix_micros(self.time).alias("_micros"))
-            .withColumns(dict(columns(Window.partitionBy(*self.keys, BLOCK).orderBy("_micros"))))
+            .withColumns(dict(columns(Window.partitionBy(BLOCK, *self.keys).orderBy("_micros"))))
             .where(F.col(BLOCK) == self._block_of(self.time))
             .drop("_micros")
         )
@@ -154,7 +154,7 @@ class Timeline:
             self._blocked(rows)
             .withColumns(marks)
             .withColumn("_piece", F.count_if("_starts").over(block))
-            .groupBy(*self.keys, BLOCK, "_piece", "state")
+            .groupBy(BLOCK, *self.keys, "_piece", "state")
             .agg(
                 F.min(self.time).alias("start_time"),
                 F.max(self.time).alias("end_time"),
@@ -173,7 +173,7 @@ class Timeline:
         return rows if BLOCK in rows.columns else rows.withColumn(BLOCK, self._block_of(self.time))
 
     def _in(self, part: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, part).orderBy(self.time)
+        return Window.partitionBy(part, *self.keys).orderBy(self.time)
 
 
 def _into_lanes(rows: DataFrame, at_edge: Column, wanted: Column) -> DataFrame:

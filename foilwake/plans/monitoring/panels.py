@@ -78,7 +78,7 @@ def counter_rates(readings: DataFrame, span_seconds: int = 60) -> DataFrame:
     """
     opens = 1 - span_seconds * MICROS
     period = window_number("ts", span_seconds)
-    in_period = Window.partitionBy(*SERIES_KEY, BLOCK, period)
+    in_period = Window.partitionBy(period, BLOCK, *SERIES_KEY)
 
     def span_figures(window: WindowSpec) -> dict[str, Column]:
         to_next = metrics.counter_increase(F.col("value"), F.lead("value").over(window))

@@ -76,7 +76,7 @@ class Table:
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The stored rows, optionally of only the partitions that meet a condition on their columns."""
-        rows = self._placed(self.spark.createDataFrame([], self.schema).limit(0))
+        rows = self._placed(self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self.schema}>>))"))
         if self.exists():
             rows = self.spark.read.schema(rows.schema).parquet(self.path)
         return (rows if partitions is None else rows.where(partitions)).selectExpr(*self.columns)
