@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foilwake.catalog import QUERIES
 from foilwake.functions.times import instant
-from foilwake.functions.wire import stamp_text
 from foilwake.plans.archive.navigation import NavigationTable
 from foilwake.plans.archive.samples import SampleArchive
 from foilwake.plans.dashboards import panels
@@ -129,7 +128,7 @@ def run_publish_fleet(spark: SparkSession, args: Arguments) -> None:
     """Replay a range of rows of every boat's log onto a topic."""
     logs, reports = BoatLogs.from_folder(spark, args.logs), Reports(args.reports)
     sink = topic_at(args.sink, BOAT_TOPIC)
-    publish.publish_fleet(logs, sink, reports, range(args.start_row, args.end_row), stamp_text(args.stamp))
+    publish.publish_fleet(logs, sink, reports, range(args.start_row, args.end_row), _stamps(args))
     _show_reports(spark, reports, "sent")
 
 
@@ -137,7 +136,7 @@ def run_publish_match(spark: SparkSession, args: Arguments) -> None:
     """Replay one match from its two boats' logs onto a topic."""
     match, reports = publish.Match(*args.boats, args.race), Reports(args.reports)
     logs, sink = BoatLogs.from_folder(spark, args.logs, args.boats), topic_at(args.sink, BOAT_TOPIC)
-    publish.publish_match(logs, match, sink, reports, stamp_text(args.stamp))
+    publish.publish_match(logs, match, sink, reports, _stamps(args))
     _show_reports(spark, reports, "problems", "sent")
 
 
@@ -275,6 +274,7 @@ def _add_log_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     match.add_argument("--boats", required=True, nargs=2, metavar="BOAT")
     for sub in (fleet, match):
         sub.add_argument("--stamp", type=_moment, help="the time that the events carry; default: now")
+        sub.add_argument("--step-millis", type=int, default=0, help="stamp each row of a file so much after the last")
 
     command("export-matches", run_export_matches, logs="FOLDER", out="FOLDER", reports="FOLDER")
     command("profile", run_profile, logs="FOLDER", reports="FOLDER")
@@ -335,6 +335,10 @@ def _pace(args: Arguments) -> Pace:
     return Pace(args.every, args.flush)
 
 
+def _stamps(args: Arguments) -> publish.Stamps:
+    return publish.Stamps(args.stamp or datetime.now(timezone.utc), args.step_millis)
+
+
 def _telemetry(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TELEMETRY_SCHEMA).parquet(path)
 

@@ -32,7 +32,6 @@ def iso_millis(time: ColumnOrName) -> Column:
     return F.when(F.isnotnull(time), F.btrim(F.to_json(F.array(time), _STAMP_OPTIONS), F.lit('["]')))
 
 
-def stamp_text(moment: datetime | None = None) -> str:
-    """A moment, by default the present one, in the form of :func:`iso_millis`."""
-    utc = (moment or datetime.now(timezone.utc)).astimezone(timezone.utc)
-    return utc.isoformat(timespec="milliseconds").replace("+00:00", "Z")
+def stamp_text(moment: datetime) -> str:
+    """A moment in the form of :func:`iso_millis`."""
+    return moment.astimezone(timezone.utc).isoformat(timespec="milliseconds").replace("+00:00", "Z")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foilwake.functions.columns import not_null
 from foilwake.functions.parsing import parse_number, split_cells
-from foilwake.functions.wire import json_message, stamp_text
+from foilwake.functions.times import instant
+from foilwake.functions.wire import iso_millis, json_message, stamp_text
 from foilwake.operators.blocks import BLOCK, with_row_index
 from foilwake.schema import FIELDS, NUMERIC, SPEED
 from foilwake.sources.logs import BoatLogs, cell_at, file_boat, header_columns, place_of
@@ -38,16 +40,33 @@ class Match:
             raise ValueError(f"A match needs two different boats, not {self.boat} twice")
 
 
-def fleet_messages(logs: BoatLogs, stamp: str, rows: range = DEFAULT_ROWS) -> DataFrame:
+@dataclass(frozen=True)
+class Stamps:
+    """The times that replayed rows carry: ``start`` for each file's first, ``step_millis`` more for each next."""
+
+    start: datetime
+    step_millis: int = 0
+
+    @classmethod
+    def now(cls) -> Stamps:
+        """The present moment for all rows."""
+        return cls(datetime.now(timezone.utc))
+
+    def at(self, place: Column) -> Column:
+        """The stamp, as text, of the row at that place among those sent from its file."""
+        if not self.step_millis:
+            return F.lit(stamp_text(self.start))
+        return iso_millis(F.timestamp_millis(F.unix_millis(instant(self.start)) + place * self.step_millis))
+
+
+def fleet_messages(logs: BoatLogs, stamps: Stamps, rows: range = DEFAULT_ROWS) -> DataFrame:
     """A range of every file's rows as payloads in which every cell is a string and both clocks are renewed.
 
     Beside each payload are its origin, its boat and speed, and its numbers of all and of empty members.
     """
     clocks = ["time", "timestamp"]
     copied = _columns_except(clocks)
-    lines = logs.data_lines().withColumn(BLOCK, F.floor(F.col("line_no") / _LINES_PER_BLOCK))
-    numbered = with_row_index(lines, ["file_path"], "line_no", "row_index")
-    in_range = numbered.where((F.col("row_index") >= rows.start) & (F.col("row_index") < rows.stop))
+    in_range = _numbered(logs.data_lines()).where((F.col("row_index") >= rows.start) & (F.col("row_index") < rows.stop))
     laid_out = logs.with_header(
         in_range,
         file_boat().alias("file_boat"),
@@ -56,9 +75,9 @@ def fleet_messages(logs: BoatLogs, stamp: str, rows: range = DEFAULT_ROWS) -> Da
         place_of("boat").alias("boat"),
         place_of(SPEED).alias("speed"),
     )
-    values = F.concat(F.transform("places", lambda place: F.get("cells", place)), F.lit([stamp] * len(clocks)))
+    values = F.concat(F.transform("places", lambda place: F.get("cells", place)), F.array_repeat("stamp", len(clocks)))
     return (
-        laid_out.withColumn("cells", split_cells("line_text"))
+        laid_out.withColumns({"cells": split_cells("line_text"), "stamp": stamps.at(F.col("row_index") - rows.start)})
         .withColumn("values", values)
         .select(
             "file_path",
@@ -66,7 +85,7 @@ def fleet_messages(logs: BoatLogs, stamp: str, rows: range = DEFAULT_ROWS) -> Da
             "file_boat",
             F.get("cells", "boat").alias("boat"),
             F.get("cells", "speed").alias("speed"),
-            F.lit(stamp).alias("stamp"),
+            "stamp",
             F.size("members").cast("bigint").alias("members"),
             (F.size("values") - F.size(F.array_remove("values", ""))).cast("bigint").alias("empty_members"),
             F.to_json(F.map_from_arrays("members", "values")).alias("payload"),
@@ -75,17 +94,17 @@ def fleet_messages(logs: BoatLogs, stamp: str, rows: range = DEFAULT_ROWS) -> Da
 
 
 def publish_fleet(
-    logs: BoatLogs, sink: Topic, reports: Reports, rows: range = DEFAULT_ROWS, stamp: str | None = None
+    logs: BoatLogs, sink: Topic, reports: Reports, rows: range = DEFAULT_ROWS, stamps: Stamps | None = None
 ) -> DataFrame:
     """Send a range of rows of all boats to one topic, report the number per file and return the messages."""
-    messages = fleet_messages(logs, stamp or stamp_text(), rows)
+    messages = fleet_messages(logs, stamps or Stamps.now(), rows)
     _send(messages, sink, order="row_index")
     sent = F.greatest(F.least("total_rows", F.lit(rows.stop)) - max(rows.start, 0), F.lit(0))
     reports.write("sent", logs.files.select("file_path", sent.alias("messages")))
     return messages
 
 
-def match_messages(logs: BoatLogs, match: Match, stamp: str) -> DataFrame:
+def match_messages(logs: BoatLogs, match: Match, stamps: Stamps) -> DataFrame:
     """Both boats' rows of one match as payloads with real numbers and nulls, and ``time`` renewed.
 
     The file's name says whose row it is. Beside each payload are its origin and its main members.
@@ -107,20 +126,25 @@ def match_messages(logs: BoatLogs, match: Match, stamp: str) -> DataFrame:
         return F.when(column["numeric"], parse_number(cell).cast("variant")).otherwise(cell.cast("variant"))
 
     names = F.array_append("copied.name", "time")
-    values = F.concat(F.transform("copied", member), F.array(F.lit(stamp).cast("variant")))
-    return rows.where((cell_at("opponent") == other_boat) & (cell_at("race") == match.race)).select(
+    values = F.concat(F.transform("copied", member), F.array(F.col("stamp").cast("variant")))
+    chosen = rows.where((cell_at("opponent") == other_boat) & (cell_at("race") == match.race))
+    if stamps.step_millis:
+        chosen = _numbered(chosen)
+    return chosen.withColumn("stamp", stamps.at(F.col("row_index"))).select(
         "file_path",
         "line_no",
         "file_boat",
         *(cell_at(name).alias(name) for name in ("boat", "opponent", "leg")),
         parse_number(cell_at("speed")).alias("speed"),
-        F.lit(stamp).alias("stamp"),
+        "stamp",
         cell_at("recorded").alias("recorded"),
         F.to_json(F.map_from_arrays(names, values)).alias("payload"),
     )
 
 
-def publish_match(logs: BoatLogs, match: Match, sink: Topic, reports: Reports, stamp: str | None = None) -> DataFrame:
+def publish_match(
+    logs: BoatLogs, match: Match, sink: Topic, reports: Reports, stamps: Stamps | None = None
+) -> DataFrame:
     """Send one match to a topic and return the messages.
 
     A boat without a file, or a file without the columns that name its matches, is reported under
@@ -128,7 +152,7 @@ def publish_match(logs: BoatLogs, match: Match, sink: Topic, reports: Reports, s
     """
     boats = [match.boat, match.opponent]
     logs = logs.of_boats(*boats)
-    messages = match_messages(logs, match, stamp or stamp_text())
+    messages = match_messages(logs, match, stamps or Stamps.now())
     _send(messages, sink, order="line_no")
 
     found = [F.when(F.count_if(file_boat() == boat) > 0, boat) for boat in boats]
@@ -183,8 +207,14 @@ def _columns_except(renewed: list[str]) -> Column:
     return F.filter(header_columns(), lambda column: ~column["name"].isin(renewed))
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    blocks = lines.withColumn(BLOCK, F.floor(F.col("line_no") / _LINES_PER_BLOCK))
+    return with_row_index(blocks, ["file_path"], "line_no", "row_index")
+
+
 def _send(messages: DataFrame, sink: Topic, order: str) -> None:
-    sink.publish(messages.withColumns({"key": F.col("file_boat"), "message_id": F.col(order)}))
+    arrival = F.col("stamp").cast("timestamp")
+    sink.publish(messages.withColumns({"key": F.col("file_boat"), "message_id": F.col(order), "ingest_time": arrival}))
 
 
 def _files_without_matches(logs: BoatLogs) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foilwake.functions.wire import stamp_text
 from foilwake.plans.logs import load, publish
 from foilwake.plans.logs.profile import LogProfile
 from foilwake.session import scratch_folder
@@ -20,7 +19,7 @@ def fleet_log_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "fleet-replay")
     sink = RecordFolder(f"{work}/topic", name=BOAT_TOPIC)
     logs = Capture(spark, data_dir).logs()
-    sent = publish.publish_fleet(logs, sink, Reports(f"{work}/reports"), stamp=stamp_text(CAPTURE_END))
+    sent = publish.publish_fleet(logs, sink, Reports(f"{work}/reports"), stamps=publish.Stamps(CAPTURE_END))
     return spark.read.schema(sent.schema).parquet(sink.path)
 
 
@@ -29,7 +28,7 @@ def match_log_publish(spark: SparkSession, data_dir: str, match: publish.Match =
     work = scratch_folder(spark, "match-replay")
     sink = RecordFolder(f"{work}/topic", name=BOAT_TOPIC)
     logs = Capture(spark, data_dir).logs()
-    sent = publish.publish_match(logs, match, sink, Reports(f"{work}/reports"), stamp=stamp_text(CAPTURE_END))
+    sent = publish.publish_match(logs, match, sink, Reports(f"{work}/reports"), stamps=publish.Stamps(CAPTURE_END))
     return spark.read.schema(sent.schema).parquet(sink.path)
 
 

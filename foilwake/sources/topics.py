@@ -59,7 +59,8 @@ class Topic(ABC):
 class RecordFolder(Topic):
     """Whole records in Parquet, as in a capture of a topic. Streams write to it exactly once.
 
-    Further columns of published messages are stored too, like the headers of a record.
+    Further columns of published messages are stored too, like the headers of a record. A message that
+    brings no ``ingest_time`` of its own gets the time of writing.
     """
 
     path: str
@@ -82,7 +83,8 @@ class RecordFolder(Topic):
         return records.withColumn("topic", F.lit(self.name)) if self.name else records
 
     def _records(self, messages: DataFrame) -> DataFrame:
-        return messages.withColumns({"topic": F.lit(self.name).cast("string"), "ingest_time": F.current_timestamp()})
+        named = messages.withColumn("topic", F.lit(self.name).cast("string"))
+        return named if "ingest_time" in named.columns else named.withColumn("ingest_time", F.current_timestamp())
 
 
 @dataclass(frozen=True)

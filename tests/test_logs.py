@@ -14,13 +14,13 @@ import pytest
 from foilwake.plans.logs import load, publish, queries
 from foilwake.plans.logs.profile import LogProfile
 from foilwake.schema import COLUMNS, FIELDS, LATITUDE, LONGITUDE, NUMERIC, SPEED
-from foilwake.sources.captures import Capture
+from foilwake.sources.captures import CAPTURE_END, Capture
 from foilwake.sources.events import decode_events
 from foilwake.sources.logs import BoatLogs
 from foilwake.sources.reports import Reports
 from foilwake.sources.topics import JsonLines, RecordFolder
 from tests.brute_force import grouped
-from tests.builders import records, tuples, write_log_folder
+from tests.builders import at, records, tuples, write_log_folder
 from tests.compare import assert_matches_definition, assert_same_rows
 
 STAMP = "2026-05-16T16:00:00.000Z"
@@ -147,7 +147,7 @@ def test_a_row_range_is_counted_per_file_without_empty_lines_and_stamped_now(spa
 def test_half_a_match_is_sent_and_the_rest_reported(spark, tmp_path, reports, other_log, problem):
     logs = logs_in(spark, tmp_path / "logs", AUK="race_number,opponent,X\nR1,TERN,junk\nR2,TERN,1\n", **other_log)
     sink = RecordFolder(str(tmp_path / "topic"))
-    publish.publish_match(logs, publish.Match("AUK", "TERN", "R1"), sink, reports, STAMP)
+    publish.publish_match(logs, publish.Match("AUK", "TERN", "R1"), sink, reports, publish.Stamps(CAPTURE_END))
 
     [(payload,)] = tuples(sink.read(spark), "payload")
     assert json.loads(payload) == {"race_number": "R1", "opponent": "TERN", "X": None, "time": STAMP}
@@ -155,6 +155,19 @@ def test_half_a_match_is_sent_and_the_rest_reported(spark, tmp_path, reports, ot
     assert tuples(stored(spark, reports, "sent")) == [("AUK", 1, 1), ("TERN", 0, 1)]
 
 
+def test_stamps_can_advance_with_every_row_sent_from_a_file(spark, tmp_path):
+    rows = "race_number,opponent,X\nR1,{0},0\nR2,{0},1\n\nR1,{0},2\n"
+    logs = logs_in(spark, tmp_path / "logs", AUK=rows.format("TERN"), TERN=rows.format("AUK"))
+    fleet, match = (RecordFolder(str(tmp_path / name)) for name in ("fleet", "match"))
+    stamps, folder = publish.Stamps(at(0), step_millis=50), str(tmp_path / "reports")
+    publish.publish_fleet(logs, fleet, Reports(folder), stamps=stamps)
+    publish.publish_match(logs, publish.Match("AUK", "TERN", "R1"), match, Reports(folder), stamps)
+
+    for topic, first_row in [(fleet, 1), (match, 0)]:
+        sent = tuples(decode_events(topic.read(spark), ["x", "event_time"]), "x", "event_time", "ingest_time")
+        assert sent == [(first_row, at(0), at(0))] * 2 + [(2, at(0.05), at(0.05))] * 2
+
+
 def test_a_boat_cannot_race_itself():
     with pytest.raises(ValueError, match="different boats"):
         publish.Match("AUK", "AUK", "R1")
