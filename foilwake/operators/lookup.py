@@ -43,6 +43,10 @@ class Lookup:
         table = self.table.select(*self._keys, *columns) if columns else self.table
         if self.size_bytes <= self._broadcast_bytes:
             return rows.join(F.broadcast(table), self._keys, how)
+        if columns:
+            # The wanted columns alone may be small enough.
+            narrowed = Lookup(table, self._keys, self._broadcast_bytes, self._rows_per_task)
+            return narrowed.attach(rows, spread_by=spread_by, how=how)
 
         # The limit bounds the broadcast; any key beyond it is still joined, just without salt.
         heavy = F.broadcast(

@@ -6,11 +6,13 @@ import math
 import re
 from collections import Counter
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from foilwake.operators.lookup import Lookup
 from foilwake.plans.logs import load, publish, queries
 from foilwake.plans.logs.profile import LogProfile
 from foilwake.schema import COLUMNS, FIELDS, LATITUDE, LONGITUDE, NUMERIC, SPEED
@@ -78,6 +80,13 @@ def test_named_queries_accept_a_folder_of_csv_files(spark, tmp_path, awkward_cap
     )
 
 
+@pytest.mark.parametrize("query", [queries.log_typed_load, queries.log_text_profile])
+def test_too_many_headers_to_broadcast_change_no_result(spark, monkeypatch, awkward_capture, query):
+    for module in ("foilwake.sources.logs", "foilwake.plans.logs.profile"):
+        monkeypatch.setattr(f"{module}.Lookup", partial(Lookup, broadcast_bytes=0, rows_per_task=20))
+    assert_matches_definition(query(spark, awkward_capture), query.__name__, awkward_capture)
+
+
 def test_only_the_files_of_the_chosen_boats_are_read(spark, tmp_path, awkward_capture):
     logs = BoatLogs.from_folder(spark, write_log_folder(awkward_capture, tmp_path), boats=["AUK", "ØRN"])
     assert tuples(logs.files, "file_path") == [("a/AUK.csv",), ("a/ØRN.csv",), ("b c+%/AUK.csv",)]

@@ -161,6 +161,17 @@ def test_a_lookup_too_large_to_broadcast_is_salted_and_gives_the_same_rows(spark
     assert max(size for _, size in tuples(large.groupBy(F.spark_partition_id()).count())) < 250
 
 
+def test_a_lookup_is_broadcast_if_the_wanted_columns_are_small_enough(spark, settings, points):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = frame(spark, "key string, note string", [{"key": "hot", "note": "x" * 500}])
+    lookup, rows = Lookup(table, ["key"], broadcast_bytes=100), frame(spark, SERIES_SCHEMA, points)
+    narrow = lookup.attach(rows, F.length("note").alias("length"), spread_by="event_time")
+    wide = lookup.attach(rows, "note", spread_by="event_time")
+
+    assert ["_salt" in physical_plan(joined) for joined in (narrow, wide)] == [False, True]
+    assert tuples(narrow, "length") == [(500,)] * wide.count() == [(500,)] * 400
+
+
 @pytest.mark.parametrize("latitude, longitude, spread", [(-24.4, 180, 0.002), (89.999, 0, 180), (0, 0, 0.002)])
 def test_close_pairs_equal_those_of_comparing_all(spark, latitude, longitude, spread):
     random = Random(5)

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,9 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
 
     assert set(shared.glob("*/rdd-*")) - before and stored.count() == 3
     assert Path(session.scratch_folder(spark, "trial")).parent == shared
+
+
+def test_a_cluster_never_falls_back_on_a_temporary_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.shared_folder(cluster)
