@@ -36,7 +36,7 @@ class Lookup:
         self._rows_per_task = rows_per_task
 
     def attach(self, rows: DataFrame, *columns: ColumnOrName, spread_by: str, how: str = "inner") -> DataFrame:
-        """Join ``columns`` of the table, by default all, to the rows; ``how`` is inner or left.
+        """Join ``columns`` of the table, by default all, to the rows; ``how`` is inner or one of the left joins.
 
         ``spread_by`` names a column of the rows that varies within a key.
         """

@@ -40,6 +40,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def change_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a job has just written to the folder the ending of their real format."""
+    system, location = _locate(spark, folder)
+    for entry in system.listStatus(location):
+        path = entry.getPath()
+        if path.getName().endswith(old):
+            renamed = spark._jvm.org.apache.hadoop.fs.Path(location, path.getName().removesuffix(old) + new)
+            if not system.rename(path, renamed):
+                raise OSError(f"{path} could not be renamed.")
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme and host."""
     system, location = _locate(spark, path)
