@@ -106,9 +106,9 @@ def run_jobs(spark: SparkSession, args: Arguments) -> None:
     """Run a choice of the window jobs side by side, optionally feeding the time-series store."""
     group = JobGroup(spark, _source(args), args.folder)
     if args.store:
-        finish(*group.feed_store(args.jobs, args.store, _pace(args)))
+        finish(*group.feed_store(args.jobs, args.store, _pace(args), args.wall_clock))
     else:
-        finish(*group.start(args.jobs, _pace(args)).values())
+        finish(*group.start(args.jobs, _pace(args), args.wall_clock).values())
     _deliver(group.written(args.jobs).orderBy("job", "boat"))
 
 
@@ -125,11 +125,11 @@ def run_win_chances(spark: SparkSession, args: Arguments) -> None:
 
 
 def run_publish_fleet(spark: SparkSession, args: Arguments) -> None:
-    """Replay a range of rows of every boat's log onto a topic."""
+    """Replay every boat's log, or a range of its rows, onto a topic."""
     logs, reports = BoatLogs.from_folder(spark, args.logs), Reports(args.reports)
     sink = topic_at(args.sink, BOAT_TOPIC)
     publish.publish_fleet(logs, sink, reports, range(args.start_row, args.end_row), _stamps(args))
-    _show_reports(spark, reports, "sent")
+    _show_reports(spark, reports, "sent", "left_out")
 
 
 def run_publish_match(spark: SparkSession, args: Arguments) -> None:
@@ -186,12 +186,15 @@ def run_repair(spark: SparkSession, args: Arguments) -> None:
 
 
 def run_store(spark: SparkSession, args: Arguments) -> None:
-    """Maintain the time-series store: import writes, merge a backlog of results, write a thinned copy."""
+    """Maintain the time-series store: import writes, merge a backlog of results, compact, write a thinned copy."""
     store = SeriesStore(spark, args.store)
     if args.import_writes:
         store.import_writes(spark.read.schema(POINT_WRITE_SCHEMA).parquet(args.import_writes))
     if args.merge:
         store.load(topic_at(args.merge, args.source_name).read(spark))
+    if args.compact:
+        store.table.compact()
+        print("No longer needed once their readers have ended:", *store.table.superseded(), sep="\n")
     if args.thin_to:
         write_downsampled(store.points(), args.thin_to)
 
@@ -245,11 +248,12 @@ def _add_stream_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     stream = command("stream", run_stream, source="TOPIC", sink="TOPIC_OR_TABLE", progress="FOLDER")
     stream.add_argument("job", choices=[*TOPIC_JOBS, *TABLE_JOBS])
     stream.add_argument("--sink-name", help="the topic that a sink folder stands in for")
-    stream.add_argument("--wall-clock", action="store_true", help="use the processing clock, not recorded arrival")
 
     jobs = command("jobs", run_jobs, source="TOPIC", folder="FOLDER")
     jobs.add_argument("jobs", nargs="+", choices=list(WINDOW_JOBS))
     jobs.add_argument("--store", metavar="TABLE", help="load the jobs' messages into this time-series store")
+    for sub in (stream, jobs):
+        sub.add_argument("--wall-clock", action="store_true", help="use the processing clock, not recorded arrival")
 
     chances = command(
         "win-chances", run_win_chances, telemetry="TABLE", source="TOPIC", table="TABLE", progress="FOLDER"
@@ -267,8 +271,8 @@ def _add_stream_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
 
 def _add_log_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     fleet = command("publish-fleet", run_publish_fleet, logs="FOLDER", sink="TOPIC", reports="FOLDER")
-    fleet.add_argument("--start-row", type=int, default=publish.DEFAULT_ROWS.start)
-    fleet.add_argument("--end-row", type=int, default=publish.DEFAULT_ROWS.stop, help="the first row not to send")
+    fleet.add_argument("--start-row", type=int, default=publish.ALL_ROWS.start)
+    fleet.add_argument("--end-row", type=int, default=publish.ALL_ROWS.stop, help="the first row not to send")
 
     match = command("publish-match", run_publish_match, logs="FOLDER", race="RACE", sink="TOPIC", reports="FOLDER")
     match.add_argument("--boats", required=True, nargs=2, metavar="BOAT")
@@ -292,6 +296,7 @@ def _add_table_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     store.add_argument("--import-writes", metavar="TABLE")
     store.add_argument("--merge", metavar="TOPIC")
     store.add_argument("--source-name", help="the topic that the merged folder stands in for")
+    store.add_argument("--compact", action="store_true", help="merge all batches and list the folders left over")
     store.add_argument("--thin-to", metavar="TABLE")
 
     panel = command("panel", run_panel, store="TABLE")

@@ -29,6 +29,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions, false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def not_null(*values: ColumnOrName) -> Column:
     """True if none of the values is null; empty text passes."""
     return all_of(F.isnotnull(value) for value in values)

@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from foilwake.functions.columns import finite, not_null
 from foilwake.functions.times import instant, plus_seconds, utc_day, window_end
-from foilwake.plans.windows import NAVIGATION_INPUTS, NAVIGATION_NUMBERS, NAVIGATION_SCHEMA, navigation_windows
+from foilwake.plans.windows import NAVIGATION_INPUTS, NAVIGATION_NUMBERS, NAVIGATION_SCHEMA, navigation
 from foilwake.sources.archive import samples
-from foilwake.sources.tables import INSERTED, KEPT, MergeRule, Table, by_day
+from foilwake.sources.changes import INSERTED, KEPT, ChangeTable, History
+from foilwake.sources.tables import by_day
 
 REVISED = "revised"
 
 # The archive only grows, so a window with as many samples as before has not changed.
-_MORE_SAMPLES_REVISE = MergeRule(
-    reads=("samples",), replace_if="new.samples > old.samples", on_replace={"action": f"'{REVISED}'"}
-)
+_MORE_SAMPLES_REVISE = History(shown=("samples",), progress=("samples",))
 
 
 def arrived_in_time(loaded_at: datetime, grace_seconds: float = 1) -> Column:
@@ -36,11 +35,12 @@ class NavigationTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{NAVIGATION_SCHEMA}, samples bigint, action string"
-        self._table = Table(spark, path, schema, ("window_start", "boat"), by_day("window_start"))
+        keys = ("window_start", "boat")
+        self.table = ChangeTable(spark, path, schema, keys, by_day("window_start"), history=_MORE_SAMPLES_REVISE)
 
     def load(self, telemetry: DataFrame) -> None:
-        """Store the windows of these samples, except those that are stored already."""
-        self._table.insert_new(_windows(telemetry, late=F.lit(False)).withColumn("action", F.lit(KEPT)))
+        """Store the windows of these samples."""
+        self.table.upsert(_windows(telemetry, late=F.lit(False)).withColumn("action", F.lit(KEPT)))
 
     def repair(self, telemetry: DataFrame, late: Column) -> None:
         """Recompute, from all their samples, just the windows that hold a ``late`` one."""
@@ -48,15 +48,16 @@ class NavigationTable:
         # The calendar bounds this broadcast, however many samples are late.
         late_days = F.broadcast(telemetry.where(late).select(day.alias("late_day")).distinct())
         affected = _windows(telemetry.join(late_days, day == F.col("late_day"), "semi"), late).where("late")
-        self._table.upsert(affected.withColumn("action", F.lit(INSERTED)), _MORE_SAMPLES_REVISE)
+        self.table.upsert(affected.withColumn("action", F.lit(INSERTED)))
 
     def read(self) -> DataFrame:
         """All stored windows."""
-        return self._table.read()
+        action = F.when(F.isnull("previous"), F.col("action")).otherwise(REVISED)
+        return self.table.read().withColumn("action", action).drop("previous")
 
 
 def _windows(telemetry: DataFrame, late: Column) -> DataFrame:
     timed = telemetry.where(not_null("event_time")).withColumns({name: finite(name) for name in NAVIGATION_NUMBERS})
     once = samples(timed, "event_time", *NAVIGATION_INPUTS, late.alias("late"))
     counts = F.count("*").alias("samples"), F.bool_or("late").alias("late")
-    return navigation_windows(once, "event_time", "event_time", *counts)
+    return navigation("event_time").windows(once, "event_time", *counts)

@@ -4,23 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foilwake.functions.columns import finite, mean, non_empty, not_null
 from foilwake.functions.geo import signed_angle
 from foilwake.functions.sailing import ANGLES, LIMITS
 from foilwake.schema import NUMERIC_COLUMNS, SAMPLE_SCHEMA
+from foilwake.session import write_out
 from foilwake.sources.archive import POINT, POINT_BY_TIME, TRACK, track_points
+from foilwake.sources.changes import INSERTED, KEPT, REPLACED, ChangeTable, History
 from foilwake.sources.logs import BoatLogs
 from foilwake.sources.reports import Reports
-from foilwake.sources.tables import INSERTED, KEPT, REPLACED, MergeRule, Table, by_day
+from foilwake.sources.tables import by_day, last_per_key
 
-# A line that is merged again leaves its point's history as it was.
-_LOG_ROW_WINS = MergeRule(
-    reads=("file_path", "line_no", "action"),
-    on_replace={"action": f"if(new.file_path = old.file_path AND new.line_no = old.line_no, old.action, '{REPLACED}')"},
-)
+_LINE = ("file_path", "line_no")
 
 
 class SampleArchive:
@@ -31,28 +29,39 @@ class SampleArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{SAMPLE_SCHEMA}, file_path string, line_no bigint, action string"
-        self._table = Table(spark, path, schema, POINT_BY_TIME, by_day("event_time"))
+        self.table = ChangeTable(
+            spark,
+            path,
+            f"{SAMPLE_SCHEMA}, file_path string, line_no bigint, line_hash bigint",
+            POINT_BY_TIME,
+            by_day("event_time"),
+            precedence=(F.isnotnull("file_path"),),
+            # A line that is merged again, unchanged, leaves its point's history as it was.
+            history=History(shown=("line_no",), lineage=(*_LINE, "line_hash")),
+        )
 
     def load(self, telemetry: DataFrame) -> None:
-        """Store the last-sent sample of every point, except for points that are stored already."""
-        points = _last_per_point(telemetry.where(non_empty(*TRACK) & not_null("event_time")), "sample_id")
-        origin = {"file_path": F.lit(None).cast("string"), "line_no": F.lit(None).cast("bigint"), "action": F.lit(KEPT)}
-        self._table.insert_new(points.withColumns({name: finite(name) for name in NUMERIC_COLUMNS} | origin))
+        """Store the last-sent sample of every point. It never displaces a log's row."""
+        points = last_per_key(telemetry.where(non_empty(*TRACK) & not_null("event_time")), POINT_BY_TIME, "sample_id")
+        no_line = ("string(NULL) AS file_path", "bigint(NULL) AS line_no", "bigint(NULL) AS line_hash")
+        cleaned = points.withColumns({name: finite(name) for name in NUMERIC_COLUMNS})
+        self.table.upsert(cleaned.selectExpr("*", *no_line))
 
     def merge_logs(self, logs: BoatLogs, reports: Reports) -> None:
         """Let log rows replace whole samples or add new ones; the last file and line of a point wins.
 
         Rows without a boat, race or time go to the report ``quarantine`` as they were written.
         """
-        has_key = not_null(*POINT)
-        changes = _last_per_point(logs.typed().where(has_key), "file_path", "line_no")
-        self._table.upsert(changes.withColumn("action", F.lit(INSERTED)), _LOG_ROW_WINS)
-        reports.write("quarantine", logs.typed(POINT).where(~has_key).select("file_path", "line_no", "line_text"))
+        has_key, line_text = not_null(*POINT), F.col("line_text")
+        lines = {"line_hash": F.xxhash64(line_text), "line_text": F.when(~has_key, line_text)}
+        parsed = write_out(logs.typed().withColumns(lines).select(*self.table.columns, "line_text"))
+        self.table.upsert(last_per_key(parsed.where(has_key), POINT_BY_TIME, *_LINE))
+        reports.write("quarantine", parsed.where(not_null(line_text)).select(*_LINE, "line_text"))
 
     def read(self) -> DataFrame:
         """All stored samples."""
-        return self._table.read()
+        action = F.when(F.isnull("file_path"), KEPT).when(F.isnull("previous"), INSERTED).otherwise(REPLACED)
+        return self.table.read().withColumn("action", action).drop("line_hash", "previous")
 
 
 def recalibration_report(telemetry: DataFrame, logs: BoatLogs, instruments: Sequence[str] = tuple(LIMITS)) -> DataFrame:
@@ -62,7 +71,7 @@ def recalibration_report(telemetry: DataFrame, logs: BoatLogs, instruments: Sequ
     the log's reading minus the archive's, for angles the short way.
     """
     archived = track_points(telemetry, **{f"old_{name}": finite(name) for name in instruments})
-    exported = _last_per_point(logs.typed([*POINT, *instruments]).where(not_null(*POINT)), "file_path", "line_no")
+    exported = last_per_key(logs.typed([*POINT, *instruments]).where(not_null(*POINT)), POINT_BY_TIME, *_LINE)
 
     def compared(name: str) -> Column:
         old, new = F.col(f"old_{name}"), F.col(name)
@@ -79,9 +88,3 @@ def recalibration_report(telemetry: DataFrame, logs: BoatLogs, instruments: Sequ
 
     per_boat = archived.join(exported, list(POINT_BY_TIME)).groupBy("boat")
     return per_boat.agg(F.array(*map(compared, instruments)).alias("all")).select("boat", F.inline("all"))
-
-
-def _last_per_point(rows: DataFrame, *order: str) -> DataFrame:
-    """Spark applies the limit of one row within every task first, so copies of a point do not pile up."""
-    recency = F.row_number().over(Window.partitionBy(*POINT_BY_TIME).orderBy(*map(F.desc, order)))
-    return rows.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")

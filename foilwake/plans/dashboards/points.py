@@ -10,7 +10,7 @@ from foilwake.functions.display import look_up
 from foilwake.functions.parsing import parse_zoned_time
 from foilwake.operators.projection import with_columns_once
 from foilwake.schema import DUEL_TAGS
-from foilwake.sources.events import with_members
+from foilwake.sources.events import string_value, with_members
 
 # The result topics, and the measurement under which the store files each.
 NAVIGATION_TOPIC, DUEL_TOPIC = "boat_data_navigation", "boat_race_data"
@@ -70,7 +70,7 @@ def open_results(messages: DataFrame) -> DataFrame:
     bounded = messages.where(F.col("topic").isin(*MEASUREMENTS)).withColumns(
         {"too_large": too_large, "payload": F.when(~too_large, F.col("payload"))}
     )
-    opened = with_members(bounded, "variant")
+    opened = with_members(bounded, mark_strings=True)
     timed = with_columns_once(opened, {"point_time": parse_zoned_time(string_member("timestamp"))})
     refusal = (
         F.when(F.col("too_large"), _TOO_LARGE)
@@ -80,8 +80,8 @@ def open_results(messages: DataFrame) -> DataFrame:
     return timed.withColumn("refusal", refusal).drop("too_large")
 
 
-def point_writes(messages: DataFrame) -> DataFrame:
-    """One write per JSON number in each result message, with the message's id as ``write_id``.
+def point_writes(messages: DataFrame, *carried: str) -> DataFrame:
+    """One write per JSON number in each result message, with its id as ``write_id`` and its ``carried`` columns.
 
     Oversized, broken and untimed messages give none. Members are not declared, so a new numeric
     member becomes a new field; strings, even of digits, never do.
@@ -99,17 +99,16 @@ def point_writes(messages: DataFrame) -> DataFrame:
             *(F.when(in_duel, string_member(tag)).alias(tag) for tag in ("race_number", "opponent")),
             "point_time",
             "members",
+            *carried,
         )
     )
     # From a plain explode Spark would infer a filter on the members, which would parse the payload twice more.
     members = tagged.select("*", F.explode_outer("members").alias("field", "member")).where(~is_tag)
-    # Besides numbers, only these two kinds of member could be cast to one.
-    is_number = ~F.schema_of_variant("member").isin("STRING", "BOOLEAN")
+    is_number = (F.col("member") >= "-") & (F.col("member") < ":")
     valued = with_columns_once(members, {"value": F.col("member").try_cast("double")}, where=is_number)
-    return valued.where(is_finite("value")).select("write_id", *POINT_KEY, "value")
+    return valued.where(is_finite("value")).select("write_id", *POINT_KEY, "value", *carried)
 
 
 def string_member(name: str) -> Column:
     """An opened message's member of that name if it is a non-empty string, else null."""
-    member = F.try_element_at("members", F.lit(name))
-    return F.when(F.schema_of_variant(member) == "STRING", F.nullif(member.cast("string"), F.lit("")))
+    return F.nullif(string_value(F.try_element_at("members", F.lit(name))), F.lit(""))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from foilwake.functions.columns import is_finite
 from foilwake.functions.times import instant, plus_seconds, utc_day, utc_hour, window_end
-from foilwake.plans.dashboards.points import DUEL, DUEL_FIELDS, current_points, point_writes
+from foilwake.plans.dashboards.points import DUEL, DUEL_FIELDS, POINT_KEY, current_points, point_writes
 from foilwake.schema import DUEL_TAGS, POINT_WRITE_SCHEMA
-from foilwake.sources.tables import INSERTED, KEPT, REPLACED, MergeRule, Table, by_hour, folder_name
+from foilwake.sources.changes import INSERTED, KEPT, REPLACED, ChangeTable, History
+from foilwake.sources.tables import Table, by_hour, folder_name, last_per_key
+from foilwake.sources.topics import ARRIVAL_ORDER_TYPE, with_arrival_order
 
 # Panels ask for one or two fields of all boats, so the field leads the order within a partition.
 _STORE_KEY = ("field", "point_time", *DUEL_TAGS, "measurement")
@@ -20,34 +22,44 @@ _THINNED_SCHEMA = (
     "measurement string, boat string, race_number string, opponent string, field string, "
     "window_end timestamp, last_value double, min_value double, max_value double, points bigint"
 )
-
-# Imported points give way to any message; among messages the later wins, so a reload is a no-op.
-_LATER_MESSAGE_WINS = MergeRule(
-    reads=("action", "write_id", "value"),
-    replace_if=f"old.action = '{KEPT}' OR new.write_id > old.write_id",
-    on_replace={"old_value": "old.value", "action": f"'{REPLACED}'"},
-)
+_ORIGIN_SCHEMA = f"from_message boolean, stream string, arrival_order {ARRIVAL_ORDER_TYPE}, ingest_time timestamp"
 
 
 class SeriesStore:
     """The current points, divided by measurement, day and hour.
 
-    Each point records how it came to be: ``action`` is ``kept`` if it was imported, else
-    ``inserted`` or ``replaced``, and ``old_value`` is what the store held before the point's last message.
+    Any message beats an imported point, and a later load beats an earlier one. Loading a message again changes
+    nothing. Each point records how it came to be: ``action`` is ``kept`` if it was imported, else ``inserted`` or
+    ``replaced``, and ``old_value`` is what the store held before the point's last message.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{POINT_WRITE_SCHEMA}, old_value double, action string"
-        self._table = Table(spark, path, schema, _STORE_KEY, _by_measurement() | by_hour("point_time"))
+        # Outside a stream, only the very same write counts as a repeat.
+        same_write = F.when(F.isnull("stream"), F.struct("write_id", "ingest_time", "value"))
+        self.table = ChangeTable(
+            spark,
+            path,
+            f"{POINT_WRITE_SCHEMA}, {_ORIGIN_SCHEMA}",
+            _STORE_KEY,
+            _by_measurement() | by_hour("point_time"),
+            precedence=("from_message",),
+            history=History(("value",), lineage=("stream", same_write), progress=("arrival_order", "ingest_time")),
+        )
 
     def import_writes(self, writes: DataFrame) -> None:
-        """Take over the current points of another store's writes, except those already known."""
-        self._table.insert_new(current_points(writes).withColumns({"old_value": F.col("value"), "action": F.lit(KEPT)}))
+        """Take over the current points of another store's writes."""
+        origin = F.expr(f"CAST(struct(false, NULL, NULL, NULL) AS struct<{_ORIGIN_SCHEMA}>)")
+        self.table.upsert(current_points(writes).select("*", F.inline(F.array(origin))))
 
-    def load(self, messages: DataFrame) -> None:
-        """Upsert the points of a batch of result messages."""
-        as_new = {"old_value": F.lit(None).cast("double"), "action": F.lit(INSERTED)}
-        self._table.upsert(current_points(point_writes(messages)).withColumns(as_new), _LATER_MESSAGE_WINS)
+    def load(self, messages: DataFrame, stream: str | None = None) -> None:
+        """Upsert the points of a batch of result messages, of which the last to arrive wins.
+
+        Batches of one named ``stream`` are one load: a message that is older than a stored one of that stream,
+        both in order and in time, loses even if it is read later.
+        """
+        writes = point_writes(with_arrival_order(messages), "arrival_order", "ingest_time")
+        origin = {"from_message": F.lit(True), "stream": F.lit(stream).cast("string")}
+        self.table.upsert(last_per_key(writes, _STORE_KEY, "arrival_order").withColumns(origin))
 
     def points(self, measurement: str | None = None, since: datetime | None = None) -> DataFrame:
         """The stored points, which every panel accepts as its writes.
@@ -60,7 +72,12 @@ class SeriesStore:
         if since is not None:
             day, hour = utc_day(instant(since)), utc_hour(instant(since))
             wanted &= (F.col("day") > day) | ((F.col("day") == day) & (F.col("hour") >= hour))
-        return self._table.read(wanted)
+        imported = ~F.col("from_message")
+        action = F.when(imported, KEPT).when(F.isnull("previous"), INSERTED).otherwise(REPLACED)
+        old_value = F.when(imported, F.col("value")).otherwise(F.col("previous.value"))
+        return self.table.read(wanted).select(
+            "write_id", *POINT_KEY, "value", old_value.alias("old_value"), action.alias("action")
+        )
 
 
 def _by_measurement() -> dict[str, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foilwake.functions.sailing import fit_for_duel
-from foilwake.plans.windows import DUEL_INPUTS, DUEL_SCHEMA, duel_windows
+from foilwake.plans.windows import DUEL_INPUTS, DUEL_SCHEMA, duels
 from foilwake.schema import COLUMNS, DUEL_TAGS
 from foilwake.sources.logs import BoatLogs
 from foilwake.sources.reports import Reports
@@ -25,5 +25,5 @@ def backfill_duels(logs: BoatLogs, path: str) -> DataFrame:
     """Rebuild the per-second duel table on the logs' own clock, replacing their days, and return it."""
     rows = logs.typed(DUEL_INPUTS).where(fit_for_duel())
     table = Table(rows.sparkSession, path, DUEL_SCHEMA, ("window_start", *DUEL_TAGS), by_day("window_start"))
-    table.replace_partitions(duel_windows(rows, "event_time", order=F.struct("event_time", "file_path", "line_no")))
+    table.replace_partitions(duels(F.struct("event_time", "file_path", "line_no")).windows(rows, "event_time"))
     return table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -19,8 +20,8 @@ from foilwake.sources.reports import Reports
 from foilwake.sources.tables import folder_name
 from foilwake.sources.topics import Topic
 
-# The rows of each file that a fleet replay sends unless told otherwise, counted from 0.
-DEFAULT_ROWS = range(1, 620_402)
+# A file's rows are counted from 0.
+ALL_ROWS = range(sys.maxsize)
 
 MATCH_COLUMNS = ("opponent", "race_number")
 
@@ -59,7 +60,7 @@ class Stamps:
         return iso_millis(F.timestamp_millis(F.unix_millis(instant(self.start)) + place * self.step_millis))
 
 
-def fleet_messages(logs: BoatLogs, stamps: Stamps, rows: range = DEFAULT_ROWS) -> DataFrame:
+def fleet_messages(logs: BoatLogs, stamps: Stamps, rows: range = ALL_ROWS) -> DataFrame:
     """A range of every file's rows as payloads in which every cell is a string and both clocks are renewed.
 
     Beside each payload are its origin, its boat and speed, and its numbers of all and of empty members.
@@ -94,13 +95,19 @@ def fleet_messages(logs: BoatLogs, stamps: Stamps, rows: range = DEFAULT_ROWS) -
 
 
 def publish_fleet(
-    logs: BoatLogs, sink: Topic, reports: Reports, rows: range = DEFAULT_ROWS, stamps: Stamps | None = None
+    logs: BoatLogs, sink: Topic, reports: Reports, rows: range = ALL_ROWS, stamps: Stamps | None = None
 ) -> DataFrame:
-    """Send a range of rows of all boats to one topic, report the number per file and return the messages."""
+    """Send the rows of all boats, or a range of each file's, to one topic and return the messages.
+
+    The report ``sent`` has each file's number of messages, and ``left_out`` counts the rows outside the range.
+    """
     messages = fleet_messages(logs, stamps or Stamps.now(), rows)
     _send(messages, sink, order="row_index")
     sent = F.greatest(F.least("total_rows", F.lit(rows.stop)) - max(rows.start, 0), F.lit(0))
-    reports.write("sent", logs.files.select("file_path", sent.alias("messages")))
+    reports.write_all(
+        sent=logs.files.select("file_path", sent.alias("messages")),
+        left_out=logs.files.select("file_path", (F.col("total_rows") - sent).alias("rows")).where(F.col("rows") > 0),
+    )
     return messages
 
 

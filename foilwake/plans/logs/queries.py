@@ -12,14 +12,15 @@ from foilwake.sources.reports import Reports
 from foilwake.sources.topics import RecordFolder
 
 OPENING_MATCH = publish.Match("AUK", "TERN", "RR1_Match_1")
+REPLAYED_ROWS = range(1, 620_402)
 
 
-def fleet_log_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-text JSON events that replaying every boat's log puts on the boat topic."""
+def fleet_log_publish(spark: SparkSession, data_dir: str, rows: range = REPLAYED_ROWS) -> DataFrame:
+    """The all-text JSON events that replaying a range of every boat's log puts on the boat topic."""
     work = scratch_folder(spark, "fleet-replay")
     sink = RecordFolder(f"{work}/topic", name=BOAT_TOPIC)
     logs = Capture(spark, data_dir).logs()
-    sent = publish.publish_fleet(logs, sink, Reports(f"{work}/reports"), stamps=publish.Stamps(CAPTURE_END))
+    sent = publish.publish_fleet(logs, sink, Reports(f"{work}/reports"), rows, publish.Stamps(CAPTURE_END))
     return spark.read.schema(sent.schema).parquet(sink.path)
 
 

@@ -43,6 +43,11 @@ def contests(telemetry: DataFrame) -> DataFrame:
     )
 
 
+def has_standing() -> Column:
+    """Whether an event says where in its race a boat is."""
+    return not_null("event_time") & (leg_code() != UNKNOWN_LEG)
+
+
 def standings(events: DataFrame, clock: str, arrival: str) -> DataFrame:
     """The advantages of boat a in every second of every duel that both boats are still sailing.
 
@@ -50,7 +55,7 @@ def standings(events: DataFrame, clock: str, arrival: str) -> DataFrame:
     next mark; ``late_lead`` weighs that by the progress of the race. Unknown values give no advantage.
     """
     seconds = paired_seconds(
-        events.where(not_null("event_time") & (leg_code() != UNKNOWN_LEG)),
+        events.where(has_standing()),
         clock,
         order=F.struct("event_time", arrival),
         leg=leg_code(),
@@ -96,7 +101,7 @@ def learn_win_model(telemetry: DataFrame, hold_out_from: datetime) -> tuple[Line
 
 
 def win_chances(events: DataFrame, clock: str, arrival: str, model: LinearScore) -> DataFrame:
-    """Both boats' chances of winning in every second of every duel; ``events`` may be a stream."""
+    """Both boats' chances of winning in every second of every duel."""
     chance = model.probability(list(_ADVANTAGES))
     return standings(events, clock, arrival).select(
         *DUEL_KEY, "window_start", "lead", chance.alias("chance_a"), (1 - chance).alias("chance_b")

@@ -14,6 +14,7 @@ from foilwake.plans.monitoring import metrics
 from foilwake.plans.monitoring.metrics import SERIES, SERIES_KEY
 
 LOAD_METRICS = (metrics.BROKER_IDLE, metrics.WORKER_LOAD, metrics.CPU_IDLE)
+ALERT_SECONDS = 120
 
 # Seconds between two scrapes of a target, and the jobs that are scraped at another pace.
 SCRAPE_SECONDS = 30
@@ -55,7 +56,7 @@ def overload_episodes(samples: DataFrame, max_gap_seconds: int = 300) -> DataFra
     )
 
 
-def overload_windows(readings: DataFrame, seconds: int = 120) -> DataFrame:
+def overload_windows(readings: DataFrame, seconds: int = ALERT_SECONDS) -> DataFrame:
     """One row per series and window of load readings; it is ``firing`` with two or more, all red."""
     return readings.groupBy(*SERIES_KEY, window_start("ts", seconds).alias("window_start")).agg(
         F.count("*").alias("readings"),

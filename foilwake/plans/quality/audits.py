@@ -12,7 +12,7 @@ from foilwake.functions.times import seconds_between
 from foilwake.functions.wire import iso_millis
 from foilwake.schema import FIELDS, HEADING, NUMERIC, SPEED, TIME, WIND_DIRECTION, WIND_SPEED
 from foilwake.sources.archive import samples
-from foilwake.sources.events import members_named, with_members
+from foilwake.sources.events import members_named, string_value, with_members
 
 _MISSING, _NULL, _EMPTY, _INVALID, _BARE, _QUOTED = range(6)
 _FIELD_COUNTS = {
@@ -30,23 +30,23 @@ def field_audit(messages: DataFrame) -> DataFrame:
 
     ``quoted_count`` is how many of the valid values came as JSON strings.
     """
+    names = [field.wire_name for field in FIELDS]
     member, place = F.col("member"), F.col("place")
-    text = member.cast("string")
+    name = F.get(constants(names), place)
     kind = F.get(constants(field.kind for field in FIELDS), place)
     outcome = (
-        F.when(member.isNull(), _MISSING)
-        .when(F.is_variant_null(member), _NULL)
+        F.when(member.isNull(), F.when(F.array_contains("present", name), _NULL).otherwise(_MISSING))
         .when(F.col("text") == "", _EMPTY)
         .when((kind == NUMERIC) & parse_number("text").isNull(), _INVALID)
         .when((kind == TIME) & parse_time("text").isNull(), _INVALID)
-        .when(F.schema_of_variant(member) == "STRING", _QUOTED)
+        .when(F.isnotnull(string_value(member)), _QUOTED)
         .otherwise(_BARE)
     )
-    names = [field.wire_name for field in FIELDS]
     counts = (
-        with_members(messages, "variant", names)
-        .select(F.posexplode(F.when(F.isnotnull("members"), members_named(names))).alias("place", "member"))
-        .withColumn("text", text)
+        with_members(messages, names, mark_strings=True)
+        .withColumn("present", F.json_object_keys("payload"))
+        .select("present", F.posexplode(F.when(F.isnotnull("members"), members_named(names))).alias("place", "member"))
+        .withColumn("text", F.coalesce(string_value(member), member))
         .groupBy("place", outcome.alias("outcome"))
         .count()
     )
@@ -54,11 +54,11 @@ def field_audit(messages: DataFrame) -> DataFrame:
     every_field = messages.sparkSession.range(len(FIELDS), numPartitions=1).selectExpr("int(id) AS place")
     return (
         counts.unionByName(every_field, allowMissingColumns=True)
-        .groupBy(F.get(constants(names), place).alias("field"))
+        .groupBy(name.alias("field"))
         .agg(
             *(
-                F.sum(F.when(F.col("outcome").isin(outcomes), F.col("count")).otherwise(0)).alias(name)
-                for name, outcomes in _FIELD_COUNTS.items()
+                F.sum(F.when(F.col("outcome").isin(outcomes), F.col("count")).otherwise(0)).alias(column)
+                for column, outcomes in _FIELD_COUNTS.items()
             )
         )
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from foilwake.functions.columns import not_null
 from foilwake.functions.times import plus_seconds, seconds_between, window_end
 from foilwake.operators.blocks import range_blocks, with_preceding
-from foilwake.plans.windows import NAVIGATION_INPUTS, TEXT_CLOCK, TYPED_CLOCK, EventClock, navigation_windows
+from foilwake.plans.windows import NAVIGATION_INPUTS, TEXT_CLOCK, TYPED_CLOCK, EventClock, navigation
 from foilwake.session import materialize
 from foilwake.sources.events import decode_events
 
@@ -56,7 +56,7 @@ def on_time_navigation(messages: DataFrame) -> DataFrame:
     events = _events(messages, NAVIGATION_INPUTS, [clock])
     final_watermark = events.agg(plus_seconds(F.max(clock.name), -clock.delay_seconds)).scalar()
     on_time = _with_newest_before(events, [clock]).where(_lateness(clock).isNull())
-    windows = navigation_windows(on_time, clock.name, clock.name, F.count("*").alias("events"))
+    windows = navigation(clock.name).windows(on_time, clock.name, F.count("*").alias("events"))
     return windows.where(F.col("window_end") <= final_watermark)
 
 

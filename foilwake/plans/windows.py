@@ -8,13 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import ColumnOrName, last_known, mean, non_empty, total
+from foilwake.functions.columns import ColumnOrName, non_empty
 from foilwake.functions.parsing import parse_time
 from foilwake.functions.sailing import is_foiling, leg_code
+from foilwake.operators.reduction import ONE_SECOND, Reduction, greatest, latest, mean, total
 from foilwake.schema import DUEL_TAGS, HEADING, LATITUDE, LONGITUDE, SPEED, WIND_DIRECTION, WIND_SPEED
 
-ONE_SECOND = "1 second"
-
 # What names a duel from either side: the race, and its two boats with the lesser first.
 DUEL_KEY = ("race_number", "boat_a", "boat_b")
 
@@ -68,85 +67,64 @@ TEXT_CLOCK = EventClock("timestamp", "timestamp_text", parse_time, delay_seconds
 TYPED_CLOCK = EventClock("time", "event_time", F.col, delay_seconds=0.001)
 
 
-def window_bounds() -> list[Column]:
-    """The two ends of the ``window`` that rows were grouped by."""
-    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-
-
-def _any_foiling() -> Column:
-    return F.max(is_foiling().cast("bigint")).alias("is_foiling")
-
+def navigation(time: ColumnOrName) -> Reduction:
+    """One navigation row per boat and window, stamped with its greatest ``time``.
 
-def navigation_windows(
-    events: DataFrame, clock: str, time: ColumnOrName, *extra: Column, length: str = ONE_SECOND
-) -> DataFrame:
-    """One navigation row per boat and window of ``clock``, stamped with its greatest ``time``.
-
-    ``avg_speed`` is the speed made good along the course. ``extra`` are further aggregates.
+    ``avg_speed`` is the speed made good along the course.
     """
-    return (
-        events.groupBy("boat", F.window(clock, length))
-        .agg(
-            F.max(time).alias("timestamp"),
-            mean("vmc").alias("avg_speed"),
-            mean("vmg").alias("avg_vmg"),
-            mean(HEADING).alias("avg_heading"),
-            mean(WIND_DIRECTION).alias("avg_true_wind_direction"),
-            mean(WIND_SPEED).alias("avg_true_wind_speed"),
-            _any_foiling(),
-            F.max(leg_code()).alias("leg"),
-            *extra,
-        )
-        .transform(_with_bounds_after, "boat", "timestamp")
+    return Reduction(
+        ["boat"],
+        timestamp=greatest(time),
+        avg_speed=mean("vmc"),
+        avg_vmg=mean("vmg"),
+        avg_heading=mean(HEADING),
+        avg_true_wind_direction=mean(WIND_DIRECTION),
+        avg_true_wind_speed=mean(WIND_SPEED),
+        is_foiling=greatest(is_foiling().cast("bigint")),
+        leg=greatest(leg_code()),
     )
 
 
-def checked_navigation_windows(events: DataFrame, clock: str, length: str = ONE_SECOND) -> DataFrame:
+def checked_navigation() -> Reduction:
     """The navigation figures of validated events; here ``avg_speed`` is the speed over ground."""
-    return (
-        events.groupBy("boat", F.window(clock, length))
-        .agg(
-            mean(SPEED).alias("avg_speed"),
-            mean("vmg").alias("avg_vmg"),
-            mean(HEADING).alias("avg_heading"),
-            mean(WIND_SPEED).alias("avg_true_wind_speed"),
-            mean(WIND_DIRECTION).alias("avg_true_wind_direction"),
-            _any_foiling(),
-            F.max(leg_code()).alias("leg"),
-        )
-        .transform(_with_bounds_after, "boat")
+    return Reduction(
+        ["boat"],
+        avg_speed=mean(SPEED),
+        avg_vmg=mean("vmg"),
+        avg_heading=mean(HEADING),
+        avg_true_wind_speed=mean(WIND_SPEED),
+        avg_true_wind_direction=mean(WIND_DIRECTION),
+        is_foiling=greatest(is_foiling().cast("bigint")),
+        leg=greatest(leg_code()),
     )
 
 
-def duel_windows(events: DataFrame, clock: str, order: ColumnOrName, length: str = ONE_SECOND) -> DataFrame:
-    """One row per boat, duel and window of ``clock``: performance, position, race status and tactics.
+def duels(order: ColumnOrName) -> Reduction:
+    """One row per boat, duel and window: performance, position, race status and tactics.
 
     Position and tactics are each field's last known value, where ``order`` says which event is last.
     """
-    return (
-        events.groupBy(*DUEL_TAGS, F.window(clock, length))
-        .agg(
-            F.max("event_time").alias("timestamp"),
-            mean(SPEED).alias("avg_speed"),
-            mean("vmg").alias("avg_vmg"),
-            mean("vmc").alias("avg_vmc"),
-            mean(HEADING).alias("avg_heading"),
-            mean(WIND_DIRECTION).alias("avg_true_wind_direction"),
-            mean(WIND_SPEED).alias("avg_true_wind_speed"),
-            mean(F.coalesce("twavalue", "twa")).alias("avg_twa"),
-            mean(F.coalesce("cwavalue", "cwa")).alias("avg_cwa"),
-            last_known(LATITUDE, order).alias("latitude"),
-            last_known(LONGITUDE, order).alias("longitude"),
-            mean(LATITUDE).alias("avg_latitude"),
-            mean(LONGITUDE).alias("avg_longitude"),
-            _any_foiling(),
-            F.max(leg_code()).alias("leg_number"),
-            last_known("leg", order).alias("leg_name"),
-            last_known("distance_to_start", order).alias("distance_to_start"),
-            total("distance_to_prev").alias("distance_covered"),
-            *(last_known(name, order).alias(name) for name in ("direction", "bord", "maneuver")),
-        )
-        .transform(_with_bounds_after, *DUEL_TAGS, "timestamp")
+    return Reduction(
+        DUEL_TAGS,
+        timestamp=greatest("event_time"),
+        avg_speed=mean(SPEED),
+        avg_vmg=mean("vmg"),
+        avg_vmc=mean("vmc"),
+        avg_heading=mean(HEADING),
+        avg_true_wind_direction=mean(WIND_DIRECTION),
+        avg_true_wind_speed=mean(WIND_SPEED),
+        avg_twa=mean(F.coalesce("twavalue", "twa")),
+        avg_cwa=mean(F.coalesce("cwavalue", "cwa")),
+        latitude=latest(LATITUDE, order),
+        longitude=latest(LONGITUDE, order),
+        avg_latitude=mean(LATITUDE),
+        avg_longitude=mean(LONGITUDE),
+        is_foiling=greatest(is_foiling().cast("bigint")),
+        leg_number=greatest(leg_code()),
+        leg_name=latest("leg", order),
+        distance_to_start=latest("distance_to_start", order),
+        distance_covered=total("distance_to_prev"),
+        **{name: latest(name, order) for name in ("direction", "bord", "maneuver")},
     )
 
 
@@ -154,7 +132,7 @@ def paired_seconds(events: DataFrame, clock: str, order: Column, **values: Colum
     """One row per duel and second of ``clock`` in which both boats sent an event.
 
     The structs ``a`` and ``b`` have the values of each boat's last event; ``boat_a`` is the lesser
-    boat. Both sides share one grouping key, so no join is needed, nor a second state in a stream.
+    boat. Both sides share one grouping key, so no join is needed.
     """
     fix = F.struct(*(value.alias(name) for name, value in values.items()))
     boat, opponent = F.col("boat"), F.col("opponent")
@@ -173,8 +151,3 @@ def paired_seconds(events: DataFrame, clock: str, order: Column, **values: Colum
         .where(F.isnotnull("a") & F.isnotnull("b"))
         .select(*DUEL_KEY, F.col("window.start").alias("window_start"), "a", "b")
     )
-
-
-def _with_bounds_after(windows: DataFrame, *leading: str) -> DataFrame:
-    rest = [name for name in windows.columns if name not in (*leading, "window")]
-    return windows.select(*leading, *window_bounds(), *rest)

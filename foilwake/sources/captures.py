@@ -38,25 +38,22 @@ class Capture:
         return RecordFolder(self.path("boat_messages"), name=BOAT_TOPIC)
 
     def boat_messages(self) -> DataFrame:
-        """The records of the raw topic, laid out for decoding on all cores."""
-        topic = self.boat_topic()
-        return files.spread_if_narrow(topic.read(self.spark), topic.path, "message_id")
+        """The records of the raw topic."""
+        return self.boat_topic().read(self.spark)
 
     def result_topics(self) -> RecordFolder:
         """The topics to which the window jobs write."""
         return RecordFolder(self.path("result_messages"))
 
     def result_messages(self) -> DataFrame:
-        """The records of the result topics, laid out for decoding on all cores."""
-        topics = self.result_topics()
-        return files.spread_if_narrow(topics.read(self.spark), topics.path, "message_id")
+        """The records of the result topics."""
+        return self.result_topics().read(self.spark)
 
     def logs(self) -> BoatLogs:
         """The recorded logs: the table of their lines if there is one, else the CSV files below the folder."""
         if not files.exists(self.spark, self.path("boat_log_lines")):
             return BoatLogs.from_folder(self.spark, str(self.folder))
-        spread = files.tasks_to_spread_over(self.spark, self.path("boat_log_lines"))
-        return BoatLogs(self._read("boat_log_lines", LOG_LINE_SCHEMA), spread=spread)
+        return BoatLogs(self._read("boat_log_lines", LOG_LINE_SCHEMA))
 
     def point_writes(self) -> DataFrame:
         """The writes to the time-series store."""

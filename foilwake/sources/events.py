@@ -21,23 +21,36 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The forms in which the JSON reader prints a number whose spelling it may have changed.
 _REPRINTED_NUMBER = r'^(?:0|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"-?Infinity")\z'
 
+_NUMBER = r"-?[0-9][0-9.eE+-]*+"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_STRING_MARK = "'"
 
-def with_members(messages: DataFrame, value_type: str, names: Iterable[str] | None = None) -> DataFrame:
+
+def with_members(messages: DataFrame, names: Iterable[str] | None = None, mark_strings: bool = False) -> DataFrame:
     """Add ``members``: a struct of the named members or a map of all, null unless the payload is one object.
 
+    Members are texts, and nested values stay unparsed. With ``mark_strings``, :func:`string_value` can tell the
+    JSON strings from the other values.
+
     ``from_json`` ignores whatever follows the first value. The payload is therefore parsed within an
     array that ends in its own hash, which the parser reaches only if no junk or second value trails it.
     """
-    layout = f"map<string, {value_type}>"
+    layout = "map<string, string>"
     if names is not None:
-        layout = "struct<{}>".format(", ".join(f"`{name}`: {value_type}" for name in (*names, "_seal")))
+        layout = "struct<{}>".format(", ".join(f"`{name}`: string" for name in (*names, "_seal")))
     seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    intact = F.get("members", 1)["_seal"].cast("string") == seal
+    payload = _with_strings_marked("payload") if mark_strings else "payload"
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    intact = F.get("members", 1)["_seal"] == seal
     parsed = messages.withColumn("members", F.from_json(sealed, f"array<{layout}>", _STRICT_JSON))
     return parsed.withColumn("members", F.when(intact, F.get("members", 0)))
 
 
+def string_value(member: Column) -> Column:
+    """The content of a member that was read with ``mark_strings`` if it is a JSON string, else null."""
+    return F.when(member.startswith(_STRING_MARK), F.substr(member, F.lit(2)))
+
+
 def members_named(names: Iterable[str]) -> Column:
     """Some of the declared ``members``, as an array."""
     return F.expr("array({})".format(", ".join(f"members.`{name}`" for name in names)))
@@ -58,15 +71,33 @@ def _decode(messages: DataFrame, columns: Iterable[str], where: Column | None) -
     names = [field.wire_name for fields in groups.values() for field in fields]
     texts = {kind: members_named(field.wire_name for field in fields) for kind, fields in groups.items()}
     if TEXT in groups:
-        quoted_names = constants(f'"{field.wire_name}"' for field in groups[TEXT])
-        texts[TEXT] = F.zip_with(texts[TEXT], quoted_names, _as_written)
-    return with_typed_fields(with_members(messages, "string", names), groups, texts, where)
+        texts[TEXT] = F.zip_with(texts[TEXT], constants(field.wire_name for field in groups[TEXT]), _as_written)
+    return with_typed_fields(with_members(messages, names), groups, texts, where)
+
+
+def _as_written(text: Column, name: Column) -> Column:
+    """Give a bare number in a text field its spelling back; the reader turns ``1.50`` into ``1.5``.
 
+    A name that occurs once is the top-level member's. Otherwise the payload is read again with all numbers quoted.
+    """
+
+    def after_last(occurrences: int) -> Column:
+        quoted_name = F.concat(F.lit('"'), name, F.lit('"'))
+        return F.call_function("substring_index", "payload", quoted_name, F.lit(-occurrences))
 
-def _as_written(text: Column, quoted_name: Column) -> Column:
-    """Give a bare number in a text field its spelling back; the reader turns ``1.50`` into ``1.5``."""
-    after_name = F.call_function("substring_index", "payload", quoted_name, F.lit(-1))
-    token = F.regexp_extract(after_name, r"^\s*:\s*(-?[0-9][0-9.eE+-]*)", 1)
+    occurs_once = (after_last(2) == F.col("payload")) & ~F.col("payload").contains("\\u00")
+    token = F.when(occurs_once, F.regexp_extract(after_last(1), rf"^\s*:\s*({_NUMBER})", 1)).otherwise(
+        F.call_function("get_json_object", _with_numbers_quoted("payload"), F.concat(F.lit("$."), name))
+    )
     # Comparing with the first letter spares most texts the pattern.
     suspect = (text < "A") & text.rlike(_REPRINTED_NUMBER)
     return F.when(suspect & ~token.isin("", text) & (F.get_json_object(token, "$") == text), token).otherwise(text)
+
+
+def _with_numbers_quoted(payload: str) -> Column:
+    return F.regexp_replace(payload, rf'(?s)\G((?:"{_REST_OF_STRING}|[^"0-9-]++)*+)({_NUMBER})', '$1"$2"')
+
+
+def _with_strings_marked(payload: str) -> Column:
+    up_to_a_value = rf'(?:"{_REST_OF_STRING}\s*+:|[^"]++)*+"'
+    return F.regexp_replace(payload, rf"(?s)\G({up_to_a_value})({_REST_OF_STRING})", f"$1{_STRING_MARK}$2")

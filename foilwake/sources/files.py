@@ -2,24 +2,14 @@
 
 from __future__ import annotations
 
-import math
+import re
 
-from pyspark.sql import DataFrame, SparkSession
-
-_FEW_FILES = 16
-_WORTH_SPREADING_BYTES = 256 * 1024
-
-# By default Spark cuts no file into smaller splits than this.
-_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
-
-
-def _hadoop_settings(spark: SparkSession):
-    return spark._jsparkSession.sessionState().newHadoopConf()
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(_hadoop_settings(spark)), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -40,15 +30,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def change_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Give the files that a job has just written to the folder the ending of their real format."""
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list:
+    """The groups of a pattern in each name within the folder that matches it, as ``re.findall`` gives them."""
     system, location = _locate(spark, folder)
-    for entry in system.listStatus(location):
-        path = entry.getPath()
-        if path.getName().endswith(old):
-            renamed = spark._jvm.org.apache.hadoop.fs.Path(location, path.getName().removesuffix(old) + new)
-            if not system.rename(path, renamed):
-                raise OSError(f"{path} could not be renamed.")
+    if not system.exists(location):
+        return []
+    # One text for the whole listing spares several calls to the JVM per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    return re.findall(rf"/{pattern}[,}}]", spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths))
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder that a job has just written its final name, which must be free."""
+    (system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
+def change_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the parts that a job has just written to the folder the ending of their real format."""
+    for stem in names_in(spark, folder, rf"(part-[\w-]+){re.escape(old)}"):
+        rename(spark, f"{folder}/{stem}{old}", f"{folder}/{stem}{new}")
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -69,31 +71,3 @@ def watchable(spark: SparkSession, path: str) -> str:
         return path
     folder, slash, name = path.rpartition("/")
     return f"{folder}{slash}{{{name}}}"
-
-
-def tasks_to_spread_over(spark: SparkSession, path: str) -> int | None:
-    """The number of cores if a scan of the Parquet table would leave half of them idle, else None.
-
-    A row group is read by one task, so the rows of a table with very few are worth shuffling ahead of
-    costly parsing. A table of many files or row groups is parsed where it lies.
-    """
-    system, location = _locate(spark, path)
-    entries = system.listStatus(location) if system.exists(location) else []
-    if len(entries) > _FEW_FILES or any(entry.isDirectory() for entry in entries):
-        return None
-    parts = [entry for entry in entries if entry.getLen() and not entry.getPath().getName().startswith(("_", "."))]
-    if sum(part.getLen() for part in parts) < _WORTH_SPREADING_BYTES:
-        return None
-
-    def tasks_for(part) -> int:
-        footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(_hadoop_settings(spark), part)
-        return min(footer.getBlocks().size(), math.ceil(part.getLen() / _LEAST_SPLIT_BYTES))
-
-    cores = spark.sparkContext.defaultParallelism
-    return cores if 2 * sum(map(tasks_for, parts)) <= cores else None
-
-
-def spread_if_narrow(rows: DataFrame, path: str, by: str) -> DataFrame:
-    """The rows read from the path, spread over all cores if :func:`tasks_to_spread_over` advises it."""
-    tasks = tasks_to_spread_over(rows.sparkSession, path)
-    return rows.repartition(tasks, by) if tasks else rows

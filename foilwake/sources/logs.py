@@ -23,8 +23,6 @@ from foilwake.session import materialize
 from foilwake.sources import files
 from foilwake.sources.fields import fields_by_kind, with_typed_fields
 
-_LINES_KEPT_TOGETHER = 256
-
 
 def file_boat() -> Column:
     """The boat that a log file is named after."""
@@ -58,13 +56,12 @@ class BoatLogs:
     """Log files, given as a frame of ``file_path``, ``line_no`` and ``line_text``.
 
     ``sizes`` lists the files with their true ``size_bytes``; without it, each line is taken to end
-    in one byte. ``spread`` says over how many tasks to spread lines that come in too few splits.
+    in one byte.
     """
 
-    def __init__(self, lines: DataFrame, sizes: DataFrame | None = None, spread: int | None = None) -> None:
+    def __init__(self, lines: DataFrame, sizes: DataFrame | None = None) -> None:
         self.lines = lines
         self._sizes = sizes
-        self._spread = spread
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, boats: Sequence[str] | None = None) -> BoatLogs:
@@ -116,8 +113,6 @@ class BoatLogs:
     def data_lines(self, *from_header: Column) -> DataFrame:
         """The non-empty lines below the headers, each with some expressions over its header."""
         lines = self.lines.where(F.col("line_text") != "")
-        if self._spread:
-            lines = lines.repartition(self._spread, "file_path", F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER))
         attached = self.with_header(lines, "header_line", *from_header)
         return attached.where(F.col("line_no") > F.col("header_line")).drop("header_line")
 

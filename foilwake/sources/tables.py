@@ -1,19 +1,20 @@
-"""Stored tables: Parquet folders, divided so that a change rewrites only the parts it touches."""
+"""Stored tables: plain Parquet folders, divided so that readers and writers touch only the parts they need."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from foilwake.functions.times import utc_day, utc_hour
-from foilwake.session import materialize_and_measure
+from foilwake.functions.columns import ColumnOrName, any_of
+from foilwake.functions.times import HOUR_SECONDS, utc_day, utc_hour
+from foilwake.session import materialize
 from foilwake.sources import files
 
-KEPT, INSERTED, REPLACED = "kept", "inserted", "replaced"
-
 
 def by_day(time: str) -> dict[str, Column]:
     """Partitions for each UTC day of a time column."""
@@ -31,109 +32,97 @@ def folder_name(text: Column) -> Column:
     return F.when(text.rlike(r"^[A-Za-z0-9][\w.-]{0,99}+\z"), text).otherwise(F.concat_ws("~", stem, F.sha2(text, 256)))
 
 
-@dataclass(frozen=True)
-class MergeRule:
-    """The conditions of an upsert, in SQL over the columns that it ``reads`` of the rows ``new`` and ``old``.
+def within_seconds(time: str, spans: Sequence[tuple[int, int]]) -> Column:
+    """A condition that picks, from a table divided :func:`by_hour`, the spans from one epoch second through another."""
+    hour = F.unix_date("day") * 24 + F.col("hour")
+    hours = (hour.between(first // HOUR_SECONDS, last // HOUR_SECONDS) for first, last in spans)
+    times = (
+        (F.col(time) >= F.timestamp_seconds(F.lit(first))) & (F.col(time) < F.timestamp_seconds(F.lit(last + 1)))
+        for first, last in spans
+    )
+    return any_of(hours) & any_of(times)
+
 
-    An unknown key is added if ``insert_if`` holds, and a stored row is replaced if ``replace_if``
-    does. The replacement is the new row, except for the columns given in ``on_replace``.
+def spans_of(rows: DataFrame, time: str) -> list[tuple[int, int]]:
+    """Fewer than 64 spans of epoch seconds that cover the rows' times: one per doubling of their age.
+
+    A stray time from a clock that was reset thus gets a span of its own rather than widening that of the rest.
     """
+    second = F.unix_seconds(time)
+    [latest] = rows.agg(F.max(second)).first()
+    spans = rows.groupBy(F.floor(F.log2(F.lit(latest) - second + 1))).agg(F.min(second), F.max(second))
+    return [(first, last) for _, first, last in spans.dropna().collect()]
 
-    reads: tuple[str, ...] = ()
-    insert_if: str = "true"
-    replace_if: str = "true"
-    on_replace: Mapping[str, str] = field(default_factory=dict)
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """Each key's first row in ``order``. Spark applies this within every task first, so copies do not pile up."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
-ALWAYS = MergeRule()
 
+def last_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """Each key's row that is greatest in ``order``."""
+    return first_per_key(rows, keys, *map(F.desc, order))
 
-@dataclass(frozen=True)
-class Table:
-    """A table with one row per ``keys``, of which ``partitions`` must be functions. Null keys match.
 
-    Rows are written in key order, cut into ranges of similar size: a crowded partition is shared by
-    many tasks, a quiet one gets a single file, and filters on the first key skip most row groups.
+@dataclass(frozen=True)
+class Layout:
+    """Where and how a table with one row per ``keys`` lies. Its ``partitions`` must be functions of the keys.
 
-    It takes one writer at a time. New files take the place of old ones only after every task has
-    succeeded, so a failed task or a lost executor does no harm, and each operation can be repeated.
+    Files are sorted by key, so filters on the first key skip most row groups. A table takes one writer at a time.
     """
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: StructType | str
     keys: tuple[str, ...]
     partitions: Mapping[str, Column]
 
     @property
     def columns(self) -> list[str]:
         """The names in the schema."""
-        return [entry.split()[0] for entry in self.schema.split(",")]
+        return self._no_rows.columns
 
-    def exists(self) -> bool:
-        """Whether anything was ever written."""
-        return files.is_folder(self.spark, self.path)
+    @cached_property
+    def _no_rows(self) -> DataFrame:
+        row = f"struct<{self.schema}>" if isinstance(self.schema, str) else self.schema.simpleString()
+        return self.spark.sql(f"SELECT inline(CAST(array() AS array<{row}>))").limit(0)
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The stored rows, optionally of only the partitions that meet a condition on their columns."""
-        rows = self._placed(self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{self.schema}>>))"))
-        if self.exists():
+    def _placed(self, rows: DataFrame, *more: ColumnOrName) -> DataFrame:
+        return rows.select(*self.columns, *more).withColumns(dict(self.partitions))
+
+    def _balanced(self, placed: DataFrame) -> DataFrame:
+        """Give a quiet partition a single task, hence a single file, and share a crowded one among many."""
+        return placed.hint("rebalance", *self.partitions) if self.partitions else placed
+
+    def _write(self, placed: DataFrame, path: str, mode: str, **options: str) -> None:
+        writer = placed.sortWithinPartitions(*self.partitions, *self.keys).write.partitionBy(*self.partitions)
+        writer.mode(mode).options(**options).parquet(path)
+
+
+class Table(Layout):
+    """A table that any Parquet reader can use as it is, for rows that are derived anew or never change."""
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The stored rows, optionally only those that meet a condition, which may use the partition columns."""
+        rows = self._placed(self._no_rows)
+        if files.is_folder(self.spark, self.path):
             rows = self.spark.read.schema(rows.schema).parquet(self.path)
-        return (rows if partitions is None else rows.where(partitions)).selectExpr(*self.columns)
+        return (rows if where is None else rows.where(where)).select(*self.columns)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Store the rows in place of the partitions in which they belong."""
-        self._write(self._in_ranges(self._placed(rows)), "overwrite")
-
-    def insert_new(self, rows: DataFrame) -> None:
-        """Append those of the rows, one per key, whose key is not stored yet."""
-        if self.exists():
-            rows, touched = self._with_partitions_touched(rows)
-            same_key = F.expr(" AND ".join(f"new.{key} <=> old.{key}" for key in self.keys))
-            rows = rows.alias("new").join(self.read(touched).alias("old"), same_key, "anti")
-        self._write(self._in_ranges(self._placed(rows)), "append")
+        """Store the rows in place of the partitions in which they belong, once all tasks have succeeded."""
+        self._write(self._balanced(self._placed(rows)), self.path, "overwrite", partitionOverwriteMode="dynamic")
 
-    def upsert(self, changes: DataFrame, rule: MergeRule = ALWAYS) -> Column:
-        """Insert the changes, one per key, or let them replace the stored row of their key.
+    def insert_new(self, rows: DataFrame, order: str) -> None:
+        """Append, for each key that is not stored yet, the row that comes first in ``order``.
 
-        Returns the condition under which :meth:`read` gives just the partitions that were touched.
+        Keys must not be null, and the table must be divided :func:`by_hour` of the first. Only the stored keys
+        around the rows' times are read, and one shuffle serves both the choice and the comparison.
         """
-        changes, touched = self._with_partitions_touched(changes)
-        if self.exists():
-            self._write(self._merged(self.read(touched), changes, rule), "overwrite")
-        else:
-            self.replace_partitions(changes.alias("new").where(rule.insert_if))
-        return touched
-
-    def _merged(self, stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
-        """The winning version of every key. The shuffle and sort that writing needs also pair the versions."""
-        is_new = F.col("_new")
-        old = self._placed(stored).withColumn("_new", F.lit(False))
-        new = self._placed(changes).withColumn("_new", F.lit(True))
-        versions = Window.partitionBy(*self.partitions, *self.keys).orderBy(is_new)
-        own = F.struct(is_new, *rule.reads)
-        both = {
-            "old": F.when(is_new, F.lag(own).over(versions)).otherwise(own),
-            "new": F.when(is_new, own).otherwise(F.lead(own).over(versions)),
-        }
-        new_wins = F.expr(f"new IS NOT NULL AND if(old IS NULL, {rule.insert_if}, {rule.replace_if}) <=> true")
-        winners = self._in_ranges(old.union(new)).withColumns(both).where(is_new == new_wins)
-        for name, sql in rule.on_replace.items():
-            winners = winners.withColumn(name, F.when(is_new & F.isnotnull("old"), F.expr(sql)).otherwise(F.col(name)))
-        return winners.drop("_new", *both)
-
-    def _with_partitions_touched(self, rows: DataFrame) -> tuple[DataFrame, Column]:
-        """The rows, computed once, and a condition that picks the partitions in which they belong."""
-        belongs_in = F.concat_ws("/", *self.partitions.values())
-        rows, names = materialize_and_measure(rows.selectExpr(*self.columns), F.collect_set(belongs_in))
-        return rows, F.concat_ws("/", *self.partitions).isin(list(names))
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.columns).withColumns(dict(self.partitions))
-
-    def _in_ranges(self, placed: DataFrame) -> DataFrame:
-        return placed.repartitionByRange(*self.partitions, *self.keys)
-
-    def _write(self, ranges: DataFrame, mode: str) -> None:
-        writer = ranges.sortWithinPartitions(*self.partitions, *self.keys).write.partitionBy(*self.partitions)
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        known = self._no_rows
+        if files.is_folder(self.spark, self.path):
+            rows = materialize(rows)
+            known = self.read(within_seconds(self.keys[0], spans_of(rows, self.keys[0])))
+        new = first_per_key(rows, self.keys, order).join(known, list(self.keys), "anti")
+        self._write(self._placed(new), self.path, "append")

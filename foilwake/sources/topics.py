@@ -1,17 +1,20 @@
 """Message topics: in Kafka, or as folders that stand in for it.
 
-Every topic is read as ``message_id``, ``topic``, ``ingest_time`` and ``payload``, where
-``message_id`` rises with the order of one boat's messages. Outgoing messages have a ``key``, a
-``message_id`` and a ``payload``. Jobs therefore run unchanged on any kind, and can be chained.
+Every topic is read as ``message_id``, ``topic``, ``ingest_time``, ``payload`` and ``arrival_order``, a struct by
+which its messages sort in the order of their arrival. Outgoing messages have a ``key``, a ``message_id`` and a
+``payload``. Jobs therefore run unchanged on any kind, and can be chained.
 """
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl, urlsplit
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,6 +24,8 @@ from foilwake.functions.wire import json_message
 from foilwake.schema import MESSAGE_SCHEMA
 from foilwake.sources import files
 
+ARRIVAL_ORDER_TYPE = "struct<major: bigint, name: string, part: bigint, place: bigint>"
+
 _MAX_KAFKA_PARTITIONS = 1 << 16
 
 # Messages are keyed by boat, so a busy boat's partition has to be shared out among several tasks.
@@ -34,6 +39,11 @@ class Topic(ABC):
     name: str | None = None
     batch_limit: int | None = None
 
+    @property
+    @abstractmethod
+    def location(self) -> str:
+        """What tells the topic from all others."""
+
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
@@ -50,28 +60,53 @@ class Topic(ABC):
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that appends a stream of messages."""
 
-    def latest_arrival(self, spark: SparkSession) -> DataFrame:
-        """One row with an ``ingest_time`` that no message now in the topic exceeds."""
-        return self.read(spark).agg(F.max("ingest_time").alias("ingest_time"))
+    def create(self, spark: SparkSession) -> None:
+        """Make sure that the topic can be read before anything is published to it."""
+
+    def publish_once(self, messages: DataFrame, token: str) -> None:
+        """Append a batch of messages, unless the topic can tell that it holds the batch with this token."""
+        self.publish(messages)
 
 
 @dataclass(frozen=True)
-class RecordFolder(Topic):
-    """Whole records in Parquet, as in a capture of a topic. Streams write to it exactly once.
+class FolderTopic(Topic):
+    """A topic in the files in and below a folder. Streams write to it exactly once."""
+
+    path: str
+
+    @property
+    def location(self) -> str:
+        return self.path
+
+    def create(self, spark: SparkSession) -> None:
+        files.make_folder(spark, self.path)
+
+    def publish_once(self, messages: DataFrame, token: str) -> None:
+        """The batch is written under a name that readers ignore, and then appears as a whole."""
+        spark, published = messages.sparkSession, f"{self.path}/{token}"
+        if not files.exists(spark, published):
+            hidden = f"{self.path}/_{uuid.uuid4().hex}"
+            replace(self, path=hidden).publish(messages)
+            files.rename(spark, hidden, published)
+
+    @property
+    def _read_options(self) -> dict[str, str]:
+        return {"recursiveFileLookup": "true", **_limit("maxFilesPerTrigger", self.batch_limit)}
+
+
+class RecordFolder(FolderTopic):
+    """Whole records in Parquet, as in a capture of a topic. They arrived in the order of their ids.
 
     Further columns of published messages are stored too, like the headers of a record. A message that
     brings no ``ingest_time`` of its own gets the time of writing.
     """
 
-    path: str
-
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._named(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
+        return self._messages(spark.read.schema(MESSAGE_SCHEMA).options(**self._read_options).parquet(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**_limit("maxFilesPerTrigger", self.batch_limit))
-        records = reader.parquet(files.watchable(spark, self.path))
-        return self._named(files.spread_if_narrow(records, self.path, "message_id"))
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**self._read_options)
+        return self._messages(reader.parquet(files.watchable(spark, self.path)))
 
     def publish(self, messages: DataFrame) -> None:
         self._records(messages).write.mode("append").parquet(self.path)
@@ -79,29 +114,25 @@ class RecordFolder(Topic):
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._records(messages).writeStream.format("parquet").option("path", self.path)
 
-    def _named(self, records: DataFrame) -> DataFrame:
-        return records.withColumn("topic", F.lit(self.name)) if self.name else records
+    def _messages(self, records: DataFrame) -> DataFrame:
+        return with_arrival_order(records.withColumn("topic", F.lit(self.name)) if self.name else records)
 
     def _records(self, messages: DataFrame) -> DataFrame:
         named = messages.withColumn("topic", F.lit(self.name).cast("string"))
         return named if "ingest_time" in named.columns else named.withColumn("ingest_time", F.current_timestamp())
 
 
-@dataclass(frozen=True)
-class JsonLines(Topic):
-    """Bare payloads, one per line of text. Streams write to it exactly once.
+class JsonLines(FolderTopic):
+    """Bare payloads, one per line of text.
 
-    The messages of one file count as having arrived together, when the file was last changed.
+    A file's messages arrived when it was last changed, line after line. Files of one age go by their paths.
     """
 
-    path: str
-
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._messages(spark.read.text(self.path))
+        return self._messages(spark.read.options(**self._read_options).text(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.options(**_limit("maxFilesPerTrigger", self.batch_limit))
-        return self._messages(reader.text(files.watchable(spark, self.path)))
+        return self._messages(spark.readStream.options(**self._read_options).text(files.watchable(spark, self.path)))
 
     def publish(self, messages: DataFrame) -> None:
         messages.select("payload").write.mode("append").text(self.path)
@@ -110,12 +141,13 @@ class JsonLines(Topic):
         return messages.select("payload").writeStream.format("text").option("path", self.path)
 
     def _messages(self, lines: DataFrame) -> DataFrame:
-        arrival = F.col("_metadata.file_modification_time")
+        arrival, split = F.col("_metadata.file_modification_time"), F.col("_metadata.file_block_start")
         return lines.select(
             F.unix_micros(arrival).alias("message_id"),
             F.lit(self.name).cast("string").alias("topic"),
             arrival.alias("ingest_time"),
             F.col("value").alias("payload"),
+            _arrival_order(F.unix_micros(arrival), "_metadata.file_path", split, _place_in_task(split)),
         )
 
 
@@ -129,6 +161,10 @@ class KafkaTopic(Topic):
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def location(self) -> str:
+        return f"kafka://{self.servers}/{self.name}"
+
     @property
     def read_options(self) -> dict[str, str]:
         """The connector's options for reading."""
@@ -158,17 +194,15 @@ class KafkaTopic(Topic):
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self.to_records(messages).writeStream.format("kafka").options(**self.write_options)
 
-    def latest_arrival(self, spark: SparkSession) -> DataFrame:
-        return spark.sql("SELECT current_timestamp() AS ingest_time")
-
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
-        """The connector's rows as messages. Ids keep the order within a partition, hence within a key."""
+        """The connector's rows as messages. Offsets count only within a partition, so time leads the order."""
         return records.select(
             (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("message_id"),
             "topic",
             F.col("timestamp").alias("ingest_time"),
             F.col("value").cast("string").alias("payload"),
+            _arrival_order(F.unix_micros("timestamp"), "topic", "partition", "offset"),
         )
 
     @staticmethod
@@ -177,6 +211,33 @@ class KafkaTopic(Topic):
         return messages.select("key", F.col("payload").alias("value"))
 
 
+def with_arrival_order(messages: DataFrame) -> DataFrame:
+    """The messages with their topic's ``arrival_order``, or else with that of their ids and then arrival times."""
+    if "arrival_order" in messages.columns:
+        return messages
+    return messages.select("*", _arrival_order("message_id", F.lit(""), F.unix_micros("ingest_time"), F.lit(0)))
+
+
+def _arrival_order(*parts: ColumnOrName) -> Column:
+    return F.struct(*parts).cast(ARRIVAL_ORDER_TYPE).alias("arrival_order")
+
+
+def _place_in_task(any_column: Column) -> Column:
+    """A number that rises with every row that a task reads.
+
+    Spark's text reader has no line number, and streams may not use ``monotonically_increasing_id``. Only the one
+    narrow column passes through Python.
+    """
+
+    def count_on(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = 0
+        for batch in batches:
+            yield pa.array(np.arange(seen, seen + len(batch)))
+            seen += len(batch)
+
+    return F.arrow_udf(count_on, "bigint").asNondeterministic()(any_column)
+
+
 def _limit(option: str, limit: int | None) -> dict[str, str]:
     return {option: str(limit)} if limit else {}
 

@@ -23,12 +23,13 @@ class WindowJob(NamedTuple):
     start: Callable[..., StreamingQuery]
     topic: str
     schema: str
+    by_arrival: bool
 
 
 WINDOW_JOBS = {
-    "arrival": WindowJob(windows.navigation_by_arrival, NAVIGATION_TOPIC, NAVIGATION_SCHEMA),
-    "event_time": WindowJob(windows.navigation_by_event_time, NAVIGATION_TOPIC, NAVIGATION_SCHEMA),
-    "duel": WindowJob(windows.duels_by_arrival, DUEL_TOPIC, DUEL_SCHEMA),
+    "arrival": WindowJob(windows.navigation_by_arrival, NAVIGATION_TOPIC, NAVIGATION_SCHEMA, by_arrival=True),
+    "event_time": WindowJob(windows.navigation_by_event_time, NAVIGATION_TOPIC, NAVIGATION_SCHEMA, by_arrival=False),
+    "duel": WindowJob(windows.duels_by_arrival, DUEL_TOPIC, DUEL_SCHEMA, by_arrival=True),
 }
 
 
@@ -47,21 +48,25 @@ class JobGroup:
         """Where the job writes its messages."""
         return RecordFolder(f"{self._folder}/{job}/messages", name=WINDOW_JOBS[job].topic)
 
-    def start(self, jobs: Iterable[str] = WINDOW_JOBS, pace: Pace = BACKLOG, **options) -> dict[str, StreamingQuery]:
-        """Start or resume a choice of the jobs; ``options`` are passed to each."""
-        return {
-            job: WINDOW_JOBS[job].start(
-                self._spark, self._source, self.sink(job), f"{self._folder}/{job}/progress", pace, **options
-            )
-            for job in jobs
-        }
-
-    def feed_store(self, jobs: Iterable[str], store_path: str, pace: Pace = BACKLOG) -> list[StreamingQuery]:
+    def start(
+        self, jobs: Iterable[str] = WINDOW_JOBS, pace: Pace = BACKLOG, wall_clock: bool = False
+    ) -> dict[str, StreamingQuery]:
+        """Start or resume a choice of the jobs; those that go by arrival can use the processing clock instead."""
+        queries = {}
+        for name in jobs:
+            job, progress = WINDOW_JOBS[name], f"{self._folder}/{name}/progress"
+            options = {"wall_clock": wall_clock} if job.by_arrival else {}
+            queries[name] = job.start(self._spark, self._source, self.sink(name), progress, pace, **options)
+        return queries
+
+    def feed_store(
+        self, jobs: Iterable[str], store_path: str, pace: Pace = BACKLOG, wall_clock: bool = False
+    ) -> list[StreamingQuery]:
         """Start a choice of the jobs and one loader that carries their messages into a time-series store.
 
         Endless runs go side by side. For a backlog the loader starts when the jobs have ended.
         """
-        producers = self.start(sorted(jobs), pace)
+        producers = self.start(sorted(jobs), pace, wall_clock)
         if not pace.every:
             finish(*producers.values())
         sinks, progress = [self.sink(job) for job in producers], f"{self._folder}/loading/{'-'.join(producers)}"

@@ -2,66 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import replace
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foilwake.functions.times import DAY_SECONDS, plus_seconds, window_end
+from foilwake.functions.times import DAY_SECONDS, MICROS, plus_seconds, window_end
 from foilwake.plans.windows import EventClock
-from foilwake.sources import files
-from foilwake.sources.events import decode_events
-from foilwake.sources.topics import Topic
 from foilwake.streaming.runner import Pace
 
 CLOCK = "clock"
 
-# How far the partitions of a topic may be out of step with each other.
-ARRIVAL_DELAY_SECONDS = 2.0
-
 # Spark's watermark starts at the epoch, so the events of an instrument that was reset to an earlier
 # date would be late from the first batch on. The column therefore runs exactly 2,000 years ahead:
 # windows stay aligned, and only the year differs in a query's progress reports.
 _AHEAD_SECONDS = 730_485 * DAY_SECONDS
 
+_STRETCH = 1_000
+_STRETCH_FROM = -25_567 * DAY_SECONDS * MICROS
+_STRETCH_FOR = 102_268 * DAY_SECONDS * MICROS
+
 
 def on_event_clock(events: DataFrame, clock: EventClock, keep: Column | None = None) -> DataFrame:
     """The events that have a time on the clock and meet ``keep``; the others still move the clock."""
     return _watermarked(_timed(events, clock.time(), keep), clock.delay_seconds)
 
 
-def on_arrival_clock(
-    spark: SparkSession, source: Topic, columns: Iterable[str], progress: str, pace: Pace, keep: Column | None = None
-) -> DataFrame:
-    """The source's events that meet ``keep``, timed by their recorded arrival.
+def on_session_clock(events: DataFrame, clock: EventClock, silence_seconds: float) -> tuple[DataFrame, Column]:
+    """The events that have a time on the clock, and the window that joins them across up to that much silence.
 
-    Spark closes a window only on seeing a later row. To flush, a tick just past the last arrival is
-    therefore stored with the job's progress and read along with the source.
+    Watermarks count milliseconds, but a session may end at any microsecond. From 1900 to 2180 this clock therefore
+    runs a thousand times as fast. It has no room to do so for other times, where the delay is that much longer.
     """
-    flushes = f"{progress}/flushes"
-    if pace.flush:
-        # In a limited batch the tick would overtake the rest of the backlog.
-        source = replace(source, batch_limit=None)
-        source.latest_arrival(spark).write.mode("append").parquet(flushes)
-    else:
-        files.make_folder(spark, flushes)
 
-    events = _timed(decode_events(source.stream(spark), columns), F.col("ingest_time"), keep)
-    ticks = spark.readStream.schema("ingest_time timestamp").parquet(flushes)
-    past_the_end = plus_seconds(window_end("ingest_time"), ARRIVAL_DELAY_SECONDS)
-    return _watermarked(_with_ticks(events, ticks, past_the_end), ARRIVAL_DELAY_SECONDS)
+    def reading(time: Column) -> Column:
+        micros = F.unix_micros(time)
+        stretched = F.least(F.greatest(micros - _STRETCH_FROM, F.lit(0)), F.lit(_STRETCH_FOR))
+        return micros + _AHEAD_SECONDS * MICROS + (_STRETCH - 1) * stretched
+
+    time = clock.time()
+    timed = events.withColumns({CLOCK: F.timestamp_micros(reading(time)), "_keep": F.lit(True)})
+    silence = (reading(plus_seconds(time, silence_seconds)) - reading(time)).cast("decimal(18, 0)") / MICROS
+    return _watermarked(timed, clock.delay_seconds * _STRETCH), F.session_window(CLOCK, F.make_interval(secs=silence))
 
 
-def on_wall_clock(events: DataFrame, pace: Pace, keep: Column | None = None) -> DataFrame:
-    """The events that meet ``keep``, timed by the moment at which they are processed.
+def on_wall_clock(events: DataFrame, pace: Pace) -> DataFrame:
+    """The events, timed by the moment at which they are processed.
 
     Spark reads the time once per micro-batch and logs it, so a batch that is retried gets the same
     windows. A tick in every batch closes windows also while no boat is sending.
     """
     now = F.current_timestamp()
     ticks = events.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return _watermarked(_with_ticks(_timed(events, now, keep), ticks, window_end(now) if pace.flush else now), 0)
+    return _watermarked(_with_ticks(_timed(events, now), ticks, window_end(now) if pace.flush else now), 0)
 
 
 def true_time(reading: str = CLOCK) -> Column:
@@ -74,7 +65,7 @@ def with_true_bounds(windows: DataFrame) -> DataFrame:
     return windows.withColumns({name: true_time(name) for name in windows.columns if name.startswith("window_")})
 
 
-def _timed(rows: DataFrame, time: Column, keep: Column | None) -> DataFrame:
+def _timed(rows: DataFrame, time: Column, keep: Column | None = None) -> DataFrame:
     return rows.withColumns({CLOCK: plus_seconds(time, _AHEAD_SECONDS), "_keep": F.lit(True) if keep is None else keep})
 
 

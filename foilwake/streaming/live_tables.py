@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 from foilwake.functions.columns import last_known, non_empty, not_null
 from foilwake.functions.geo import great_circle_metres
 from foilwake.functions.sailing import leg_code, plausible_reading, valid_position
-from foilwake.functions.times import HOUR_SECONDS
+from foilwake.functions.times import window_start
 from foilwake.plans.dashboards.store import SeriesStore
 from foilwake.plans.models import duels
 from foilwake.plans.models.fitting import LinearScore
 from foilwake.plans.monitoring import incidents, metrics
-from foilwake.plans.windows import DUEL_KEY, TYPED_CLOCK, paired_seconds
+from foilwake.plans.windows import DUEL_KEY, paired_seconds
 from foilwake.schema import DUEL_TAGS, HEADING, LATITUDE, LONGITUDE, METRIC_SCHEMA, METRIC_SERIES_SCHEMA, SPEED
+from foilwake.session import materialize
 from foilwake.sources import files
+from foilwake.sources.changes import ChangeTable
 from foilwake.sources.events import decode_events
-from foilwake.sources.tables import MergeRule, Table, by_hour
+from foilwake.sources.tables import by_hour, last_per_key
 from foilwake.sources.topics import Topic
-from foilwake.streaming.clocks import CLOCK, on_event_clock, with_true_bounds
 from foilwake.streaming.runner import BACKLOG, Pace, start_merging
 
-# A duel's second can be revised for an hour. Rows appear at once, so the wait costs only state.
-_REVISING_CLOCK = TYPED_CLOCK.waiting(HOUR_SECONDS)
-
-_STATE_BUCKETS = 8
 _DUEL_SECOND = "race_number string, boat_a string, boat_b string, window_start timestamp"
-_GREATER_READING_WINS = MergeRule(reads=("value",), replace_if="new.value > old.value")
-_ONLY_FIRING_IS_NEWS = MergeRule(reads=("firing",), insert_if="new.firing")
+_RECENCY = ("event_time", "arrival_order")
 
 
 def load_series(
@@ -41,16 +37,17 @@ def load_series(
     """One or several result topics into the time-series store, a point per numeric member."""
     topics = [source] if isinstance(source, Topic) else source
     messages = reduce(DataFrame.unionByName, (topic.stream(spark) for topic in topics))
-    return start_merging(messages, lambda batch: SeriesStore(batch.sparkSession, path).load(batch), progress, pace)
+    store, stream = SeriesStore(spark, path), " ".join(topic.location for topic in topics)
+    return start_merging(messages, lambda batch: store.load(batch, stream), progress, pace)
 
 
-def boat_states(spark: SparkSession, path: str) -> Table:
+def boat_states(spark: SparkSession, path: str) -> ChangeTable:
     """The table that :func:`track_boat_states` maintains."""
     schema = (
         "boat string, events bigint, last_time timestamp, speed double, heading double, "
         "race_number string, leg string, latitude double, longitude double"
     )
-    return Table(spark, path, schema, ("boat",), {"bucket": F.pmod(F.xxhash64("boat"), _STATE_BUCKETS)})
+    return ChangeTable(spark, path, schema, ("boat",), partitions={})
 
 
 def track_boat_states(
@@ -60,7 +57,7 @@ def track_boat_states(
 
     The state is one row per boat, so there is no watermark and no event is too late.
     """
-    order = F.struct("event_time", "message_id")
+    order = F.struct(*_RECENCY)
     inputs = ["boat", "event_time", SPEED, HEADING, "race_number", "leg", LATITUDE, LONGITUDE]
     states = (
         decode_events(source.stream(spark), inputs)
@@ -76,10 +73,10 @@ def track_boat_states(
             F.max_by(LONGITUDE, F.when(valid_position(), order)).alias("longitude"),
         )
     )
-    return start_merging(states, lambda batch: boat_states(batch.sparkSession, path).upsert(batch), progress, pace)
+    return start_merging(states, boat_states(spark, path).upsert, progress, pace)
 
 
-def duel_gaps(spark: SparkSession, path: str) -> Table:
+def duel_gaps(spark: SparkSession, path: str) -> ChangeTable:
     """The table that :func:`track_duel_gaps` maintains."""
     return _duel_seconds(spark, path, "metres double, speed_a double, speed_b double, leg_a bigint, leg_b bigint")
 
@@ -88,26 +85,21 @@ def track_duel_gaps(
     spark: SparkSession, source: Topic, path: str, progress: str, pace: Pace = BACKLOG
 ) -> StreamingQuery:
     """The separation, speeds and legs of the two boats of every duel, second by second."""
+
+    def gaps(fixes: DataFrame) -> DataFrame:
+        values = {"latitude": F.col(LATITUDE), "longitude": F.col(LONGITUDE), "speed": F.col(SPEED), "leg": leg_code()}
+        return paired_seconds(fixes, "event_time", F.struct(*_RECENCY), **values).withColumns(
+            {
+                "metres": great_circle_metres("a.latitude", "a.longitude", "b.latitude", "b.longitude"),
+                **{f"{name}_{side}": F.col(side)[name] for name in ("speed", "leg") for side in "ab"},
+            }
+        )
+
     events = decode_events(source.stream(spark), [*DUEL_TAGS, "event_time", LATITUDE, LONGITUDE, SPEED, "leg"])
-    pairs = paired_seconds(
-        on_event_clock(events.where(valid_position()), _REVISING_CLOCK),
-        CLOCK,
-        order=F.struct("event_time", "message_id"),
-        latitude=F.col(LATITUDE),
-        longitude=F.col(LONGITUDE),
-        speed=F.col(SPEED),
-        leg=leg_code(),
-    )
-    gaps = with_true_bounds(pairs).withColumns(
-        {
-            "metres": great_circle_metres("a.latitude", "a.longitude", "b.latitude", "b.longitude"),
-            **{f"{name}_{side}": F.col(side)[name] for name in ("speed", "leg") for side in "ab"},
-        }
-    )
-    return start_merging(gaps, lambda batch: duel_gaps(batch.sparkSession, path).upsert(batch), progress, pace)
+    return _pair_duels(events.where(valid_position()), gaps, duel_gaps(spark, path), progress, pace)
 
 
-def win_chances(spark: SparkSession, path: str) -> Table:
+def win_chances(spark: SparkSession, path: str) -> ChangeTable:
     """The table that :func:`track_win_chances` maintains."""
     return _duel_seconds(spark, path, "lead double, chance_a double, chance_b double")
 
@@ -116,19 +108,42 @@ def track_win_chances(
     spark: SparkSession, source: Topic, path: str, progress: str, pace: Pace = BACKLOG, *, model: LinearScore
 ) -> StreamingQuery:
     """Both boats' chances of winning in every second of every live duel, under a learned model."""
-    events = on_event_clock(decode_events(source.stream(spark), duels.STANDING_INPUTS), _REVISING_CLOCK)
-    chances = with_true_bounds(duels.win_chances(events, CLOCK, "message_id", model))
-    return start_merging(chances, lambda batch: win_chances(batch.sparkSession, path).upsert(batch), progress, pace)
 
+    def chances(fixes: DataFrame) -> DataFrame:
+        return duels.win_chances(fixes, "event_time", "arrival_order", model)
+
+    events = decode_events(source.stream(spark), duels.STANDING_INPUTS).where(duels.has_standing())
+    return _pair_duels(events, chances, win_chances(spark, path), progress, pace)
+
+
+def _duel_seconds(spark: SparkSession, path: str, values: str) -> ChangeTable:
+    return ChangeTable(spark, path, f"{_DUEL_SECOND}, {values}", ("window_start", *DUEL_KEY), by_hour("window_start"))
+
+
+def _pair_duels(
+    events: DataFrame, pair: Callable[[DataFrame], DataFrame], table: ChangeTable, progress: str, pace: Pace
+) -> StreamingQuery:
+    """Keep each side's latest event per second with the job's progress, and pair the seconds that a batch touches.
+
+    There is no watermark, so a side may turn up any time after the other, and a wrong clock silences nobody.
+    """
+    keys = ("window_start", *DUEL_TAGS)
+    sides = events.where(non_empty(*DUEL_TAGS) & not_null("event_time")).drop("payload")
+    sides = sides.withColumn("window_start", window_start("event_time"))
+    fixes = ChangeTable(table.spark, f"{progress}/fixes", sides.schema, keys, by_hour("window_start"), _RECENCY)
+
+    def revise(batch: DataFrame) -> None:
+        latest = materialize(last_per_key(batch, keys, *_RECENCY))
+        fixes.upsert(latest)
+        table.upsert(pair(fixes.matching(latest, "window_start", "race_number")))
 
-def _duel_seconds(spark: SparkSession, path: str, values: str) -> Table:
-    return Table(spark, path, f"{_DUEL_SECOND}, {values}", ("window_start", *DUEL_KEY), by_hour("window_start"))
+    return start_merging(sides, revise, progress, pace)
 
 
-def overload_alerts(spark: SparkSession, path: str) -> Table:
+def overload_alerts(spark: SparkSession, path: str) -> ChangeTable:
     """The table that :func:`raise_overload_alerts` maintains; a withdrawn alert is no longer ``firing``."""
     schema = f"{METRIC_SERIES_SCHEMA}, window_start timestamp, readings bigint, worst double, firing boolean"
-    return Table(spark, path, schema, (*metrics.SERIES_KEY, "window_start"), by_hour("window_start"))
+    return ChangeTable(spark, path, schema, ("window_start", *metrics.SERIES_KEY), by_hour("window_start"))
 
 
 def raise_overload_alerts(
@@ -136,15 +151,22 @@ def raise_overload_alerts(
 ) -> StreamingQuery:
     """An alert for every two-minute window in which a broker, worker or store host stayed red.
 
-    The load readings are kept with the job's progress and the hours that a batch touches are judged
+    The load readings are kept with the job's progress and the windows that a batch touches are judged
     again, so a late or corrected sample can raise an alert or withdraw one.
     """
+    window = ("window_start", *metrics.SERIES_KEY)
+    schema = f"{METRIC_SCHEMA}, window_start timestamp"
+    seen = ChangeTable(spark, f"{progress}/readings", schema, (*window, "ts"), by_hour("window_start"), ("value",))
+    alerts = overload_alerts(spark, path)
 
     def judge(samples: DataFrame) -> None:
-        session = samples.sparkSession
-        seen = Table(session, f"{progress}/readings", METRIC_SCHEMA, (*metrics.SERIES_KEY, "ts"), by_hour("ts"))
-        hours = seen.upsert(metrics.readings(samples, *incidents.LOAD_METRICS), _GREATER_READING_WINS)
-        overload_alerts(session, path).upsert(incidents.overload_windows(seen.read(hours)), _ONLY_FIRING_IS_NEWS)
+        readings = metrics.readings(samples, *incidents.LOAD_METRICS)
+        readings = materialize(readings.withColumn("window_start", window_start("ts", incidents.ALERT_SECONDS)))
+        seen.upsert(readings)
+        verdicts = materialize(incidents.overload_windows(seen.matching(readings, *window)))
+        raised = alerts.matching(verdicts, *window).where("firing").select(F.struct(*window).alias("raised"))
+        withdrawn = verdicts.where(~F.col("firing")).join(raised, F.struct(*window) == F.col("raised"), "semi")
+        alerts.upsert(verdicts.where("firing").union(withdrawn))
 
     samples = spark.readStream.schema(METRIC_SCHEMA).parquet(files.watchable(spark, samples_path))
     return start_merging(metrics.select(samples, *incidents.LOAD_METRICS), judge, progress, pace)

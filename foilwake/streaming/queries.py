@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from foilwake.sources.reports import Reports
 from foilwake.sources.topics import JsonLines, Topic, read_results
 from foilwake.streaming import live_tables, relays, windows
 from foilwake.streaming.chains import JobGroup
-from foilwake.streaming.runner import FLUSH, finish
+from foilwake.streaming.runner import FLUSH, Pace, finish
 
 Job = Callable[..., StreamingQuery]
 
@@ -115,9 +116,10 @@ def concurrent_stream_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wall_clock_window_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The navigation and duel messages on the wall clock, where a backlog falls into a single second."""
-    group, jobs = _group(spark, data_dir), {"arrival": "navigation", "duel": "duel"}
-    finish(*group.start(jobs, FLUSH, wall_clock=True).values())
+    """The navigation and duel messages on the wall clock, from jobs that run live and take a file a second."""
+    source = replace(Capture(spark, data_dir).boat_topic(), batch_limit=1)
+    group, jobs = JobGroup(spark, source, scratch_folder(spark, "jobs")), {"arrival": "navigation", "duel": "duel"}
+    finish(*group.start(jobs, Pace(every="1 second"), wall_clock=True).values(), stop_when_idle=True)
     navigation, duel = (group.results(job).select(F.lit(name).alias("job"), "*") for job, name in jobs.items())
     return duel.unionByName(navigation.withColumnRenamed("leg", "leg_number"), allowMissingColumns=True)
 

@@ -76,15 +76,12 @@ def clean_messages(spark: SparkSession, path: str) -> Table:
 def drop_retries(spark: SparkSession, source: Topic, path: str, progress: str, pace: Pace = BACKLOG) -> StreamingQuery:
     """The first copy of every payload that holds an event with a time, unchanged.
 
-    A retry has the time of its original, so the digests stored for that hour are all the memory that
+    A retry has the time of its original, so the digests stored for that time are all the memory that
     is needed. Unlike a watermark, this recognizes retries of any age and drops no late original.
     """
 
     def keep_new(events: DataFrame) -> None:
-        firsts = events.groupBy("payload_sha256", "boat", "event_time", "payload").agg(
-            F.min("message_id").alias("message_id"), F.min_by("ingest_time", "message_id").alias("ingest_time")
-        )
-        clean_messages(events.sparkSession, path).insert_new(firsts)
+        clean_messages(events.sparkSession, path).insert_new(events, "arrival_order")
 
     timed = decode_events(source.stream(spark), ["boat", "event_time"]).where(not_null("event_time"))
     return start_merging(timed.withColumn("payload_sha256", F.sha2("payload", 256)), keep_new, progress, pace)

@@ -35,6 +35,8 @@ _ON_A_LOCAL_DISK = {
     ),
 }
 
+_POLL_SECONDS = 1
+
 _settings_lock = threading.Lock()
 
 
@@ -83,20 +85,56 @@ def start_merging(changes: DataFrame, merge: Callable[[DataFrame], None], progre
     return start(changes.sparkSession, writer, progress, pace, settings)
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end, and raise the first failure once all of them have."""
-    failures = []
-    for query in queries:
-        try:
-            query.awaitTermination()
-        except StreamingQueryException as failure:
-            failures.append(failure)
-        if dropped := dropped_as_late(query):
-            log.warning("Query %s dropped %d late rows or partial windows", query.id, dropped)
+class QueryWithEnding(StreamingQuery):
+    """A run over a backlog that has one more thing to do when it has read everything. Awaiting it does that."""
+
+    def __init__(self, query: StreamingQuery, ending: Callable[[], None]) -> None:
+        vars(self).update(vars(query))
+        self._ending: Callable[[], None] | None = ending
+
+    def awaitTermination(self, timeout: float | None = None) -> bool | None:
+        ended = super().awaitTermination(timeout)
+        if ended is not False and self._ending:
+            self._ending()
+            self._ending = None
+        return ended
+
+    def stop(self) -> None:
+        self._ending = None
+        super().stop()
+
+
+def finish(*queries: StreamingQuery, stop_when_idle: bool = False) -> None:
+    """Wait for the queries to end, and raise the first failure once all of them have.
+
+    Rows that a batch drops as late are logged meanwhile. With ``stop_when_idle``, an endless query is stopped
+    as soon as a batch finds no new message and leaves no window open.
+    """
+    failures, running = [], dict.fromkeys(queries, -1)
+    while running:
+        for query, logged in list(running.items()):
+            try:
+                ended = query.awaitTermination(_POLL_SECONDS)
+            except StreamingQueryException as failure:
+                ended = True
+                failures.append(failure)
+            for batch in (batch for batch in query.recentProgress if batch.batchId > logged):
+                if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                    log.warning("Query %s dropped %d late rows or partial windows", query.id, dropped)
+                    running[query] = batch.batchId
+            if ended:
+                del running[query]
+            elif stop_when_idle and _is_idle(query):
+                query.stop()
     if failures:
         raise failures[0]
 
 
+def _is_idle(query: StreamingQuery) -> bool:
+    batch = query.lastProgress
+    return bool(batch) and not batch.sources[0].numInputRows and not any(s.numRowsTotal for s in batch.stateOperators)
+
+
 def dropped_as_late(query: StreamingQuery) -> int:
     """How many rows, counted after pre-aggregation, the query's recent batches dropped as late."""
     return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

@@ -1,23 +1,23 @@
-"""Jobs that reduce the raw boat topic to result messages, each written once when its window closes."""
+"""Jobs that reduce the raw boat topic to result messages, each written when its window closes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foilwake.functions.columns import non_empty, total
 from foilwake.functions.sailing import fit_for_duel, fit_for_navigation, leg_code, plausible
+from foilwake.operators.reduction import Reduction, window_bounds
 from foilwake.plans import windows
 from foilwake.schema import WIND_SPEED
 from foilwake.sources.events import decode_events
 from foilwake.sources.topics import Topic, as_messages
+from foilwake.streaming.arrivals import publish_by_arrival
 from foilwake.streaming.clocks import (
     CLOCK,
-    on_arrival_clock,
     on_event_clock,
+    on_session_clock,
     on_wall_clock,
     true_time,
     with_true_bounds,
@@ -39,9 +39,8 @@ def navigation_by_arrival(
     spark: SparkSession, source: Topic, sink: Topic, progress: str, pace: Pace = BACKLOG, wall_clock: bool = False
 ) -> StreamingQuery:
     """One navigation message per boat and second of arrival, from all events."""
-    inputs = [*windows.NAVIGATION_INPUTS, "event_time"]
-    events = _arriving_events(spark, source, inputs, progress, pace, wall_clock)
-    return _publish(windows.navigation_windows(events, CLOCK, "event_time"), sink, progress, pace)
+    events = decode_events(source.stream(spark), [*windows.NAVIGATION_INPUTS, "event_time"])
+    return _by_arrival(events, windows.navigation("event_time"), sink, progress, pace, wall_clock)
 
 
 def navigation_by_event_time(
@@ -50,7 +49,7 @@ def navigation_by_event_time(
     """One navigation message per boat and second of the events' own ``timestamp``, a second late."""
     clock = windows.TEXT_CLOCK
     events = on_event_clock(decode_events(source.stream(spark), [*windows.NAVIGATION_INPUTS, clock.column]), clock)
-    return _publish(windows.navigation_windows(events, CLOCK, true_time()), sink, progress, pace)
+    return _publish(windows.navigation(true_time()).windows(events, CLOCK), sink, progress, pace)
 
 
 def checked_navigation(
@@ -59,15 +58,15 @@ def checked_navigation(
     """One navigation message per boat and second of ``time``, from events with plausible sensors only."""
     decoded = decode_events(source.stream(spark), windows.CHECKED_NAVIGATION_INPUTS)
     events = on_event_clock(decoded, windows.TYPED_CLOCK, keep=fit_for_navigation())
-    return _publish(windows.checked_navigation_windows(events, CLOCK), sink, progress, pace)
+    return _publish(windows.checked_navigation().windows(events, CLOCK), sink, progress, pace)
 
 
 def duels_by_arrival(
     spark: SparkSession, source: Topic, sink: Topic, progress: str, pace: Pace = BACKLOG, wall_clock: bool = False
 ) -> StreamingQuery:
     """One race message per boat, duel and second of arrival, from events with race tags and a position."""
-    events = _arriving_events(spark, source, windows.DUEL_INPUTS, progress, pace, wall_clock, keep=fit_for_duel())
-    return _publish(windows.duel_windows(events, CLOCK, order="message_id"), sink, progress, pace)
+    events = decode_events(source.stream(spark), windows.DUEL_INPUTS).where(fit_for_duel())
+    return _by_arrival(events, windows.duels("arrival_order"), sink, progress, pace, wall_clock)
 
 
 def rolling_wind(
@@ -89,18 +88,19 @@ def rolling_wind(
             F.max(WIND_SPEED).alias("gust"),
             F.min(WIND_SPEED).alias("lull"),
         )
-        .select("boat", *windows.window_bounds(), "readings", "avg_wind_speed", "gust", "lull")
+        .select("boat", *window_bounds(), "readings", "avg_wind_speed", "gust", "lull")
     )
     return _publish(winds, sink, progress, pace)
 
 
 def boat_sessions(
-    spark: SparkSession, source: Topic, sink: Topic, progress: str, pace: Pace = BACKLOG, silence: str = "60 seconds"
+    spark: SparkSession, source: Topic, sink: Topic, progress: str, pace: Pace = BACKLOG, silence_seconds: float = 60
 ) -> StreamingQuery:
-    """One message per spell in which a boat sent events with no longer ``silence`` between them."""
+    """One message per spell in which a boat sent events with no longer silence between them."""
+    events = _boat_events(spark, source, "distance_to_prev", "leg")
+    timed, session = on_session_clock(events, _PATIENT_CLOCK, silence_seconds)
     sessions = (
-        on_event_clock(_boat_events(spark, source, "distance_to_prev", "leg"), _PATIENT_CLOCK)
-        .groupBy("boat", F.session_window(CLOCK, silence))
+        timed.groupBy("boat", session)
         .agg(
             F.min("event_time").alias("start_time"),
             F.max("event_time").alias("end_time"),
@@ -113,18 +113,12 @@ def boat_sessions(
     return _publish(sessions, sink, progress, pace, order="start_time")
 
 
-def _arriving_events(
-    spark: SparkSession,
-    source: Topic,
-    columns: Iterable[str],
-    progress: str,
-    pace: Pace,
-    wall_clock: bool,
-    keep: Column | None = None,
-) -> DataFrame:
+def _by_arrival(
+    events: DataFrame, reduction: Reduction, sink: Topic, progress: str, pace: Pace, wall_clock: bool
+) -> StreamingQuery:
     if wall_clock:
-        return on_wall_clock(decode_events(source.stream(spark), columns), pace, keep)
-    return on_arrival_clock(spark, source, columns, progress, pace, keep)
+        return _publish(reduction.windows(on_wall_clock(events, pace), CLOCK), sink, progress, pace)
+    return publish_by_arrival(events.drop("payload"), reduction, sink, progress, pace)
 
 
 def _boat_events(spark: SparkSession, source: Topic, *columns: str) -> DataFrame:

@@ -46,9 +46,17 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def recorded() -> str:
     """A recorded capture with enough rows to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the recorded captures sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger(recorded) -> str:
+    """A recorded capture with enough rows to measure accuracy on."""
+    return os.path.join(os.path.dirname(recorded), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_capture(tmp_path_factory) -> str:
     """A made-up capture that is full of limits, ties, borders and junk."""

@@ -40,6 +40,15 @@ def test_a_match_travels_from_the_logs_to_the_duel_dashboard(run, read):
     ]
 
 
+def test_the_chain_to_the_store_can_run_on_the_wall_clock(run, read, capsys):
+    run("publish-fleet --logs @logs --sink @topic --reports @reports --stamp 2026-05-16T15:59 --step-millis 5000")
+    run("jobs arrival duel --source @topic --folder @jobs --store @store --wall-clock --flush")
+    run("store --store @store --merge @jobs/arrival/messages --compact")
+    assert "batches=0000000000-0000000000" in capsys.readouterr().out
+    run("panel boat-speed --store @store --as-of 2026-05-16T16:00 --out @speeds")
+    assert [row[-1] for row in read("speeds")] == [1.0] * 3
+
+
 def test_the_fleet_travels_through_separately_run_jobs(run, read):
     run("publish-fleet --logs @logs --sink jsonl:@topic --reports @reports --start-row 1 --end-row 3")
     sink = "--sink @results --sink-name boat_data_navigation"

@@ -3,12 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from foilwake.plans.dashboards.points import NAVIGATION_TOPIC, open_results, point_writes
+from foilwake.plans.quality.audits import field_audit
+from foilwake.plans.windows import DUEL_INPUTS, duels
 from foilwake.schema import MESSAGE_SCHEMA
 from foilwake.sources.events import decode_events
 from foilwake.sources.topics import JsonLines, KafkaTopic, RecordFolder, as_messages, read_results, topic_at
 from tests.awkward import BROKEN_PAYLOADS
 from tests.builders import NOON, at, frame, records, tuples
 
+CONNECTOR_SCHEMA = "partition bigint, offset bigint, topic string, timestamp timestamp, value string"
+
 
 def decoded(spark, payloads, *columns):
     messages = frame(spark, MESSAGE_SCHEMA, ({"message_id": i, "payload": text} for i, text in enumerate(payloads)))
@@ -41,6 +46,27 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     assert decoded(spark, payloads, "yrolling") == [(text,) for text in spellings]
 
 
+def test_nested_members_never_change_a_text_field(spark):
+    cases = {
+        '{"race_number":"1.5","x":{"race_number":1.50}}': "1.5",
+        '{"race_number":1.50,"x":{"race_number":2}}': "1.50",
+        '{"x":[{"race_number":1.500}],"race_number":1.50,"status":"race_number"}': "1.50",
+        '{"\\u0072ace_number":"1.5","x":{"race_number":1.50}}': "1.5",
+    }
+    assert decoded(spark, cases, "race_number") == [(text,) for text in cases.values()]
+
+
+def test_a_repeated_key_within_a_nested_value_costs_nothing(spark):
+    payload = '{"timestamp":"2026-05-16T12:00:00Z","status":{"k":1,"k":2},"avg_speed":3,"VMC":null,"leg":"4"}'
+    messages = frame(spark, MESSAGE_SCHEMA, [{"topic": NAVIGATION_TOPIC, "ingest_time": NOON, "payload": payload}])
+    assert tuples(point_writes(messages), "field", "value") == [("avg_speed", 3.0)]
+    assert tuples(open_results(messages), "refusal") == [(None,)]
+
+    counts = {field: tuple(row) for field, *row in tuples(field_audit(messages))}
+    expected = [(0, 0, 0, 0, 1, 0), (0, 1, 0, 0, 0, 0), (0, 0, 0, 0, 1, 1), (1, 0, 0, 0, 0, 0)]
+    assert [counts[field] for field in ("status", "VMC", "leg", "boat")] == expected
+
+
 @pytest.mark.parametrize("kind", [RecordFolder, JsonLines])
 def test_results_survive_a_round_trip_through_a_topic(spark, tmp_path, kind):
     schema = "boat string, timestamp timestamp, speed double"
@@ -71,8 +97,15 @@ def test_kafka_is_read_from_the_earliest_offset_with_the_callers_options():
 def test_kafka_records_keep_their_order_within_a_partition(spark):
     places = [(0, 5), (1, 5), (0, 6)]
     rows = [{"partition": p, "offset": o, "topic": "boats", "timestamp": NOON, "value": "é"} for p, o in places]
-    fetched = frame(spark, "partition bigint, offset bigint, topic string, timestamp timestamp, value string", rows)
+    fetched = frame(spark, CONNECTOR_SCHEMA, rows)
     first, other, second = records(KafkaTopic.from_records(fetched.withColumn("value", F.encode("value", "UTF-8"))))
 
     assert first["message_id"] < other["message_id"] < second["message_id"]
     assert (first["topic"], first["ingest_time"], first["payload"]) == ("boats", NOON, "é")
+
+
+def test_a_boat_on_two_kafka_partitions_is_ordered_by_arrival(spark):
+    sent = [(0, 9_000, 0.1, "first"), (1, 3, 0.2, "second"), (1, 4, 0.2, "last")]
+    rows = [{"partition": p, "offset": o, "timestamp": at(s), "value": f'{{"bord": "{b}"}}'} for p, o, s, b in sent]
+    events = decode_events(KafkaTopic.from_records(frame(spark, CONNECTOR_SCHEMA, rows)), DUEL_INPUTS)
+    assert tuples(duels("arrival_order").windows(events, "ingest_time"), "bord") == [("last",)]

@@ -144,6 +144,7 @@ def test_a_row_range_is_counted_per_file_without_empty_lines_and_stamped_now(spa
     assert [x for x, _ in events] == [7, *range(999, 2_002)]
     assert all(began <= stamp <= datetime.now(timezone.utc) for _, stamp in events)
     assert tuples(stored(spark, reports, "sent")) == [("AUK.csv", 1_003), ("GULL.csv", 0), ("TERN.csv", 1)]
+    assert tuples(stored(spark, reports, "left_out")) == [("AUK.csv", 1_997), ("TERN.csv", 999)]
 
 
 @pytest.mark.parametrize(
@@ -172,9 +173,9 @@ def test_stamps_can_advance_with_every_row_sent_from_a_file(spark, tmp_path):
     publish.publish_fleet(logs, fleet, Reports(folder), stamps=stamps)
     publish.publish_match(logs, publish.Match("AUK", "TERN", "R1"), match, Reports(folder), stamps)
 
-    for topic, first_row in [(fleet, 1), (match, 0)]:
+    for topic, sent_rows in [(fleet, [0, 1, 2]), (match, [0, 2])]:
         sent = tuples(decode_events(topic.read(spark), ["x", "event_time"]), "x", "event_time", "ingest_time")
-        assert sent == [(first_row, at(0), at(0))] * 2 + [(2, at(0.05), at(0.05))] * 2
+        assert sent == sorted([(x, at(place / 20), at(place / 20)) for place, x in enumerate(sent_rows)] * 2)
 
 
 def test_a_boat_cannot_race_itself():

@@ -1,20 +1,15 @@
 """Properties of the physical plans that small data cannot reveal but large data depends on."""
 
 import re
-from random import Random
 
-import pyarrow.parquet as pq
 import pytest
 
 from foilwake.catalog import QUERIES
 from foilwake.functions.sailing import fit_for_duel
 from foilwake.plans.dashboards.points import point_writes
-from foilwake.plans.windows import DUEL_INPUTS, duel_windows
-from foilwake.schema import MESSAGE_SCHEMA
+from foilwake.plans.windows import DUEL_INPUTS, duels
 from foilwake.sources.captures import Capture
 from foilwake.sources.events import decode_events
-from foilwake.sources.files import spread_if_narrow
-from tests.builders import arrow_table
 from tests.compare import physical_plan
 
 ANALYSES = [
@@ -63,7 +58,7 @@ def test_panels_take_one_shuffle_of_pre_aggregated_rows(plan_of, name):
 def test_a_payload_is_parsed_once_whatever_is_filtered_and_aggregated(spark, awkward_capture):
     capture = Capture(spark, awkward_capture)
     events = decode_events(capture.boat_messages(), DUEL_INPUTS).where(fit_for_duel())
-    for rows in (duel_windows(events, "ingest_time", "message_id"), point_writes(capture.result_messages())):
+    for rows in (duels("arrival_order").windows(events, "ingest_time"), point_writes(capture.result_messages())):
         assert physical_plan(rows).count("from_json(") == 1
 
 
@@ -77,13 +72,10 @@ def test_a_log_line_is_split_once(spark, awkward_capture):
     assert physical_plan(rows).count("split(") == 1
 
 
-@pytest.mark.parametrize("rows, row_groups, shuffled", [(10, 1, False), (8_000, 1, True), (8_000, 8, False)])
-def test_raw_payloads_are_shuffled_only_if_their_scan_would_idle_the_cores(spark, tmp_path, rows, row_groups, shuffled):
-    random, path = Random(1), str(tmp_path / "topic.parquet")
-    # Made-up payloads that do not compress.
-    noise = ({"message_id": index, "payload": random.randbytes(1_000).hex()} for index in range(rows))
-    pq.write_table(arrow_table(MESSAGE_SCHEMA, noise), path, row_group_size=rows // row_groups)
-    assert ("Exchange" in physical_plan(spread_if_narrow(spark.read.parquet(path), path, "message_id"))) == shuffled
+def test_raw_payloads_and_lines_are_parsed_where_they_lie(spark, recorded):
+    capture = Capture(spark, recorded)
+    for rows in (decode_events(capture.boat_messages()), capture.logs().typed()):
+        assert "partitioning" not in physical_plan(rows)
 
 
 def test_top_values_are_limited_before_they_are_shuffled(plan_of):

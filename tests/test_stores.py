@@ -1,20 +1,19 @@
 """The stored series, navigation windows and samples: merging twice, and reading only what is needed."""
 
+import json
 from datetime import timedelta
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from foilwake.definitions import definition
 from foilwake.plans.archive.navigation import NavigationTable, arrived_in_time
 from foilwake.plans.archive.samples import SampleArchive
 from foilwake.plans.dashboards import panels
-from foilwake.plans.dashboards.points import DUEL
+from foilwake.plans.dashboards.points import DUEL, NAVIGATION_TOPIC
 from foilwake.plans.dashboards.store import SeriesStore
-from foilwake.schema import COLUMNS
+from foilwake.schema import COLUMNS, MESSAGE_SCHEMA
 from foilwake.sources.captures import CAPTURE_END, Capture
 from foilwake.sources.reports import Reports
-from tests.builders import at, telemetry, tuples
+from tests.builders import at, frame, iso, telemetry, tuples
 from tests.compare import run_sql
 
 
@@ -30,13 +29,36 @@ def test_loading_results_again_changes_no_point(spark, tmp_path, awkward_capture
     assert {row[-1] for row in once} == {"kept", "inserted", "replaced"}
 
 
+def speed_message(spark, message_id, speed, arrival=None):
+    payload = json.dumps({"boat": "AUK", "timestamp": iso(at(0)), "avg_speed": speed})
+    message = {"message_id": message_id, "topic": NAVIGATION_TOPIC, "ingest_time": arrival, "payload": payload}
+    return frame(spark, MESSAGE_SCHEMA, [message])
+
+
+def test_a_second_backlog_beats_the_store_although_its_ids_start_again(spark, tmp_path):
+    store = SeriesStore(spark, str(tmp_path / "store"))
+    for message_id, speed in [(900, 1.5), (0, 2.5), (900, 1.5)]:
+        store.load(speed_message(spark, message_id, speed))
+    assert tuples(store.points(), "value", "old_value", "action") == [(2.5, 1.5, "replaced")]
+
+
+def test_within_a_stream_the_last_message_to_arrive_wins_whenever_it_is_read(spark, tmp_path):
+    store = SeriesStore(spark, str(tmp_path / "store"))
+    for message_id, speed, arrival, stored in [(9, 1, at(9), 1), (8, 2, at(8), 1), (0, 3, at(10), 3)]:
+        store.load(speed_message(spark, message_id, speed, arrival), stream="results")
+        assert tuples(store.points(), "value") == [(stored,)]
+
+
 def test_a_panel_needs_only_the_last_hours_of_its_measurement(spark, tmp_path, awkward_capture):
     writes, store = Capture(spark, awkward_capture).point_writes(), SeriesStore(spark, str(tmp_path / "store"))
     store.import_writes(writes)
     recent = store.points(DUEL, since=CAPTURE_END - panels.LOOK_BACK)
 
-    opened = {Path(path).parts[-4:-1] for path, in tuples(recent.select(F.input_file_name().alias("path")))}
-    assert opened == {(f"measurement_folder={DUEL}", "day=2026-05-16", f"hour={hour}") for hour in (15, 16)}
+    needed = {(f"measurement_folder={DUEL}", "day=2026-05-16", f"hour={hour}") for hour in (15, 16)}
+    others = [path for path in Path(store.table.path).rglob("*.parquet") if path.parts[-4:-1] not in needed]
+    assert others
+    for path in others:
+        path.write_text("Made-up damage, which would fail any query that opens the file.")
     assert tuples(panels.duel_gauges(recent, CAPTURE_END)) == tuples(panels.duel_gauges(writes, CAPTURE_END))
 
 
@@ -54,8 +76,8 @@ def test_a_repair_revises_only_windows_with_late_samples_and_can_be_repeated(spa
     )
     table, punctual = NavigationTable(spark, str(tmp_path / "table")), arrived_in_time(at(30))
     table.load(archive.where(punctual))
-    day_before = tmp_path / "table" / f"day={at(0).date() - timedelta(days=1)}"
-    untouched = sorted(day_before.iterdir())
+    day_before = f"table/*/day={at(0).date() - timedelta(days=1)}/*"
+    untouched = sorted(tmp_path.glob(day_before))
 
     for _ in range(2):
         table.repair(archive.union(archive), late=~punctual)
@@ -65,7 +87,7 @@ def test_a_repair_revises_only_windows_with_late_samples_and_can_be_repeated(spa
             (at(1), 1, 5.0, "kept"),
             (at(7), 1, 4.0, "inserted"),
         ]
-    assert sorted(day_before.iterdir()) == untouched
+    assert untouched and sorted(tmp_path.glob(day_before)) == untouched
 
 
 def test_merging_logs_again_changes_no_sample_and_keyless_rows_are_set_aside(spark, tmp_path, awkward_capture):

@@ -1,15 +1,18 @@
 """Stored tables, reports and the shared folder."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from foilwake import session
+from foilwake.sources.changes import ChangeTable, History
 from foilwake.sources.reports import Reports
-from foilwake.sources.tables import MergeRule, Table, by_day, folder_name
+from foilwake.sources.tables import Table, by_hour, folder_name, spans_of, within_seconds
 from tests.builders import NOON, evaluate, frame, tuples
 
 SCHEMA = "boat string, time timestamp, speed double, note string"
@@ -18,44 +21,96 @@ NEXT_DAY = NOON + timedelta(days=1)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), SCHEMA, ("time", "boat"), by_day("time"))
+    return Table(spark, str(tmp_path / "table"), SCHEMA, ("time", "boat"), by_hour("time"))
+
+
+@pytest.fixture
+def changing(spark, tmp_path):
+    return ChangeTable(spark, str(tmp_path / "changes"), SCHEMA, ("time", "boat"), by_hour("time"))
 
 
 def rows(spark, *values):
     return frame(spark, SCHEMA, (dict(zip(("boat", "time", "speed", "note"), row)) for row in values))
 
 
-def files_of(table, day):
-    return sorted(Path(table.path, f"day={day.date()}").glob("*.parquet"))
+def files_of(table, day="*"):
+    return set(Path(table.path).glob(f"**/day={day}/*/*.parquet"))
+
+
+def test_a_table_that_was_never_written_is_empty(table, changing):
+    assert table.read(F.col("day") == NOON.date()).collect() == changing.read().collect() == []
+
+
+def test_upsert_matches_null_keys_and_writes_only_its_own_rows(spark, changing):
+    changing.upsert(rows(spark, (None, NOON, 1.0, "old"), ("", NOON, 2.0), ("AUK", NEXT_DAY, 3.0)))
+    before, earlier_view = files_of(changing), changing.read()
+    changing.upsert(rows(spark, (None, NOON, 4.0), ("TERN", NOON, 5.0)))
+
+    assert tuples(changing.read(), "boat", "speed") == [(None, 4.0), ("", 2.0), ("AUK", 3.0), ("TERN", 5.0)]
+    assert changing.read().where("note IS NOT NULL").isEmpty()
+    assert tuples(earlier_view, "speed") == [(1.0,), (2.0,), (3.0,)]
+    assert before < files_of(changing)
+    assert [pq.read_metadata(path).num_rows for path in files_of(changing) - before] == [2]
+
+
+def test_a_write_that_dies_at_its_commit_is_not_seen_and_blocks_nothing(spark, changing):
+    changing.upsert(rows(spark, ("AUK", NOON, 1.0), ("TERN", NOON, 1.0)))
+    half_committed = Path(changing.path, "batches=0000000001-0000000001", "day=2026-05-16", "hour=12")
+    half_committed.mkdir(parents=True)
+    orphan = rows(spark, ("AUK", NOON, 2.0)).selectExpr("*", "1L AS _batch")
+    pq.write_table(orphan.toArrow(), half_committed / "0.parquet")
+    assert tuples(changing.read(), "speed") == [(1.0,), (1.0,)]
+
+    changing.upsert(rows(spark, ("TERN", NOON, 3.0)))
+    assert tuples(changing.read(), "boat", "speed") == [("AUK", 1.0), ("TERN", 3.0)]
+
+
+def test_precedence_beats_recency(spark, changing):
+    fastest = replace(changing, precedence=("speed",))
+    for speed in (2.0, 3.0, 1.0, None):
+        fastest.upsert(rows(spark, ("AUK", NOON, speed)))
+    assert tuples(fastest.read(), "speed") == [(3.0,)]
 
 
-def test_a_table_that_was_never_written_is_empty(table):
-    assert table.read(F.col("day") == NOON.date()).collect() == []
+def test_a_history_shows_what_was_replaced_and_ignores_versions_that_bring_nothing_new(spark, changing):
+    table = replace(changing, history=History(shown=("speed",), lineage=("note",), progress=("speed",)))
+    table.upsert(rows(spark, *((boat, NOON, 2.0) for boat in "ABCD")))
+    changes = rows(spark, ("A", NOON, 3.0), ("B", NOON, 1.0), ("C", NOON), ("D", NOON, 1.0, "other"), ("E", NOON, 1.0))
+    expected = [("A", 3.0, 2.0), ("B", 2.0, None), ("C", 2.0, None), ("D", 1.0, 2.0), ("E", 1.0, None)]
+    for step in (lambda: table.upsert(changes), table.compact, lambda: table.upsert(changes)):
+        step()
+        assert tuples(table.read().withColumn("was", F.col("previous.speed")), "boat", "speed", "was") == expected
 
 
-def test_upsert_matches_null_keys_and_rewrites_only_the_days_it_touches(spark, table):
-    table.upsert(rows(spark, (None, NOON, 1.0, "old"), ("", NOON, 2.0), ("AUK", NEXT_DAY, 3.0)))
-    untouched = files_of(table, NEXT_DAY)
-    table.upsert(rows(spark, (None, NOON, 4.0), ("TERN", NOON, 5.0)))
+def test_batches_are_merged_as_they_pile_up_and_no_reader_loses_its_files(spark, changing):
+    views = []
+    for batch in range(11):
+        changing.upsert(rows(spark, ("AUK", NOON, float(batch)), (f"B{batch:02}", NOON, 0.0)))
+        views.append(changing.read())
 
-    assert tuples(table.read(), "boat", "speed") == [(None, 4.0), ("", 2.0), ("AUK", 3.0), ("TERN", 5.0)]
-    assert table.read().where("note IS NOT NULL").isEmpty()
-    assert untouched and files_of(table, NEXT_DAY) == untouched
+    def folders_read():
+        return {Path(path).parts[-4] for path in changing.versions().inputFiles()}
 
+    assert len(folders_read()) == 4 and len(changing.superseded()) == 8
+    changing.compact()
+    assert len(folders_read()) == 1 and not folders_read() & {Path(path).name for path in changing.superseded()}
+    assert changing.versions().count() == 12 and tuples(changing.read()) == tuples(views[-1])
+    assert tuples(views[3], "speed") == [(0.0,)] * 4 + [(3.0,)]
 
-def test_a_rule_decides_what_enters_and_what_is_replaced(spark, table):
-    rule = MergeRule(("speed",), "new.speed > 0", "new.speed > old.speed", {"note": "concat('was ', old.speed)"})
-    table.upsert(rows(spark, ("A", NOON, 2.0), ("B", NOON, 2.0), ("C", NOON, 2.0), ("D", NOON, 0.0)), rule)
-    table.upsert(rows(spark, ("A", NOON, 3.0), ("B", NOON, 1.0), ("C", NOON), ("E", NOON, 1.0), ("F", NOON, 0.0)), rule)
 
-    expected = [("A", 3.0, "was 2.0"), ("B", 2.0, None), ("C", 2.0, None), ("E", 1.0, None)]
-    assert tuples(table.read(), "boat", "speed", "note") == expected
+def test_matching_rows_are_found_without_opening_the_hours_between_them(spark, changing):
+    reset = NOON.replace(year=1960)
+    changing.upsert(rows(spark, (None, reset, 1.0), ("A", NOON, 2.0), ("A", NEXT_DAY, 3.0), ("B", NEXT_DAY, 4.0)))
+    wanted = rows(spark, (None, reset), ("A", NEXT_DAY))
+    assert tuples(changing.matching(wanted, "time", "boat"), "speed") == [(1.0,), (3.0,)]
+    assert changing.versions(within_seconds("time", spans_of(wanted, "time"))).count() == 3
+    assert changing.matching(rows(spark), "time").isEmpty()
 
 
 def test_insert_new_leaves_known_keys_alone(spark, table):
-    table.insert_new(rows(spark, (None, NOON, 1.0)))
-    table.insert_new(rows(spark, (None, NOON, 2.0), ("AUK", NOON, 3.0)))
-    assert tuples(table.read(), "boat", "speed") == [(None, 1.0), ("AUK", 3.0)]
+    table.insert_new(rows(spark, ("", NOON, 1.0)), "speed")
+    table.insert_new(rows(spark, ("", NOON, 0.0), ("AUK", NOON, 4.0), ("AUK", NOON, 3.0)), "speed")
+    assert tuples(table.read(), "boat", "speed") == [("", 1.0), ("AUK", 3.0)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -67,9 +122,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
 
 def test_a_crowded_partition_is_written_by_several_tasks(spark, settings, table):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "500"})
     table.replace_partitions(rows(spark, *((f"B{index}", NOON) for index in range(400)), ("AUK", NEXT_DAY)))
-    assert (len(files_of(table, NOON)), len(files_of(table, NEXT_DAY))) == (4, 1)
+    assert (len(files_of(table, NOON.date())), len(files_of(table, NEXT_DAY.date()))) == (4, 1)
 
 
 def test_folder_names_are_safe_and_distinct(spark):
