@@ -18,18 +18,20 @@ def describe(
     quantiles: Mapping[str, float],
     interpolate: bool = True,
     block_size: int = ROWS_PER_BLOCK,
+    times: str | None = None,
 ) -> DataFrame:
     """One row per group of non-null keys with the counts, moments and exact quantiles of a value.
 
     The columns are ``value_count``, ``null_count``, ``min_value``, ``max_value``, ``mean_value``,
     ``std_value`` (of a sample) and one per quantile. Quantile q lies at place q * (n - 1) among the
     sorted values; it is interpolated linearly, or else taken from the nearest place, halves up.
+    ``times`` may name a column that says how often each row counts.
 
     Spark's ``percentile`` holds a whole group in the memory of one task. Here equal values are
     counted first, the counts are sorted across the cluster and cut into blocks, and each value
     learns its places from the totals of the blocks before its own.
     """
-    counts = rows.groupBy(*keys, value.alias("_value")).agg(F.count("*").alias("_rows"))
+    counts = rows.groupBy(*keys, value.alias("_value")).agg((F.sum(times) if times else F.count("*")).alias("_rows"))
     histogram = range_blocks(counts, *keys, "_value", size=block_size)
     number = F.col("_value")
     weight = F.when(number.isNotNull(), F.col("_rows")).otherwise(0)

@@ -6,6 +6,7 @@ waiting before the start and drifting after the finish would distort them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from foilwake.functions.sailing import is_racing
 from foilwake.operators.lookup import Lookup
 from foilwake.operators.statistics import describe
 from foilwake.schema import FIELDS
+from foilwake.session import materialize
 from foilwake.sources.logs import BoatLogs, cell_at, header_columns, place_of
 from foilwake.sources.reports import Reports
 
@@ -31,7 +33,7 @@ _INTEGER, _FLOAT, _BOOLEAN = 1, 2, 4
 
 
 class LogProfile:
-    """The profiles of all files at once. One pass infers the types, and each profile needs one more at most."""
+    """The profiles of all files at once. Lines are split once, and all else comes from the counts of values."""
 
     def __init__(self, logs: BoatLogs) -> None:
         self._logs = logs
@@ -70,19 +72,21 @@ class LogProfile:
     def leg_distribution(self) -> DataFrame:
         """Each file's racing rows by leg, numbered from the most frequent."""
         by_frequency = Window.partitionBy("file_path").orderBy(F.desc("row_count"), "leg")
-        counts = self._rows().where(is_racing()).groupBy("file_path", "leg").agg(F.count("*").alias("row_count"))
+        legs = self._racing_values(lambda column: column["name"] == "leg")
+        counts = self._named(legs).select("file_path", F.col("value").alias("leg"), F.col("times").alias("row_count"))
         return counts.withColumn("position", F.row_number().over(by_frequency).cast("bigint"))
 
     def numeric_profile(self) -> DataFrame:
         """Counts, extremes, mean, exact median and standard deviation of every numeric column."""
-        numbers = self._racing_cells("integer", "float").withColumn("value", F.col("value").cast("double"))
-        return self._named(describe(numbers, _COLUMN_ID, finite("value"), {"median_value": 0.5})).select(
+        numbers = self._racing_values(lambda column: column["kind"].isin("integer", "float"))
+        value = finite(F.col("value").try_cast("double"))
+        return self._named(describe(numbers, _COLUMN_ID, value, {"median_value": 0.5}, times="times")).select(
             *_COLUMN, "value_count", "null_count", "min_value", "max_value", "mean_value", "median_value", "std_value"
         )
 
     def text_profile(self, top: int = 5) -> DataFrame:
         """The most common values of every text column, with its distinct and null counts. Null is a value."""
-        counts = self._racing_cells("text").groupBy(*_COLUMN_ID, "value").agg(F.count("*").alias("value_count"))
+        counts = self._racing_values(lambda column: column["kind"] == "text").withColumnRenamed("times", "value_count")
         totals = counts.groupBy(*_COLUMN_ID).agg(
             F.count("*").alias("distinct_values"),
             F.sum(F.when(F.isnull("value"), F.col("value_count")).otherwise(0)).alias("null_count"),
@@ -115,25 +119,35 @@ class LogProfile:
             boolean_profile=self.boolean_profile(),
         )["files"]
 
+    @cached_property
+    def _values(self) -> DataFrame:
+        """Per file, ``place`` and ``value``: its ``types``, and how many ``times`` racing rows have it.
+
+        Cells of other rows bear only on the types, so they are counted, zero times, with the nulls.
+        """
+        rows = self._logs.rows(place_of("leg").alias("leg"), F.size("names").alias("width"))
+        racing, cell = F.col("racing"), F.col("cell")
+        missing = F.array_repeat(F.lit(""), F.col("width") - F.size("cells"))
+        return materialize(
+            rows.withColumn("leg", cell_at("leg"))
+            .select("file_path", is_racing().alias("racing"), F.concat("cells", missing).alias("cells"), "width")
+            .select("file_path", "racing", F.posexplode(F.slice("cells", 1, F.col("width"))).alias("place", "cell"))
+            .groupBy("file_path", "place", F.when(racing & (cell != ""), cell).alias("value"))
+            .agg(F.count_if(racing).alias("times"), F.bit_and(_types_of(cell)).alias("types"))
+        )
+
     @cached_property
     def _files(self) -> Lookup:
         """Per file: its size, its row counts, and ``columns`` with each one's kind and flag counts."""
-        racing, cell = F.col("racing"), F.col("cell")
-        per_place = (
-            self._rows(F.size("names").alias("width"))
-            .select("file_path", is_racing().alias("racing"), F.slice("cells", 1, F.col("width")).alias("cells"))
-            .select("file_path", "racing", F.posexplode("cells").alias("place", "cell"))
-            .withColumn("types", _types_of(cell))
-            .withColumn("flag", F.when(racing & (F.col("types") == _BOOLEAN), cell.try_cast("boolean")))
-            .groupBy("file_path", "place")
-            .agg(
-                F.count_if(racing).alias("racing_cells"),
-                F.bit_and("types").alias("types"),
-                F.count_if("flag").alias("true_count"),
-                F.count_if(~F.col("flag")).alias("false_count"),
-            )
+
+        def times_of(flag: str) -> Column:
+            spelled = (F.octet_length("value") == len(flag)) & (F.lower("value") == flag)
+            return F.sum(F.when(spelled, F.col("times")).otherwise(0)).alias(f"{flag}_count")
+
+        per_place = self._values.groupBy("file_path", "place").agg(
+            F.sum("times").alias("racing_cells"), F.bit_and("types").alias("types"), times_of("true"), times_of("false")
         )
-        # Every row has a first cell, so the fullest place counts the rows. The list is as long as the header.
+        # Every row has a cell in every place of the header, so the list is as long as that.
         per_file = per_place.groupBy("file_path").agg(
             F.max("racing_cells").alias("racing_rows"),
             F.sort_array(F.collect_list(F.struct("place", "types", "true_count", "false_count"))).alias("places"),
@@ -157,15 +171,11 @@ class LogProfile:
     def _named(self, results: DataFrame) -> DataFrame:
         return results.join(self._columns().select(*_COLUMN_ID, *_COLUMN), list(_COLUMN_ID))
 
-    def _rows(self, *from_header: Column) -> DataFrame:
-        return self._logs.rows(place_of("leg").alias("leg"), *from_header).withColumn("leg", cell_at("leg"))
-
-    def _racing_cells(self, *kinds: str) -> DataFrame:
-        """One row per racing row and column of the given kinds, with the cell as ``value``."""
-        places = F.filter("columns", lambda column: column["kind"].isin(*kinds))["place"].alias("places")
-        rows = self._files.attach(self._rows().where(is_racing()), "file_id", places, spread_by="line_no")
-        cells = rows.select("file_id", "cells", F.explode("places").alias("place"))
-        return cells.select(*_COLUMN_ID, cell_at("place").alias("value"))
+    def _racing_values(self, chosen: Callable[[Column], Column]) -> DataFrame:
+        """The values that racing rows have in the chosen ones of the ``columns``, and how many ``times``."""
+        places = F.filter("columns", chosen)["place"].alias("places")
+        values = self._files.attach(self._values.where(F.col("times") > 0), "file_id", places, spread_by="value")
+        return values.where(F.array_contains("places", F.col("place"))).select(*_COLUMN_ID, "value", "times")
 
 
 def _analysable() -> Column:
