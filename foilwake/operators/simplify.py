@@ -1,15 +1,20 @@
 """Line simplification after Ramer (1972) and Douglas and Peucker (1973), for lines of any length.
 
 A stretch of a line is split at its point farthest from the straight segment between its ends, until
-no point is farther than the tolerance. While a stretch is too long for one task, Spark finds that
-point by aggregation; shorter stretches are finished inside a task with NumPy.
+no point is farther than the tolerance. A zigzag or a spiral would lose just one corner per split, so
+from a fixed depth on every other split is made in the middle of the stretch's time instead.
+
+While a stretch is too long for one task, Spark finds the point by aggregation; shorter stretches are
+finished inside a task with NumPy. Both use the same rule and arithmetic, so they keep the same points.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A stretch is named by the place of its first point; a line's opening stretch has this name instead.
 _OPENING = -(2**63)
 
+_FREE_DEPTH = 24
+
 
 def simplify_lines(
     points: DataFrame, keys: Sequence[str], time: str, tolerance: float, points_per_task: int = POINTS_PER_TASK
@@ -43,16 +50,16 @@ def simplify_lines(
         points.select(*keys, F.lit(_OPENING).alias("stretch"), F.unix_micros(time).alias("place"), "x", "y")
     )
     short, ends_of_straight = [], []
-    while True:
-        long = Lookup(_outline(pending, stretch).where(F.col("points") > max(points_per_task, 8)), stretch)
+    for depth in count():
+        long = Lookup(_outline(pending, stretch).where(F.col("points") > max(points_per_task, 2)), stretch)
         if not long.size_bytes:
-            short.append(pending)
+            short.append(pending.withColumn("depth", F.lit(depth)))
             break
-        verdicts = Lookup(_choose_cuts(long.attach(pending, spread_by="place"), stretch, tolerance), stretch)
-        judged = verdicts.attach(pending, "points", "cuts", "first", "last", spread_by="place", how="left")
-        short.append(judged.where(F.isnull("points")).select(*pending.columns))
-        ends_of_straight.append(_ends(judged.where(F.size("cuts") == 0), keys))
-        pending = write_out(_split(judged.where(F.size("cuts") > 0)).select(*pending.columns))
+        verdicts = Lookup(_choose_cuts(long.attach(pending, spread_by="place"), stretch, tolerance, depth), stretch)
+        judged = verdicts.attach(pending, "points", "cut", "first", "last", spread_by="place", how="left")
+        short.append(judged.where(F.isnull("points")).select(*pending.columns, F.lit(depth).alias("depth")))
+        ends_of_straight.append(_ends(judged.where(F.isnotnull("points") & F.isnull("cut")), keys))
+        pending = write_out(_split(judged.where(F.isnotnull("cut"))).select(*pending.columns))
 
     schema = StructType(pending.drop("stretch").schema.fields[:]).add("skipped", LongType())
     thinned = reduce(DataFrame.union, short).groupBy(*stretch).applyInArrow(lambda rows: _thin(rows, tolerance), schema)
@@ -69,40 +76,34 @@ def _outline(points: DataFrame, stretch: Sequence[str]) -> DataFrame:
     )
 
 
-def _choose_cuts(points: DataFrame, stretch: Sequence[str], tolerance: float) -> DataFrame:
-    """Where to cut each long stretch: nowhere if it is straight enough, else at its farthest point.
+def _halves_at(depth: int) -> bool:
+    return depth >= _FREE_DEPTH and depth % 2 == 0
 
-    If that point is near an end the stretch is halved as well, which bounds the number of passes by
-    the logarithm of its length.
-    """
-    offset = _distance_to_segment()
-    measured = points.groupBy(*stretch, "points", "first", "last").agg(
-        F.max(offset).alias("offset"),
-        F.max_by("place", F.struct(offset, -F.col("place"))).alias("farthest"),
-        F.percentile_approx("place", [0.25, 0.5, 0.75], 100).alias("quartiles"),
-    )
-    lower, middle, upper = (F.col("quartiles")[index] for index in range(3))
-    cuts = (
-        F.when(F.col("offset") <= tolerance, F.array())
-        .when(F.col("farthest").between(lower, upper), F.array("farthest"))
-        .otherwise(F.array("farthest", middle))
-    )
-    return measured.select(*stretch, "points", "first", "last", cuts.alias("cuts"))
+
+def _choose_cuts(points: DataFrame, stretch: Sequence[str], tolerance: float, depth: int) -> DataFrame:
+    """The place at which to ``cut`` each long stretch, null if it is straight enough. The earliest wins a tie."""
+    place, first, last = F.col("place"), F.col("first.place"), F.col("last.place")
+    offset = _squared_offset()
+    merit = -F.abs(2 * place - first - last) if _halves_at(depth) else offset
+    cut = F.when(F.max(offset) > tolerance**2, F.max_by(place, F.struct(merit, -place)))
+    inner = points.where((first < place) & (place < last))
+    return inner.groupBy(*stretch, "points", "first", "last").agg(cut.alias("cut"))
 
 
-def _distance_to_segment() -> Column:
+def _squared_offset() -> Column:
     along_x, along_y = F.col("last.x") - F.col("first.x"), F.col("last.y") - F.col("first.y")
     from_x, from_y = F.col("x") - F.col("first.x"), F.col("y") - F.col("first.y")
     projected = F.try_divide(from_x * along_x + from_y * along_y, along_x * along_x + along_y * along_y)
     share = F.least(F.greatest(projected, F.lit(0.0)), F.lit(1.0))
-    return F.hypot(from_x - share * along_x, from_y - share * along_y)
+    off_x, off_y = from_x - share * along_x, from_y - share * along_y
+    return F.nanvl(off_x * off_x + off_y * off_y, F.lit(math.inf))
 
 
 def _split(points: DataFrame) -> DataFrame:
     """Move points to their new stretches; a point at a cut ends one stretch and starts the next."""
     place = F.col("place")
-    own = F.coalesce(F.array_max(F.filter("cuts", lambda cut: cut < place)), F.col("stretch"))
-    stretches = F.when(F.array_contains("cuts", place), F.array(own, place)).otherwise(F.array(own))
+    own = F.when(place > F.col("cut"), F.col("cut")).otherwise(F.col("stretch"))
+    stretches = F.when(place == F.col("cut"), F.array(own, place)).otherwise(F.array(own))
     return points.withColumn("stretch", F.explode(stretches))
 
 
@@ -116,31 +117,40 @@ def _ends(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _thin(rows: pa.Table, tolerance: float) -> pa.Table:
     """Simplify one stretch. Its first point is left to the stretch before it, if there is one."""
     rows = rows.sort_by("place")
-    kept = _vertices(rows["x"].to_numpy() + 1j * rows["y"].to_numpy(), tolerance)
+    kept = _vertices(*(rows[name].to_numpy() for name in ("place", "x", "y")), tolerance, rows["depth"][0].as_py())
     skipped = np.diff(kept, prepend=-1) - 1
     start = 0 if rows["stretch"][0].as_py() == _OPENING else 1
-    return rows.drop_columns("stretch").take(kept[start:]).append_column("skipped", pa.array(skipped[start:]))
+    thinned = rows.drop_columns(["stretch", "depth"]).take(kept[start:])
+    return thinned.append_column("skipped", pa.array(skipped[start:]))
 
 
-def _vertices(line: np.ndarray, tolerance: float) -> np.ndarray:
-    """The indexes to keep of a line given as complex numbers; each pass splits all open segments."""
-    keep = np.zeros(len(line), dtype=bool)
+def _vertices(places: np.ndarray, x: np.ndarray, y: np.ndarray, tolerance: float, depth: int) -> np.ndarray:
+    """The indexes to keep of a stretch that lies at the given depth; each pass splits all open segments."""
+    keep = np.zeros(len(places), dtype=bool)
     keep[[0, -1]] = True
-    inner = np.arange(1, len(line) - 1)
-    first, last = np.zeros_like(inner), np.full_like(inner, len(line) - 1)
+    inner = np.arange(1, len(places) - 1)
+    first, last = np.zeros_like(inner), np.full_like(inner, len(places) - 1)
     while len(inner):
-        along, from_first = line[last] - line[first], line[inner] - line[first]
-        share = np.divide(from_first, along, out=np.zeros_like(along), where=along != 0).real.clip(0, 1)
-        offset = np.abs(from_first - share * along)
+        offset = _squared_offsets(x[last] - x[first], y[last] - y[first], x[inner] - x[first], y[inner] - y[first])
+        merit = -np.abs(2 * places[inner] - places[first] - places[last]) if _halves_at(depth) else offset
 
         opens_segment = inner == first + 1
         starts, segment = np.flatnonzero(opens_segment), np.cumsum(opens_segment) - 1
-        worst = np.maximum.reduceat(offset, starts)[segment]
-        farthest = np.minimum.reduceat(np.where(offset == worst, inner, len(line)), starts)[segment]
-        keep[farthest[worst > tolerance]] = True
-
-        still_open = (worst > tolerance) & (inner != farthest)
-        first = np.where(inner > farthest, farthest, first)[still_open]
-        last = np.where(inner < farthest, farthest, last)[still_open]
-        inner = inner[still_open]
+        bent = np.maximum.reduceat(offset, starts)[segment] > tolerance**2
+        is_best = merit == np.maximum.reduceat(merit, starts)[segment]
+        cut = np.minimum.reduceat(np.where(is_best, inner, len(places)), starts)[segment]
+        keep[cut[bent]] = True
+
+        still_open = bent & (inner != cut)
+        first = np.where(inner > cut, cut, first)[still_open]
+        last = np.where(inner < cut, cut, last)[still_open]
+        inner, depth = inner[still_open], depth + 1
     return np.flatnonzero(keep)
+
+
+def _squared_offsets(along_x: np.ndarray, along_y: np.ndarray, from_x: np.ndarray, from_y: np.ndarray) -> np.ndarray:
+    length = along_x * along_x + along_y * along_y
+    projected = np.divide(from_x * along_x + from_y * along_y, length, out=np.zeros_like(length), where=length != 0)
+    share = np.fmin(np.maximum(projected, 0), 1)
+    off_x, off_y = from_x - share * along_x, from_y - share * along_y
+    return np.fmin(off_x * off_x + off_y * off_y, np.inf)

@@ -195,8 +195,7 @@ def test_close_pairs_equal_those_of_comparing_all(spark, latitude, longitude, sp
     assert tuples(pairs_within(rows, 50, ["second"], "boat").selectExpr("a.id AS a", "b.id AS b")) == sorted(expected)
 
 
-@pytest.mark.parametrize("points_per_task, allowance", [(10_000, 1), (100, 2)])
-def test_simplified_lines_stay_close_with_few_points(spark, points_per_task, allowance):
+def test_simplified_lines_stay_close_with_few_points_however_many_fit_a_task(spark):
     random = Random(11)
     shapes = {
         "zigzag": [(3.0 * step, abs(step % 80 - 40) + random.uniform(-2, 2)) for step in range(400)],
@@ -211,9 +210,19 @@ def test_simplified_lines_stay_close_with_few_points(spark, points_per_task, all
         for key, shape in shapes.items()
     }
     rows = frame(spark, "key string, event_time timestamp, x double, y double", sum(lines.values(), []))
-    thinned = records(simplify_lines(rows, ["key"], "event_time", 5, points_per_task))
-    kept = brute_force.grouped(thinned, "key", order="event_time")
+    thinned = simplify_lines(rows, ["key"], "event_time", 5)
+    kept = brute_force.grouped(records(thinned), "key", order="event_time")
+    assert tuples(simplify_lines(rows, ["key"], "event_time", 5, points_per_task=100)) == tuples(thinned)
 
     for key, line in lines.items():
         brute_force.assert_simplifies(line, kept[key], tolerance=5)
-        assert len(kept[key]) <= allowance * brute_force.points_after_splitting(line, tolerance=5)
+        assert len(kept[key]) <= brute_force.points_after_splitting(line, tolerance=5)
+
+
+def test_a_line_that_splits_ever_deeper_is_still_thinned_well(spark):
+    shape = [(3.0 * step, abs(step % 20 - 10) * (3 + step / 100)) for step in range(2_000)]
+    line = [{"key": "tacks", "event_time": at(step), "x": x, "y": y} for step, (x, y) in enumerate(shape)]
+    rows = frame(spark, "key string, event_time timestamp, x double, y double", line)
+    kept = records(simplify_lines(rows, ["key"], "event_time", 5).orderBy("event_time"))
+    brute_force.assert_simplifies(line, kept, tolerance=5)
+    assert 1 < len(kept) / brute_force.points_after_splitting(line, tolerance=5) <= 2
