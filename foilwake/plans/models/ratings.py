@@ -6,28 +6,20 @@ a loss against an imaginary boat of strength 1, which fixes the scale and keeps
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from foilwake.operators.blocks import range_blocks, with_row_index
 from foilwake.plans.models.duels import contests
-from foilwake.session import materialize, materialize_and_measure, write_out
-
-# MLlib broadcasts a coefficient per boat in every step: 8 MB for a fleet of this size.
-MAX_COEFFICIENTS = 1_000_000
+from foilwake.session import write_out
 
 _RELATIVE_ERROR = 1e-5
 _MAX_PASSES = 1_000
 
 
-def strength_ratings(telemetry: DataFrame, max_coefficients: int = MAX_COEFFICIENTS) -> DataFrame:
+def strength_ratings(telemetry: DataFrame) -> DataFrame:
     """Every boat's contests, wins and the strength that makes the results most likely."""
     boat_a, boat_b, a_won = F.col("boat_a"), F.col("boat_b"), F.col("a_won")
-    results = materialize(
+    results = write_out(
         contests(telemetry)
         .groupBy(
             F.when(a_won, boat_a).otherwise(boat_b).alias("winner"),
@@ -35,15 +27,8 @@ def strength_ratings(telemetry: DataFrame, max_coefficients: int = MAX_COEFFICIE
         )
         .agg(F.count("*").alias("weight"))
     )
-    records = _meetings(results).groupBy("boat").agg(F.sum("sailed").alias("contests"), F.sum("won").alias("wins"))
-    boats, fleet_size = materialize_and_measure(records, F.count("*"))
-    if not fleet_size:
-        return boats.withColumn("strength", F.lit(1.0))
-    if fleet_size <= max_coefficients:
-        solved = _solve_as_regression(results, boats, fleet_size)
-    else:
-        solved = _solve_by_joins(results, boats)
-    return solved.select(*boats.columns, F.exp("log_strength").alias("strength"))
+    boats = _meetings(results).groupBy("boat").agg(F.sum("sailed").alias("contests"), F.sum("won").alias("wins"))
+    return _solve(results, boats).select(*boats.columns, F.exp("log_strength").alias("strength"))
 
 
 def _meetings(results: DataFrame) -> DataFrame:
@@ -52,35 +37,8 @@ def _meetings(results: DataFrame) -> DataFrame:
     return results.selectExpr(sides, "weight AS sailed")
 
 
-def _solve_as_regression(results: DataFrame, boats: DataFrame, fleet_size: int) -> DataFrame:
-    """The model is a logistic regression with one coefficient, the log of its strength, per boat."""
-    numbered = materialize(with_row_index(range_blocks(boats, "boat"), [], "boat", "index"))
-    learner = LogisticRegression(weightCol="weight", fitIntercept=False, tol=1e-12, maxIter=_MAX_PASSES)
-    model = learner.fit(materialize(_games(results, numbered, fleet_size).hint("rebalance")))
-    coefficients = pa.table({"index": range(fleet_size), "log_strength": model.coefficients.toArray()})
-    return numbered.join(results.sparkSession.createDataFrame(coefficients), "index")
-
-
-def _games(results: DataFrame, boats: DataFrame, fleet_size: int) -> DataFrame:
-    """Weighted training rows with +1 for the first boat and -1 for the second, who may be imaginary."""
-    for role in ("winner", "loser"):
-        results = results.join(boats.select(F.col("boat").alias(role), F.col("index").alias(f"{role}_index")), role)
-    real = results.select(
-        F.sort_array(F.array("winner_index", "loser_index")).alias("indices"),
-        F.lit([1.0, -1.0]).alias("values"),
-        (F.col("winner_index") < F.col("loser_index")).cast("int").alias("label"),
-        "weight",
-    )
-    imaginary = boats.select(F.array("index"), F.lit([1.0]), F.explode(F.lit([0, 1])), F.lit(1))
-
-    # No SQL function builds a sparse vector, but the JSON reader accepts the stored form of one.
-    stored = F.struct(F.lit(0).alias("type"), F.lit(fleet_size).alias("size"), "indices", "values")
-    vector = F.from_json(F.to_json(F.struct(stored.alias("v"))), StructType([StructField("v", VectorUDT())]))["v"]
-    return real.union(imaginary).select(vector.alias("features"), "label", "weight")
-
-
-def _solve_by_joins(results: DataFrame, boats: DataFrame) -> DataFrame:
-    """For fleets of any size: keep the strengths in a table, and raise those that won more than expected.
+def _solve(results: DataFrame, boats: DataFrame) -> DataFrame:
+    """Keep the strengths in a table, and raise those that won more than expected until each wins just that.
 
     The step lengths are those of Barzilai and Borwein (1988). Only three numbers are collected per pass.
     """
@@ -106,7 +64,7 @@ def _solve_by_joins(results: DataFrame, boats: DataFrame) -> DataFrame:
             F.try_divide(F.sum(step**2 * slope), F.sum(step * (F.col("earlier_surplus") - surplus))),
             F.max(F.abs(surplus) / slope),
         ).first()
-        if error_bound < _RELATIVE_ERROR:
+        if (error_bound or 0) < _RELATIVE_ERROR:
             return state
         move = min(pace or 0.5, 1 / longest_move) * surplus / slope
         moved = {"log_strength": log_strength + move, "step": move, "earlier_surplus": surplus}
