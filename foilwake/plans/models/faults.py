@@ -1,9 +1,11 @@
 """Finding instruments that read plausibly but wrongly.
 
-Most instruments have a *witness*, the same quantity derived from others: speed from the distance
+Every instrument has a *witness*, the same quantity derived from others: speed from the distance
 between fixes, heading from the course over ground, wind direction from that course and the wind
-angle. How a sensor normally relates to its witness and to its own last reading is learned per boat,
-with quantiles so that the faults themselves do not distort it. Three faults are then flagged:
+angle, and position from the last fix, speed and course. Wind speed has none on board, so it is held
+against the other boats of its race and the race's usual wind, whichever is nearer. How a sensor
+normally relates to its witness and to its own last reading is learned per boat, with quantiles so
+that the faults themselves do not distort it. Three faults are then flagged:
 
 * ``stuck``: the reading repeats for longer than its usual rate of repeats can explain;
 * ``drift``: the reading stays away from its witness for seconds on end;
@@ -13,40 +15,29 @@ with quantiles so that the faults themselves do not distort it. Three faults are
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foilwake.functions.columns import finite, not_null
 from foilwake.functions.display import look_up
-from foilwake.functions.geo import signed_angle
-from foilwake.functions.sailing import plausible_reading
-from foilwake.functions.times import seconds_between
+from foilwake.functions.geo import EARTH_RADIUS_METRES, KNOTS_PER_METRE_PER_SECOND, signed_angle
+from foilwake.functions.sailing import has_fix, plausible_reading
+from foilwake.functions.times import seconds_between, window_start
 from foilwake.operators.blocks import BLOCK
 from foilwake.operators.lookup import Lookup
 from foilwake.operators.timeline import Timeline
-from foilwake.schema import HEADING, SPEED, WIND_DIRECTION, WIND_SPEED
+from foilwake.schema import HEADING, LATITUDE, LONGITUDE, SPEED, WIND_DIRECTION, WIND_SPEED
 from foilwake.session import materialize
 from foilwake.sources.archive import POINT, TRACK, TRACKS, track_points
 
 _COURSE = "course_over_ground_value"
+_CALCULATED_SPEED = "speed_over_ground_calculated"
+POSITION = "position"
 
-
-class Sensor(NamedTuple):
-    """A watched instrument. No deviation below ``resolution`` is a fault, however steady the sensor is."""
-
-    witness: Callable[[], Column]
-    circular: bool
-    resolution: float
-
-
-SENSORS = {
-    SPEED: Sensor(lambda: finite("speed_over_ground_calculated"), circular=False, resolution=1.0),
-    HEADING: Sensor(lambda: finite(_COURSE), circular=True, resolution=5.0),
-    WIND_DIRECTION: Sensor(lambda: finite(F.col(_COURSE) + F.col("twa")), circular=True, resolution=5.0),
-    WIND_SPEED: Sensor(lambda: F.lit(None).cast("double"), circular=False, resolution=1.0),
-}
+# The watched sensors. No deviation below this resolution is a fault, however steady the sensor is. A position
+# deviates by the knots with which it moves otherwise than speed and course say.
+SENSORS = {SPEED: 1.0, HEADING: 5.0, WIND_DIRECTION: 5.0, WIND_SPEED: 2.0, POSITION: 2.0}
 
 MAX_HOLE_SECONDS = 2
 MIN_FAULT_SECONDS = 2
@@ -63,7 +54,7 @@ def sensor_faults(telemetry: DataFrame) -> DataFrame:
     """One row per fault of a sensor along a track, with its span and its number of points.
 
     ``deviation`` is the size of a jump, or else the greatest departure from the witness, in the
-    sensor's own unit; it is null for a stuck sensor that has no witness.
+    sensor's own unit; it is null for a stuck sensor whose witness is missing.
     """
     readings = _readings(telemetry)
     judged = Lookup(_normal_behaviour(readings), ["boat", "sensor"]).attach(readings, spread_by="event_time")
@@ -93,44 +84,88 @@ def sensor_faults(telemetry: DataFrame) -> DataFrame:
 
 
 def _readings(telemetry: DataFrame) -> DataFrame:
-    """One row per point and plausible reading, with its ``offset`` from the witness and its own ``step``."""
-    values = {name: plausible_reading(name) for name in SENSORS}
-    witnesses = {f"{name}_witness": sensor.witness() for name, sensor in SENSORS.items()}
-    points = track_points(telemetry, **values, **witnesses).select(
-        *POINT, F.array(*values).alias("readings"), F.array(*witnesses).alias("witnesses")
+    """One row per point and plausible reading: its ``offset`` from the witness, its ``step`` and if it ``repeats``."""
+    evidence = {
+        SPEED: _dial(SPEED, lambda point: point[_CALCULATED_SPEED]),
+        HEADING: _dial(HEADING, lambda point: point[_COURSE], signed_angle),
+        WIND_DIRECTION: _dial(WIND_DIRECTION, lambda point: finite(point[_COURSE] + point["twa"]), signed_angle),
+        WIND_SPEED: _dial(WIND_SPEED, lambda _: F.lit(None).cast("double")).withField("offset", _wind_offset()),
+        POSITION: _position(),
+    }
+    points = _points(telemetry)
+    usual_winds = points.groupBy("race_number").agg(F.percentile_approx(f"now.{WIND_SPEED}", 0.5).alias("usual_wind"))
+    return (
+        Lookup(usual_winds, ["race_number"])
+        .attach(points, spread_by="event_time")
+        .select(*POINT, F.posexplode(F.array(*(evidence[name] for name in SENSORS))).alias("sensor", "evidence"))
+        .where(not_null("evidence"))
+        .select(*POINT, "sensor", "evidence.*")
     )
 
+
+def _points(telemetry: DataFrame) -> DataFrame:
+    """Each point's values ``now`` and a moment ``before``, and the mean wind of the ``rivals`` in that second."""
+    values = {name: plausible_reading(name) for name in (SPEED, HEADING, WIND_DIRECTION, WIND_SPEED)}
+    values |= {name: finite(name) for name in (_CALCULATED_SPEED, _COURSE, "twa")}
+    values |= {name: F.when(has_fix(), F.col(name)) for name in (LATITUDE, LONGITUDE)}
+    points = track_points(telemetry, **values).select(*POINT, F.struct("event_time", *values).alias("now"))
+
     def point_before(window: WindowSpec) -> dict[str, Column]:
         follows = seconds_between(F.lag("event_time").over(window), "event_time") <= MAX_HOLE_SECONDS
-        return {f"earlier_{name}": F.when(follows, F.lag(name).over(window)) for name in ("readings", "witnesses")}
+        return {"before": F.when(follows, F.lag("now").over(window))}
+
+    moment = ("second", "race_number")
+
+    def of_rivals(aggregate: Callable[[str], Column]) -> Column:
+        winds = aggregate(f"now.{WIND_SPEED}")
+        own = F.coalesce(winds.over(Window.partitionBy(*moment, "boat")), F.lit(0))
+        return winds.over(Window.partitionBy(*moment)) - own
+
+    linked = TRACKS.with_surroundings(points, point_before, MAX_HOLE_SECONDS).drop(BLOCK)
+    linked = linked.withColumn("second", window_start("event_time")).repartition(*moment)
+    return materialize(linked.withColumn("rivals", F.try_divide(of_rivals(F.sum), of_rivals(F.count))))
+
+
+def _dial(name: str, witness: Callable[[Column], Column], wrap: Callable[[Column], Column] = F.positive) -> Column:
+    """The evidence on an instrument that shows one number; ``wrap`` turns a difference the short way for angles."""
+    now, before = F.col("now"), F.col("before")
+    change, witnessed = wrap(now[name] - before[name]), wrap(witness(now) - witness(before))
+    return _evidence(
+        not_null(now[name]),
+        offset=wrap(now[name] - witness(now)),
+        # Neither a real turn nor a glitch of the witness counts against the sensor.
+        step=F.least(F.abs(change), F.abs(wrap(change - witnessed))),
+        repeats=(change == 0) & ~witnessed.eqNullSafe(0),
+    )
 
-    def difference(later: Column, earlier: Column) -> Column:
-        circular = F.col("sensor").isin([index for index, sensor in enumerate(SENSORS.values()) if sensor.circular])
-        return F.when(circular, signed_angle(later - earlier)).otherwise(later - earlier)
 
-    reading, witness = F.col("reading"), F.get("witnesses", "sensor")
-    change, witnessed = F.col("change"), F.col("witnessed")
-    return (
-        materialize(TRACKS.with_surroundings(points, point_before, MAX_HOLE_SECONDS).drop(BLOCK))
-        .select("*", F.posexplode("readings").alias("sensor", "reading"))
-        .where(not_null(reading))
-        .withColumns(
-            {
-                "change": difference(reading, F.get("earlier_readings", "sensor")),
-                "witnessed": difference(witness, F.get("earlier_witnesses", "sensor")),
-            }
-        )
-        .select(
-            *POINT,
-            "sensor",
-            difference(reading, witness).alias("offset"),
-            # Neither a real turn nor a glitch of the witness counts against the sensor.
-            F.least(F.abs(change), F.abs(difference(change, witnessed))).alias("step"),
-            ((change == 0) & ~witnessed.eqNullSafe(0)).alias("repeats"),
-        )
+def _wind_offset() -> Column:
+    """A gust moves the rivals too and a rival's fault leaves the usual wind, so only a departure from both counts."""
+    from_rivals, from_usual = (F.col("now")[WIND_SPEED] - F.col(name) for name in ("rivals", "usual_wind"))
+    return F.when(F.abs(from_usual) < F.abs(from_rivals), from_usual).otherwise(from_rivals)
+
+
+def _position() -> Column:
+    """Only sideways motion is an offset, since motion along the course could as well be a fault of the speed."""
+    now, before = F.col("now"), F.col("before")
+    to_knots = EARTH_RADIUS_METRES * KNOTS_PER_METRE_PER_SECOND / seconds_between(before.event_time, now.event_time)
+    north = F.radians(now[LATITUDE] - before[LATITUDE]) * to_knots
+    east = F.radians(signed_angle(now[LONGITUDE] - before[LONGITUDE])) * F.cos(F.radians(now[LATITUDE])) * to_knots
+    course = F.radians(now[_COURSE])
+    along, sideways = north * F.cos(course) + east * F.sin(course), east * F.cos(course) - north * F.sin(course)
+    unmoved = (now[LATITUDE] == before[LATITUDE]) & (now[LONGITUDE] == before[LONGITUDE])
+    return _evidence(
+        not_null(now[LATITUDE]),
+        offset=sideways,
+        step=F.hypot(along - now[SPEED], sideways),
+        repeats=unmoved & (now[SPEED] > SENSORS[POSITION]),
     )
 
 
+def _evidence(has_reading: Column, **measures: Column) -> Column:
+    return F.when(has_reading, F.struct(*(value.alias(name) for name, value in measures.items())))
+
+
 def _normal_behaviour(readings: DataFrame) -> DataFrame:
     """Per boat and sensor: the usual offset, the limits of offset and step, and how often readings repeat."""
     learned = readings.groupBy("boat", "sensor").agg(
@@ -138,7 +173,7 @@ def _normal_behaviour(readings: DataFrame) -> DataFrame:
         F.percentile_approx(F.when(~F.col("repeats"), F.col("step")), 0.95, 1000).alias("large_step"),
         ((F.count_if("repeats") + 1) / (F.count("repeats") + 2)).alias("repeat_rate"),
     )
-    resolution = look_up("sensor", {index: sensor.resolution for index, sensor in enumerate(SENSORS.values())})
+    resolution = look_up("sensor", dict(enumerate(SENSORS.values())))
     low, usual, high = (F.col("offsets")[index] for index in range(3))
     return learned.select(
         "boat",

@@ -2,9 +2,12 @@
 
 import math
 from collections import Counter
+from itertools import cycle, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from foilwake.definitions import definition
 from foilwake.functions.sailing import LEGS
 from foilwake.plans.models import duels, faults, queries, ratings, sailing
 from foilwake.plans.models.queries import LEARN_UNTIL
-from foilwake.schema import HEADING, SPEED, WIND_DIRECTION, WIND_SPEED
+from foilwake.schema import HEADING, LATITUDE, LONGITUDE, SPEED, WIND_DIRECTION, WIND_SPEED
 from foilwake.sources.archive import POINT
 from foilwake.sources.captures import Capture
 from foilwake.sources.reports import Reports
@@ -22,6 +25,7 @@ from tests.builders import at, records, telemetry, tuples
 from tests.compare import assert_same_rows, run_sql
 
 IS_RACING = definition("is_racing")
+COURSE = "course_over_ground_value"
 
 
 @pytest.fixture
@@ -137,9 +141,9 @@ def test_strengths_hold_for_lopsided_and_separate_fleets(spark):
     assert tuples(ratings.strength_ratings(finishes_of(spark, contests))) == ratings_of(contests)
 
 
-def test_a_fleet_too_large_to_broadcast_gets_the_same_strengths(spark):
+def test_strengths_hold_for_a_circle_of_wins(spark):
     contests = [("A", "B")] * 3 + [("B", "C")] * 2 + [("C", "A")]
-    assert tuples(ratings.strength_ratings(finishes_of(spark, contests), max_coefficients=2)) == ratings_of(contests)
+    assert tuples(ratings.strength_ratings(finishes_of(spark, contests))) == ratings_of(contests)
 
 
 def finishes_of(spark, contests):
@@ -179,6 +183,12 @@ def test_the_favourite_wins_most_seconds_of_held_out_duels(spark):
     assert figures["seconds"] > 500 and figures["accuracy"] > 0.85 and figures["brier_score"] < 0.1
 
 
+def test_recorded_duels_that_were_held_out_are_foreseen_far_better_than_by_a_coin(spark, larger):
+    _, test = duels.learn_win_model(Capture(spark, larger).telemetry(), LEARN_UNTIL)
+    [figures] = records(test)
+    assert figures["seconds"] > 500 and figures["brier_score"] < 0.1
+
+
 def test_live_duels_get_complementary_chances_that_favour_the_leader(spark, reports, recorded):
     found = records(duel_win_probability(spark, recorded, reports=reports))
     assert len({(row["race_number"], row["boat_a"], row["boat_b"], row["window_start"]) for row in found}) == len(found)
@@ -229,3 +239,54 @@ def test_most_recorded_readings_are_not_flagged(spark, recorded):
     assert any(row["fault"] == "stuck" and row["sensor"] == WIND_SPEED for row in found)
     readings = len(faults.SENSORS) * Capture(spark, recorded).telemetry().count()
     assert sum(row["points"] for row in found) < 0.05 * readings
+
+
+# Made-up faults: how far a reading is pushed for a jump or held off for a drift; for a position, in metres sideways.
+PLANTED_SIZES = {SPEED: 15, HEADING: 60, WIND_DIRECTION: 60, WIND_SPEED: 8, faults.POSITION: 25}
+
+
+def plant_fault(track, sensor, kind):
+    """Spoil up to ten seconds in the middle of a track, and return their span."""
+    start = track[len(track) // 2]["event_time"]
+    spell = [point for point in track if 0 <= (point["event_time"] - start).total_seconds() < 10]
+    names = [LATITUDE, LONGITUDE] if sensor == faults.POSITION else [sensor]
+    usable = [point for point in spell if all(math.isfinite(point[name] or math.nan) for name in (*names, COURSE))]
+    for point in usable[1:2] if kind == "jump" else usable:
+        if kind == "stuck":
+            point |= {name: usable[0][name] for name in names}
+        elif sensor == faults.POSITION:
+            seconds = 1 if kind == "jump" else (point["event_time"] - start).total_seconds() / 4
+            degrees, course = PLANTED_SIZES[sensor] * seconds / 111_195, math.radians(usable[0][COURSE])
+            point[LONGITUDE] += degrees * math.cos(course) / math.cos(math.radians(point[LATITUDE]))
+            point[LATITUDE] -= degrees * math.sin(course)
+        else:
+            point[sensor] = (point[sensor] + PLANTED_SIZES[sensor]) % (60 if sensor in (SPEED, WIND_SPEED) else 360)
+    return start, at(12, start)
+
+
+def test_faults_planted_in_recorded_tracks_are_found_with_few_false_alarms(spark, larger):
+    archive = pq.read_table(f"{larger}/boat_telemetry.parquet").sort_by("sample_id")
+    points = {tuple(map(row.get, POINT)): row for row in archive.to_pylist() if all(map(row.get, POINT))}
+    tracks = brute_force.grouped(points.values(), "boat", "race_number", order="event_time")
+    kinds = list(product(faults.SENSORS, ["stuck", "drift", "jump"]))
+    planted = {
+        key: (sensor, kind, *plant_fault(tracks[key], sensor, kind))
+        for key, (sensor, kind) in zip(sorted(key for key in tracks if len(tracks[key]) > 150), cycle(kinds))
+    }
+    spoiled = spark.createDataFrame(pa.Table.from_pylist(list(points.values()), archive.schema))
+    columns = ("boat", "race_number", "sensor", "fault", "start_time")
+    known = set(tuples(queries.sensor_fault_detection(spark, larger), *columns))
+
+    found, false_alarms = set(), Counter()
+    for boat, race, sensor, kind, start in set(tuples(faults.sensor_faults(spoiled), *columns)) - known:
+        spoiled_sensor, _, first, last = planted.get((boat, race), (None,) * 4)
+        if sensor == spoiled_sensor and first <= start <= last:
+            found.add((boat, race, sensor, kind))
+        else:
+            false_alarms[kind] += 1
+
+    hits = [(*fault[:2], (*key, *fault[:2]) in found) for key, fault in planted.items()]
+    assert {(sensor, kind) for sensor, kind, hit in hits if hit} == set(kinds)
+    for kind in ("stuck", "drift", "jump"):
+        of_kind = [hit for _, planted_kind, hit in hits if planted_kind == kind]
+        assert np.mean(of_kind) >= 0.85 and false_alarms[kind] <= 0.1 * len(of_kind)
