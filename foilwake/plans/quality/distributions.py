@@ -30,9 +30,12 @@ def describe_racing(telemetry: DataFrame) -> DataFrame:
     racing = samples(telemetry.where(is_racing()), *NUMERIC_COLUMNS)
     values = racing.select(F.posexplode(F.array(*NUMERIC_COLUMNS)).alias("place", "value"))
     quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    return describe(values, ["place"], finite("value"), quartiles, interpolate=False).select(
+    described = describe(values, ["place"], finite("value"), quartiles, interpolate=False)
+    every_field = telemetry.sparkSession.range(len(NUMERIC_COLUMNS), numPartitions=1).selectExpr("int(id) AS place")
+    return every_field.join(described, "place", "left").select(
         F.get(constants(NUMERIC_COLUMNS), "place").alias("column_name"),
-        *("value_count", "null_count", "mean_value", "std_value", "min_value", *quartiles, "max_value"),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("value_count", "null_count")),
+        *("mean_value", "std_value", "min_value", *quartiles, "max_value"),
     )
 
 

@@ -1,5 +1,9 @@
 WITH cells AS (
-    FROM (SELECT * FROM ({{archive_samples}}) WHERE {{is_racing}})
+    -- One row of nulls that is not counted gives every field a group.
+    FROM (
+        SELECT *, true AS counted FROM ({{archive_samples}}) WHERE {{is_racing}}
+        UNION ALL BY NAME SELECT NULL AS counted
+    )
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (
         heading_value, gnss_position_altitude, gnss_position_latitude, gnss_position_longitude,
         speed_over_ground_value, course_over_ground_value, true_wind_direction_value, true_wind_speed_value, twa,
@@ -8,8 +12,9 @@ WITH cells AS (
         time_to_turn, cumulative_vmg, ydist
     ))
 ), summed AS (
-    SELECT column_name, count(value) AS value_count, count(*) - count(value) AS null_count, avg(value) AS mean_value,
-        stddev_samp(value) AS std_value, list(value ORDER BY value) FILTER (value IS NOT NULL) AS in_order
+    SELECT column_name, count(value) AS value_count, count(counted) - count(value) AS null_count,
+        avg(value) AS mean_value, stddev_samp(value) AS std_value,
+        list(value ORDER BY value) FILTER (value IS NOT NULL) AS in_order
     FROM cells
     GROUP BY ALL
 )
