@@ -125,11 +125,15 @@ def _replace(
     rows: DataFrame, dropped: str, source: Column, result: StructField, compute: Callable[[pa.Array], pa.Array]
 ) -> DataFrame:
     """The rows without the column ``dropped``, and with ``result`` computed from ``source``."""
-    kept = rows.drop(dropped, result.name).schema
-    names = [f"`{name.replace('`', '``')}`" for name in kept.names]
+    kept = rows.drop(dropped, result.name).columns
+    inputs = rows.select(*(f"`{name.replace('`', '``')}`" for name in kept), source)
+    # Python functions cannot be given columns whose names need quoting.
+    *passed, last = names = [f"column_{place}" for place in range(len(kept) + 1)]
+    inputs = inputs.toDF(*names)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.set_column(len(names), result.name, compute(batch[result.name]))
+            yield batch.set_column(len(passed), result.name, compute(batch[last]))
 
-    return map_slices(rows.select(*names, source.alias(result.name)), result.name, work, StructType([*kept, result]))
+    schema = StructType([*inputs.drop(last).schema, result])
+    return map_slices(inputs, last, work, schema).toDF(*kept, result.name)
