@@ -87,7 +87,8 @@ class QualityModel:
         sample = chosen.groupBy("doc_id").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
         features = _matrix(sample["features"].combine_chunks())
         if not len(features):
-            return cls(UsualRange(np.zeros(len(FEATURES)), np.ones(len(FEATURES))), np.zeros(2 * len(FEATURES) + 1), 0.5)
+            anything = UsualRange(np.zeros(len(FEATURES)), np.ones(len(FEATURES)))
+            return cls(anything, np.zeros(2 * len(FEATURES) + 1), 0.5)
         usual = UsualRange(features.mean(axis=0), np.maximum(features.std(axis=0), _LEAST_SPREAD))
         positives, unlabelled = usual.inputs(features), Unlabelled(measured, measured.count(), usual.inputs)
         if prior is None:
@@ -106,7 +107,8 @@ class QualityModel:
 
 def measure_documents(documents: DataFrame) -> DataFrame:
     """The stored ``doc_id`` and ``features`` of every row. A null text is measured as an empty one."""
-    return write_out(documents.select(doc_id(), map_texts(whole_text(), _measure_all, "array<float>").alias("features")))
+    features = map_texts(whole_text(), _measure_all, "array<float>")
+    return write_out(documents.select(doc_id(), features.alias("features")))
 
 
 def _measure_all(texts: list[str]) -> pa.Array:

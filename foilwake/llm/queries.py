@@ -118,7 +118,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Encode and decode every text. The rank file lies in the given folder, or in the one named by ``TOKENIZER_DIR``."""
+    """Encode and decode every text. The rank file lies in the given folder, by default ``$TOKENIZER_DIR``."""
     bpe = ByteBpe.load(documents.sparkSession, os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
     return bpe.decode(bpe.encode(documents.select(doc_id(), "text"))).select(
         "doc_id",
@@ -132,3 +132,17 @@ def tokenize(documents: DataFrame, tokenizer_folder: str | None = None) -> DataF
 def _predictions(rows: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = rows.select(doc_id(), held_out(), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+QUERIES = (
+    benchmark_contamination,
+    token_round_trip,
+    toxicity_scores,
+    exact_copies,
+    shuffled_shards,
+    near_copy_groups,
+    license_findings,
+    url_verdicts,
+    warc_round_trip,
+    quality_scores,
+)

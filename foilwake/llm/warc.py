@@ -125,7 +125,9 @@ def _dictionary(rows: DataFrame, count: int, date: str, packing: Packing) -> byt
     return warc_format.train_dictionary(records, packing.dictionary_bytes)
 
 
-def _pack(dictionary: bytes, date: str, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    dictionary: bytes, date: str, packing: Packing, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     compressor = zstandard.ZstdCompressor(level=packing.level, dict_data=trained, write_checksum=True)
     head = warc_format.skippable_frame(warc_format.DICTIONARY_MAGIC, dictionary) if dictionary else b""
