@@ -19,7 +19,8 @@ class Lookup:
     """A table with one row per non-null key, computed once and measured before it is joined.
 
     Within ``broadcast_bytes`` it is sent to the executors and the large side does not move. Beyond
-    that both sides are shuffled, and keys with more than ``rows_per_task`` rows are salted.
+    that both sides are shuffled, and keys with more than ``rows_per_task`` rows are salted. If the
+    table's column ``uses`` says how many rows have each key, the rows need no extra pass to be counted.
     """
 
     def __init__(
@@ -28,12 +29,14 @@ class Lookup:
         keys: Sequence[str],
         broadcast_bytes: int = BROADCAST_BYTES,
         rows_per_task: int = ROWS_PER_TASK,
+        uses: str | None = None,
     ) -> None:
         text_bytes = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))), F.lit(0))
         self.table, self.size_bytes = materialize_and_measure(table, text_bytes)
         self._keys = list(keys)
         self._broadcast_bytes = broadcast_bytes
         self._rows_per_task = rows_per_task
+        self._uses = uses
 
     def attach(self, rows: DataFrame, *columns: ColumnOrName, spread_by: str, how: str = "inner") -> DataFrame:
         """Join ``columns`` of the table, by default all, to the rows; ``how`` is inner or one of the left joins.
@@ -48,10 +51,10 @@ class Lookup:
             narrowed = Lookup(table, self._keys, self._broadcast_bytes, self._rows_per_task)
             return narrowed.attach(rows, spread_by=spread_by, how=how)
 
+        counts = self.table if self._uses else rows.groupBy(*self._keys).agg(F.count("*").alias("_uses"))
         # The limit bounds the broadcast; any key beyond it is still joined, just without salt.
         heavy = F.broadcast(
-            rows.groupBy(*self._keys)
-            .agg(F.ceil(F.count("*") / self._rows_per_task).alias("_shares"))
+            counts.select(*self._keys, F.ceil(F.col(self._uses or "_uses") / self._rows_per_task).alias("_shares"))
             .where(F.col("_shares") > 1)
             .orderBy(F.desc("_shares"), *self._keys)
             .limit(MAX_SALTED_KEYS)

@@ -161,6 +161,16 @@ def test_a_lookup_too_large_to_broadcast_is_salted_and_gives_the_same_rows(spark
     assert max(size for _, size in tuples(large.groupBy(F.spark_partition_id()).count())) < 250
 
 
+def test_a_lookup_that_knows_its_keys_uses_salts_them_without_counting_the_rows(spark, settings, points):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = frame(spark, SERIES_SCHEMA, points)
+    counts = Lookup(rows.groupBy("key").count(), ["key"], broadcast_bytes=10, rows_per_task=20, uses="count")
+    joined = counts.attach(rows, spread_by="event_time")
+
+    assert "Aggregate" not in physical_plan(joined) and tuples(joined) == tuples(rows.join(counts.table, "key"))
+    assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) < 250
+
+
 def test_a_lookup_is_broadcast_if_the_wanted_columns_are_small_enough(spark, settings, points):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = frame(spark, "key string, note string", [{"key": "hot", "note": "x" * 500}])
