@@ -19,14 +19,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foilwake.llm.batches import list_array, map_slices, strings
-from foilwake.llm.documents import doc_key, drop_documents, whole_text
-from foilwake.llm.words import ngram_hashes, split_words, unicode_alphabet
+from foilwake.llm.documents import DOC_KEY_SCHEMA, doc_key, drop_documents, whole_text
+from foilwake.llm.words import Words, ngram_hashes, split_words, unicode_alphabet
 from foilwake.operators.lookup import Lookup
 from foilwake.session import write_out
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-_FILTER_WORDS = 1 << 20
+_FILTER_BLOCKS = 1 << 20
+
+# Differently edited copies add contexts to all n-grams of a part, so rarity is also judged against its rarest.
+_TIMES_THE_RAREST = 10
 
 
 @dataclass(frozen=True)
@@ -37,15 +40,17 @@ class Matching:
     ``threshold`` half of a part may be missing, or a third of its words replaced. A copy must also score as much
     as ``min_words`` verbatim words, and a part with fewer words must be copied whole.
 
-    Seeds have ``seed_words`` words. An n-gram is rare if at most ``rare_count`` documents and parts hold it.
-    Each part's rarest n-grams are seeds in any case, so many that no verbatim excerpt which reaches the threshold
-    can avoid them. An item is therefore found even if it has leaked into most of the corpus.
+    Seeds are n-grams of the lengths ``seed_words``. Their rarity is the number of different contexts in which
+    corpus and benchmark have them, so a common phrase is not rare while a much copied passage still is. A seed
+    has at most ``rare_contexts``, or not many more than the rarest n-gram of its part and length. Of a part's
+    longest n-grams the rarest are seeds in any case, so many that no verbatim excerpt which reaches the
+    threshold can avoid them. An edited copy is found if it leaves one seed intact.
     """
 
     threshold: float = 0.5
     min_words: int = 8
-    seed_words: int = 3
-    rare_count: int = 50
+    seed_words: tuple[int, ...] = (3, 5, 8)
+    rare_contexts: int = 50
     part_words: int = 64
 
     def words_needed(self, length: Column) -> Column:
@@ -76,15 +81,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     """One row per document and item (``item_id``, ``text``) that it copies, with the most similar place.
 
     The columns are ``doc_id``, ``item_id``, ``similarity``, ``span_start`` and ``span_end`` (characters from 0,
-    end excluded) and ``doc_key``. Case, punctuation and spacing are ignored. Items with fewer words than a seed,
+    end excluded) and ``doc_key``. Case, punctuation and spacing are ignored. Items with fewer words than any seed,
     null ones included, match nothing. Repeated rows give one row, and of equally similar passages the first.
     """
     parts = write_out(_parts(benchmark, matching))
-    grams = parts.select("part", F.size("words").alias("length"), F.posexplode("grams").alias("place", "gram"))
-    seeds = Lookup(_rare_seeds(grams, documents, matching), ["gram"])
+    seeds = Lookup(_rare_seeds(parts, documents, matching), ["gram"])
 
     cut = partial(_cut_passages, _GramFilter.of(seeds.table), matching)
-    schema = "doc_key struct<doc_id: bigint, text_hash: bigint>, offset bigint, text string, grams array<bigint>"
+    schema = f"{DOC_KEY_SCHEMA}, offset bigint, text string, grams array<bigint>"
     passages = map_slices(documents.select(doc_key(), whole_text()), "text", cut, schema)
     passages = write_out(passages.withColumn("passage", F.monotonically_increasing_id()))
 
@@ -94,10 +98,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     candidates = Lookup(parts.select("part", "item_id", "words", needed), ["part"]).attach(
         passages.drop("grams").join(pairs, "passage"), spread_by="passage"
     )
-    schema = (
-        "doc_key struct<doc_id: bigint, text_hash: bigint>, item_id bigint, "
-        "similarity double, span_start bigint, span_end bigint"
-    )
+    schema = f"{DOC_KEY_SCHEMA}, item_id bigint, similarity double, span_start bigint, span_end bigint"
     return (
         map_slices(candidates, "text", _align_candidates, schema)
         .groupBy("doc_key", "item_id")
@@ -131,22 +132,25 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 class _GramFilter:
     """A blocked Bloom filter of 8 MB. It passes every n-gram put into it; the joins discard the few others."""
 
-    words: Broadcast[np.ndarray]
+    blocks: Broadcast[np.ndarray]
 
     @classmethod
     def of(cls, grams: DataFrame) -> _GramFilter:
         def field(shift: int, size: int) -> Column:
             return F.shiftright("gram", shift).bitwiseAND(size - 1).cast("int")
 
-        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), field(shift, 64)) for shift in (20, 26))
-        filled = grams.groupBy(field(32, _FILTER_WORDS)).agg(F.bit_or(next(bits).bitwiseOR(next(bits)))).toArrow()
-        words = np.zeros(_FILTER_WORDS, np.int64)
-        words[filled[0].to_numpy()] = filled[1].to_numpy()
-        return cls(grams.sparkSession.sparkContext.broadcast(words))
+        one, other = (F.call_function("shiftleft", F.lit(1).cast("bigint"), field(shift, 64)) for shift in (20, 26))
+        filled = grams.groupBy(field(32, _FILTER_BLOCKS)).agg(F.bit_or(one.bitwiseOR(other))).toArrow()
+        blocks = np.zeros(_FILTER_BLOCKS, np.int64)
+        blocks[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(grams.sparkSession.sparkContext.broadcast(blocks))
 
-    def passes(self, grams: np.ndarray) -> np.ndarray:
-        words = self.words.value[(grams >> 32) & (_FILTER_WORDS - 1)]
-        return ((words >> ((grams >> 20) & 63)) & (words >> ((grams >> 26) & 63)) & 1).astype(bool)
+    def among(self, words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places and hashes of those n-grams of the words that pass."""
+        places, grams = words.ngrams(length)
+        blocks = self.blocks.value[(grams >> 32) & (_FILTER_BLOCKS - 1)]
+        passed = np.flatnonzero((blocks >> ((grams >> 20) & 63)) & (blocks >> ((grams >> 26) & 63)) & 1)
+        return places[passed], grams[passed]
 
 
 def _parts(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -156,45 +160,55 @@ def _parts(benchmark: DataFrame, matching: Matching) -> DataFrame:
             counts = np.maximum(-(-np.diff(words.bounds) // matching.part_words), 1)
             items = (words.hashes[words.of(row)] for row in range(len(batch)))
             parts = [part for item, count in zip(items, counts) for part in np.array_split(item, count)]
+            grams = [[ngram_hashes(part, length) for length in sorted(matching.seed_words)] for part in parts]
             yield pa.record_batch(
                 {
                     "item_id": batch["item_id"].take(np.repeat(np.arange(len(batch)), counts)),
                     "words": list_array(parts),
-                    "grams": list_array([ngram_hashes(part, matching.seed_words) for part in parts]),
+                    "grams": pa.array(grams, pa.list_(pa.list_(pa.int64()))),
                 }
             )
 
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text()).distinct()
-    parts = map_slices(items, "text", cut_items, "item_id bigint, words array<bigint>, grams array<bigint>")
+    parts = map_slices(items, "text", cut_items, "item_id bigint, words array<bigint>, grams array<array<bigint>>")
     return parts.withColumn("part", F.monotonically_increasing_id())
 
 
-def _rare_seeds(grams: DataFrame, documents: DataFrame, matching: Matching) -> DataFrame:
+def _rare_seeds(parts: DataFrame, documents: DataFrame, matching: Matching) -> DataFrame:
     """The pairs of ``gram`` and ``part`` by which passages are joined to parts."""
-    count = partial(_count_grams, _GramFilter.of(grams), matching)
-    in_corpus = map_slices(documents.select(whole_text()), "text", count, "gram bigint, holders bigint")
-    holders = in_corpus.union(grams.select("gram", F.lit(1))).groupBy("gram").agg(F.sum("holders").alias("holders"))
-    rarity = F.row_number().over(Window.partitionBy("part").orderBy("holders", "place"))
-    unavoidable = F.col("length") - F.ceil(matching.words_needed(F.col("length"))) + 1
+    longest_first = F.reverse(F.filter("grams", lambda grams: F.size(grams) > 0))
+    tiers = parts.select("part", F.size("words").alias("length"), F.posexplode(longest_first).alias("tier", "grams"))
+    grams = tiers.select("part", "length", "tier", F.explode("grams").alias("gram"))
+
+    find = partial(_find_contexts, _GramFilter.of(grams), matching)
+    in_corpus = map_slices(documents.select(whole_text()), "text", find, "gram bigint, context bigint")
+    uses = in_corpus.union(grams.select("gram", "part")).groupBy("gram")
+    counted = Lookup(uses.agg(F.approx_count_distinct("context", 0.1).alias("contexts")), ["gram"])
+
+    contexts, length, peers = F.col("contexts"), F.col("length"), Window.partitionBy("part", "tier")
+    rare = contexts <= F.greatest(F.lit(matching.rare_contexts), _TIMES_THE_RAREST * F.min(contexts).over(peers))
+    rarity = F.row_number().over(peers.orderBy(contexts, "gram"))
+    unavoidable = (F.col("tier") == 0) & (rarity <= length - F.ceil(matching.words_needed(length)) + 1)
     return (
-        Lookup(holders, ["gram"])
-        .attach(grams, spread_by="part")
-        .withColumn("rarity", rarity)
-        .where((F.col("holders") <= matching.rare_count) | (F.col("rarity") <= unavoidable))
+        counted.attach(grams, spread_by="part")
+        .withColumn("is_seed", rare | unavoidable)
+        .where("is_seed")
         .select("gram", "part")
         .distinct()
     )
 
 
-def _count_grams(
+def _find_contexts(
     wanted: _GramFilter, matching: Matching, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Every use of a wanted n-gram, with a hash of the words on either side of it."""
     for batch in batches:
         words = split_words(strings(batch["text"]), unicode_alphabet())
-        places, grams = words.ngrams(matching.seed_words)
-        passed = wanted.passes(grams)
-        held = np.unique(np.column_stack([grams[passed], words.owners[places[passed]]]), axis=0)
-        yield pa.record_batch(list(np.unique(held[:, 0], return_counts=True)), names=["gram", "holders"])
+        opens_text = np.diff(words.owners, prepend=-1, append=-1) != 0
+        before, after = (np.where(opens_text, 0, np.pad(words.hashes, side)) for side in ((1, 0), (0, 1)))
+        for length in matching.seed_words:
+            places, grams = wanted.among(words, length)
+            yield pa.record_batch({"gram": grams, "context": 3 * before[places] + after[places + length]})
 
 
 def _cut_passages(
@@ -205,9 +219,8 @@ def _cut_passages(
     for batch in batches:
         texts = strings(batch["text"])
         words = split_words(texts, unicode_alphabet())
-        places, grams = words.ngrams(matching.seed_words)
-        passed = seeds.passes(grams)
-        places, grams = places[passed], grams[passed]
+        hits = np.hstack([seeds.among(words, length) for length in matching.seed_words])
+        places, grams = hits[:, np.argsort(hits[0])]
         if not len(places):
             continue
         owners = words.owners[places]
@@ -230,7 +243,8 @@ def _align_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         words = split_words(strings(batch["text"]), unicode_alphabet())
         parts = [part.values.to_numpy() for part in batch["words"]]
-        scores, starts, ends = np.transpose([align(part, words.hashes[words.of(row)]) for row, part in enumerate(parts)])
+        alignments = [align(part, words.hashes[words.of(row)]) for row, part in enumerate(parts)]
+        scores, starts, ends = np.transpose(alignments)
         rows = np.flatnonzero(scores >= batch["score_needed"].to_numpy())
         offsets, origins = batch["offset"].to_numpy()[rows], words.bounds[rows]
         yield pa.record_batch(

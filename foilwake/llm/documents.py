@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from foilwake.functions.columns import ColumnOrName
 from foilwake.operators.lookup import Lookup
 
+DOC_KEY_SCHEMA = "doc_key struct<doc_id: bigint, text_hash: bigint>"
+
 
 def doc_id() -> Column:
     """The document's id as a 64-bit integer."""
@@ -43,9 +45,9 @@ def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     If rows share a key and their verdicts differ, one of these rows stays.
     """
-    outcomes = verdicts.groupBy("doc_key").agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("stays"))
-    thinned = Lookup(outcomes.where(~F.col("all_stay")).select("doc_key", "stays"), ["doc_key"])
-    repeated = Lookup(thinned.table.where("stays"), ["doc_key"])
+    outcomes = verdicts.groupBy("doc_key").agg(F.count("*").alias("rows"), F.count_if("kept").alias("kept"))
+    thinned = Lookup(outcomes.where(F.col("kept") < F.col("rows")), ["doc_key"], uses="rows")
+    repeated = Lookup(thinned.table.where(F.col("kept") > 0), ["doc_key"], uses="rows")
     rows = _packed(documents)
     untouched = thinned.attach(rows, spread_by="part", how="left_anti")
     survivors = repeated.attach(rows, spread_by="part", how="left_semi").dropDuplicates(["doc_key"])
