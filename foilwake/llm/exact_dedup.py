@@ -87,7 +87,7 @@ def find_copies(documents: DataFrame, digest: Digest = sha256) -> DataFrame:
     least, greatest = tally.agg(F.min("last_id"), F.max("last_id")).first()
     upper_half = tally.where(F.col("last_id") >= ((least or 0) + (greatest or 0)) // 2)
     index = DigestIndex._store(upper_half, scratch_folder(documents.sparkSession, "digest-index"))
-    return _resolve(documents, index._look_up(tally), documents, digest)
+    return _resolve(documents, index._look_up(tally), digest)
 
 
 def find_copies_in_history(
@@ -102,7 +102,7 @@ def find_copies_in_history(
     Null and empty texts are equal. Of repeated rows only one is kept. A row with the id and text of a historical
     winner is that winner and is kept, so a batch gives the same result after it was added to the history.
     """
-    return _resolve(documents, index._look_up(write_out(_tally(documents, digest))), history, digest)
+    return _resolve(documents, index._look_up(write_out(_tally(documents, digest))), digest, history)
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
@@ -117,7 +117,8 @@ def _tally(documents: DataFrame, digest: Digest) -> DataFrame:
     )
 
 
-def _resolve(documents: DataFrame, looked_up: DataFrame, history: DataFrame, digest: Digest) -> DataFrame:
+def _resolve(documents: DataFrame, looked_up: DataFrame, digest: Digest, history: DataFrame | None = None) -> DataFrame:
+    """Turn what is known about digests into verdicts on rows. Without a history, winners are among the documents."""
     looked_up = write_out(looked_up)
     alone = (F.col("copies") == 1) & F.coalesce("locator", "last_id").eqNullSafe(F.col("last_id"))
     singles = looked_up.where(alone).select(
@@ -131,10 +132,10 @@ def _resolve(documents: DataFrame, looked_up: DataFrame, history: DataFrame, dig
     )
 
     texts = documents.select(doc_key(), ascii_lower(whole_text()).alias("text"), F.spark_partition_id().alias("part"))
-    shared = Lookup(looked_up.where(~alone).select("digest", "locator"), ["digest"])
+    shared = Lookup(looked_up.where(~alone).select("digest", "locator", "copies"), ["digest"], uses="copies")
     suspects = shared.attach(texts.withColumn("digest", digest(F.col("text"))), spread_by="part")
     suspects = write_out(suspects.withColumn("row_no", F.monotonically_increasing_id()))
-    compared = _with_groups(suspects, _byte_equal_groups(suspects, history)).select(
+    compared = _with_groups(suspects, _byte_equal_groups(suspects, _winners(suspects, history))).select(
         "doc_key.doc_id",
         "keep_id",
         "group_size",
@@ -146,29 +147,32 @@ def _resolve(documents: DataFrame, looked_up: DataFrame, history: DataFrame, dig
     return singles.unionByName(compared)
 
 
-def _byte_equal_groups(suspects: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per distinct text. It is a member only if it equals the text to which its slot's locator leads."""
+def _winners(suspects: DataFrame, history: DataFrame | None) -> DataFrame:
+    """The ``text`` to which each ``locator`` of the suspects leads."""
+    if history is None:
+        return suspects.where(F.col("doc_key.doc_id") == F.col("locator")).select("locator", "text")
     locators = Lookup(suspects.select("locator").dropna().distinct(), ["locator"])
     located = history.select(doc_id().alias("locator"), whole_text(), F.spark_partition_id().alias("part"))
-    winners = (
-        locators.attach(located, spread_by="part")
-        .select("locator", ascii_lower("text").alias("text"), F.lit(True).alias("confirmed"))
-        .distinct()
-    )
-    rank = F.struct("doc_key", "row_no")
-    groups = suspects.groupBy("digest", "locator", "text").agg(
-        F.count("*").alias("group_size"),
-        F.max(rank).alias("last"),
-        F.max(F.when(F.col("doc_key.doc_id") == F.col("locator"), rank)).alias("indexed"),
-    )
-    member = F.isnotnull("confirmed")
-    return groups.join(winners, ["locator", "text"], "left").select(
-        "digest",
-        "text",
-        "group_size",
-        member.alias("in_history"),
-        F.when(member, F.col("locator")).otherwise(F.col("last.doc_key.doc_id")).alias("keep_id"),
-        F.coalesce(F.when(member, F.col("indexed.row_no")), F.col("last.row_no")).alias("best_row"),
+    return locators.attach(located, spread_by="part").select("locator", ascii_lower("text").alias("text"))
+
+
+def _byte_equal_groups(suspects: DataFrame, winners: DataFrame) -> DataFrame:
+    """One row per distinct text. It is a member only if the winner of its slot falls into the same group."""
+    rank = F.when(F.isnotnull("row_no"), F.struct("doc_key", "row_no"))
+    last, indexed = F.max(rank), F.max(F.when(F.col("doc_key.doc_id") == F.col("locator"), rank))
+    member = F.bool_or(F.isnull("row_no"))
+    return (
+        suspects.unionByName(winners, allowMissingColumns=True)
+        .groupBy("text", "locator")
+        .agg(
+            F.max("digest").alias("digest"),
+            F.count("row_no").alias("group_size"),
+            member.alias("in_history"),
+            F.when(member, F.col("locator")).otherwise(last.doc_key.doc_id).alias("keep_id"),
+            F.coalesce(F.when(member, indexed.row_no), last.row_no).alias("best_row"),
+        )
+        .where(F.col("group_size") > 0)
+        .drop("locator")
     )
 
 
