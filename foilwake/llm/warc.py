@@ -74,7 +74,7 @@ def write_warc(pages: DataFrame, folder: str, captured: datetime | None = None,
     size = F.octet_length("payload")
     listed = write_out(rows.select("page_id", "url", "digest", size.alias("size")))
 
-    originals = Lookup(_first_of_repeats(listed.where(F.col("size") >= packing.min_revisit_bytes)), ["digest"])
+    originals = Lookup(_repeated_payloads(listed, packing), ["digest"], uses="copies")
     is_revisit = F.isnotnull("first_id") & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     planned = originals.attach(rows.withColumn("part", F.spark_partition_id()), spread_by="part", how="left")
     planned = planned.withColumns({"size": size, "payload": F.when(~is_revisit, F.col("payload"))})
@@ -106,13 +106,14 @@ def restore_pages(records: DataFrame) -> DataFrame:
     return responses.unionByName(filled).select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
 
-def _first_of_repeats(listed: DataFrame) -> DataFrame:
-    first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url")))
+def _repeated_payloads(listed: DataFrame, packing: Packing) -> DataFrame:
+    """The digests that several rows have, each with the page that the others revisit, if any."""
+    revisitable = F.isnotnull("page_id") & (F.col("size") >= packing.min_revisit_bytes)
+    first = F.min(F.when(revisitable, F.struct("page_id", "url")))
     return (
         listed.groupBy("digest")
         .agg(first.page_id.alias("first_id"), first.url.alias("first_url"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .drop("copies")
     )
 
 
