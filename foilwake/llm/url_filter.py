@@ -21,6 +21,7 @@ from foilwake.session import write_out
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _HEX_ID = r"(?i)\b(?=[a-f-]{0,40}\d)[0-9a-f][0-9a-f-]{14,}[0-9a-f]\b"
+_SHAPE = ("host", "segments")
 _COUNTS = ("urls", "labelled", "bad")
 
 
@@ -65,15 +66,16 @@ class TemplateTree:
     def grow(cls, examples: DataFrame, growth: Growth = Growth()) -> TemplateTree:
         """Learn from all rows of ``url`` and ``bad``; where ``bad`` is null, the URL only shapes the tree."""
         shapes = write_out(
-            examples.select(*_at_root(growth), F.col("bad").cast("boolean"))
-            .groupBy("node", "segments")
+            examples.select(*_shape(growth), F.col("bad").cast("boolean"))
+            .groupBy(*_SHAPE)
             .agg(F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
+            .withColumn("node", F.col("host"))
         )
         depth, labelled, bad = shapes.agg(F.max(F.size("segments")), F.sum("labelled"), F.sum("bad")).first()
         levels = []
         for level in range(depth or 0):
             levels.append(Lookup(_branches(shapes, level, growth), ["node", "segment"]))
-            shapes = write_out(_descend(shapes, level, levels[-1], spread_by="segments"))
+            shapes = _descend(shapes, level, levels[-1])
         templates = Lookup(_summed(shapes, "node"), ["node"])
         return cls(levels, templates, ((bad or 0) + 1) / ((labelled or 0) + 2), growth)
 
@@ -82,22 +84,25 @@ class TemplateTree:
 
         A template without labels, such as one of an unknown host, has the overall share and is not rejected.
         """
-        rows = pages.select("page_id", "url", *_at_root(self.growth), F.spark_partition_id().alias("part"))
+        rows = pages.select("page_id", "url", *_shape(self.growth), F.spark_partition_id().alias("part"))
+        shapes = write_out(rows.groupBy(*_SHAPE).count().withColumn("node", F.col("host")))
         for level, branches in enumerate(self.levels):
-            rows = _descend(rows, level, branches, spread_by="part")
+            shapes = _descend(shapes, level, branches)
         unseen_levels = F.repeat(F.lit("/*"), F.greatest(F.size("segments") - len(self.levels), F.lit(0)))
-        rows = rows.withColumn("node", F.concat("node", unseen_levels))
+        ended = shapes.withColumn("node", F.concat("node", unseen_levels))
 
         smoothing = self.growth.smoothing
         purity = F.try_divide(F.col("bad") + smoothing * self.prior, F.col("labelled") + smoothing)
         rejected = (F.col("labelled") > 0) & (purity >= self.growth.min_purity)
-        return self.templates.attach(rows, spread_by="part", how="left").select(
-            "page_id",
-            "url",
+        verdicts = self.templates.attach(ended, spread_by="segments", how="left").select(
+            *_SHAPE,
+            "count",
             F.col("node").alias("template"),
             F.coalesce(purity, F.lit(self.prior)).alias("purity"),
             F.coalesce(rejected, F.lit(False)).alias("rejected"),
         )
+        judged = Lookup(verdicts, _SHAPE, uses="count").attach(rows, spread_by="part")
+        return judged.select("page_id", "url", "template", "purity", "rejected")
 
 
 def filter_urls(pages: DataFrame, tree: TemplateTree, rules: Sequence[Rule] = ()) -> DataFrame:
@@ -155,10 +160,10 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _at_root(growth: Growth) -> list[Column]:
-    """The URL at the root of its host's tree, with the shapes of the segments that lie ahead."""
+def _shape(growth: Growth) -> list[Column]:
+    """The URL's ``host``, which is the root of its tree, and its ``segments`` with numbers and ids as wildcards."""
     shaped = F.regexp_replace(F.regexp_replace(url_path(), _HEX_ID, "{id}"), r"\d+", "{n}")
-    return [url_host().alias("node"), F.split(F.substr(shaped, F.lit(2)), "/", growth.depth + 1).alias("segments")]
+    return [url_host().alias("host"), F.split(F.substr(shaped, F.lit(2)), "/", growth.depth + 1).alias("segments")]
 
 
 def _branches(shapes: DataFrame, level: int, growth: Growth) -> DataFrame:
@@ -184,11 +189,11 @@ def _branches(shapes: DataFrame, level: int, growth: Growth) -> DataFrame:
     return merged.select("node", "segment", "branch").union(apart.select("node", "segment", "branch"))
 
 
-def _descend(rows: DataFrame, level: int, branches: Lookup, spread_by: str) -> DataFrame:
-    """Move each row's ``node`` one level down, unless its path has ended."""
-    joined = branches.attach(rows.withColumn("segment", F.get("segments", level)), spread_by=spread_by, how="left")
+def _descend(shapes: DataFrame, level: int, branches: Lookup) -> DataFrame:
+    """Move each shape's ``node`` one level down, unless its path has ended, and store the result."""
+    joined = branches.attach(shapes.withColumn("segment", F.get("segments", level)), spread_by="segments", how="left")
     step = F.when(F.isnotnull("segment"), F.coalesce("branch", F.lit("*")))
-    return joined.withColumn("node", F.concat_ws("/", "node", step)).drop("segment", "branch")
+    return write_out(joined.withColumn("node", F.concat_ws("/", "node", step)).drop("segment", "branch"))
 
 
 def _summed(shapes: DataFrame, *keys: str) -> DataFrame:
