@@ -10,6 +10,8 @@ fingerprints are not compared in pairs but meet halfway, which is exact too and
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, pairwise, repeat
 
 import numpy as np
@@ -30,7 +32,9 @@ HASH_SEED = 42
 MAX_DISTANCE = 4
 CROWD = 32
 
-_SHINGLES_AT_ONCE = 50_000
+# So few that the votes of a stretch fit 16 bits.
+_BYTES_AT_ONCE = 100_000
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def fingerprint(text: ColumnOrName, shingle_words: int = 3) -> Column:
@@ -41,7 +45,7 @@ def fingerprint(text: ColumnOrName, shingle_words: int = 3) -> Column:
     """
 
     def compute(texts: list[str]) -> pa.Array:
-        return pa.array([_simhash(one.encode().lower().split(), shingle_words) for one in texts], pa.int64())
+        return pa.array([_simhash(one.encode().lower(), shingle_words) for one in texts], pa.int64())
 
     return map_texts(text, compute, "bigint")
 
@@ -110,20 +114,28 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     return drop_documents(documents, find_near_copies(documents, shingle_words, max_distance).where(~F.col("kept")))
 
 
-def _simhash(words: list[bytes], shingle_words: int) -> int:
-    if not words:
-        return 0
-    width = min(shingle_words, len(words))
-    count = len(words) - width + 1
-    votes = np.zeros(BITS, np.int64)
-    for start in range(0, count, _SHINGLES_AT_ONCE):
-        end = min(start + _SHINGLES_AT_ONCE, count)
-        shingles = map(b" ".join, zip(*(words[start + place : end + place] for place in range(width))))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8", end - start)
+def _simhash(text: bytes, shingle_words: int) -> int:
+    votes, count = np.zeros(BITS, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), ">u8")
         votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+        count += len(hashes)
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), signed=True)
 
 
+def _shingles(text: bytes, width: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The shingles of a text, a stretch at a time, so that a book is never held as single words."""
+    words, start, total = [], 0, 0
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + _BYTES_AT_ONCE)
+        end = gap.end() if gap else len(text)
+        fresh = text[start:end].split()
+        words, start, total = words[max(len(words) - width + 1, 0) :] + fresh, end, total + len(fresh)
+        yield zip(*(words[place:] for place in range(width)))
+    if 0 < total < width:
+        yield [words]
+
+
 def _close_values(values: DataFrame, segments: list[range], crowd: int) -> DataFrame:
     """The pairs of segment values that are equal or one bit apart, and whether either of them is crowded.
 
