@@ -47,7 +47,8 @@ TEMPLATES = (
         "General Public License as published by the Free Software Foundation",
     ),
     Notice("lgpl", "GNU Lesser General Public License"),
-    Notice("mit", "under the MIT License"),
+    Notice("mit", "Released under the MIT License"),
+    Notice("mit", "Distributed under the terms of the MIT License"),
     Notice("mit", "SPDX-License-Identifier: MIT"),
     Notice(
         "mit",
