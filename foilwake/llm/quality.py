@@ -8,7 +8,6 @@ below the trusted documents' usual range, so that text can fail in either direct
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import cache
 
@@ -46,6 +45,9 @@ _PRIOR_CHARS = 60
 
 _LEAST_SPREAD = 0.02
 
+# A Gaussian prior on the weights, which keeps a handful of positives from being learned by heart.
+_WEIGHT_PRECISION = 0.1
+
 
 @dataclass(frozen=True)
 class UsualRange:
@@ -91,6 +93,7 @@ class QualityModel:
             return cls(anything, np.zeros(2 * len(FEATURES) + 1), 0.5)
         usual = UsualRange(features.mean(axis=0), np.maximum(features.std(axis=0), _LEAST_SPREAD))
         positives, unlabelled = usual.inputs(features), Unlabelled(measured, measured.count(), usual.inputs)
+        ridge += _WEIGHT_PRECISION / len(positives)
         if prior is None:
             prior = estimate_prior(positives, unlabelled, ridge)
         return cls(usual, minimise_risk(positives, unlabelled, prior, ridge), prior)
@@ -121,16 +124,15 @@ def _measure(text: str, words: np.ndarray) -> np.ndarray:
     lines = [line for line in text.split("\n") if line.strip()]
     phrases = np.sort(ngram_hashes(words, _PHRASE_WORDS))
     word_count, char_count = len(words) + _PRIOR_WORDS, len(text) + _PRIOR_CHARS
-    features = (
-        math.log1p(len(words)),
-        math.log(char_count / word_count),
-        math.log(word_count / (len(lines) + 1)),
+    sizes = (len(words) + 1, char_count / word_count, word_count / (len(lines) + 1))
+    shares = (
         *kinds[[_CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL]] / char_count,
         np.count_nonzero(words[1:] == words[:-1]) / word_count,
         np.count_nonzero(phrases[1:] == phrases[:-1]) / word_count,
         (sum(map(len, lines)) - sum(map(len, set(lines)))) / char_count,
     )
-    return np.array(features, np.float32)
+    # The root gives small and large shares a similar spread.
+    return np.concatenate([np.log(sizes), np.sqrt(shares)], dtype=np.float32)
 
 
 @cache
