@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foilwake.llm.batches import map_slices, strings
@@ -80,7 +80,7 @@ def scan_licenses(
     scanned = map_slices(texts, "text", partial(_scan, vocabulary, ranks, indexed, sought), _SCAN_SCHEMA)
     scanned = write_out(scanned.withColumn("row_no", F.monotonically_increasing_id()))
     blocks = scanned.select("row_no", "n_words", F.inline("blocks"))
-    matches = _join(blocks, _prefix_index(documents.sparkSession, indexed))
+    matches = _join(blocks, indexed)
     return scanned.join(matches, "row_no", "left").select(
         "doc_id", "n_words", "places", F.coalesce("matches", F.array()).alias("matches")
     )
@@ -161,28 +161,26 @@ def _promising_blocks(
             yield row, start, held
 
 
-def _prefix_index(spark: SparkSession, templates: list[_Template]) -> tuple[DataFrame, DataFrame]:
-    """The inverted index of the templates' prefixes, and the templates themselves."""
-    schema = "template int, label string, width bigint, wanted array<bigint>, needed int"
-    rows = [(number, one.label, one.width, one.tokens, one.needed) for number, one in enumerate(templates)]
-    table = spark.createDataFrame(rows, schema).withColumn("size", F.size("wanted"))
-    prefix = F.slice("wanted", 1, F.col("size") - F.col("needed") + 1)
-    index = table.select("template", "width", "size", "needed", F.posexplode(prefix).alias("template_place", "token"))
-    return index, table.select("template", "label", "wanted")
+def _join(blocks: DataFrame, templates: list[_Template]) -> DataFrame:
+    """The ``matches`` of each ``row_no`` that has any.
 
+    A block and a template meet if their prefixes share a word. The block's prefix is that for the least demanding
+    template, and the positional filter then asks whether enough words follow on both sides for this one.
+    """
+    schema = "template int, label string, width bigint, wanted array<bigint>, needed int, prefix array<bigint>"
+    rows = [(number, *astuple(template), template.prefix) for number, template in enumerate(templates)]
+    table = blocks.sparkSession.createDataFrame(rows, schema).withColumn("size", F.size("wanted"))
+    index = table.select("template", "width", "size", "needed", F.posexplode("prefix").alias("template_place", "token"))
 
-def _join(blocks: DataFrame, indexed: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """The ``matches`` of each ``row_no`` that has any."""
-    index, templates = indexed
     held, needed = F.size("tokens"), F.col("needed")
+    block_prefix = F.slice("tokens", 1, held - min((template.needed for template in templates), default=1) + 1)
     long_enough = held >= needed
-    within_block_prefix = F.col("block_place") <= held - needed
     enough_words_follow = F.least(held - F.col("block_place"), F.col("size") - F.col("template_place")) >= needed
     candidates = (
-        blocks.select("*", F.posexplode("tokens").alias("block_place", "token"))
+        blocks.select("*", F.posexplode(block_prefix).alias("block_place", "token"))
         .join(F.broadcast(index), ["width", "token"])
-        .where(long_enough & within_block_prefix & enough_words_follow)
-        .join(F.broadcast(templates), "template")
+        .where(long_enough & enough_words_follow)
+        .join(F.broadcast(table.select("template", "label", "wanted")), "template")
         .withColumn("shared", F.array_intersect("tokens", "wanted"))
     )
     # A pair is counted at its rarest shared word only, which spares a shuffle to remove repeats.
