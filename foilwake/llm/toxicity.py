@@ -62,7 +62,8 @@ class ToxicityModel:
         """Learn from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1); nothing but the text enters a score.
 
         Labels with a null or unknown id or value are ignored. A text counts once per label, however often it
-        repeats, so one with both labels counts for both. Without toxic examples every score is near 0.
+        repeats, so one with both labels counts for both, and of the texts under one id the least is the example.
+        Without toxic examples every score is near 0.
         """
         costs = documents.sparkSession.sparkContext.broadcast(train_character_model(documents))
         examples, clean_weight = _examples(documents, labels, costs, training)
@@ -116,7 +117,8 @@ def _examples(
         samples.append(sample_ids(labelled, training.examples_per_class).withColumn("toxic", F.lit(bool(value))))
         rates.append(training.examples_per_class / max(labelled.count(), training.examples_per_class))
     chosen = documents.select(doc_id(), whole_text()).join(F.broadcast(samples[0].union(samples[1])), "doc_id")
-    examples = chosen.select("toxic", "text").distinct().withColumn("text", _restored("text", costs))
+    one_per_id = chosen.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    examples = one_per_id.select("toxic", _restored("text", costs).alias("text")).distinct()
     return write_out(examples), rates[1] / rates[0]
 
 
