@@ -57,6 +57,14 @@ class DigestIndex:
         first = table.select("buckets").first()
         return cls(table.drop("buckets"), first.buckets if first else 1)
 
+    def extended(self, verdicts: DataFrame, path: str) -> DigestIndex:
+        """A new index for the history together with the rows that a batch's verdicts keep. No text is read again."""
+        slots = self.table.select("digests", F.posexplode("locators").alias("slot", "old_id"))
+        known = slots.select(F.substring("digests", 32 * F.col("slot") + 1, 32).alias("digest"), "old_id")
+        added = verdicts.where("kept").select("digest", "doc_id")
+        both = known.unionByName(added, allowMissingColumns=True).groupBy("digest")
+        return self._store(write_out(both.agg(F.coalesce(F.max("doc_id"), F.max("old_id")).alias("last_id"))), path)
+
     @classmethod
     def _store(cls, tally: DataFrame, path: str) -> DigestIndex:
         share_package(tally.sparkSession)

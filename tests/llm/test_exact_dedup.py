@@ -52,6 +52,16 @@ def test_members_give_way_to_the_history_and_nonmembers_group_among_themselves(s
     ]
 
 
+def test_an_extended_index_knows_the_history_and_the_rows_that_a_batch_added(spark, tmp_path):
+    history, batch = documents_of(spark, ["a", "b"]), table_of(spark, "documents", [(5, "a"), (6, "c"), (7, "C")])
+    first = DigestIndex.build(history, str(tmp_path / "first"))
+    second = first.extended(find_copies_in_history(batch, history, first), str(tmp_path / "second"))
+
+    later = table_of(spark, "documents", enumerate("abcd", 10))
+    found = find_copies_in_history(later, history.union(batch), second)
+    assert tuples(found, "doc_id", "keep_id") == [(10, 0), (11, 1), (12, 7), (13, 13)]
+
+
 def test_a_winner_that_was_edited_or_removed_since_indexing_costs_no_document(spark, tmp_path):
     index = DigestIndex.build(documents_of(spark, ["edited", "removed"]), str(tmp_path / "index"))
     batch = table_of(spark, "documents", [(7, "edited"), (8, "removed")])
