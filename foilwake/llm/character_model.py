@@ -33,6 +33,7 @@ _END_OF_LATIN = 0x1F00
 _SLICES_PER_TALLY = 256
 _PASSAGE_CHARS = 1 << 16
 _PASSAGE_END = re.compile(r"\n|(?<=\w\w[.,;:?]) (?=\w\w)|(?<=\w{4}) (?=\w{8})")
+_SPACE = re.compile(r"\s")
 
 
 def train_character_model(documents: DataFrame) -> bytes:
@@ -80,12 +81,17 @@ def contexts_of(symbols: np.ndarray) -> np.ndarray:
 
 
 def passages(text: str) -> Iterator[str]:
-    """The text in stretches that keep arrays small, cut after a line, a clause or between two long words."""
+    """The text in stretches that keep arrays small.
+
+    They end after a line, after a clause or between two long words; failing that at a space, or anywhere.
+    """
     start = 0
-    while end := _PASSAGE_END.search(text, start + _PASSAGE_CHARS):
-        yield text[start : end.end()]
-        start = end.end()
-    yield text[start:]
+    while start < len(text):
+        earliest, latest = start + _PASSAGE_CHARS, start + 4 * _PASSAGE_CHARS
+        pause = _PASSAGE_END.search(text, earliest, latest) or _SPACE.search(text, earliest, latest)
+        end = pause.end() if pause else latest
+        yield text[start:end]
+        start = end
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

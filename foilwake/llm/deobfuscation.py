@@ -78,7 +78,9 @@ class Deobfuscator:
         return ["\n".join(next(lines) for _ in range(text.count("\n") + 1)) for text in texts]
 
     def decode(self, stretch: str) -> str:
-        """The cheapest path through the lattice of a lower-cased stretch of whole words."""
+        """The cheapest path through the lattice of a lower-cased stretch of whole words. Bare numbers stay."""
+        if not any(map(str.isalpha, stretch)):
+            return stretch
         costs = self._costs
         paths = {0: (0, None)}
         for readings in lattice(stretch):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from foilwake.llm import queries
-from foilwake.llm.character_model import NAT, SYMBOLS, contexts_of
+from foilwake.llm.character_model import NAT, SYMBOLS, contexts_of, passages
 from foilwake.llm.deobfuscation import Deobfuscator, lattice
 from foilwake.llm.toxicity import ToxicityModel, Training, drop_toxic
 from tests.builders import evaluate, tuples
@@ -41,6 +41,13 @@ def test_the_character_model_gives_every_context_a_distribution(model):
     assert np.allclose(chances.sum(axis=1), 1, atol=0.07)
 
 
+@pytest.mark.parametrize("unit", ["a line\n", "ha ", "x"])
+def test_long_texts_are_worked_on_in_bounded_passages_of_whole_words(unit):
+    found = list(passages(unit * 600_000))
+    assert "".join(found) == unit * 600_000
+    assert all(len(passage) <= 2**18 and len(passage) % len(unit) == 0 for passage in found)
+
+
 @pytest.mark.parametrize(
     "disguised, plain",
     [
