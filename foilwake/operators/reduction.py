@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import ColumnOrName, as_column, finite, last_known
+from foilwake.functions.columns import ColumnOrName, as_column, finite
 
 ONE_SECOND = "1 second"
 
@@ -42,9 +42,8 @@ def mean(number: ColumnOrName) -> Figure:
 
 def latest(value: ColumnOrName, order: ColumnOrName) -> Figure:
     """The non-null value that comes last in ``order``."""
-    place = F.max(F.when(F.isnotnull(value), as_column(order)))
-    placed_value = F.struct(place.alias("place"), last_known(value, order).alias("value"))
-    return Figure(placed_value, F.max, lambda part: part.value)
+    placed = F.struct(as_column(order).alias("place"), as_column(value).alias("value"))
+    return Figure(F.max(F.when(F.isnotnull(value), placed)), F.max, lambda part: part.value)
 
 
 def window_bounds() -> list[Column]:

@@ -17,6 +17,8 @@ from foilwake.sources.topics import ARRIVAL_ORDER_TYPE, with_arrival_order
 
 # Panels ask for one or two fields of all boats, so the field leads the order within a partition.
 _STORE_KEY = ("field", "point_time", *DUEL_TAGS, "measurement")
+# In this order the points of a message stay together, so shuffles compress what they share.
+_KEY_BY_MESSAGE = ("point_time", *DUEL_TAGS, "measurement", "field")
 _THINNED_KEY = ("field", "window_end", *DUEL_TAGS, "measurement")
 _THINNED_SCHEMA = (
     "measurement string, boat string, race_number string, opponent string, field string, "
@@ -59,7 +61,7 @@ class SeriesStore:
         """
         writes = point_writes(with_arrival_order(messages), "arrival_order", "ingest_time")
         origin = {"from_message": F.lit(True), "stream": F.lit(stream).cast("string")}
-        self.table.upsert(last_per_key(writes, _STORE_KEY, "arrival_order").withColumns(origin))
+        self.table.upsert(last_per_key(writes, _KEY_BY_MESSAGE, "arrival_order").withColumns(origin))
 
     def points(self, measurement: str | None = None, since: datetime | None = None) -> DataFrame:
         """The stored points, which every panel accepts as its writes.

@@ -19,7 +19,7 @@ from foilwake.functions.sailing import is_racing
 from foilwake.operators.lookup import Lookup
 from foilwake.operators.statistics import describe
 from foilwake.schema import FIELDS
-from foilwake.session import materialize
+from foilwake.session import write_out
 from foilwake.sources.logs import BoatLogs, cell_at, header_columns, place_of
 from foilwake.sources.reports import Reports
 
@@ -128,12 +128,13 @@ class LogProfile:
         rows = self._logs.rows(place_of("leg").alias("leg"), F.size("names").alias("width"))
         racing, cell = F.col("racing"), F.col("cell")
         missing = F.array_repeat(F.lit(""), F.col("width") - F.size("cells"))
-        return materialize(
+        return write_out(
             rows.withColumn("leg", cell_at("leg"))
             .select("file_path", is_racing().alias("racing"), F.concat("cells", missing).alias("cells"), "width")
             .select("file_path", "racing", F.posexplode(F.slice("cells", 1, F.col("width"))).alias("place", "cell"))
             .groupBy("file_path", "place", F.when(racing & (cell != ""), cell).alias("value"))
-            .agg(F.count_if(racing).alias("times"), F.bit_and(_types_of(cell)).alias("types"))
+            .agg(F.count_if(racing).alias("times"), F.bit_and(F.when(~racing, _types_of(cell))).alias("types"))
+            .withColumn("types", F.when(F.isnull("value"), F.col("types")).otherwise(_types_of(F.col("value"))))
         )
 
     @cached_property

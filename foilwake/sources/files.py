@@ -1,4 +1,4 @@
-"""Questions about paths, answered by whichever Hadoop file system holds them."""
+"""Looking at and naming paths, through whichever Hadoop file system holds them."""
 
 from __future__ import annotations
 

@@ -16,6 +16,7 @@ CLOCK = "clock"
 # windows stay aligned, and only the year differs in a query's progress reports.
 _AHEAD_SECONDS = 730_485 * DAY_SECONDS
 
+# The clock of the sessions job is stretched over the 280 years from 1900, for which a timestamp has just the room.
 _STRETCH = 1_000
 _STRETCH_FROM = -25_567 * DAY_SECONDS * MICROS
 _STRETCH_FOR = 102_268 * DAY_SECONDS * MICROS

@@ -35,7 +35,8 @@ _ON_A_LOCAL_DISK = {
     ),
 }
 
-_POLL_SECONDS = 1
+# Spark remembers the last hundred batches of a query, so looking this often misses none.
+_POLL_SECONDS = 10
 
 _settings_lock = threading.Lock()
 
@@ -114,14 +115,14 @@ def finish(*queries: StreamingQuery, stop_when_idle: bool = False) -> None:
     while running:
         for query, logged in list(running.items()):
             try:
-                ended = query.awaitTermination(_POLL_SECONDS)
+                ended = query.awaitTermination(1 if stop_when_idle else _POLL_SECONDS)
             except StreamingQueryException as failure:
                 ended = True
                 failures.append(failure)
-            for batch in (batch for batch in query.recentProgress if batch.batchId > logged):
-                if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+            for batch, dropped in dropped_as_late(query).items():
+                if batch > logged:
                     log.warning("Query %s dropped %d late rows or partial windows", query.id, dropped)
-                    running[query] = batch.batchId
+                    running[query] = batch
             if ended:
                 del running[query]
             elif stop_when_idle and _is_idle(query):
@@ -135,9 +136,13 @@ def _is_idle(query: StreamingQuery) -> bool:
     return bool(batch) and not batch.sources[0].numInputRows and not any(s.numRowsTotal for s in batch.stateOperators)
 
 
-def dropped_as_late(query: StreamingQuery) -> int:
-    """How many rows, counted after pre-aggregation, the query's recent batches dropped as late."""
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+def dropped_as_late(query: StreamingQuery) -> dict[int, int]:
+    """The recent batches that dropped rows as late, each with their number, counted after pre-aggregation."""
+    return {
+        batch.batchId: dropped
+        for batch in query.recentProgress
+        if (dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators))
+    }
 
 
 @contextmanager
