@@ -32,6 +32,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECE_CHARS = 1 << 15
 MAX_RANK_FILE_BYTES = 64 << 20
 
+_IDS = StructField("token_ids", ArrayType(IntegerType()))
+_DECODED = StructField("decoded", BinaryType())
+
 # A match ends where white space begins, and where punctuation follows a letter or digit. Its one lookahead
 # comes after white space only, so cutting there changes no match on either side.
 _SAFE_BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[^\W_])(?=[!-/:-@\[-`{-~、。，])")
@@ -56,25 +59,31 @@ class ByteBpe:
 
         All other columns are passed on, except one that already has the new name.
         """
-
-        def encode_all(texts: pa.Array) -> pa.Array:
-            codec = _codec(self.rank_file.value)
-            return list_array([codec.encode(text, self.piece_chars) for text in strings(texts)])
-
-        result = StructField("token_ids", ArrayType(IntegerType()))
-        return _replace(documents, "text", whole_text(), result, encode_all)
+        return _replace(documents, "text", whole_text(), [_IDS], lambda texts: [self._encode_all(texts)])
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the bytes of ``token_ids`` as ``decoded``, replacing a column of that name.
 
         They are null if the list is null or holds a null or an id that the vocabulary lacks.
         """
+        return _replace(encoded, "decoded", F.col("token_ids"), [_DECODED], lambda ids: [self._decode_all(ids)])
+
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """The result of :meth:`encode` and then :meth:`decode`, with one Python worker per task instead of two."""
+
+        def there_and_back(texts: pa.Array) -> list[pa.Array]:
+            ids = self._encode_all(texts)
+            return [ids, self._decode_all(ids)]
+
+        return _replace(documents, "text", whole_text(), [_IDS, _DECODED], there_and_back)
 
-        def decode_all(lists: pa.Array) -> pa.Array:
-            codec = _codec(self.rank_file.value)
-            return pa.array([codec.decode(ids.values) for ids in lists], pa.binary())
+    def _encode_all(self, texts: pa.Array) -> pa.Array:
+        codec = _codec(self.rank_file.value)
+        return list_array([codec.encode(text, self.piece_chars) for text in strings(texts)])
 
-        return _replace(encoded, "decoded", F.col("token_ids"), StructField("decoded", BinaryType()), decode_all)
+    def _decode_all(self, lists: pa.Array) -> pa.Array:
+        codec = _codec(self.rank_file.value)
+        return pa.array([codec.decode(ids.values) for ids in lists], pa.binary())
 
 
 def safe_pieces(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[str]:
@@ -122,18 +131,19 @@ def _codec(rank_file: bytes) -> _Codec:
 
 
 def _replace(
-    rows: DataFrame, dropped: str, source: Column, result: StructField, compute: Callable[[pa.Array], pa.Array]
+    rows: DataFrame, dropped: str, source: Column, results: list[StructField], compute: Callable[[pa.Array], list]
 ) -> DataFrame:
-    """The rows without the column ``dropped``, and with ``result`` computed from ``source``."""
-    kept = rows.drop(dropped, result.name).columns
+    """The rows without the column ``dropped``, and with ``results`` computed from ``source``."""
+    added = [result.name for result in results]
+    kept = rows.drop(dropped, *added).columns
     inputs = rows.select(*(f"`{name.replace('`', '``')}`" for name in kept), source)
     # Python functions cannot be given columns whose names need quoting.
-    *passed, last = names = [f"column_{place}" for place in range(len(kept) + 1)]
-    inputs = inputs.toDF(*names)
+    passed = [f"column_{place}" for place in range(len(kept))]
+    inputs = inputs.toDF(*passed, "source")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.set_column(len(passed), result.name, compute(batch[last]))
+            yield pa.record_batch([*batch.columns[:-1], *compute(batch["source"])], names=passed + added)
 
-    schema = StructType([*inputs.drop(last).schema, result])
-    return map_slices(inputs, last, work, schema).toDF(*kept, result.name)
+    schema = StructType([*inputs.drop("source").schema, *results])
+    return map_slices(inputs, "source", work, schema).toDF(*kept, *added)

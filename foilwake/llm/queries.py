@@ -120,7 +120,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def tokenize(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Encode and decode every text. The rank file lies in the given folder, by default ``$TOKENIZER_DIR``."""
     bpe = ByteBpe.load(documents.sparkSession, os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return bpe.decode(bpe.encode(documents.select(doc_id(), "text"))).select(
+    return bpe.round_trip(documents.select(doc_id(), "text")).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
