@@ -1,5 +1,6 @@
 """The Structured Streaming jobs.
 
-A job takes a source, a sink, a ``progress`` folder and a pace, and returns the started query.
-Started again with the same progress folder, it goes on where it stopped.
+A job takes a source, a sink, a ``progress`` folder and a pace, and returns the started query. Await it,
+since the arrival jobs publish a backlog's windows only then. Started again with the same progress folder, a job
+goes on where it stopped.
 """

@@ -132,8 +132,10 @@ def finish(*queries: StreamingQuery, stop_when_idle: bool = False) -> None:
 
 
 def _is_idle(query: StreamingQuery) -> bool:
-    batch = query.lastProgress
-    return bool(batch) and not batch.sources[0].numInputRows and not any(s.numRowsTotal for s in batch.stateOperators)
+    if not (batch := query.lastProgress):
+        return False
+    topic = batch.sources[0]
+    return topic.startOffset == topic.endOffset and not any(state.numRowsTotal for state in batch.stateOperators)
 
 
 def dropped_as_late(query: StreamingQuery) -> dict[int, int]:
