@@ -11,7 +11,7 @@ import base64
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -77,13 +77,16 @@ class ByteBpe:
 
         return _replace(documents, "text", whole_text(), [_IDS, _DECODED], there_and_back)
 
+    @cached_property
+    def _codec(self) -> _Codec:
+        """Each task builds its own, so an idle worker holds none."""
+        return _Codec(self.rank_file.value)
+
     def _encode_all(self, texts: pa.Array) -> pa.Array:
-        codec = _codec(self.rank_file.value)
-        return list_array([codec.encode(text, self.piece_chars) for text in strings(texts)])
+        return list_array([self._codec.encode(text, self.piece_chars) for text in strings(texts)])
 
     def _decode_all(self, lists: pa.Array) -> pa.Array:
-        codec = _codec(self.rank_file.value)
-        return pa.array([codec.decode(ids.values) for ids in lists], pa.binary())
+        return pa.array([self._codec.decode(ids.values) for ids in lists], pa.binary())
 
 
 def safe_pieces(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[str]:
@@ -96,7 +99,7 @@ def safe_pieces(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[str]:
 
 
 class _Codec:
-    """The library's encoders for one vocabulary, within one worker."""
+    """The library's encoders for one vocabulary, within one task."""
 
     def __init__(self, rank_file: bytes) -> None:
         lines = (line.split() for line in rank_file.splitlines() if line)
@@ -125,11 +128,6 @@ class _Codec:
         return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
 
 
-@lru_cache(maxsize=1)
-def _codec(rank_file: bytes) -> _Codec:
-    return _Codec(rank_file)
-
-
 def _replace(
     rows: DataFrame, dropped: str, source: Column, results: list[StructField], compute: Callable[[pa.Array], list]
 ) -> DataFrame:

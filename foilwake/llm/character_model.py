@@ -30,7 +30,7 @@ CONTEXTS = SYMBOLS ** (ORDER - 1)
 NAT = 8
 
 _END_OF_LATIN = 0x1F00
-_SLICES_PER_TALLY = 256
+_SLICES_PER_TALLY = 64
 _PASSAGE_CHARS = 1 << 16
 _PASSAGE_END = re.compile(r"\n|(?<=\w\w[.,;:?]) (?=\w\w)|(?<=\w{4}) (?=\w{8})")
 _SPACE = re.compile(r"\s")
@@ -38,7 +38,7 @@ _SPACE = re.compile(r"\s")
 
 def train_character_model(documents: DataFrame) -> bytes:
     """The cost of every gram under Witten-Bell smoothing; without any text all symbols cost the same."""
-    tallies = map_slices(documents.select(whole_text()), "text", _count_grams, "gram bigint, uses bigint")
+    tallies = map_slices(documents.select(whole_text()), "text", _count_grams, "gram int, uses bigint")
     totals = tallies.groupBy("gram").sum("uses").toArrow()
     return costs_from_counts(totals[0].to_numpy(), totals[1].to_numpy())
 
@@ -96,10 +96,17 @@ def passages(text: str) -> Iterator[str]:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for first in batches:
-        counts = np.zeros(SYMBOLS**ORDER, np.uint32)
+        grams, uses = np.zeros(1, np.int32), np.zeros(1, np.int64)
         for batch in chain([first], islice(batches, _SLICES_PER_TALLY)):
-            for passage in passages("\n".join(strings(batch["text"])).lower()):
-                symbols = symbol_table().take(code_points(passage + "\n"))
-                np.add.at(counts, contexts_of(symbols) * SYMBOLS + symbols, np.uint32(1))
-        seen = np.flatnonzero(counts[1:]) + 1
-        yield pa.record_batch({"gram": seen, "uses": counts[seen].astype(np.int64)})
+            tallies = map(_tally, passages("\n".join(strings(batch["text"])).lower()))
+            grams, uses = map(np.concatenate, zip((grams, uses), *tallies))
+            order = np.argsort(grams, kind="stable")
+            starts = np.flatnonzero(np.diff(grams[order], prepend=-1))
+            grams, uses = grams[order[starts]], np.add.reduceat(uses[order], starts)
+        # Gram 0, a separator after a separator, is no part of any word.
+        yield pa.record_batch({"gram": grams[1:], "uses": uses[1:]})
+
+
+def _tally(passage: str) -> tuple[np.ndarray, np.ndarray]:
+    symbols = symbol_table().take(code_points(passage + "\n"))
+    return np.unique(contexts_of(symbols) * SYMBOLS + symbols, return_counts=True)

@@ -69,7 +69,7 @@ class Deobfuscator:
 
     def __init__(self, costs: bytes) -> None:
         self._costs = costs
-        self._decode_short = lru_cache(maxsize=1 << 17)(self.decode)
+        self._decode_short = lru_cache(maxsize=1 << 15)(self.decode)
 
     def restore(self, texts: list[str]) -> list[str]:
         """The lower-cased texts with their likeliest plain spelling. Nothing is joined across a line break."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +85,10 @@ class ToxicityModel:
 
     def score(self, text: ColumnOrName) -> Column:
         """The chance that the text is toxic. Null and empty texts get that of any text without a cue."""
+        restore = _Restorer(self.character_costs)
 
         def compute(texts: list[str]) -> pa.Array:
-            rows, found = _present_cues(_decoder(self.character_costs.value).restore(texts), self.cues)
+            rows, found = _present_cues(restore(texts), self.cues)
             return pa.array(_noisy_or(rows, self.strengths[found], self.leak, len(texts)))
 
         return map_texts(text, compute, "double")
@@ -98,13 +99,23 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.score(whole_text()) < threshold)
 
 
-@lru_cache(maxsize=1)
-def _decoder(character_costs: bytes) -> Deobfuscator:
-    return Deobfuscator(character_costs)
+@dataclass(frozen=True)
+class _Restorer:
+    """Restores texts with a decoder that lasts as long as its task, so an idle worker holds none."""
+
+    costs: Broadcast[bytes]
+
+    def __call__(self, texts: list[str]) -> list[str]:
+        return self._decoder.restore(texts)
+
+    @cached_property
+    def _decoder(self) -> Deobfuscator:
+        return Deobfuscator(self.costs.value)
 
 
 def _restored(text: ColumnOrName, costs: Broadcast[bytes]) -> Column:
-    return map_texts(text, lambda texts: pa.array(_decoder(costs.value).restore(texts), pa.string()), "string")
+    restore = _Restorer(costs)
+    return map_texts(text, lambda texts: pa.array(restore(texts), pa.string()), "string")
 
 
 def _examples(
