@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foilwake.functions.columns import ColumnOrName
+from foilwake.functions.columns import ColumnOrName, not_null
 from foilwake.session import materialize_and_measure
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -60,6 +60,9 @@ class Lookup:
             .limit(MAX_SALTED_KEYS)
         )
         shares = F.coalesce("_shares", F.lit(1))
-        salted = rows.join(heavy, self._keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares))
+        lot = F.xxhash64(spread_by)
+        # A row with a null key has no partner, so it may go to any task.
+        salt = F.when(not_null(*self._keys), F.pmod(lot, shares)).otherwise(lot)
+        salted = rows.join(heavy, self._keys, "left").withColumn("_salt", salt)
         copies = table.join(heavy, self._keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
         return salted.drop("_shares").join(copies.drop("_shares"), [*self._keys, "_salt"], how).drop("_salt")

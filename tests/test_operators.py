@@ -171,6 +171,16 @@ def test_a_lookup_that_knows_its_keys_uses_salts_them_without_counting_the_rows(
     assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) < 250
 
 
+def test_a_lookup_spreads_the_rows_whose_key_is_null(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(400).withColumn("key", F.when(F.col("id") < 10, "known"))
+    table = frame(spark, "key string, name string", [{"key": "known", "name": "KNOWN"}])
+    joined = Lookup(table, ["key"], broadcast_bytes=10).attach(rows, spread_by="id", how="left")
+
+    assert tuples(joined) == tuples(rows.join(table, "key", "left"))
+    assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) < 150
+
+
 def test_a_lookup_is_broadcast_if_the_wanted_columns_are_small_enough(spark, settings, points):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = frame(spark, "key string, note string", [{"key": "hot", "note": "x" * 500}])
