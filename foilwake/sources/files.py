@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+# A rename mostly waits for the store, and a large job leaves very many parts.
+_RENAMES_AT_ONCE = 32
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,8 +53,9 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 def change_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the parts that a job has just written to the folder the ending of their real format."""
-    for stem in names_in(spark, folder, rf"(part-[\w-]+){re.escape(old)}"):
-        rename(spark, f"{folder}/{stem}{old}", f"{folder}/{stem}{new}")
+    stems = names_in(spark, folder, rf"(part-[\w-]+){re.escape(old)}")
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda stem: rename(spark, f"{folder}/{stem}{old}", f"{folder}/{stem}{new}"), stems))
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
