@@ -2,8 +2,8 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Two steps take turns
 at moving edges towards smaller nodes until every component is a star around its smallest node. The edges never
-multiply, and a chain of n nodes needs about log n turns. Minima are aggregated before they are shuffled, and
-Spark splits the joins on a star's centre as skewed ones.
+multiply, and a chain of n nodes needs about log n turns. Minima are aggregated before they are shuffled, only the
+nodes at which an edge can move are looked up, and joins on a node with very many edges are salted.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foilwake.operators.lookup import Lookup
 from foilwake.session import write_out
 
 
@@ -21,30 +22,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
     edges = write_out(edges.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(edges):
-        edges = write_out(_small_star(_large_star(edges)))
+    while (inner := _inner_nodes(edges)).size_bytes:
+        edges = write_out(_small_star(_large_star(edges, inner)))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours to its smallest one."""
-    onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+def _inner_nodes(edges: DataFrame) -> Lookup:
+    """The nodes, under the name ``root``, that point to a smaller one and have a further edge. Stars have none."""
+    larger_end = F.struct(F.col("node").alias("root"), F.col("root").alias("smaller"))
+    smaller_end = F.struct("root", F.lit(None).alias("smaller"))
+    ends = edges.select(F.inline(F.array(larger_end, smaller_end)))
+    nodes = ends.groupBy("root").agg(F.min("smaller").alias("smallest"), F.count("*").alias("edges"))
+    return Lookup(nodes.where(F.isnotnull("smallest") & (F.col("edges") > 1)), ["root"], uses="edges")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its smaller neighbours to the smallest of them."""
-    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_smallest_neighbours(edges), "node")
-    return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
-
+def _large_star(edges: DataFrame, inner: Lookup) -> DataFrame:
+    """Hand each node's larger neighbours to its smallest one. Edges that become equal differ in ``former_root``."""
+    joined = inner.attach(edges, spread_by="node", how="left")
+    return joined.select("node", F.coalesce("smallest", "root").alias("root"), F.col("root").alias("former_root"))
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
 
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a smaller one has no other edge."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
-    degrees = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
-    return degrees.where((F.col("points") == 1) & (F.col("edges") > 1)).count() == 0
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach each node and its smaller neighbours to the smallest of them."""
+    nodes = edges.groupBy("node").agg(F.min("root").alias("smallest"), F.count("*").alias("edges"))
+    forks = Lookup(nodes.where(F.col("edges") > 1), ["node"], uses="edges")
+    joined = forks.attach(edges, spread_by="former_root", how="left")
+    moved = F.when(F.col("root") > F.col("smallest"), F.col("root")).otherwise(F.col("node"))
+    return joined.select(moved.alias("node"), F.coalesce("smallest", "root").alias("root")).distinct()

@@ -73,7 +73,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, crowd: int
     verified = candidates.where(distance.between(1, max_distance)).select("left", "right")
 
     crowded = pairs.where("crowded").select("segment", F.explode(F.array("left_value", "right_value")).alias("value"))
-    in_crowds = members.join(crowded.distinct(), ["segment", "value"], "left_semi").select("fingerprint").distinct()
+    crowds = Lookup(crowded.distinct(), ["segment", "value"])
+    in_crowds = crowds.attach(members, spread_by="fingerprint").select("fingerprint").distinct()
     return verified.unionByName(_meet_halfway(in_crowds, max_distance))
 
 
@@ -89,15 +90,10 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     rank = F.struct(F.isnull("doc_key.doc_id").alias("nameless"), "doc_key")
     distinct = write_out(rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("copies")))
 
-    roots = connected_components(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.groupBy("root").agg(F.min("first").doc_key.alias("leader"), F.sum("copies").alias("size"))
-    leaders = rooted.join(groups.where(F.col("size") > 1), "root").select("fingerprint", "leader")
-
     leader = F.coalesce("leader", "doc_key")
     spread = rows.withColumn("part", F.spark_partition_id())
     return (
-        Lookup(leaders, ["fingerprint"])
+        Lookup(_leaders(distinct, max_distance), ["fingerprint"], uses="copies")
         .attach(spread, spread_by="part", how="left")
         .select(
             "doc_key.doc_id",
@@ -114,6 +110,17 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     return drop_documents(documents, find_near_copies(documents, shingle_words, max_distance).where(~F.col("kept")))
 
 
+def _leaders(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` in a group of several rows, with its ``copies`` and the group's ``leader``."""
+    roots = connected_components(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = rooted.groupBy("root").agg(
+        F.min("first").doc_key.alias("leader"), F.count("*").alias("fingerprints"), F.sum("copies").alias("size")
+    )
+    shared = Lookup(groups.where(F.col("size") > 1).drop("size"), ["root"], uses="fingerprints")
+    return shared.attach(rooted, spread_by="fingerprint").select("fingerprint", "copies", "leader")
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
     votes, count = np.zeros(BITS, np.int64), 0
     for shingles in _shingles(text, shingle_words):

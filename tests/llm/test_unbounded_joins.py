@@ -1,17 +1,26 @@
 """Small corpora always fit a broadcast; these tests force the shuffled, salted joins that large ones get."""
 
+import re
 from functools import partial
 
 import pytest
 
 from foilwake.llm import queries
+from foilwake.llm.components import connected_components
 from foilwake.llm.corpus import Corpus
 from foilwake.llm.exact_dedup import drop_copies
 from foilwake.llm.simhash import drop_near_copies
 from foilwake.operators.lookup import Lookup
-from tests.builders import tuples
+from foilwake.session import write_out
+from tests.builders import frame, tuples
+from tests.compare import physical_plan
 
-USERS_OF_LOOKUPS = ("decontamination", "documents", "exact_dedup", "simhash", "url_filter", "warc")
+USERS_OF_LOOKUPS = ("components", "decontamination", "documents", "exact_dedup", "simhash", "url_filter", "warc")
+
+
+def forbid_broadcasts(monkeypatch):
+    for module in USERS_OF_LOOKUPS:
+        monkeypatch.setattr(f"foilwake.llm.{module}.Lookup", partial(Lookup, broadcast_bytes=-1, rows_per_task=1))
 
 
 def without_copies(spark, folder):
@@ -34,6 +43,22 @@ def without_near_copies(spark, folder):
 )
 def test_results_are_the_same_if_nothing_can_be_broadcast(spark, monkeypatch, odd_corpus, query):
     expected = tuples(query(spark, odd_corpus))
-    for module in USERS_OF_LOOKUPS:
-        monkeypatch.setattr(f"foilwake.llm.{module}.Lookup", partial(Lookup, broadcast_bytes=-1, rows_per_task=1))
+    forbid_broadcasts(monkeypatch)
     assert tuples(query(spark, odd_corpus)) == expected
+
+
+def test_every_shuffled_join_on_the_hub_of_a_component_is_salted(spark, monkeypatch, settings):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(physical_plan(rows))
+        return write_out(rows)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    forbid_broadcasts(monkeypatch)
+    monkeypatch.setattr("foilwake.llm.components.write_out", note_plan)
+    links = frame(spark, "left bigint, right bigint", ({"left": 50, "right": leaf} for leaf in range(100)))
+
+    assert tuples(connected_components(links)) == [(node, 0) for node in range(1, 100)]
+    joins = re.findall(r"SortMergeJoin.*", "".join(plans))
+    assert joins and all("_salt" in join for join in joins)
