@@ -175,16 +175,19 @@ def _branches(shapes: DataFrame, level: int, growth: Growth) -> DataFrame:
     fixed = write_out(children.where(F.col("urls") >= growth.min_urls))
     comparable = F.col("labelled") >= max(growth.min_labels, 1)
 
-    pools = fixed.where(comparable).groupBy("node").agg((F.sum("bad") / F.sum("labelled")).alias("pooled"))
+    siblings, members = fixed.where(comparable), F.count("*").alias("members")
+    pools = siblings.groupBy("node").agg((F.sum("bad") / F.sum("labelled")).alias("pooled"), members)
     share, pooled = F.col("bad") / F.col("labelled"), F.col("pooled")
     typical = F.abs(share - pooled) <= growth.max_z * F.sqrt(pooled * (1 - pooled) / F.col("labelled"))
     band = F.least(F.floor(share * growth.bands), F.lit(growth.bands - 1))
-    classed = fixed.where(comparable).join(pools, "node").withColumn("kind", F.when(typical, -1).otherwise(band))
+    compared = Lookup(pools, ["node"], uses="members").attach(siblings, spread_by="segment")
+    classed = compared.select("node", "segment", F.when(typical, -1).otherwise(band).alias("kind"))
 
     name = F.when(F.count("*") == 1, F.min("segment")).otherwise(
         F.format_string("{%s+%d}", F.min("segment"), F.count("*") - 1)
     )
-    merged = classed.join(classed.groupBy("node", "kind").agg(name.alias("branch")), ["node", "kind"])
+    names = classed.groupBy("node", "kind").agg(name.alias("branch"), members)
+    merged = Lookup(names, ["node", "kind"], uses="members").attach(classed, spread_by="segment")
     apart = fixed.where(~comparable).withColumn("branch", F.col("segment"))
     return merged.select("node", "segment", "branch").union(apart.select("node", "segment", "branch"))
 
