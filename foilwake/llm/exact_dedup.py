@@ -188,8 +188,8 @@ def _with_groups(suspects: DataFrame, groups: DataFrame) -> DataFrame:
     """Join each row to its group: by digest, and by the text itself only where several texts share a digest."""
     collides = F.count("*").over(Window.partitionBy("digest")) > 1
     groups = write_out(groups.withColumn("text", F.when(collides, F.col("text"))))
-    by_digest = Lookup(groups.where(F.isnull("text")).drop("text"), ["digest"])
-    by_text = Lookup(groups.where(F.isnotnull("text")), ["digest", "text"])
+    by_digest = Lookup(groups.where(F.isnull("text")).drop("text"), ["digest"], uses="group_size")
+    by_text = Lookup(groups.where(F.isnotnull("text")), ["digest", "text"], uses="group_size")
     usual = by_digest.attach(suspects.drop("text"), spread_by="row_no")
     return usual.unionByName(by_text.attach(suspects, spread_by="row_no").drop("text"))
 
