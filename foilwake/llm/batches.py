@@ -18,6 +18,8 @@ from foilwake.functions.columns import ColumnOrName
 from foilwake.session import runs_locally
 
 SLICE_SIZE = 1 << 20
+BATCH_BYTES = 4 * SLICE_SIZE
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
@@ -40,7 +42,7 @@ def map_slices(
     schema: StructType | str,
 ) -> DataFrame:
     """Like ``mapInArrow``, but ``work`` gets batches that hold about a megabyte of ``column`` each."""
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batch[part] for batch in batches for part in slices(batch[column]))
@@ -50,7 +52,7 @@ def map_slices(
 
 def map_texts(text: ColumnOrName, compute: Callable[[list[str]], pa.Array], result_type: str) -> Column:
     """A column with one value per text; ``compute`` gets about a megabyte of texts at a time."""
-    share_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def sliced(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(strings(texts[part])) for part in slices(texts)])
@@ -64,8 +66,13 @@ def list_array(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate(rows))
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let a local session's Python workers import this package from a checkout; clusters have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the Arrow batches of a session that sets no bound, and let local workers import a checkout's package.
+
+    A task holds its batch both outside the JVM's heap and in Python, and Spark's default allows 64 MB for each.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     environment = spark.sparkContext.environment
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[2])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foilwake.llm.batches import share_package
+from foilwake.llm.batches import prepare_workers
 from foilwake.llm.documents import ascii_lower, doc_id, doc_key, keep_documents, whole_text
 from foilwake.llm.perfect_hash import PerfectHash
 from foilwake.operators.lookup import Lookup
@@ -67,7 +67,7 @@ class DigestIndex:
 
     @classmethod
     def _store(cls, tally: DataFrame, path: str) -> DigestIndex:
-        share_package(tally.sparkSession)
+        prepare_workers(tally.sparkSession)
         winners = tally.where(F.isnotnull("last_id"))
         buckets = _shares(winners.count(), DIGESTS_PER_BUCKET)
         filled = winners.withColumn("bucket", _bucket(buckets)).groupBy("bucket").applyInArrow(_fill, _INDEX_SCHEMA)
@@ -76,7 +76,7 @@ class DigestIndex:
 
     def _look_up(self, tally: DataFrame) -> DataFrame:
         """Add the ``locator`` in each digest's slot, or null for a nonmember."""
-        share_package(tally.sparkSession)
+        prepare_workers(tally.sparkSession)
         # A small index is repeated, so that a large batch does not pile up on its few buckets.
         shares = _shares(tally.count(), 4 * DIGESTS_PER_BUCKET * self.buckets)
         asked = tally.withColumns({"bucket": _bucket(self.buckets), "share": F.pmod(F.hash("digest"), F.lit(shares))})

@@ -4,11 +4,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from foilwake.llm.batches import slices, strings
+from foilwake.llm.batches import BATCH_BYTES, BATCH_SETTING, prepare_workers, slices, strings
 from foilwake.llm.words import ascii_alphabet, places_in, split_words, unicode_alphabet
+from tests.builders import tuples
 
 
 def assert_splits_like_the_pattern(texts):
@@ -51,3 +54,12 @@ def test_slices_cover_all_rows_and_are_bounded_but_for_one_value():
     parts = [strings(texts[part]) for part in slices(texts, 10)]
     assert sum(parts, []) == strings(texts)
     assert all(sum(map(len, part[1:])) <= 10 for part in parts)
+
+
+@pytest.mark.parametrize("own, bound", [({}, BATCH_BYTES), ({BATCH_SETTING: "9000000"}, 9_000_000)])
+def test_workers_get_small_batches_unless_the_session_has_its_own_bound(spark, settings, own, bound):
+    settings(own)
+    prepare_workers(spark)
+    texts = spark.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [one.nbytes]}) for one in batches), "n bigint")
+    assert max(tuples(sizes))[0] == pytest.approx(bound, abs=200_000)
