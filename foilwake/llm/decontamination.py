@@ -1,9 +1,9 @@
 """Finding copies of benchmark items in training documents, also after edits.
 
-Items are cut into *parts* of bounded length. One pass counts the parts' word n-grams over the whole corpus, and
-the rare ones become seeds. A second pass cuts out only the passages that hold a seed; these are joined to the
-parts by seed, and each pair is scored by Smith-Waterman alignment over words. Whole documents are never
-shuffled, and the benchmark may have any size: executors get only a fixed-size filter of its n-grams.
+Items are cut into *parts* of bounded length. One pass counts the parts' words and n-grams over the whole corpus,
+to choose seeds that no copy can avoid. A second pass cuts out only the passages that hold a seed; these are joined
+to the parts by seed, and each pair is scored by Smith-Waterman alignment over words. Whole documents are never
+shuffled, and the benchmark may have any size: executors get only fixed-size filters of it.
 """
 
 from __future__ import annotations
@@ -27,9 +27,7 @@ from foilwake.session import write_out
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _FILTER_BLOCKS = 1 << 20
-
-# Differently edited copies add contexts to all n-grams of a part, so rarity is also judged against its rarest.
-_TIMES_THE_RAREST = 10
+_HITS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -40,23 +38,37 @@ class Matching:
     ``threshold`` half of a part may be missing, or a third of its words replaced. A copy must also score as much
     as ``min_words`` verbatim words, and a part with fewer words must be copied whole.
 
-    Seeds are n-grams of the lengths ``seed_words``. Their rarity is the number of different contexts in which
-    corpus and benchmark have them, so a common phrase is not rare while a much copied passage still is. A seed
-    has at most ``rare_contexts``, or not many more than the rarest n-gram of its part and length. Of a part's
-    longest n-grams the rarest are seeds in any case, so many that no verbatim excerpt which reaches the
-    threshold can avoid them. An edited copy is found if it leaves one seed intact.
+    All n-grams of ``seed_words`` words are seeds, however common. A copy that breaks every one of them must keep
+    most of the words, so enough of the rarest words are seeds too, and no copy is missed. A seed that the corpus
+    has in more than ``rare_contexts`` places is aligned only where the words around it could reach the score
+    needed; this saves work and changes no result.
     """
 
     threshold: float = 0.5
     min_words: int = 8
-    seed_words: tuple[int, ...] = (3, 5, 8)
+    seed_words: int = 3
     rare_contexts: int = 50
     part_words: int = 64
 
+    @property
+    def seed_lengths(self) -> list[int]:
+        """The numbers of words that a seed may have."""
+        return sorted({1, self.seed_words})
+
+    @property
+    def reach(self) -> int:
+        """The most words over which a copy can be spread."""
+        return int(self.part_words * (1 + (1 - self.threshold) * MATCH / -GAP))
+
     def words_needed(self, length: Column) -> Column:
         """How many verbatim words a copy of a part with that many words must be worth."""
         return F.greatest(length * self.threshold, F.least(length, F.lit(self.min_words)))
 
+    def scattered_words_needed(self, length: Column) -> Column:
+        """How many words a copy without an intact n-gram must keep, as it pays for an edit between any two runs."""
+        run, edit = max(self.seed_words - 1, 1), -max(MISMATCH, GAP)
+        return F.ceil((self.words_needed(length) * MATCH - edit) * run / (MATCH * run - edit))
+
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best Smith-Waterman score of two sequences, with the start and the end of that stretch of the passage.
@@ -81,21 +93,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     """One row per document and item (``item_id``, ``text``) that it copies, with the most similar place.
 
     The columns are ``doc_id``, ``item_id``, ``similarity``, ``span_start`` and ``span_end`` (characters from 0,
-    end excluded) and ``doc_key``. Case, punctuation and spacing are ignored. Items with fewer words than any seed,
+    end excluded) and ``doc_key``. Case, punctuation and spacing are ignored. Items shorter than ``seed_words``,
     null ones included, match nothing. Repeated rows give one row, and of equally similar passages the first.
     """
     parts = write_out(_parts(benchmark, matching))
-    seeds = Lookup(_rare_seeds(parts, documents, matching), ["gram"])
+    seeds = Lookup(_seeds(parts, documents, matching), ["gram"])
 
-    cut = partial(_cut_passages, _GramFilter.of(seeds.table), matching)
+    cut = partial(_cut_passages, _SeedFinder.of(seeds.table, parts, matching))
     schema = f"{DOC_KEY_SCHEMA}, offset bigint, text string, grams array<bigint>"
     passages = map_slices(documents.select(doc_key(), whole_text()), "text", cut, schema)
     passages = write_out(passages.withColumn("passage", F.monotonically_increasing_id()))
 
     hits = passages.select("passage", F.explode("grams").alias("gram"))
     pairs = seeds.attach(hits, spread_by="passage").select("passage", "part").distinct()
-    needed = (matching.words_needed(F.size("words")) * MATCH).alias("score_needed")
-    candidates = Lookup(parts.select("part", "item_id", "words", needed), ["part"]).attach(
+    candidates = Lookup(parts.select("part", "item_id", "words", "score_needed"), ["part"]).attach(
         passages.drop("grams").join(pairs, "passage"), spread_by="passage"
     )
     schema = f"{DOC_KEY_SCHEMA}, item_id bigint, similarity double, span_start bigint, span_end bigint"
@@ -145,14 +156,61 @@ class _GramFilter:
         blocks[filled[0].to_numpy()] = filled[1].to_numpy()
         return cls(grams.sparkSession.sparkContext.broadcast(blocks))
 
+    def passes(self, grams: np.ndarray) -> np.ndarray:
+        """Whether each hash may have been put in."""
+        blocks = self.blocks.value[(grams >> 32) & (_FILTER_BLOCKS - 1)]
+        return ((blocks >> ((grams >> 20) & 63)) & (blocks >> ((grams >> 26) & 63)) & 1).astype(bool)
+
     def among(self, words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The places and hashes of those n-grams of the words that pass."""
         places, grams = words.ngrams(length)
-        blocks = self.blocks.value[(grams >> 32) & (_FILTER_BLOCKS - 1)]
-        passed = np.flatnonzero((blocks >> ((grams >> 20) & 63)) & (blocks >> ((grams >> 26) & 63)) & 1)
+        passed = np.flatnonzero(self.passes(grams))
         return places[passed], grams[passed]
 
 
+@dataclass(frozen=True)
+class _SeedFinder:
+    """Finds the seeds through which a copy may run.
+
+    ``company`` holds each common seed combined with every word of its parts and with every score that is enough
+    for one of them. A false pass in any of the filters only lets more through to the alignment.
+    """
+
+    seeds: _GramFilter
+    rare: _GramFilter
+    company: _GramFilter
+    matching: Matching
+
+    @classmethod
+    def of(cls, seeds: DataFrame, parts: DataFrame, matching: Matching) -> _SeedFinder:
+        enough = F.sequence(F.ceil("score_needed"), F.lit(MATCH * matching.part_words))
+        others = F.concat("words", F.transform(enough, lambda score: F.shiftleft(score, 32)))
+        common = seeds.where(~F.col("rare")).join(parts, "part").select("gram", F.explode(others).alias("other"))
+        company = common.select(F.col("gram").bitwiseXOR(F.col("other")).alias("gram"))
+        return cls(*map(_GramFilter.of, (seeds, seeds.where("rare"), company)), matching)
+
+    def among(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The places, in order, and the hashes of these seeds."""
+        hits = np.hstack([self.seeds.among(words, length) for length in self.matching.seed_lengths])
+        places, grams = hits[:, np.argsort(hits[0])]
+        kept = self.rare.passes(grams)
+        common = np.flatnonzero(~kept)
+        for first in range(0, len(common), _HITS_AT_ONCE):
+            some = common[first : first + _HITS_AT_ONCE]
+            kept[some] = self._may_score_enough(words, places[some], grams[some])
+        return places[kept], grams[kept]
+
+    def _may_score_enough(self, words: Words, places: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """No alignment through a seed scores more than if its parts' words matched in any order."""
+        steps = np.arange(1, self.matching.reach + 1)
+        bound = np.full(len(places), MATCH, np.int64)
+        for side in (-steps, steps):
+            around = words.hashes.take(places[:, None] + side, mode="clip")
+            gains = np.where(self.company.passes(grams[:, None] ^ around), MATCH, max(MISMATCH, GAP))
+            bound += gains.cumsum(axis=1).max(axis=1, initial=0)
+        return self.company.passes(grams ^ (np.minimum(bound, MATCH * self.matching.part_words) << 32))
+
+
 def _parts(benchmark: DataFrame, matching: Matching) -> DataFrame:
     def cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,67 +218,54 @@ def _parts(benchmark: DataFrame, matching: Matching) -> DataFrame:
             counts = np.maximum(-(-np.diff(words.bounds) // matching.part_words), 1)
             items = (words.hashes[words.of(row)] for row in range(len(batch)))
             parts = [part for item, count in zip(items, counts) for part in np.array_split(item, count)]
-            grams = [[ngram_hashes(part, length) for length in sorted(matching.seed_words)] for part in parts]
             yield pa.record_batch(
                 {
                     "item_id": batch["item_id"].take(np.repeat(np.arange(len(batch)), counts)),
                     "words": list_array(parts),
-                    "grams": pa.array(grams, pa.list_(pa.list_(pa.int64()))),
+                    "grams": list_array([ngram_hashes(part, matching.seed_words) for part in parts]),
                 }
             )
 
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text()).distinct()
-    parts = map_slices(items, "text", cut_items, "item_id bigint, words array<bigint>, grams array<array<bigint>>")
-    return parts.withColumn("part", F.monotonically_increasing_id())
+    parts = map_slices(items, "text", cut_items, "item_id bigint, words array<bigint>, grams array<bigint>")
+    return parts.where(F.size("grams") > 0).withColumns(
+        {"part": F.monotonically_increasing_id(), "score_needed": matching.words_needed(F.size("words")) * MATCH}
+    )
 
 
-def _rare_seeds(parts: DataFrame, documents: DataFrame, matching: Matching) -> DataFrame:
-    """The pairs of ``gram`` and ``part`` by which passages are joined to parts."""
-    longest_first = F.reverse(F.filter("grams", lambda grams: F.size(grams) > 0))
-    tiers = parts.select("part", F.size("words").alias("length"), F.posexplode(longest_first).alias("tier", "grams"))
-    grams = tiers.select("part", "length", "tier", F.explode("grams").alias("gram"))
+def _seeds(parts: DataFrame, documents: DataFrame, matching: Matching) -> DataFrame:
+    """The pairs of ``gram`` and ``part`` by which passages are joined to parts, and whether the gram is ``rare``."""
+    grams = parts.select("part", F.explode("grams").alias("gram"))
+    words = parts.select("part", F.size("words").alias("length"), F.explode("words").alias("gram"))
 
-    find = partial(_find_contexts, _GramFilter.of(grams), matching)
-    in_corpus = map_slices(documents.select(whole_text()), "text", find, "gram bigint, context bigint")
-    uses = in_corpus.union(grams.select("gram", "part")).groupBy("gram")
-    counted = Lookup(uses.agg(F.approx_count_distinct("context", 0.1).alias("contexts")), ["gram"])
+    count = partial(_count_uses, _GramFilter.of(grams.union(words.select("part", "gram"))), matching)
+    tallies = map_slices(documents.select(whole_text()), "text", count, "gram bigint, uses bigint")
+    counted = Lookup(tallies.groupBy("gram").agg(F.sum("uses").alias("uses")), ["gram"])
+    grams, words = (counted.attach(rows, spread_by="part", how="left").fillna({"uses": 0}) for rows in (grams, words))
 
-    contexts, length, peers = F.col("contexts"), F.col("length"), Window.partitionBy("part", "tier")
-    rare = contexts <= F.greatest(F.lit(matching.rare_contexts), _TIMES_THE_RAREST * F.min(contexts).over(peers))
-    rarity = F.row_number().over(peers.orderBy(contexts, "gram"))
-    unavoidable = (F.col("tier") == 0) & (rarity <= length - F.ceil(matching.words_needed(length)) + 1)
-    return (
-        counted.attach(grams, spread_by="part")
-        .withColumn("is_seed", rare | unavoidable)
-        .where("is_seed")
-        .select("gram", "part")
-        .distinct()
-    )
+    length = F.col("length")
+    ranked = words.withColumn("rarity", F.row_number().over(Window.partitionBy("part").orderBy("uses", "gram")))
+    unavoidable = ranked.where(F.col("rarity") <= length - matching.scattered_words_needed(length) + 1)
+    seeds = grams.union(unavoidable.select(*grams.columns))
+    return seeds.select("gram", "part", (F.col("uses") <= matching.rare_contexts).alias("rare")).distinct()
 
 
-def _find_contexts(
-    wanted: _GramFilter, matching: Matching, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Every use of a wanted n-gram, with a hash of the words on either side of it."""
+def _count_uses(wanted: _GramFilter, matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each batch has each of the wanted words and n-grams."""
     for batch in batches:
         words = split_words(strings(batch["text"]), unicode_alphabet())
-        opens_text = np.diff(words.owners, prepend=-1, append=-1) != 0
-        before, after = (np.where(opens_text, 0, np.pad(words.hashes, side)) for side in ((1, 0), (0, 1)))
-        for length in matching.seed_words:
-            places, grams = wanted.among(words, length)
-            yield pa.record_batch({"gram": grams, "context": 3 * before[places] + after[places + length]})
+        for length in matching.seed_lengths:
+            grams, uses = np.unique(wanted.among(words, length)[1], return_counts=True)
+            yield pa.record_batch({"gram": grams, "uses": uses})
 
 
-def _cut_passages(
-    seeds: _GramFilter, matching: Matching, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _cut_passages(seeds: _SeedFinder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each stretch of words with seeds, the text around it that an alignment through these seeds can reach."""
-    reach = int(matching.part_words * (1 + (1 - matching.threshold) * MATCH / -GAP))
+    reach = seeds.matching.reach
     for batch in batches:
         texts = strings(batch["text"])
         words = split_words(texts, unicode_alphabet())
-        hits = np.hstack([seeds.among(words, length) for length in matching.seed_words])
-        places, grams = hits[:, np.argsort(hits[0])]
+        places, grams = seeds.among(words)
         if not len(places):
             continue
         owners = words.owners[places]

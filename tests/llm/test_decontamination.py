@@ -99,6 +99,31 @@ def test_edited_copies_are_found_whether_they_all_agree_or_all_differ(spark):
     assert tuples(leaks, "doc_id", "item_id") == [(doc_id, doc_id // 200) for doc_id in range(400)]
 
 
+def test_a_widespread_leak_is_found_in_all_its_differently_edited_partial_copies(spark):
+    random = Random(9)
+    item = prose(random, 40).split()
+    texts = [" ".join(prose(random, 1) if random.random() < 0.2 else word for word in item[:-1]) for _ in range(2_000)]
+
+    shares = [textbook_score(item, text.split()) / (MATCH * len(item)) for text in texts]
+    expected = [(doc_id, share) for doc_id, share in enumerate(shares) if share >= 0.5]
+    leaks = find_leaks(documents_of(spark, texts), table_of(spark, "benchmark", [(1, " ".join(item))]))
+    found = tuples(leaks, "doc_id", "similarity")
+    assert len(found) == len(expected) > 1_800
+    assert found == expected
+
+
+@pytest.mark.parametrize("matching", [Matching(), NOTHING_RARE])
+def test_copies_that_keep_no_three_words_together_are_found(spark, matching):
+    item = prose(Random(10), 41).split()
+    replaced = ["other" if place % 3 == 2 else word for place, word in enumerate(item)]
+    in_pairs = [" ".join(item[first : first + 2]) for first in range(13, 41, 2)]
+    texts = [" ".join(replaced), " extra ".join(item), " extra ".join(in_pairs)]
+
+    leaks = find_leaks(documents_of(spark, texts), table_of(spark, "benchmark", [(1, " ".join(item))]), matching)
+    shares = [textbook_score(item, text.split()) / (MATCH * len(item)) for text in texts]
+    assert tuples(leaks, "doc_id", "similarity") == list(enumerate(shares))
+
+
 def test_part_of_a_long_item_costs_a_document_but_a_shared_opening_or_shared_words_do_not(spark):
     random = Random(4)
     story, opening = prose(random, 1_000).split(), "answer the following question with one word"
