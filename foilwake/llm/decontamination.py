@@ -8,6 +8,7 @@ shuffled, and the benchmark may have any size: executors get only fixed-size fil
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -34,9 +35,11 @@ _HITS_AT_ONCE = 256
 class Matching:
     """What counts as a copy.
 
-    A part's *similarity* to a passage is their alignment score as a share of a verbatim copy's. At the default
-    ``threshold`` half of a part may be missing, or a third of its words replaced. A copy must also score as much
-    as ``min_words`` verbatim words, and a part with fewer words must be copied whole.
+    An item is compared by *windows*: all of it, or beyond ``part_words`` words every run of words as long as its
+    half, its third or the first such share that fits. A window's *similarity* to a passage is their alignment
+    score as a share of a verbatim copy's. At the default ``threshold`` half of a window may be missing, or a third
+    of its words replaced. A copy must also score as much as ``min_words`` verbatim words, and a window with fewer
+    words must be copied whole.
 
     All n-grams of ``seed_words`` words are seeds, however common. A copy that breaks every one of them must keep
     most of the words, so enough of the rarest words are seeds too, and no copy is missed. A seed that the corpus
@@ -61,7 +64,7 @@ class Matching:
         return int(self.part_words * (1 + (1 - self.threshold) * MATCH / -GAP))
 
     def words_needed(self, length: Column) -> Column:
-        """How many verbatim words a copy of a part with that many words must be worth."""
+        """How many verbatim words a copy of a window with that many words must be worth."""
         return F.greatest(length * self.threshold, F.least(length, F.lit(self.min_words)))
 
     def scattered_words_needed(self, length: Column) -> Column:
@@ -89,6 +92,26 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return score, start, best % scale
 
 
+def align_windows(part: np.ndarray, length: int, passage: np.ndarray, needed: float) -> tuple[int, int, int]:
+    """:func:`align` for the best run of ``length`` words of the part, or some score below ``needed`` if none has that.
+
+    Neighbouring windows together score at least as much as each, so only the best range is halved further.
+    """
+
+    def ranked(first: int, windows: int) -> tuple[int, ...]:
+        score, start, end = align(part[first : first + windows + length - 1], passage)
+        return -score, first, windows, start, end
+
+    ranges = [ranked(0, len(part) - length + 1)]
+    while True:
+        loss, first, windows, start, end = heapq.heappop(ranges)
+        if windows == 1 or -loss < needed:
+            return -loss, start, end
+        half = windows // 2
+        heapq.heappush(ranges, ranked(first, half))
+        heapq.heappush(ranges, ranked(first + half, windows - half))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document and item (``item_id``, ``text``) that it copies, with the most similar place.
 
@@ -106,7 +129,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
 
     hits = passages.select("passage", F.explode("grams").alias("gram"))
     pairs = seeds.attach(hits, spread_by="passage").select("passage", "part").distinct()
-    candidates = Lookup(parts.select("part", "item_id", "words", "score_needed"), ["part"]).attach(
+    candidates = Lookup(parts.select("part", "item_id", "words", "length", "score_needed"), ["part"]).attach(
         passages.drop("grams").join(pairs, "passage"), spread_by="passage"
     )
     schema = f"{DOC_KEY_SCHEMA}, item_id bigint, similarity double, span_start bigint, span_end bigint"
@@ -212,39 +235,49 @@ class _SeedFinder:
 
 
 def _parts(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The items in parts that overlap so far that each window, of ``length`` words, lies wholly in one of them."""
+
+    def cut_item(item: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        if len(item) <= matching.part_words:
+            return [(len(item), item)]
+        length = len(item) // -(-len(item) // matching.part_words)
+        return [(length, item[first : first + 2 * length - 1]) for first in range(0, len(item) - length + 1, length)]
+
     def cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = split_words(strings(batch["text"]), unicode_alphabet())
-            counts = np.maximum(-(-np.diff(words.bounds) // matching.part_words), 1)
-            items = (words.hashes[words.of(row)] for row in range(len(batch)))
-            parts = [part for item, count in zip(items, counts) for part in np.array_split(item, count)]
+            cuts = ((row, *cut) for row in range(len(batch)) for cut in cut_item(words.hashes[words.of(row)]))
+            rows, lengths, parts = map(list, zip(*cuts))
             yield pa.record_batch(
                 {
-                    "item_id": batch["item_id"].take(np.repeat(np.arange(len(batch)), counts)),
+                    "item_id": batch["item_id"].take(rows),
+                    "length": pa.array(lengths, pa.int32()),
                     "words": list_array(parts),
                     "grams": list_array([ngram_hashes(part, matching.seed_words) for part in parts]),
                 }
             )
 
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text()).distinct()
-    parts = map_slices(items, "text", cut_items, "item_id bigint, words array<bigint>, grams array<bigint>")
+    parts = map_slices(items, "text", cut_items, "item_id bigint, length int, words array<bigint>, grams array<bigint>")
     return parts.where(F.size("grams") > 0).withColumns(
-        {"part": F.monotonically_increasing_id(), "score_needed": matching.words_needed(F.size("words")) * MATCH}
+        {"part": F.monotonically_increasing_id(), "score_needed": matching.words_needed(F.col("length")) * MATCH}
     )
 
 
 def _seeds(parts: DataFrame, documents: DataFrame, matching: Matching) -> DataFrame:
     """The pairs of ``gram`` and ``part`` by which passages are joined to parts, and whether the gram is ``rare``."""
     grams = parts.select("part", F.explode("grams").alias("gram"))
-    words = parts.select("part", F.size("words").alias("length"), F.explode("words").alias("gram"))
+    length = F.col("length")
+    windows = parts.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)))
+    words = windows.select("part", "first", "length", F.explode(F.slice("words", "first", "length")).alias("gram"))
 
     count = partial(_count_uses, _GramFilter.of(grams.union(words.select("part", "gram"))), matching)
     tallies = map_slices(documents.select(whole_text()), "text", count, "gram bigint, uses bigint")
     counted = Lookup(tallies.groupBy("gram").agg(F.sum("uses").alias("uses")), ["gram"])
     grams, words = (counted.attach(rows, spread_by="part", how="left").fillna({"uses": 0}) for rows in (grams, words))
 
-    length = F.col("length")
-    ranked = words.withColumn("rarity", F.row_number().over(Window.partitionBy("part").orderBy("uses", "gram")))
+    rarest_first = Window.partitionBy("part", "first").orderBy("uses", "gram")
+    ranked = words.withColumn("rarity", F.row_number().over(rarest_first))
     unavoidable = ranked.where(F.col("rarity") <= length - matching.scattered_words_needed(length) + 1)
     seeds = grams.union(unavoidable.select(*grams.columns))
     return seeds.select("gram", "part", (F.col("uses") <= matching.rare_contexts).alias("rare")).distinct()
@@ -288,15 +321,19 @@ def _align_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         words = split_words(strings(batch["text"]), unicode_alphabet())
         parts = [part.values.to_numpy() for part in batch["words"]]
-        alignments = [align(part, words.hashes[words.of(row)]) for row, part in enumerate(parts)]
+        lengths, needed = batch["length"].to_numpy(), batch["score_needed"].to_numpy()
+        alignments = [
+            align_windows(part, lengths[row], words.hashes[words.of(row)], needed[row])
+            for row, part in enumerate(parts)
+        ]
         scores, starts, ends = np.transpose(alignments)
-        rows = np.flatnonzero(scores >= batch["score_needed"].to_numpy())
+        rows = np.flatnonzero(scores >= needed)
         offsets, origins = batch["offset"].to_numpy()[rows], words.bounds[rows]
         yield pa.record_batch(
             {
                 "doc_key": batch["doc_key"].take(rows),
                 "item_id": batch["item_id"].take(rows),
-                "similarity": scores[rows] / np.array([MATCH * len(parts[row]) for row in rows]),
+                "similarity": scores[rows] / (MATCH * lengths[rows]),
                 "span_start": offsets + words.starts[origins + starts[rows]],
                 "span_end": offsets + words.ends[origins + ends[rows] - 1],
             }

@@ -134,3 +134,17 @@ def test_part_of_a_long_item_costs_a_document_but_a_shared_opening_or_shared_wor
 
     kept = drop_contaminated(documents, benchmark)
     assert kept.dtypes == documents.dtypes and tuples(kept, "doc_id", "text") == in_order(clean)
+
+
+def test_an_excerpt_of_a_long_item_scores_the_same_wherever_it_begins(spark):
+    item = [f"word{place}" for place in range(128)]
+    copies = [(item[first : first + size], size / 64) for size in (31, 32, 62) for first in range(129 - size)]
+    for first in range(65):
+        edited = ["other" if place % 4 == 1 else word for place, word in enumerate(item[first : first + 64])]
+        copies.append((edited, (48 * MATCH + 16 * MISMATCH) / (64 * MATCH)))
+
+    documents = documents_of(spark, (" ".join(words) for words, _ in copies))
+    found = tuples(find_leaks(documents, table_of(spark, "benchmark", [(1, " ".join(item))])), "doc_id", "similarity")
+    expected = [(doc_id, share) for doc_id, (_, share) in enumerate(copies) if share >= 0.5]
+    assert len(found) == len(expected)
+    assert found == expected
