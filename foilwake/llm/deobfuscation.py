@@ -118,34 +118,43 @@ class Deobfuscator:
 
         doubled = letter & (points == np.roll(points, 1))
         doubt = doubled & (np.roll(doubled, 1) | np.roll(doubled, 2))
-        splitting = space & np.roll(letter, 1) & np.roll(letter, -1)
-        common = np.flatnonzero(doubled | splitting)
-        doubt[common] |= self._gain_without(symbols, common) > np.where(space[common], SPLIT_WORD, DOUBLED_LETTER)
+        twice = np.flatnonzero(doubled)
+        gaps = _runs(filler)
+        splits = gaps[letter[gaps[:, 0] - 1] & letter[gaps[:, 1]]]
+        gains = self._gain_without(symbols, np.append(twice, splits[:, 0]), np.append(twice + 1, splits[:, 1]))
+        doubt[twice] |= gains[: len(twice)] > DOUBLED_LETTER
+        _mark(doubt, splits[gains[len(twice) :] > SPLIT_WORD])
 
         signs = (stand_in | filler) & ~space
         starts, ends = _runs(signs).T
         after, before = letter[starts - 1], letter[ends]
         touching = (after & before) | (after & stand_in[starts]) | (before & stand_in[ends - 1])
-        doubt[signs] = np.repeat(touching, ends - starts)
+        doubt[signs] |= np.repeat(touching, ends - starts)
 
         glyph = letter | stand_in
         lone = glyph & ~np.roll(glyph, 1) & ~np.roll(glyph, -1)
-        gaps = _runs(filler)
-        for start, end in gaps[lone[gaps[:, 0] - 1] & lone[gaps[:, 1]]].tolist():
-            doubt[start - 1 : end + 1] = True
+        _mark(doubt, gaps[lone[gaps[:, 0] - 1] & lone[gaps[:, 1]]] + (-1, 1))
 
-        stretches = _runs(letter | doubt)
-        return stretches[np.unique(np.searchsorted(stretches[:, 1], np.flatnonzero(doubt), side="right"))]
+        # What joining gains cannot be told from the letters of a word with stand-ins, so its gaps are all in doubt.
+        words = _runs(glyph)
+        disguised = np.zeros_like(doubt)
+        _mark(disguised, _holding(words, np.flatnonzero(stand_in)))
+        left, right = gaps[:, 0] - 1, gaps[:, 1]
+        beside = gaps[glyph[left] & glyph[right] & (disguised[left] | disguised[right])]
+        _mark(doubt, beside)
+        _mark(doubt, _holding(words, (beside - (1, 0)).ravel()))
 
-    def _gain_without(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """How much less the model charges if the symbol in one of the places is left out."""
+        return _holding(_runs(letter | doubt), np.flatnonzero(doubt))
+
+    def _gain_without(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How much less the model charges if one of the runs, each a letter or only separators, is left out."""
         costs, contexts = np.frombuffer(self._costs, np.uint8), contexts_of(symbols)
         spent = costs.take(contexts * SYMBOLS + symbols)
-        gain, context = spent[places].astype(np.int16), contexts[places]
-        for step in range(1, ORDER):
-            symbol = symbols[step:].take(places)
+        gain, context = spent[starts].astype(np.int16), contexts[starts]
+        for step in range(ORDER - 1):
+            symbol = symbols[step:].take(ends)
             gram = context * SYMBOLS + symbol
-            gain += spent[step:].take(places)
+            gain += spent[step:].take(ends)
             gain -= costs.take(gram)
             context = (gram - gram // CONTEXTS * CONTEXTS) * (symbol != 0)
         return gain
@@ -211,3 +220,14 @@ def _is_one_of(characters: str) -> np.ndarray:
 def _runs(mask: np.ndarray) -> np.ndarray:
     """The start and end of each run of true values; the mask must begin and end with false."""
     return np.flatnonzero(mask[1:] != mask[:-1]).reshape(-1, 2) + 1
+
+
+def _holding(runs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The runs in which the places lie, each once; every place must lie in one."""
+    return runs[np.unique(np.searchsorted(runs[:, 1], places, side="right"))]
+
+
+def _mark(mask: np.ndarray, runs: np.ndarray) -> None:
+    """Set the mask to true from the start to the end of each run."""
+    lengths = runs[:, 1] - runs[:, 0]
+    mask[np.repeat(runs[:, 1] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())] = True

@@ -68,6 +68,20 @@ def test_disguises_are_undone(decoder, disguised, plain):
     assert decoder.restore([disguised]) == [plain]
 
 
+def test_mixed_spacing_and_leetspeak_is_restored_as_by_decoding_the_whole_line(decoder):
+    # Made up for the test: each insult in every mix of letters and signs, split in every place.
+    signs = dict(zip("oiest", "013$7"))
+    words = ["".join(word) for insult in INSULTS for word in product(*(char + signs.get(char, "") for char in insult))]
+    lines = [
+        f"you {word[:cut]}{gap}{word[cut:]} boat"
+        for word in words
+        for cut in range(1, len(word))
+        for gap in (" ", "  ", " - ")
+    ]
+    assert [line for line, found in zip(lines, decoder.restore(lines)) if found != decoder.decode(line)] == []
+    assert decoder.restore(["stup 1d", "id 1ot", "l0 ser"]) == ["stupid", "idiot", "loser"]
+
+
 def test_plain_text_is_only_lower_cased(decoder):
     texts = ["", "Look: 15 looser sheets, all good!!", "ÉTÉ (a boat) $100 | 1 2 3\n\ni\na", "風 🙂\0", "\n", "Will I?"]
     assert decoder.restore(texts) == [text.lower() for text in texts]
