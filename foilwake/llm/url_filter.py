@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,16 +40,17 @@ class Growth:
 
     A segment is variable below ``min_urls`` URLs. A branch with fewer than ``min_labels`` labels is never merged.
     The others merge if they lie within ``max_z`` standard errors of their siblings' pooled share of bad labels,
-    or else with the siblings in the same one of ``bands`` bands of that share. What follows level ``depth``
-    counts as one last segment. ``smoothing`` is the weight of the overall share, in labels, and a template with
-    labels is rejected from a smoothed share of ``min_purity``.
+    or else with the siblings in the same one of ``bands`` bands of that share. Trees grow until no node has
+    ``min_urls`` URLs that go on; only if a ``depth`` is given, what follows that level counts as one last segment.
+    ``smoothing`` is the weight of the overall share, in labels, and a template with labels is rejected from a
+    smoothed share of ``min_purity``.
     """
 
     min_urls: int = 5
     min_labels: int = 5
     max_z: float = 2.0
     bands: int = 4
-    depth: int = 6
+    depth: int | None = None
     smoothing: float = 2.0
     min_purity: float = 0.8
 
@@ -71,12 +73,14 @@ class TemplateTree:
             .agg(F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
             .withColumn("node", F.col("host"))
         )
-        depth, labelled, bad = shapes.agg(F.max(F.size("segments")), F.sum("labelled"), F.sum("bad")).first()
-        levels = []
-        for level in range(depth or 0):
+        labelled, bad = shapes.agg(F.sum("labelled"), F.sum("bad")).first()
+        levels, ended = [], []
+        while _may_branch(shapes, growth):
+            level = len(levels)
             levels.append(Lookup(_branches(shapes, level, growth), ["node", "segment"]))
-            shapes = _descend(shapes, level, levels[-1])
-        templates = Lookup(_summed(shapes, "node"), ["node"])
+            arrived, shapes = _descend(shapes, level, levels[-1])
+            ended.append(arrived)
+        templates = Lookup(_summed(_at_templates(ended, shapes), "node"), ["node"])
         return cls(levels, templates, ((bad or 0) + 1) / ((labelled or 0) + 2), growth)
 
     def judge(self, pages: DataFrame) -> DataFrame:
@@ -86,15 +90,15 @@ class TemplateTree:
         """
         rows = pages.select("page_id", "url", *_shape(self.growth), F.spark_partition_id().alias("part"))
         shapes = write_out(rows.groupBy(*_SHAPE).count().withColumn("node", F.col("host")))
+        ended = []
         for level, branches in enumerate(self.levels):
-            shapes = _descend(shapes, level, branches)
-        unseen_levels = F.repeat(F.lit("/*"), F.greatest(F.size("segments") - len(self.levels), F.lit(0)))
-        ended = shapes.withColumn("node", F.concat("node", unseen_levels))
+            arrived, shapes = _descend(shapes, level, branches)
+            ended.append(arrived)
 
         smoothing = self.growth.smoothing
         purity = F.try_divide(F.col("bad") + smoothing * self.prior, F.col("labelled") + smoothing)
         rejected = (F.col("labelled") > 0) & (purity >= self.growth.min_purity)
-        verdicts = self.templates.attach(ended, spread_by="segments", how="left").select(
+        verdicts = self.templates.attach(_at_templates(ended, shapes), spread_by="segments", how="left").select(
             *_SHAPE,
             "count",
             F.col("node").alias("template"),
@@ -163,7 +167,13 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
 def _shape(growth: Growth) -> list[Column]:
     """The URL's ``host``, which is the root of its tree, and its ``segments`` with numbers and ids as wildcards."""
     shaped = F.regexp_replace(F.regexp_replace(url_path(), _HEX_ID, "{id}"), r"\d+", "{n}")
-    return [url_host().alias("host"), F.split(F.substr(shaped, F.lit(2)), "/", growth.depth + 1).alias("segments")]
+    limit = -1 if growth.depth is None else growth.depth + 1
+    return [url_host().alias("host"), F.split(F.substr(shaped, F.lit(2)), "/", limit).alias("segments")]
+
+
+def _may_branch(shapes: DataFrame, growth: Growth) -> bool:
+    """Whether any node has enough URLs for a segment below it not to be variable."""
+    return not _summed(shapes, "node").where(F.col("urls") >= growth.min_urls).isEmpty()
 
 
 def _branches(shapes: DataFrame, level: int, growth: Growth) -> DataFrame:
@@ -192,11 +202,19 @@ def _branches(shapes: DataFrame, level: int, growth: Growth) -> DataFrame:
     return merged.select("node", "segment", "branch").union(apart.select("node", "segment", "branch"))
 
 
-def _descend(shapes: DataFrame, level: int, branches: Lookup) -> DataFrame:
-    """Move each shape's ``node`` one level down, unless its path has ended, and store the result."""
+def _descend(shapes: DataFrame, level: int, branches: Lookup) -> tuple[DataFrame, DataFrame]:
+    """Move each shape's ``node`` one level down and store it: the shapes whose paths end there, and the others."""
     joined = branches.attach(shapes.withColumn("segment", F.get("segments", level)), spread_by="segments", how="left")
-    step = F.when(F.isnotnull("segment"), F.coalesce("branch", F.lit("*")))
-    return write_out(joined.withColumn("node", F.concat_ws("/", "node", step)).drop("segment", "branch"))
+    node = F.concat_ws("/", "node", F.coalesce("branch", F.lit("*")))
+    moved = write_out(joined.withColumn("node", node).drop("segment", "branch"))
+    goes_on = F.size("segments") > level + 1
+    return moved.where(~goes_on), moved.where(goes_on)
+
+
+def _at_templates(ended: list[DataFrame], deeper: DataFrame) -> DataFrame:
+    """The shapes that ended at each level, and those that go deeper, whose remaining segments are all variable."""
+    rest = F.repeat(F.lit("/*"), F.size("segments") - len(ended))
+    return reduce(DataFrame.unionByName, ended, deeper.withColumn("node", F.concat("node", rest)))
 
 
 def _summed(shapes: DataFrame, *keys: str) -> DataFrame:

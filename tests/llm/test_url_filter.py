@@ -86,6 +86,21 @@ def test_what_lies_below_the_last_level_still_tells_templates_apart(spark):
     assert judged(spark, shallow, [examples[0][0], examples[-1][0]], "verdict") == [("block",), ("allow",)]
 
 
+def test_trees_grow_as_deep_as_enough_urls_go(spark):
+    stem = f"{SITE}/a/b/c/d/e/f"
+    examples = [(f"http://{stem}/{name}/{page}", page == "login") for name in NAMES for page in ("posts", "login")]
+    examples.append((f"http://{stem}{'/x' * 500}", False))
+    deep = TemplateTree.grow(spark.createDataFrame(examples, "url string, bad boolean"))
+
+    urls = [f"http://{stem}/newcomer/login", f"http://{stem}/newcomer/posts", examples[-1][0]]
+    assert judged(spark, deep, urls, "template", "verdict") == [
+        (f"{stem}/*/login", "block"),
+        (f"{stem}/*/posts", "allow"),
+        (stem + "/*" * 500, "allow"),
+    ]
+    assert len(deep.levels) == 8
+
+
 def test_a_crawl_is_labelled_by_rules_first_and_then_by_what_pages_show(spark):
     shown = {
         "<script>$$$ && ###</script><p class='#'>Plain words &amp; more plain words to read.</p>": False,
