@@ -6,6 +6,9 @@ the values one bit apart, and the fingerprints behind equal or neighbouring valu
 
 Copies share one fingerprint from the start. Where a large family of near copies crowds a segment value, its
 fingerprints are not compared in pairs but meet halfway, which is exact too and linear in their number.
+
+Only measured lookups are broadcast; all other joins ask for a merge. Spark sizes an exploded table as if it still had
+one row per fingerprint, and would otherwise collect dozens of variants of each on the driver.
 """
 
 from __future__ import annotations
@@ -68,7 +71,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, crowd: int
     candidates = pairs.where(~F.col("crowded"))
     for side in ("left", "right"):
         renamed = members.withColumnsRenamed({"value": f"{side}_value", "fingerprint": side})
-        candidates = candidates.join(renamed, ["segment", f"{side}_value"])
+        candidates = candidates.join(renamed.hint("merge"), ["segment", f"{side}_value"])
     distance = F.bit_count(F.col("left").bitwiseXOR(F.col("right")))
     verified = candidates.where(distance.between(1, max_distance)).select("left", "right")
 
@@ -113,7 +116,8 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
 def _leaders(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Each ``fingerprint`` in a group of several rows, with its ``copies`` and the group's ``leader``."""
     roots = connected_components(link_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    joined = distinct.join(roots.hint("merge"), "fingerprint", "left")
+    rooted = joined.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(
         F.min("first").doc_key.alias("leader"), F.count("*").alias("fingerprints"), F.sum("copies").alias("size")
     )
@@ -159,7 +163,7 @@ def _close_values(values: DataFrame, segments: list[range], crowd: int) -> DataF
     with_set = variants.where(~is_clear).select("variant", "wildcard", F.col("crowded").alias("other_crowded"))
 
     segment_of_bit = F.lit(np.array([number for number, bits in enumerate(segments) for _ in bits], np.int32))
-    neighbours = with_clear.join(with_set, ["variant", "wildcard"]).select(
+    neighbours = with_clear.join(with_set.hint("merge"), ["variant", "wildcard"]).select(
         segment_of_bit[F.col("wildcard")].alias("segment"),
         F.col("variant").alias("left_value"),
         F.col("variant").bitwiseOR(bit).alias("right_value"),
@@ -176,7 +180,7 @@ def _meet_halfway(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         flipped = fingerprints.select("fingerprint", F.explode(F.lit(np.array(flips, np.int64))).alias("flip"))
         return flipped.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"))
 
-    hubs = around(max_distance // 2).groupBy("point").agg(F.min("fingerprint").alias("right"))
+    hubs = around(max_distance // 2).groupBy("point").agg(F.min("fingerprint").alias("right")).hint("merge")
     met = around(max_distance - max_distance // 2).withColumnRenamed("fingerprint", "left").join(hubs, "point")
     return met.where(F.col("left") != F.col("right")).select("left", "right")
 

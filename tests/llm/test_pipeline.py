@@ -36,6 +36,17 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     }
 
 
+def test_removing_near_copies_from_many_texts_needs_no_large_broadcast(spark, settings, tmp_path):
+    random = Random(7)
+    texts = [prose(random, 12) for _ in range(50_000)]
+    folder = write_corpus(tmp_path, documents=list(enumerate([*texts, f" {texts[0]} "])))
+
+    # Even the one key to drop takes a whole memory page, which has up to 64 MB.
+    settings({"spark.sql.maxBroadcastTableSize": "80m"})
+    kept = corpus_pipeline.remove_near_copies(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert tuples(kept, "doc_id", "text") == list(enumerate(texts))
+
+
 def test_odd_rows_pass_through_all_stages(spark, odd_corpus):
     texts = {sha256((text or "").encode()).hexdigest(): text or "" for _, text in read_rows(odd_corpus, "documents")}
     found = tuples(corpus_pipeline.run(spark, odd_corpus), "doc_id", "decoded_sha256")
