@@ -11,8 +11,10 @@ import xxhash
 from foilwake.llm import queries
 from foilwake.llm.components import connected_components
 from foilwake.llm.simhash import drop_near_copies, link_fingerprints
+from foilwake.session import write_out
 from tests.builders import frame, tuples
-from tests.llm.corpora import in_order, prose, read_rows, table_of
+from tests.compare import physical_plan
+from tests.llm.corpora import in_order, prose, read_rows, table_of, write_corpus
 
 
 def simhash(text):
@@ -70,6 +72,22 @@ def test_a_crowd_of_near_copies_gives_links_in_proportion_to_its_size(spark):
     assert set(roots_of(crowd, links).values()) == {3} and len(links) < len(close_pairs(crowd, 2))
 
 
+def test_grouping_many_texts_needs_no_large_broadcast(spark, settings, tmp_path):
+    random = Random(11)
+    texts = [prose(random, 12) for _ in range(10_000)]
+    folder = write_corpus(tmp_path, documents=enumerate([*texts, texts[5].upper()]))
+
+    settings({"spark.sql.maxBroadcastTableSize": "8m"})
+    found = tuples(queries.near_copy_groups(spark, folder), "doc_id", "component_id")
+    assert found == [*((doc_id, doc_id) for doc_id in range(10_000)), (10_000, 5)]
+
+
+def test_linking_broadcasts_only_the_measured_table_of_crowded_values(spark):
+    stored = write_out(spark.range(100).toDF("fingerprint"))
+    plan = physical_plan(link_fingerprints(stored))
+    assert set(re.findall(r"BroadcastExchange.*?(FileScan|Scan ExistingRDD)", plan, re.DOTALL)) == {"Scan ExistingRDD"}
+
+
 def test_long_chains_stars_and_odd_links_find_their_smallest_node(spark):
     chain = Random(3).sample(range(-50, 50), 100)
     links = [*pairwise(chain), *((300, leaf) for leaf in range(200, 260)), (7_000, 7_001), (7_001, 7_000)]
