@@ -60,6 +60,10 @@ class Topic(ABC):
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that appends a stream of messages."""
 
+    def unordered_stream(self, spark: SparkSession) -> DataFrame:
+        """The same stream for jobs that do not rely on the order of rows, so that any task may get any message."""
+        return self.stream(spark)
+
     def create(self, spark: SparkSession) -> None:
         """Make sure that the topic can be read before anything is published to it."""
 
@@ -108,6 +112,11 @@ class RecordFolder(FolderTopic):
         reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**self._read_options)
         return self._messages(reader.parquet(files.watchable(spark, self.path)))
 
+    def unordered_stream(self, spark: SparkSession) -> DataFrame:
+        """A batch of few files may be a single row group. One task has to read it, but all share in decoding it."""
+        messages = self.stream(spark)
+        return messages.repartition("message_id", "payload") if self.batch_limit else messages
+
     def publish(self, messages: DataFrame) -> None:
         self._records(messages).write.mode("append").parquet(self.path)
 

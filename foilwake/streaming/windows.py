@@ -34,12 +34,15 @@ SESSION_SCHEMA = (
 
 _PATIENT_CLOCK = windows.TYPED_CLOCK.waiting(seconds=1)
 
+# Payloads that were dealt out to the tasks would otherwise stay on disk until the driver collects its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def navigation_by_arrival(
     spark: SparkSession, source: Topic, sink: Topic, progress: str, pace: Pace = BACKLOG, wall_clock: bool = False
 ) -> StreamingQuery:
     """One navigation message per boat and second of arrival, from all events."""
-    events = decode_events(source.stream(spark), [*windows.NAVIGATION_INPUTS, "event_time"])
+    events = decode_events(source.unordered_stream(spark), [*windows.NAVIGATION_INPUTS, "event_time"])
     return _by_arrival(events, windows.navigation("event_time"), sink, progress, pace, wall_clock)
 
 
@@ -48,7 +51,8 @@ def navigation_by_event_time(
 ) -> StreamingQuery:
     """One navigation message per boat and second of the events' own ``timestamp``, a second late."""
     clock = windows.TEXT_CLOCK
-    events = on_event_clock(decode_events(source.stream(spark), [*windows.NAVIGATION_INPUTS, clock.column]), clock)
+    decoded = decode_events(source.unordered_stream(spark), [*windows.NAVIGATION_INPUTS, clock.column])
+    events = on_event_clock(decoded, clock)
     return _publish(windows.navigation(true_time()).windows(events, CLOCK), sink, progress, pace)
 
 
@@ -56,7 +60,7 @@ def checked_navigation(
     spark: SparkSession, source: Topic, sink: Topic, progress: str, pace: Pace = BACKLOG
 ) -> StreamingQuery:
     """One navigation message per boat and second of ``time``, from events with plausible sensors only."""
-    decoded = decode_events(source.stream(spark), windows.CHECKED_NAVIGATION_INPUTS)
+    decoded = decode_events(source.unordered_stream(spark), windows.CHECKED_NAVIGATION_INPUTS)
     events = on_event_clock(decoded, windows.TYPED_CLOCK, keep=fit_for_navigation())
     return _publish(windows.checked_navigation().windows(events, CLOCK), sink, progress, pace)
 
@@ -65,7 +69,7 @@ def duels_by_arrival(
     spark: SparkSession, source: Topic, sink: Topic, progress: str, pace: Pace = BACKLOG, wall_clock: bool = False
 ) -> StreamingQuery:
     """One race message per boat, duel and second of arrival, from events with race tags and a position."""
-    events = decode_events(source.stream(spark), windows.DUEL_INPUTS).where(fit_for_duel())
+    events = decode_events(source.unordered_stream(spark), windows.DUEL_INPUTS).where(fit_for_duel())
     return _by_arrival(events, windows.duels("arrival_order"), sink, progress, pace, wall_clock)
 
 
@@ -122,9 +126,9 @@ def _by_arrival(
 
 
 def _boat_events(spark: SparkSession, source: Topic, *columns: str) -> DataFrame:
-    return decode_events(source.stream(spark), ["boat", "event_time", *columns]).where(non_empty("boat"))
+    return decode_events(source.unordered_stream(spark), ["boat", "event_time", *columns]).where(non_empty("boat"))
 
 
 def _publish(results: DataFrame, sink: Topic, progress: str, pace: Pace, order: str = "window_start") -> StreamingQuery:
     messages = as_messages(with_true_bounds(results), results.columns, key="boat", order=F.unix_micros(order))
-    return start(results.sparkSession, sink.stream_writer(messages), progress, pace)
+    return start(results.sparkSession, sink.stream_writer(messages), progress, pace, _FREE_SHUFFLES)
