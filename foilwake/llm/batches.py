@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,6 +21,8 @@ from foilwake.session import runs_locally
 SLICE_SIZE = 1 << 20
 BATCH_BYTES = 4 * SLICE_SIZE
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SCAN_ROWS = 256
+SCAN_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
@@ -66,6 +69,22 @@ def list_array(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate(rows))
 
 
+@contextmanager
+def short_scan_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs that run inside read Parquet in short batches, unless the session sets their length itself.
+
+    By default, every task holds 4,096 whole texts in one array, which it grows by copying.
+    """
+    if spark.conf.get(SCAN_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(SCAN_SETTING, SCAN_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SCAN_SETTING)
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Bound the Arrow batches of a session that sets no bound, and let local workers import a checkout's package.
 

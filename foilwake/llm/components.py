@@ -33,7 +33,7 @@ def _inner_nodes(edges: DataFrame) -> Lookup:
     smaller_end = F.struct("root", F.lit(None).alias("smaller"))
     ends = edges.select(F.inline(F.array(larger_end, smaller_end)))
     nodes = ends.groupBy("root").agg(F.min("smaller").alias("smallest"), F.count("*").alias("edges"))
-    return Lookup(nodes.where(F.isnotnull("smallest") & (F.col("edges") > 1)), ["root"], uses="edges")
+    return Lookup(nodes.where(F.isnotnull("smallest") & (F.col("edges") > 1)), ["root"], uses="edges", light_rows=True)
 
 
 def _large_star(edges: DataFrame, inner: Lookup) -> DataFrame:
@@ -45,7 +45,7 @@ def _large_star(edges: DataFrame, inner: Lookup) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     nodes = edges.groupBy("node").agg(F.min("root").alias("smallest"), F.count("*").alias("edges"))
-    forks = Lookup(nodes.where(F.col("edges") > 1), ["node"], uses="edges")
+    forks = Lookup(nodes.where(F.col("edges") > 1), ["node"], uses="edges", light_rows=True)
     joined = forks.attach(edges, spread_by="former_root", how="left")
     moved = F.when(F.col("root") > F.col("smallest"), F.col("root")).otherwise(F.col("node"))
     return joined.select(moved.alias("node"), F.coalesce("smallest", "root").alias("root")).distinct()

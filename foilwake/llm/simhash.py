@@ -1,14 +1,14 @@
 """Near duplicates by SimHash fingerprints, linked through deletion-variant signatures.
 
 Two fingerprints within ``k`` bits, cut into ``k // 2 + 1`` segments, have a segment that differs by at most one
-bit. Every distinct segment value is indexed once per bit with that bit as a wildcard, an equality join finds
+bit. Every distinct segment value has one variant per bit, with that bit as a wildcard. Equal variants give
 the values one bit apart, and the fingerprints behind equal or neighbouring values are verified.
 
 Copies share one fingerprint from the start. Where a large family of near copies crowds a segment value, its
 fingerprints are not compared in pairs but meet halfway, which is exact too and linear in their number.
 
-Only measured lookups are broadcast; all other joins ask for a merge. Spark sizes an exploded table as if it still had
-one row per fingerprint, and would otherwise collect dozens of variants of each on the driver.
+Only lookups measured at a few megabytes are broadcast; all other joins ask for a merge. Spark sizes an exploded table
+as if it still had one row per fingerprint, and would otherwise collect dozens of rows for each in one process.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foilwake.functions.columns import ColumnOrName
-from foilwake.llm.batches import map_texts
+from foilwake.llm.batches import map_texts, short_scan_batches
 from foilwake.llm.components import connected_components
 from foilwake.llm.documents import doc_key, drop_documents, whole_text
 from foilwake.operators.lookup import Lookup
@@ -38,6 +38,8 @@ CROWD = 32
 # So few that the votes of a stretch fit 16 bits.
 _BYTES_AT_ONCE = 100_000
 _WHITE_SPACE = re.compile(rb"\s")
+# The values of a bucket differ only in this many bits, so no corpus can put more than 65,536 into one.
+_BLOCK_BITS = 16
 
 
 def fingerprint(text: ColumnOrName, shingle_words: int = 3) -> Column:
@@ -76,7 +78,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, crowd: int
     verified = candidates.where(distance.between(1, max_distance)).select("left", "right")
 
     crowded = pairs.where("crowded").select("segment", F.explode(F.array("left_value", "right_value")).alias("value"))
-    crowds = Lookup(crowded.distinct(), ["segment", "value"])
+    crowds = Lookup(crowded.distinct(), ["segment", "value"], light_rows=True)
     in_crowds = crowds.attach(members, spread_by="fingerprint").select("fingerprint").distinct()
     return verified.unionByName(_meet_halfway(in_crowds, max_distance))
 
@@ -89,14 +91,15 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     texts share the smallest id, the one with the smallest text hash is kept; identical rows count as one
     document and get the same verdict.
     """
-    rows = write_out(documents.select(doc_key(), fingerprint(whole_text(), shingle_words).alias("fingerprint")))
+    with short_scan_batches(documents.sparkSession):
+        rows = write_out(documents.select(doc_key(), fingerprint(whole_text(), shingle_words).alias("fingerprint")))
     rank = F.struct(F.isnull("doc_key.doc_id").alias("nameless"), "doc_key")
     distinct = write_out(rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("copies")))
 
     leader = F.coalesce("leader", "doc_key")
     spread = rows.withColumn("part", F.spark_partition_id())
     return (
-        Lookup(_leaders(distinct, max_distance), ["fingerprint"], uses="copies")
+        Lookup(_leaders(distinct, max_distance), ["fingerprint"], uses="copies", light_rows=True)
         .attach(spread, spread_by="part", how="left")
         .select(
             "doc_key.doc_id",
@@ -121,7 +124,7 @@ def _leaders(distinct: DataFrame, max_distance: int) -> DataFrame:
     groups = rooted.groupBy("root").agg(
         F.min("first").doc_key.alias("leader"), F.count("*").alias("fingerprints"), F.sum("copies").alias("size")
     )
-    shared = Lookup(groups.where(F.col("size") > 1).drop("size"), ["root"], uses="fingerprints")
+    shared = Lookup(groups.where(F.col("size") > 1).drop("size"), ["root"], uses="fingerprints", light_rows=True)
     return shared.attach(rooted, spread_by="fingerprint").select("fingerprint", "copies", "leader")
 
 
@@ -150,28 +153,48 @@ def _shingles(text: bytes, width: int) -> Iterator[Iterable[Sequence[bytes]]]:
 def _close_values(values: DataFrame, segments: list[range], crowd: int) -> DataFrame:
     """The pairs of segment values that are equal or one bit apart, and whether either of them is crowded.
 
-    Only two values can share a variant: the one with the wildcard bit clear and the one with it set.
+    Only two values can share a variant: the one with the wildcard bit clear, which equals it, and the one with it set.
     """
     values = values.withColumn("crowded", F.col("count") > crowd)
-    wildcards = F.array(*(F.sequence(F.lit(bits[0]), F.lit(bits[-1])) for bits in segments))[F.col("segment")]
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("wildcard"))
-    variants = values.select("value", "crowded", F.explode(wildcards).alias("wildcard")).withColumn(
-        "variant", F.col("value").bitwiseAND(F.bitwise_not(bit))
-    )
-    is_clear = F.col("variant") == F.col("value")
-    with_clear = variants.where(is_clear).select("variant", "wildcard", "crowded")
-    with_set = variants.where(~is_clear).select("variant", "wildcard", F.col("crowded").alias("other_crowded"))
-
-    segment_of_bit = F.lit(np.array([number for number, bits in enumerate(segments) for _ in bits], np.int32))
-    neighbours = with_clear.join(with_set.hint("merge"), ["variant", "wildcard"]).select(
-        segment_of_bit[F.col("wildcard")].alias("segment"),
-        F.col("variant").alias("left_value"),
-        F.col("variant").bitwiseOR(bit).alias("right_value"),
-        (F.col("crowded") | F.col("other_crowded")).alias("crowded"),
+    buckets = _buckets(values, segments).withColumn("wildcard", F.explode(F.sequence("first_bit", "last_bit")))
+    with_set = F.filter("values", lambda value: value.bitwiseAND(bit) != 0)
+    variants = F.transform(with_set, lambda value: value.bitwiseXOR(bit))
+    shared = buckets.withColumn("variant", F.explode(F.array_intersect("values", variants)))
+
+    left, right = F.col("variant"), F.col("variant").bitwiseOR(bit)
+    neighbours = shared.select(
+        "segment",
+        left.alias("left_value"),
+        right.alias("right_value"),
+        (F.array_contains("crowds", left) | F.array_contains("crowds", right)).alias("crowded"),
     )
     return neighbours.union(values.where(F.col("count") > 1).select("segment", "value", "value", "crowded"))
 
 
+def _buckets(values: DataFrame, segments: list[range]) -> DataFrame:
+    """Lists of several ``values`` that differ only from ``first_bit`` to ``last_bit``, and the ``crowds`` among them.
+
+    Values that share a variant meet in the bucket of its wildcard, so the variants themselves are never shuffled.
+    """
+    blocks = [[bits[start : start + _BLOCK_BITS] for start in range(0, len(bits), _BLOCK_BITS)] for bits in segments]
+
+    def key(block: range) -> Column:
+        rest = F.col("value").bitwiseAND(~_mask(block))
+        return F.struct(F.lit(block[0]).alias("first_bit"), F.lit(block[-1]).alias("last_bit"), rest.alias("rest"))
+
+    keys = F.array(*(F.array(*map(key, of_segment)) for of_segment in blocks))[F.col("segment")]
+    return (
+        values.select("segment", "value", "crowded", F.inline(keys))
+        .groupBy("segment", "first_bit", "last_bit", "rest")
+        .agg(
+            F.collect_list("value").alias("values"),
+            F.collect_list(F.when(F.col("crowded"), F.col("value"))).alias("crowds"),
+        )
+        .where(F.size("values") > 1)
+    )
+
+
 def _meet_halfway(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Link fingerprints through the points between them, each to the smallest fingerprint close to such a point."""
 

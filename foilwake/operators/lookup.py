@@ -11,6 +11,7 @@ from foilwake.functions.columns import ColumnOrName, not_null
 from foilwake.session import materialize_and_measure
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+LIGHT_BROADCAST_BYTES = 4 * 1024 * 1024
 ROWS_PER_TASK = 1_000_000
 MAX_SALTED_KEYS = 100_000
 
@@ -21,6 +22,9 @@ class Lookup:
     Within ``broadcast_bytes`` it is sent to the executors and the large side does not move. Beyond
     that both sides are shuffled, and keys with more than ``rows_per_task`` rows are salted. If the
     table's column ``uses`` says how many rows have each key, the rows need no extra pass to be counted.
+
+    A broadcast is built in one process, which holds it as rows, as a hash table and as blocks. That is worth
+    it to keep texts in place; ``light_rows``, of a few numbers each, are shuffled beyond ``LIGHT_BROADCAST_BYTES``.
     """
 
     def __init__(
@@ -30,11 +34,12 @@ class Lookup:
         broadcast_bytes: int = BROADCAST_BYTES,
         rows_per_task: int = ROWS_PER_TASK,
         uses: str | None = None,
+        light_rows: bool = False,
     ) -> None:
         text_bytes = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))), F.lit(0))
         self.table, self.size_bytes = materialize_and_measure(table, text_bytes)
         self._keys = list(keys)
-        self._broadcast_bytes = broadcast_bytes
+        self._broadcast_bytes = min(broadcast_bytes, LIGHT_BROADCAST_BYTES) if light_rows else broadcast_bytes
         self._rows_per_task = rows_per_task
         self._uses = uses
 
@@ -65,4 +70,6 @@ class Lookup:
         salt = F.when(not_null(*self._keys), F.pmod(lot, shares)).otherwise(lot)
         salted = rows.join(heavy, self._keys, "left").withColumn("_salt", salt)
         copies = table.join(heavy, self._keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-        return salted.drop("_shares").join(copies.drop("_shares"), [*self._keys, "_salt"], how).drop("_salt")
+        # Without the hint, Spark would go by its own estimates and might broadcast either side after all.
+        partners = copies.drop("_shares").hint("merge")
+        return salted.drop("_shares").join(partners, [*self._keys, "_salt"], how).drop("_salt")

@@ -9,8 +9,9 @@ import pytest
 import xxhash
 
 from foilwake.llm import queries
+from foilwake.llm.batches import SCAN_SETTING
 from foilwake.llm.components import connected_components
-from foilwake.llm.simhash import drop_near_copies, link_fingerprints
+from foilwake.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints
 from foilwake.session import write_out
 from tests.builders import frame, tuples
 from tests.compare import physical_plan
@@ -82,6 +83,62 @@ def test_grouping_many_texts_needs_no_large_broadcast(spark, settings, tmp_path)
     assert found == [*((doc_id, doc_id) for doc_id in range(10_000)), (10_000, 5)]
 
 
+def test_grouping_many_copied_texts_needs_no_large_broadcast(spark, settings):
+    documents = spark.range(200_000).selectExpr("id AS doc_id", "concat('text ', id % 100000) AS text")
+
+    settings({"spark.sql.maxBroadcastTableSize": "8m"})
+    found = find_near_copies(documents).selectExpr("doc_id - component_id AS gap", "kept")
+    assert tuples(found.groupBy("gap", "kept").count()) == [(0, True, 100_000), (100_000, False, 100_000)]
+
+
+@pytest.mark.parametrize("own, expected", [(None, "256"), ("1000", "1000")])
+def test_only_the_texts_are_read_in_short_batches(spark, settings, monkeypatch, own, expected):
+    lengths = []
+
+    def note_length(rows):
+        lengths.append(spark.conf.get(SCAN_SETTING, None))
+        return write_out(rows)
+
+    settings({SCAN_SETTING: own} if own else {})
+    monkeypatch.setattr("foilwake.llm.simhash.write_out", note_length)
+    find_near_copies(table_of(spark, "documents", [(1, "some text")]))
+    assert lengths == [expected, own, own]
+
+
+def test_joining_many_chains_needs_no_large_broadcast(spark, settings):
+    links = spark.range(600_000).where("id % 3 > 0").selectExpr("id AS left", "id - 1 AS right")
+
+    settings({"spark.sql.maxBroadcastTableSize": "8m"})
+    found = connected_components(links).selectExpr("node % 3 AS place", "node - root AS gap")
+    assert tuples(found.groupBy("place", "gap").count()) == [(1, 1, 200_000), (2, 2, 200_000)]
+
+
+def test_linking_shuffles_and_sorts_no_row_per_variant(spark, monkeypatch):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(physical_plan(rows))
+        return write_out(rows)
+
+    monkeypatch.setattr("foilwake.llm.simhash.write_out", note_plan)
+    link_fingerprints(spark.range(100).toDF("fingerprint"))
+    moves = re.findall(r"(?:Exchange|Sort) .*", "".join(plans))
+    assert moves and not any("variant" in move or "wildcard" in move for move in moves)
+
+
+@pytest.mark.parametrize("bits, crowd", [(1, 1_000), (2, 1_000), (2, 0), (4, 1_000)])
+def test_every_bit_serves_as_a_wildcard(spark, bits, crowd):
+    random, segments, pairs = Random(bits), bits // 2 + 1, set()
+    for place in range(64):
+        ends = pairwise(64 * number // segments for number in range(segments + 1))
+        one_in_each_segment = sum(1 << (start + place % (end - start)) for start, end in ends)
+        value = random.getrandbits(64)
+        pairs.add(frozenset((value - 2**63, (value ^ one_in_each_segment) - 2**63)))
+
+    rows = frame(spark, "fingerprint bigint", ({"fingerprint": value} for pair in pairs for value in pair))
+    assert set(map(frozenset, tuples(link_fingerprints(rows, bits, crowd)))) == pairs
+
+
 def test_linking_broadcasts_only_the_measured_table_of_crowded_values(spark):
     stored = write_out(spark.range(100).toDF("fingerprint"))
     plan = physical_plan(link_fingerprints(stored))

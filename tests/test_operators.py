@@ -161,6 +161,14 @@ def test_a_lookup_too_large_to_broadcast_is_salted_and_gives_the_same_rows(spark
     assert max(size for _, size in tuples(large.groupBy(F.spark_partition_id()).count())) < 250
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_measured_as_too_large_is_merged_whatever_spark_estimates(spark, how):
+    rows, table = spark.range(400).withColumn("key", F.col("id") % 50), spark.range(30).toDF("key")
+    joined = Lookup(table, ["key"], broadcast_bytes=10).attach(rows, spread_by="id", how=how)
+
+    assert "SortMergeJoin" in physical_plan(joined) and tuples(joined) == tuples(rows.join(table, "key", how))
+
+
 def test_a_lookup_that_knows_its_keys_uses_salts_them_without_counting_the_rows(spark, settings, points):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = frame(spark, SERIES_SCHEMA, points)
