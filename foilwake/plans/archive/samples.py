log_archive_merge: shuffle whole samples once instead of twice

Symptom: Loading the archive and merging logs shuffled 371 MB for 0.07 GB of input.
Evidence: Rows with all 47 fields moved once to pick each point's last row (138 + 36 MB) and again to gather the days for writing (134 + 37 MB).
Fix: One shuffle into key ranges and one sort serve both steps; keys with very many rows are reduced beforehand so that they cannot flood a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1040 -> 1040 s, shuffle 4.27 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.94 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 3528 -> 3052 s, shuffle 27.22 -> 11.77 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 11.48 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 832 -> 980 s, shuffle 4.27 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.94 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -16,7 +16,7 @@ from foilwake.sources.archive import POINT, POINT_BY_TIME, TRACK, track_points
 from foilwake.sources.changes import INSERTED, KEPT, REPLACED, ChangeTable, History
 from foilwake.sources.logs import BoatLogs
 from foilwake.sources.reports import Reports
-from foilwake.sources.tables import by_day, last_per_key
+from foilwake.sources.tables import by_day, last_per_key, without_crowds
 
 _LINE = ("file_path", "line_no")
 
@@ -42,10 +42,10 @@ class SampleArchive:
 
     def load(self, telemetry: DataFrame) -> None:
         """Store the last-sent sample of every point. It never displaces a log's row."""
-        points = last_per_key(telemetry.where(non_empty(*TRACK) & not_null("event_time")), POINT_BY_TIME, "sample_id")
+        points = self._last_per_point(telemetry.where(non_empty(*TRACK) & not_null("event_time")), "sample_id")
         no_line = ("string(NULL) AS file_path", "bigint(NULL) AS line_no", "bigint(NULL) AS line_hash")
         cleaned = points.withColumns({name: finite(name) for name in NUMERIC_COLUMNS})
-        self.table.upsert(cleaned.selectExpr("*", *no_line))
+        self.table.upsert(cleaned.selectExpr("*", *no_line), arranged=True)
 
     def merge_logs(self, logs: BoatLogs, reports: Reports) -> None:
         """Let log rows replace whole samples or add new ones; the last file and line of a point wins.
@@ -55,7 +55,7 @@ class SampleArchive:
         has_key, line_text = not_null(*POINT), F.col("line_text")
         lines = {"line_hash": F.xxhash64(line_text), "line_text": F.when(~has_key, line_text)}
         parsed = write_out(logs.typed().withColumns(lines).select(*self.table.columns, "line_text"))
-        self.table.upsert(last_per_key(parsed.where(has_key), POINT_BY_TIME, *_LINE))
+        self.table.upsert(self._last_per_point(parsed.where(has_key), *_LINE), arranged=True)
         reports.write("quarantine", parsed.where(not_null(line_text)).select(*_LINE, "line_text"))
 
     def read(self) -> DataFrame:
@@ -63,6 +63,9 @@ class SampleArchive:
         action = F.when(F.isnull("file_path"), KEPT).when(F.isnull("previous"), INSERTED).otherwise(REPLACED)
         return self.table.read().withColumn("action", action).drop("line_hash", "previous")
 
+    def _last_per_point(self, rows: DataFrame, *order: str) -> DataFrame:
+        return self.table.arrange(without_crowds(rows, POINT_BY_TIME, *order), POINT_BY_TIME, *order)
+
 
 def recalibration_report(telemetry: DataFrame, logs: BoatLogs, instruments: Sequence[str] = tuple(LIMITS)) -> DataFrame:
     """What merging the logs would do to the archived readings, per boat and instrument.

@@ -60,12 +60,19 @@ class ChangeTable(Layout):
     precedence: tuple[ColumnOrName, ...] = ()
     history: History | None = None
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Append a batch with at most one row per key. Appending it a second time changes no row."""
+    def upsert(self, changes: DataFrame, arranged: bool = False) -> None:
+        """Append a batch with at most one row per key. Appending it a second time changes no row.
+
+        Rows that come ``arranged`` from :meth:`arrange` are written where they are, without another shuffle.
+        """
         folders = self._folders()
         number = _next_number(folders)
         live = [*self._live(folders), _Folder(number, number)]
-        self._store(self._placed(changes, F.lit(number).cast("bigint").alias(_BATCH)), live[-1])
+        batch = F.lit(number).cast("bigint").alias(_BATCH)
+        if arranged:
+            self._store(changes.select(*self.columns, batch, *self.partitions), live[-1])
+        else:
+            self._store(self._balanced(self._placed(changes, batch)), live[-1])
 
         # The first folder is usually a bulk load, so only compact() rewrites it.
         while len(live) > _FOLDERS_PER_MERGE and live[-_FOLDERS_PER_MERGE].generation <= live[-1].generation:
@@ -121,11 +128,11 @@ class ChangeTable(Layout):
 
     def _merge(self, folders: Sequence[_Folder], last: int) -> _Folder:
         merged = _Folder(folders[0].first, last)
-        self._store(self._counting(self._scan(folders)), merged)
+        self._store(self._balanced(self._counting(self._scan(folders))), merged)
         return merged
 
     def _store(self, placed: DataFrame, folder: _Folder) -> None:
-        self._write(self._balanced(placed), self._path_of(folder), "error", **_MARK_SUCCESS)
+        self._write(placed, self._path_of(folder), "error", **_MARK_SUCCESS)
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         empty = self._placed(self._no_rows, F.lit(0).cast("bigint").alias(_BATCH))

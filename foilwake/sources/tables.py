@@ -15,6 +15,10 @@ from foilwake.functions.times import HOUR_SECONDS, utc_day, utc_hour
 from foilwake.session import materialize
 from foilwake.sources import files
 
+# Keys are counted in so many buckets, whatever the size of the data. One of at most so many rows is never crowded.
+_KEY_BUCKETS = 10_000
+_FEW_ROWS = 1_000
+
 
 def by_day(time: str) -> dict[str, Column]:
     """Partitions for each UTC day of a time column."""
@@ -65,6 +69,21 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) ->
     return first_per_key(rows, keys, *map(F.desc, order))
 
 
+def without_crowds(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """The rows, but of a key with very many only the greatest in ``order``, so that it cannot flood a task.
+
+    A scan of the keys finds the buckets that hold over twice their share, and only the rows of those are shuffled.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), _KEY_BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(2 * sum(sizes.values()) / _KEY_BUCKETS, _FEW_ROWS)
+    crowds = [number for number, size in sizes.items() if size > limit]
+    if not crowds:
+        return rows
+    crowded = bucket.isin(crowds)
+    return rows.where(~crowded).union(last_per_key(rows.where(crowded), keys, *order))
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where and how a table with one row per ``keys`` lies. Its ``partitions`` must be functions of the keys.
@@ -83,6 +102,16 @@ class Layout:
         """The names in the schema."""
         return self._no_rows.columns
 
+    def arrange(self, rows: DataFrame, by_time: Sequence[str], *order: ColumnOrName) -> DataFrame:
+        """Each key's greatest row in ``order``, with its partition columns, in the task and order of its file.
+
+        ``by_time`` are the keys with the time first. A range of them holds whole keys and touches few partitions, so
+        one shuffle and one sort serve both the choice and the write. Spark goes over the rows twice to find the
+        ranges and moves all of them, so they should be cheap to read and come :func:`without_crowds`.
+        """
+        placed = self._balanced(rows, ranges_of=by_time).withColumns(dict(self.partitions))
+        return last_per_key(placed, (*self.partitions, *self.keys), *order)
+
     @cached_property
     def _no_rows(self) -> DataFrame:
         row = f"struct<{self.schema}>" if isinstance(self.schema, str) else self.schema.simpleString()
@@ -91,9 +120,11 @@ class Layout:
     def _placed(self, rows: DataFrame, *more: ColumnOrName) -> DataFrame:
         return rows.select(*self.columns, *more).withColumns(dict(self.partitions))
 
-    def _balanced(self, placed: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame, ranges_of: Sequence[str] = ()) -> DataFrame:
         """Give a quiet partition a single task, hence a single file, and share a crowded one among many."""
-        return placed.hint("rebalance", *self.partitions) if self.partitions else placed
+        if ranges_of:
+            return rows.repartitionByRange(*ranges_of)
+        return rows.hint("rebalance", *self.partitions) if self.partitions else rows
 
     def _write(self, placed: DataFrame, path: str, mode: str, **options: str) -> None:
         writer = placed.sortWithinPartitions(*self.partitions, *self.keys).write.partitionBy(*self.partitions)

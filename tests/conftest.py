@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from foilwake.session import build_session
 from tests import awkward
 from tests.builders import write_capture
+from tests.compare import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +45,19 @@ def settings(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """A function that gives the physical plans of the test's Parquet writes below a folder."""
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, *args, **options):
+        written.append((path, physical_plan(writer._df)))
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return lambda folder: [plan for path, plan in written if path.startswith(str(folder))]
+
+
 @pytest.fixture(scope="session")
 def recorded() -> str:
     """A recorded capture with enough rows to learn from."""

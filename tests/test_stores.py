@@ -1,6 +1,7 @@
 """The stored series, navigation windows and samples: merging twice, and reading only what is needed."""
 
 import json
+import math
 from datetime import timedelta
 from pathlib import Path
 
@@ -105,3 +106,28 @@ def test_merging_logs_again_changes_no_sample_and_keyless_rows_are_set_aside(spa
     set_aside = tuples(spark.read.parquet(first.path("quarantine")), "file_path", "line_no")
     assert set_aside
     assert set_aside == sorted(tuple(row.values()) for row in run_sql(awkward_capture, keyless).to_pylist())
+
+
+def test_samples_and_log_rows_are_shuffled_and_sorted_once_on_their_way_in(
+    spark, tmp_path, awkward_capture, written_plans
+):
+    capture, archive = Capture(spark, awkward_capture), SampleArchive(spark, str(tmp_path / "samples"))
+    archive.load(capture.telemetry())
+    archive.merge_logs(capture.logs(), Reports(str(tmp_path / "reports")))
+    plans = written_plans(archive.table.path)
+    assert [(plan.count("Exchange"), plan.count("Sort ")) for plan in plans] == [(1, 1), (1, 1)]
+
+
+def test_the_archive_stores_each_point_once_whatever_its_copies_and_gaps(spark, tmp_path):
+    archive = SampleArchive(spark, str(tmp_path / "samples"))
+    archive.load(telemetry(spark, []))
+    assert archive.read().isEmpty()
+
+    stuck = [{"event_time": at(0), "vmc": index} for index in range(1500)]
+    copied = [{"event_time": at(1), "sample_id": 7, "vmc": 1}] * 2
+    corrected = [{"event_time": at(2), "vmc": 2}, {"event_time": at(2), "vmc": math.nan}]
+    unnumbered = [{"event_time": at(3), "vmc": 3}, {"event_time": at(3), "sample_id": None, "vmc": 4}]
+    keyless = [{"event_time": None}, {"event_time": at(4), "boat": None}, {"event_time": at(4), "race_number": ""}]
+    archive.load(telemetry(spark, stuck + copied + corrected + unnumbered + keyless))
+    stored = tuples(archive.table.versions(), "event_time", "vmc")
+    assert stored == [(at(0), 1499.0), (at(1), 1.0), (at(2), None), (at(3), 3.0)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foilwake import session
 from foilwake.sources.changes import ChangeTable, History
 from foilwake.sources.reports import Reports
-from foilwake.sources.tables import Table, by_hour, folder_name, spans_of, within_seconds
+from foilwake.sources.tables import Table, by_hour, folder_name, spans_of, within_seconds, without_crowds
 from tests.builders import NOON, evaluate, frame, tuples
 
 SCHEMA = "boat string, time timestamp, speed double, note string"
@@ -127,6 +127,23 @@ def test_a_crowded_partition_is_written_by_several_tasks(spark, settings, table)
     assert (len(files_of(table, NOON.date())), len(files_of(table, NEXT_DAY.date()))) == (4, 1)
 
 
+def test_arranged_rows_share_out_a_crowded_partition_and_leave_quiet_ones_whole(spark, settings, changing):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    quiet = [(f"B{index}", NEXT_DAY + timedelta(days=day), 2.0) for day in range(3) for index in range(10)]
+    crowded = [(f"B{index}", NOON, speed) for index in range(400) for speed in (2.0, None, 1.0)]
+    changing.upsert(changing.arrange(rows(spark, *crowded, *quiet), changing.keys, "speed"), arranged=True)
+
+    assert tuples(changing.versions(), "speed") == [(2.0,)] * 430
+    assert (len(files_of(changing, NOON.date())), len(files_of(changing))) == (4, 7)
+
+
+def test_only_keys_with_very_many_rows_are_reduced_ahead_of_the_others(spark):
+    boat = "CASE WHEN id < 1500 THEN 'AUK' WHEN id >= 3000 THEN 'TERN' END AS boat"
+    samples = spark.range(3003).selectExpr("id", boat)
+    assert tuples(without_crowds(samples, ["boat"], "id"), "id") == [(1499,), (2999,), (3000,), (3001,), (3002,)]
+    assert without_crowds(samples.limit(0), ["boat"], "id").isEmpty()
+
+
 def test_folder_names_are_safe_and_distinct(spark):
     texts = ["RR1_Match_1", "", "..", "a/b", "a_b", "a\\b", "_hidden", "風", "x" * 300]
     names = evaluate(spark, folder_name(F.col("text")), texts)
