series_store_upsert: shuffle a message's points once instead of twice

Symptom: Merging result messages into the series store shuffled 271 MB for 0.01 GB of input.
Evidence: 102,293 messages became a million points, which moved once to pick each point's last write (61 MB) and again to gather the hours for writing (66 MB).
Fix: Repeats are dropped while messages are still whole; their points then take one shuffle into key ranges that serves both the choice and the write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 850 -> 813 s, shuffle 3.10 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.45 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3078 -> 2963 s, shuffle 19.61 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.79 GB, longest task 47 -> 29 s, peak JVM execution memory of a task 872 -> 503 MB; with hot keys, at 1 GB of input CPU 790 -> 729 s, shuffle 3.10 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.45 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -11,6 +11,7 @@ from foilwake.functions.parsing import parse_zoned_time
 from foilwake.operators.projection import with_columns_once
 from foilwake.schema import DUEL_TAGS
 from foilwake.sources.events import string_value, with_members
+from foilwake.sources.tables import last_per_key
 
 # The result topics, and the measurement under which the store files each.
 NAVIGATION_TOPIC, DUEL_TOPIC = "boat_data_navigation", "boat_race_data"
@@ -80,15 +81,21 @@ def open_results(messages: DataFrame) -> DataFrame:
     return timed.withColumn("refusal", refusal).drop("too_large")
 
 
-def point_writes(messages: DataFrame, *carried: str) -> DataFrame:
+def point_writes(messages: DataFrame, *carried: str, last_by: str | None = None) -> DataFrame:
     """One write per JSON number in each result message, with its id as ``write_id`` and its ``carried`` columns.
 
     Oversized, broken and untimed messages give none. Members are not declared, so a new numeric
     member becomes a new field; strings, even of digits, never do.
+
+    With ``last_by``, a carried column, only the last of the messages that write the very same points gives any.
     """
     in_duel = F.col("topic") == DUEL_TOPIC
-    field = F.col("field")
-    is_tag = (field == "boat") | ((F.col("measurement") == DUEL) & field.isin(*DUEL_TAGS))
+
+    def number(field: Column, member: Column) -> Column:
+        is_tag = (field == "boat") | (in_duel & field.isin(*DUEL_TAGS))
+        is_number = (member >= "-") & (member < ":")
+        return F.when(is_number & ~is_tag, member.try_cast("double"))
+
     tagged = (
         open_results(messages)
         .where(F.isnotnull("point_time"))
@@ -98,15 +105,16 @@ def point_writes(messages: DataFrame, *carried: str) -> DataFrame:
             string_member("boat").alias("boat"),
             *(F.when(in_duel, string_member(tag)).alias(tag) for tag in ("race_number", "opponent")),
             "point_time",
-            "members",
+            F.map_filter(F.transform_values("members", number), lambda _, value: is_finite(value)).alias("numbers"),
             *carried,
         )
     )
-    # From a plain explode Spark would infer a filter on the members, which would parse the payload twice more.
-    members = tagged.select("*", F.explode_outer("members").alias("field", "member")).where(~is_tag)
-    is_number = (F.col("member") >= "-") & (F.col("member") < ":")
-    valued = with_columns_once(members, {"value": F.col("member").try_cast("double")}, where=is_number)
-    return valued.where(is_finite("value")).select("write_id", *POINT_KEY, "value", *carried)
+    if last_by:
+        same_points = ("point_time", *DUEL_TAGS, "measurement", "fields")
+        tagged = last_per_key(tagged.withColumn("fields", F.map_keys("numbers")), same_points, last_by)
+    # From a plain explode Spark would infer a filter on the numbers, which would parse the payload twice more.
+    writes = tagged.select("*", F.explode_outer("numbers").alias("field", "value"))
+    return writes.where(F.isnotnull("value")).select("write_id", *POINT_KEY, "value", *carried)
 
 
 def string_member(name: str) -> Column:

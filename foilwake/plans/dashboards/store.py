@@ -12,7 +12,7 @@ from foilwake.functions.times import instant, plus_seconds, utc_day, utc_hour, w
 from foilwake.plans.dashboards.points import DUEL, DUEL_FIELDS, POINT_KEY, current_points, point_writes
 from foilwake.schema import DUEL_TAGS, POINT_WRITE_SCHEMA
 from foilwake.sources.changes import INSERTED, KEPT, REPLACED, ChangeTable, History
-from foilwake.sources.tables import Table, by_hour, folder_name, last_per_key
+from foilwake.sources.tables import Table, by_hour, folder_name
 from foilwake.sources.topics import ARRIVAL_ORDER_TYPE, with_arrival_order
 
 # Panels ask for one or two fields of all boats, so the field leads the order within a partition.
@@ -59,9 +59,10 @@ class SeriesStore:
         Batches of one named ``stream`` are one load: a message that is older than a stored one of that stream,
         both in order and in time, loses even if it is read later.
         """
-        writes = point_writes(with_arrival_order(messages), "arrival_order", "ingest_time")
+        writes = point_writes(with_arrival_order(messages), "arrival_order", "ingest_time", last_by="arrival_order")
+        points = self.table.arrange(writes, _KEY_BY_MESSAGE, "arrival_order")
         origin = {"from_message": F.lit(True), "stream": F.lit(stream).cast("string")}
-        self.table.upsert(last_per_key(writes, _KEY_BY_MESSAGE, "arrival_order").withColumns(origin))
+        self.table.upsert(points.withColumns(origin), arranged=True)
 
     def points(self, measurement: str | None = None, since: datetime | None = None) -> DataFrame:
         """The stored points, which every panel accepts as its writes.

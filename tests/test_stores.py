@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from foilwake.definitions import definition
 from foilwake.plans.archive.navigation import NavigationTable, arrived_in_time
 from foilwake.plans.archive.samples import SampleArchive
 from foilwake.plans.dashboards import panels
-from foilwake.plans.dashboards.points import DUEL, NAVIGATION_TOPIC
+from foilwake.plans.dashboards.points import DUEL, DUEL_TOPIC, NAVIGATION, NAVIGATION_TOPIC
 from foilwake.plans.dashboards.store import SeriesStore
 from foilwake.schema import COLUMNS, MESSAGE_SCHEMA
 from foilwake.sources.captures import CAPTURE_END, Capture
@@ -50,6 +51,45 @@ def test_within_a_stream_the_last_message_to_arrive_wins_whenever_it_is_read(spa
         assert tuples(store.points(), "value") == [(stored,)]
 
 
+def test_messages_are_shuffled_whole_and_their_points_only_once(spark, tmp_path, awkward_capture, written_plans):
+    SeriesStore(spark, str(tmp_path)).load(Capture(spark, awkward_capture).result_messages())
+    [plan] = written_plans(tmp_path)
+    as_points, as_messages = plan.split("Generate explode")
+    assert (as_points.count("Exchange"), as_points.count("Sort ")) == (1, 1)
+    assert re.search("WindowGroupLimit .* Partial", as_messages) and plan.count("from_json(") == 1
+
+
+def test_every_field_is_stored_once_from_the_last_message_that_has_a_number_for_it(spark, tmp_path):
+    def message(message_id, members, topic=NAVIGATION_TOPIC):
+        return {"message_id": message_id, "topic": topic, "payload": f'{{"timestamp":"{iso(at(0))}",{members}}}'}
+
+    # Made-up messages with repeats, gaps and junk.
+    messages = [
+        message(1, '"boat":"AUK","a":1,"b":1,"c":1'),
+        message(2, '"boat":"AUK","a":2,"b":2,"c":2'),
+        message(3, '"boat":"AUK","a":3,"b":3,"c":1e999'),
+        *[message(4, '"boat":"AUK","a":4,"b":"4","c":null')] * 2,
+        message(5, '"boat":"AUK"'),
+        message(None, '"boat":"AUK","a":0'),
+        message(6, '"boat":null,"a":6,"b":6,"b":-6'),
+        message(7, '"boat":"","a":7,"opponent":7'),
+        message(8, '"boat":8,"a":8,"opponent":8', DUEL_TOPIC),
+        {"message_id": 9, "topic": NAVIGATION_TOPIC, "payload": None},
+    ]
+    store = SeriesStore(spark, str(tmp_path / "store"))
+    for batch in ([], messages):
+        store.load(frame(spark, MESSAGE_SCHEMA, batch))
+    assert tuples(store.table.versions(), "measurement", "boat", "field", "value", "write_id") == [
+        (DUEL, None, "a", 8.0, 8),
+        (NAVIGATION, None, "a", 7.0, 7),
+        (NAVIGATION, None, "b", 6.0, 6),
+        (NAVIGATION, None, "opponent", 7.0, 7),
+        (NAVIGATION, "AUK", "a", 4.0, 4),
+        (NAVIGATION, "AUK", "b", 3.0, 3),
+        (NAVIGATION, "AUK", "c", 2.0, 2),
+    ]
+
+
 def test_a_panel_needs_only_the_last_hours_of_its_measurement(spark, tmp_path, awkward_capture):
     writes, store = Capture(spark, awkward_capture).point_writes(), SeriesStore(spark, str(tmp_path / "store"))
     store.import_writes(writes)
