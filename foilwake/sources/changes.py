@@ -95,9 +95,14 @@ class ChangeTable(Layout):
             if folder != merged and merged.first <= folder.first and folder.last <= merged.last
         ]
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows, optionally only those that meet a condition on their keys and partition columns."""
-        versions = self._counting(self.versions(where))
+    def read(self, where: Column | None = None, together: Sequence[str] = ()) -> DataFrame:
+        """The current rows, optionally only those that meet a condition on their keys and partition columns.
+
+        A caller who goes on to group by some of the keys can name them as ``together``, if the groups are small.
+        Without a history, one shuffle then serves both the choice of versions and that grouping.
+        """
+        stored = self.versions(where)
+        versions = self._counting(stored.repartition(*together) if together else stored)
         if self.history is None:
             return versions.select(*self.columns)
         order = (*self.precedence, _BATCH)

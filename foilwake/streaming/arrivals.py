@@ -66,7 +66,7 @@ class _ArrivalWindows:
 
     def __init__(self, events: DataFrame, reduction: Reduction, sink: Topic, progress: str) -> None:
         self._spark, self._reduction, self._sink, self._progress = events.sparkSession, reduction, sink, progress
-        schema, keys = self._parts_of(events, 0).schema, ("window_start", *reduction.keys, "batch")
+        schema, keys = self._parts_of(events, 0).schema, (*reduction.window_keys, "batch")
         self._parts = ChangeTable(self._spark, f"{progress}/parts", schema, keys, by_hour("window_start"))
         sink.create(self._spark)
 
@@ -102,7 +102,9 @@ class _ArrivalWindows:
 
     def _take(self, step: _Step, before: _Step, since: int) -> None:
         covered = within_seconds("window_start", [(since, step.until - 1)]) & (F.col("batch") <= step.batch)
-        windows = self._reduction.merged(self._parts.read(covered), F.max("batch").alias("batch"))
+        # A window has one part per batch, however many events it holds.
+        parts = self._parts.read(covered, together=self._reduction.window_keys)
+        windows = self._reduction.merged(parts, F.max("batch").alias("batch"))
         due = windows.where(before.left_out())
         messages = as_messages(due, self._reduction.columns, key="boat", order=F.unix_micros("window_start"))
         self._sink.publish_once(messages, step.token)
